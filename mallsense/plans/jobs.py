@@ -14,6 +14,7 @@ from mallsense.config import DEFAULT, Config
 from mallsense.functions.periods import staff_threshold
 from mallsense.operators import anchor as A
 from mallsense.operators import places as P
+from mallsense.operators import visits as V
 from mallsense.plans.pipeline import footfall
 
 # ---- places -------------------------------------------------------------------------
@@ -91,3 +92,80 @@ def vip_loyalty_history(spark: SparkSession, data_dir: str, config: Config = DEF
     return (ff.loyalty_history().where(F.col("period_idx").isin(whole))
             .join(F.broadcast(ff.periods()), "period_idx")
             .select("userid", "start_date", "end_date", "loyalty_cur", "loyalty"))
+
+
+# ---- all malls ----------------------------------------------------------------------
+
+
+def tag_mall_traces(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
+                    config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).tagged().where(F.col("part_date").between(start, end))
+
+
+def mall_visit_stats(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
+                     config: Config = DEFAULT) -> DataFrame:
+    return (footfall(spark, data_dir, config).visits().where(F.col("part_date").between(start, end))
+            .drop("period_idx"))
+
+
+def staff_blacklist(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
+                    config: Config = DEFAULT) -> DataFrame:
+    visits = (footfall(spark, data_dir, config).visits().where(F.col("part_date").between(start, end))
+              .withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end)))
+    return V.staff_blacklist(visits, staff_threshold(start, end))
+
+
+def daily_visit_summary(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
+                        config: Config = DEFAULT) -> DataFrame:
+    d = footfall(spark, data_dir, config).daily_summary().where(F.col("part_date").between(start, end))
+    return d.select("userid", "part_date", "start_time", "end_time", "timespan_total", "timespan_avg",
+                    "dura_sum_sum", "dura_sum_avg", "mall_cnt", "mall_list", "area_center_cnt",
+                    "area_songbei_cnt", "area_shida_cnt", "level")
+
+
+def period_visit_summary(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
+                         config: Config = DEFAULT) -> DataFrame:
+    ff = footfall(spark, data_dir, config)
+    if (start, end) in ff.period_list():
+        return ff.period_summary().where((F.col("start_date") == start) & (F.col("end_date") == end))
+    daily = (ff.daily_summary().where(F.col("part_date").between(start, end)).drop("start_date", "end_date")
+             .withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end)))
+    return V.period_visit_summary(daily)
+
+
+def target_daily_activity(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
+                          config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).target_activity().where(F.col("part_date").between(start, end))
+
+
+def target_portrait(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
+                    config: Config = DEFAULT) -> DataFrame:
+    t = footfall(spark, data_dir, config).target_portrait_all()
+    return t.where((F.col("start_date") == start) & (F.col("end_date") == end)).drop("period_idx")
+
+
+def monthly_cohort(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).cohort(month)
+
+
+def mall_daily_footfall(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    ff = footfall(spark, data_dir, config)
+    kept = V.without_staff(ff.visits(), ff.blacklist(), cumulative=False)
+    return V.daily_footfall(kept)
+
+
+def anchor_cross_shopping(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
+                          config: Config = DEFAULT) -> DataFrame:
+    ff = footfall(spark, data_dir, config)
+    k = ff.period_index(start)
+    customers = ff.vip_weekly().where(F.col("period_idx") == k)
+    visits = ff.visits().where(F.col("period_idx") == k)
+    return V.cross_shopping(customers, visits, ff.cfg.anchor_mall).drop("period_idx")
+
+
+def approx_daily_mall_reach(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    return V.approx_reach(footfall(spark, data_dir, config).tagged())
+
+
+def approx_dwell_quantiles(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    return V.approx_dwell_quantiles(footfall(spark, data_dir, config).visits())

@@ -19,6 +19,7 @@ from mallsense.config import DEFAULT, Config
 from mallsense.functions.periods import periods_until, staff_threshold, with_period
 from mallsense.operators import anchor as A
 from mallsense.operators import places as P
+from mallsense.operators import visits as V
 from mallsense.plans.store import StageStore
 from mallsense.sources import loaders as L
 from mallsense.sources.inputs import InputTables
@@ -119,6 +120,70 @@ class Footfall:
             return A.vip_portrait(weekly, self.loyalty_history(), mtd, self.periods())
         return self.store.get("mall_vip_portrait", build, partition_by=["start_date", "end_date"])
 
+    # ---- all malls ------------------------------------------------------------------
+    def _with_period(self, df: DataFrame, day_col: str = "part_date") -> DataFrame:
+        c = self.cfg
+        return with_period(df, day_col, c.period_origin, c.period_days)
+
+    def tagged(self) -> DataFrame:
+        """``mall_target_trace_info`` over the whole history."""
+        c = self.cfg
+        return self.store.get("mall_target_trace_info", lambda: V.tag_mall_traces(
+            self.inputs("signal_trace"), self.mall_cell_match(), c.history_start, c.history_end, c),
+            partition_by=["part_date"])
+
+    def visits(self) -> DataFrame:
+        """``mall_target_trace_stat`` over the whole history, with ``period_idx``."""
+        c = self.cfg
+
+        def build():
+            v = V.resolve_overlaps(V.mall_visits(self.tagged(), c), c)
+            return self._with_period(v).drop("start_date", "end_date")
+        return self.store.get("mall_target_trace_stat", build, partition_by=["part_date"])
+
+    def blacklist(self) -> DataFrame:
+        """``mall_target_blacklist`` of every period, with ``period_idx``."""
+        def build():
+            v = self._with_period(self.visits().drop("period_idx"))
+            return V.staff_blacklist(v, self.weekly_threshold).join(
+                F.broadcast(self.periods()), ["start_date", "end_date"])
+        return self.store.get("mall_target_blacklist", build, partition_by=["start_date", "end_date"])
+
+    def daily_summary(self) -> DataFrame:
+        """``mall_target_visit_daily``: staff pairs removed from their first blacklisted period on."""
+        def build():
+            kept = V.without_staff(self.visits(), self.blacklist(), cumulative=True)
+            return self._with_period(V.daily_visit_summary(kept, self.cfg))
+        return self.store.get("mall_target_visit_daily", build, partition_by=["part_date"])
+
+    def period_summary(self) -> DataFrame:
+        """``mall_target_visit_weekly`` of every period."""
+        return self.store.get("mall_target_visit_weekly", lambda: V.period_visit_summary(self.daily_summary()),
+                              partition_by=["start_date", "end_date"])
+
+    def target_totals(self) -> DataFrame:
+        return self.store.get("target_visit_totals", lambda: V.target_totals(
+            self.period_summary(), self.periods(), A.month_to_date))
+
+    def target_activity(self) -> DataFrame:
+        """``mall_target_act_d`` of every day."""
+        c = self.cfg
+        return self.store.get("mall_target_act_d", lambda: V.daily_activity(
+            self.tagged(), self.target_totals().select("userid", "period_idx"), c.period_origin, c.period_days),
+            partition_by=["part_date", "part_dtype"])
+
+    def target_portrait_all(self) -> DataFrame:
+        """``mall_target_portrait`` of every period."""
+        c = self.cfg
+        return self.store.get("mall_target_portrait", lambda: V.target_portrait(
+            self.target_totals(), V.activity_by_period(self.target_activity(), c.period_origin, c.period_days)),
+            partition_by=["start_date", "end_date"])
+
+    def cohort(self, month: str) -> DataFrame:
+        """The month's audience (``userid, part_type``)."""
+        return self.store.get(f"cohort_{month}", lambda: V.cohort(
+            self.vip_portrait_all(), self.target_portrait_all(), month))
+
 
 _PIPELINES: dict = {}
 
