@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.periods import staff_threshold
 from mallsense.operators import anchor as A
+from mallsense.operators import apps as AP
 from mallsense.operators import places as P
 from mallsense.operators import visits as V
 from mallsense.plans.pipeline import footfall
+from mallsense.sources import loaders as L
 
 # ---- places -------------------------------------------------------------------------
 
@@ -169,3 +171,47 @@ def approx_daily_mall_reach(spark: SparkSession, data_dir: str, config: Config =
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     return V.approx_dwell_quantiles(footfall(spark, data_dir, config).visits())
+
+
+# ---- apps ---------------------------------------------------------------------------
+
+
+def app_traffic_hourly(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
+                       config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).app_hourly().where(F.col("part_date").between(start, end))
+
+
+def app_traffic_daily(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
+                      config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).app_daily().where(F.col("part_date").between(start, end))
+
+
+def app_peak_hour(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
+                  config: Config = DEFAULT) -> DataFrame:
+    ff = footfall(spark, data_dir, config)
+    if (start, end) in ff.period_list():
+        k = ff.period_index(start)
+        return ff.peak_periods().where(F.col("period_idx") == k).select(
+            "userid", "part_type", "start_date", "end_date", "hour", "flow")
+    h = (ff.app_hourly().where(F.col("part_date").between(start, end))
+         .withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end)))
+    return AP.peak_hour(h, ["userid", "part_type", "start_date", "end_date"], ff.cfg.peak_app_prefix)
+
+
+def consumption_portrait(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
+                         config: Config = DEFAULT) -> DataFrame:
+    c = footfall(spark, data_dir, config).consumption()
+    return c.where(F.col("part_date").between(start, end)).drop("period_idx")
+
+
+def intention_portrait(spark: SparkSession, data_dir: str, start: str = "20230308", end: str = "20230314",
+                       config: Config = DEFAULT) -> DataFrame:
+    i = footfall(spark, data_dir, config).intention_all()
+    return i.where((F.col("start_date") == start) & (F.col("end_date") == end)).drop("period_idx")
+
+
+def redate_app_traffic(spark: SparkSession, data_dir: str, source_month: str = "202303", target_month: str = "202401",
+                       config: Config = DEFAULT) -> DataFrame:
+    ff = footfall(spark, data_dir, config)
+    out = L.redate_app_traffic(ff.inputs("app_traffic"), source_month, target_month)
+    return ff.store.put(f"ts_hit_app_{target_month}", out, partition_by=["part_date"])

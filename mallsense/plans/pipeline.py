@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.periods import periods_until, staff_threshold, with_period
+from mallsense.functions.periods import day_range
 from mallsense.operators import anchor as A
+from mallsense.operators import apps as AP
 from mallsense.operators import places as P
 from mallsense.operators import visits as V
 from mallsense.plans.store import StageStore
@@ -184,6 +186,68 @@ class Footfall:
         return self.store.get(f"cohort_{month}", lambda: V.cohort(
             self.vip_portrait_all(), self.target_portrait_all(), month))
 
+    # ---- apps -----------------------------------------------------------------------
+    def months(self) -> list[str]:
+        c = self.cfg
+        return sorted({d[:6] for d in day_range(c.history_start, c.history_end)})
+
+    def cohorts(self) -> DataFrame:
+        """Audience of every month of the history, with ``month``."""
+        out = None
+        for m in self.months():
+            one = self.cohort(m).withColumn("month", F.lit(m))
+            out = one if out is None else out.unionByName(one)
+        return out
+
+    def app_hourly(self) -> DataFrame:
+        """``flow_app_stat_h`` of every day."""
+        c = self.cfg
+
+        def build():
+            traffic = self.inputs("app_traffic").where(F.col("part_date").between(c.history_start, c.history_end))
+            return AP.app_traffic_hourly(traffic, self.cohorts())
+        return self.store.get("flow_app_stat_h", build, partition_by=["part_type", "part_date"])
+
+    def app_daily(self) -> DataFrame:
+        """``flow_app_stat_d`` of every day."""
+        return self.store.get("flow_app_stat_d", lambda: AP.app_traffic_daily(self.app_hourly()),
+                              partition_by=["part_type", "part_date"])
+
+    def peak_daily(self) -> DataFrame:
+        return AP.peak_hour(self.app_hourly(), ["userid", "part_type", "part_date"], self.cfg.peak_app_prefix)
+
+    def peak_periods(self) -> DataFrame:
+        """``flow_app_act_w`` of every period, with ``period_idx``."""
+        c = self.cfg
+
+        def build():
+            h = self._with_period(self.app_hourly())
+            return AP.peak_hour(h, ["userid", "part_type", "period_idx", "start_date", "end_date"], c.peak_app_prefix)
+        return self.store.get("flow_app_act_w", build, partition_by=["part_type", "start_date", "end_date"])
+
+    def category_scores(self) -> DataFrame:
+        c = self.cfg
+        apps = list(c.shopping_apps) + list(c.payment_apps) + list(c.finance_apps)
+        return AP.category_scores(AP.app_usage_score(self.app_daily(), apps, c.app_score_swap_tails), c)
+
+    def consumption(self) -> DataFrame:
+        """``flow_app_portrait`` of every day, with ``period_idx``."""
+        c = self.cfg
+
+        def build():
+            h = AP.consumption_history(self.category_scores(), self.peak_daily(), c.history_start, c.history_end)
+            return self._with_period(h).drop("start_date", "end_date")
+        return self.store.get("flow_app_portrait", build, partition_by=["part_type", "part_date"])
+
+    def intention_all(self) -> DataFrame:
+        """``mall_intention_portrait`` of every period."""
+        def build():
+            off = AP.offline_intention(self.vip_portrait_all().join(F.broadcast(self.periods()), ["start_date", "end_date"]),
+                                       self.target_portrait_all())
+            on = AP.online_intention(self.consumption(), self.peak_periods())
+            return AP.intention_portrait(off, on)
+        return self.store.get("mall_intention_portrait", build, partition_by=["part_type", "start_date", "end_date"])
+
 
 _PIPELINES: dict = {}
 
