@@ -15,6 +15,7 @@ from mallsense.functions.periods import staff_threshold
 from mallsense.operators import anchor as A
 from mallsense.operators import apps as AP
 from mallsense.operators import places as P
+from mallsense.operators import social as S
 from mallsense.operators import visits as V
 from mallsense.plans.pipeline import footfall
 from mallsense.sources import loaders as L
@@ -215,3 +216,35 @@ def redate_app_traffic(spark: SparkSession, data_dir: str, source_month: str = "
     ff = footfall(spark, data_dir, config)
     out = L.redate_app_traffic(ff.inputs("app_traffic"), source_month, target_month)
     return ff.store.put(f"ts_hit_app_{target_month}", out, partition_by=["part_date"])
+
+
+# ---- call graph ---------------------------------------------------------------------
+
+
+def call_stats_monthly(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).call_stats(month)
+
+
+def call_threshold_counts(spark: SparkSession, data_dir: str, month: str = "202303", column: str = "calling_cnt",
+                          config: Config = DEFAULT) -> DataFrame:
+    return S.threshold_counts(footfall(spark, data_dir, config).call_stats_raw(month), column)
+
+
+def call_edges_monthly(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).call_edges(month).drop("part_month")
+
+
+def influence_pagerank(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).influence(month).drop("part_month")
+
+
+def social_closeness(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).closeness(month).drop("part_month")
+
+
+def social_user_portrait(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).social_users(month).drop("part_month")
+
+
+def social_mutual_portrait(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).social_mutual(month).drop("part_month")

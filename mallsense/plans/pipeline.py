@@ -21,6 +21,7 @@ from mallsense.functions.periods import day_range
 from mallsense.operators import anchor as A
 from mallsense.operators import apps as AP
 from mallsense.operators import places as P
+from mallsense.operators import social as S
 from mallsense.operators import visits as V
 from mallsense.plans.store import StageStore
 from mallsense.sources import loaders as L
@@ -248,6 +249,49 @@ class Footfall:
             return AP.intention_portrait(off, on)
         return self.store.get("mall_intention_portrait", build, partition_by=["part_type", "start_date", "end_date"])
 
+    # ---- call graph -----------------------------------------------------------------
+    def call_stats_raw(self, month: str) -> DataFrame:
+        return S.call_stats(self.inputs("call_cells"), month, self.cfg)
+
+    def call_stats(self, month: str) -> DataFrame:
+        """``social_gsm_stat_m`` of a month."""
+        return self.store.get(f"social_gsm_stat_m_{month}", lambda: S.flag_call_outliers(self.call_stats_raw(month)),
+                              partition_by=["part_month", "part_valid"])
+
+    def call_edges(self, month: str) -> DataFrame:
+        """``social_gsm_circle_info_m`` of a month."""
+        return self.store.get(f"social_gsm_circle_info_m_{month}", lambda: S.call_edges(
+            self.inputs("call_pairs"), self.call_stats(month), month, self.cfg).withColumn("part_month", F.lit(month)),
+            partition_by=["part_month"])
+
+    def influence(self, month: str) -> DataFrame:
+        """``social_pagerank_m`` of a month."""
+        c = self.cfg
+
+        def build():
+            edges = self.call_edges(month)
+            ranks = S.pagerank(edges, c.pagerank_iterations, c.pagerank_reset, c.pagerank_checkpoint_every)
+            return S.influence_ranking(ranks, S.degrees(edges)).withColumn("part_month", F.lit(month))
+        return self.store.get(f"social_pagerank_m_{month}", build, partition_by=["part_month"])
+
+    def closeness(self, month: str) -> DataFrame:
+        """``social_distance_m`` of a month."""
+        return self.store.get(f"social_distance_m_{month}", lambda: S.closeness(
+            self.call_edges(month), self.cfg.busy_dur_factor).withColumn("part_month", F.lit(month)),
+            partition_by=["part_month"])
+
+    def social_users(self, month: str) -> DataFrame:
+        """``social_user_portrait`` of a month."""
+        return self.store.get(f"social_user_portrait_{month}", lambda: S.social_user_portrait(
+            self.call_stats(month), self.influence(month), self.cohort(month)).withColumn("part_month", F.lit(month)),
+            partition_by=["part_type", "part_month"])
+
+    def social_mutual(self, month: str) -> DataFrame:
+        """``social_mutual_portrait`` of a month."""
+        return self.store.get(f"social_mutual_portrait_{month}", lambda: S.social_mutual_portrait(
+            self.closeness(month), self.cohort(month)).withColumn("part_month", F.lit(month)),
+            partition_by=["part_type", "part_month"])
+
 
 _PIPELINES: dict = {}
 
