@@ -6,6 +6,7 @@ an ordinary grouping column, so one plan can cover many periods at once.
 
 from __future__ import annotations
 
+import calendar as _calendar
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +64,12 @@ def periods_until(origin: str, last_day: str, length: int = 7, whole: bool = Fal
     return out
 
 
+def month_last_day(month: str) -> str:
+    """Last day ``yyyyMMdd`` of a ``yyyyMM`` month."""
+    y, m = int(month[:4]), int(month[4:])
+    return f"{month}{_calendar.monthrange(y, m)[1]:02d}"
+
+
 def month_first_day(day: str) -> str:
     return day[:6] + "01"
 

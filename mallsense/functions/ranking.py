@@ -42,3 +42,28 @@ def global_dense_rank(df: DataFrame, col: str, name: str, ascending: bool = True
     order = [F.col(col).asc()] if ascending else [F.col(col).desc()]
     ranked = global_row_number(values, order, name)
     return df.join(ranked, col, "left")
+
+
+def grouped_row_number(df: DataFrame, group_cols: list[str], order: list, name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Row number within each group, without putting a whole group into one task.
+
+    ``Window.partitionBy(group)`` sends each group to one task, which stalls when a few
+    groups hold most rows. Here rows are range-partitioned on (group, order), so a large
+    group spans several partitions; each row's number is its position inside its
+    partition plus the group's row counts in earlier partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in group_cols]
+    ordered = (df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+               .withColumn("_mid", F.monotonically_increasing_id())).checkpoint(eager=True)
+    ordered = (ordered.withColumn("_pid", F.shiftright("_mid", 33))
+               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
+    parts = ordered.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_lo"))
+    # One row per (partition, group): each group's window holds only the partitions it spans.
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    out = ordered.join(parts, ["_pid", *group_cols])
+    return (out.withColumn(name, (F.col("_off") + F.col("_local") - F.col("_lo") + 1).cast("int"))
+            .drop("_mid", "_pid", "_local", "_lo", "_off"))

@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.periods import staff_threshold
 from mallsense.operators import anchor as A
+from mallsense.operators import audiences as Q
+from mallsense.operators import demographics as D
+from mallsense.operators import lookalike as LK
+from mallsense.operators import models as M
 from mallsense.operators import apps as AP
 from mallsense.operators import places as P
+from mallsense.operators import text as TX
+from mallsense.plans.store import path_exists
 from mallsense.operators import social as S
 from mallsense.operators import visits as V
 from mallsense.plans.pipeline import footfall
 from mallsense.sources import loaders as L
+from mallsense.sources import sinks
 
 # ---- places -------------------------------------------------------------------------
 
@@ -248,3 +255,338 @@ def social_user_portrait(spark: SparkSession, data_dir: str, month: str = "20230
 
 def social_mutual_portrait(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
     return footfall(spark, data_dir, config).social_mutual(month).drop("part_month")
+
+
+# ---- demographics -------------------------------------------------------------------
+
+
+def demographics_monthly(spark: SparkSession, data_dir: str, month: str = "202303", snapshot: str | None = None,
+                         config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).demographics(month, snapshot)
+
+
+def cohort_demographics(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).cohort_info(month)
+
+
+def cohort_home_locations(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).cohort_homes(month)
+
+
+def home_coverage(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    ff = footfall(spark, data_dir, config)
+    return D.home_coverage(ff.homes(), ff.cohort_homes(month))
+
+
+def audience_sample_export(spark: SparkSession, data_dir: str, month: str = "202303", output: str | None = None,
+                           config: Config = DEFAULT) -> DataFrame:
+    """Every anchor customer with a home plus a one-in-five prospect sample, written as one CSV file."""
+    ff = footfall(spark, data_dir, config)
+    c = ff.cfg
+    out = D.audience_sample(ff.cohort_info(month), ff.homes(), c.prospect_sample_share, c.sample_salt)
+    sinks.export_csv(out, output or ff.store.path(f"exports/audience_{month}"))
+    return out
+
+
+# ---- look-alike ---------------------------------------------------------------------
+
+_SEED_START, _SEED_END, _SEED_MONTH = "20230301", "20230307", "202303"
+
+
+def seed_clusters(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                  month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    s = footfall(spark, data_dir, config).seeds(start, end, month)
+    return s.withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end))
+
+
+def seed_age_similarity(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                        month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).age_sim(start, end, month)
+
+
+def seed_mall_histogram(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                        month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).mall_hist(start, end, month)
+
+
+def seed_hour_similarity(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                         month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).hour_sim(start, end, month)
+
+
+def seed_social_ties(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                     month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).seed_ties(start, end, month)
+
+
+def seed_shop_descriptor(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                         month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).shop_des(start, end, month)
+
+
+def seed_activity_descriptor(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                             month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).act_des(start, end, month)
+
+
+def prospect_mall_similarity(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                             month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).mall_sim(start, end, month)
+
+
+def prospect_social_similarity(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                               month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).social_sim(start, end, month)
+
+
+def lookalike_features(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                       month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    return footfall(spark, data_dir, config).features(start, end, month)
+
+
+def train_forest_lookalike(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                           month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """Held-out users with the saved forest's class-1 probability; metrics via :func:`forest_metrics`."""
+    _, held = footfall(spark, data_dir, config).forest(start, end, month)
+    return held.select("userid", F.col("label").cast("int"), "probability", F.col("predict").cast("int"))
+
+
+def forest_metrics(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                   month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """Confusion matrix, precision, recall and F1 of class 1 of the forest on held-out users."""
+    return M.binary_metrics(train_forest_lookalike(spark, data_dir, start, end, month, config))
+
+
+def train_logistic_lookalike(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                             month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """Weights of the logistic look-alike model; held-out metrics via :func:`logistic_metrics`."""
+    return _logistic(spark, data_dir, start, end, month, config)[0]
+
+
+def _logistic(spark, data_dir, start, end, month, config):
+    ff = footfall(spark, data_dir, config)
+    c = ff.cfg
+    key = f"logistic_{start}_{month}"
+    data = ff.store.get(f"{key}_set", lambda: M.undersampled_set(
+        ff.features(start, end, month), c.sample_salt, c.holdout_share, c.undersample_share))
+    weights = ff.store.get(key, lambda: M.fit_logistic(data.where(~F.col("holdout")), c.logistic_reg)[0])
+    return weights, data
+
+
+def logistic_metrics(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                     month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """Overall and support-weighted precision, recall and F1 of the logistic model on held-out users."""
+    weights, data = _logistic(spark, data_dir, start, end, month, config)
+    return M.weighted_metrics(M.score_logistic(data.where(F.col("holdout")), weights))
+
+
+def score_prospects(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                    month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """``reco_items``: every eligible prospect scored by the saved forest, written by period."""
+    ff = footfall(spark, data_dir, config)
+    path, _ = ff.forest(start, end, month)
+    prospects = ff.features(start, end, month).where(F.col("kind") == "target").drop("kind")
+    scored = M.score(M.load_model(path), prospects).select(
+        "userid", "probability", "predict", *LK.FEATURES)
+    return ff.store.get(f"reco_items_{start}_{month}", lambda: scored.withColumn("start_date", F.lit(start))
+                        .withColumn("end_date", F.lit(end)), partition_by=["start_date", "end_date"]
+                        ).drop("start_date", "end_date")
+
+
+# ---- audience queries ---------------------------------------------------------------
+
+
+def _export(ff, df: DataFrame, name: str, output: str | None) -> DataFrame:
+    sinks.export_csv(df, output or ff.store.path(f"exports/{name}"))
+    return df
+
+
+def query_vip(spark: SparkSession, data_dir: str, start: str = "20230308", end: str = "20230314",
+              conditions=(("loyalty", ">", 3),), limit: int = 1000, output: str | None = None,
+              config: Config = DEFAULT) -> DataFrame:
+    """Anchor customers of every period covering ``start..end``, filtered and exported."""
+    ff = footfall(spark, data_dir, config)
+    rows = ff.vip_portrait_all().where((F.col("start_date") <= start) & (F.col("end_date") >= end))
+    out = Q.audience(rows, conditions, Q.VIP_OPTIONS, ["userid", "start_date", "end_date"], limit)
+    return _export(ff, out, "query_vip", output)
+
+
+def query_target(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
+                 conditions=(("cnt", ">=", 2),), limit: int = 1000, output: str | None = None,
+                 config: Config = DEFAULT) -> DataFrame:
+    ff = footfall(spark, data_dir, config)
+    rows = ff._period_rows(ff.target_portrait_all(), start, end).drop("period_idx")
+    out = Q.audience(rows, conditions, Q.TARGET_OPTIONS, ["userid", "start_date"], limit)
+    return _export(ff, out, "query_target", output)
+
+
+def query_consumption(spark: SparkSession, data_dir: str, date: str = "20230310", kind: str = "both",
+                      conditions=(("shop", ">=", 3),), limit: int = 1000, output: str | None = None,
+                      config: Config = DEFAULT) -> DataFrame:
+    ff = footfall(spark, data_dir, config)
+    rows = Q.cohort_filter(ff.consumption().where(F.col("part_date") == date).drop("period_idx"), kind)
+    out = Q.audience(rows, conditions, Q.CONSUMPTION_OPTIONS, ["userid", "part_type"], limit)
+    return _export(ff, out, "query_consumption", output)
+
+
+def query_intention(spark: SparkSession, data_dir: str, start: str = "20230308", end: str = "20230314",
+                    kind: str = "both", conditions=(("cnt", ">=", 2),), limit: int = 1000,
+                    output: str | None = None, config: Config = DEFAULT) -> DataFrame:
+    ff = footfall(spark, data_dir, config)
+    rows = Q.cohort_filter(ff._period_rows(ff.intention_all(), start, end).drop("period_idx"), kind)
+    out = Q.audience(rows, conditions, Q.INTENTION_OPTIONS, ["userid", "part_type"], limit)
+    return _export(ff, out, "query_intention", output)
+
+
+def query_social_user(spark: SparkSession, data_dir: str, month: str = "202303", kind: str = "both",
+                      conditions=(("rank", "<=", 100),), limit: int = 1000, output: str | None = None,
+                      config: Config = DEFAULT) -> DataFrame:
+    ff = footfall(spark, data_dir, config)
+    rows = Q.cohort_filter(ff.social_users(month).drop("part_month"), kind)
+    out = Q.audience(rows, conditions, Q.SOCIAL_USER_OPTIONS, ["userid", "part_type"], limit)
+    return _export(ff, out, "query_social_user", output)
+
+
+def query_social_mutual(spark: SparkSession, data_dir: str, month: str = "202303", kind: str = "both",
+                        conditions=(("sim", ">=", 0.5),), limit: int = 1000, output: str | None = None,
+                        config: Config = DEFAULT) -> DataFrame:
+    ff = footfall(spark, data_dir, config)
+    rows = Q.cohort_filter(ff.social_mutual(month).drop("part_month"), kind)
+    out = Q.audience(rows, conditions, Q.SOCIAL_MUTUAL_OPTIONS, ["userid", "part_type", "opp_userid"], limit)
+    return _export(ff, out, "query_social_mutual", output)
+
+
+def query_demographics(spark: SparkSession, data_dir: str, month: str = "202303", kind: str = "both",
+                       conditions=(("age", ">=", 30), ("age", "<", 40)), gender: str | None = "m",
+                       output: str | None = None, config: Config = DEFAULT) -> DataFrame:
+    """Demographics of the audience (or of every local number with ``kind='all'``) by age and gender; no limit."""
+    ff = footfall(spark, data_dir, config)
+    if kind == "all":
+        rows = ff.demographics(month).select("userid", F.lit("all").alias("part_type"), "gender", "age", "birth_date",
+                                              "nation", "language")
+    else:
+        rows = Q.cohort_filter(ff.cohort_info(month), kind)
+    if gender is not None:
+        if gender not in Q.GENDER_CODES:
+            raise ValueError(f"unknown gender {gender!r}; allowed: {sorted(Q.GENDER_CODES)}")
+        rows = rows.where(F.col("gender") == Q.GENDER_CODES[gender])
+    out = Q.audience(rows, conditions, Q.DEMOGRAPHIC_OPTIONS, ["userid", "part_type"], None)
+    return _export(ff, out, "query_demographics", output)
+
+
+# ---- loads, exports and audits ------------------------------------------------------
+
+
+def _out(ff, output: str | None, name: str) -> str:
+    return output or ff.store.path(f"tables/{name}")
+
+
+def load_signal_trace(spark: SparkSession, data_dir: str, first_day: str = "20230301", last_day: str = "20230409",
+                      output: str | None = None, config: Config = DEFAULT) -> DataFrame:
+    """Load delivery days into ``s1mm_trace`` (partitioned by ``part_date``), replacing only those days."""
+    ff = footfall(spark, data_dir, config)
+    path = _out(ff, output, "s1mm_trace")
+    rows = L.load_signal_trace(ff.inputs("signal_trace"), first_day, last_day)
+    sinks.write_partitions(rows, path, ["part_date"])
+    return spark.read.schema(rows.schema).parquet(path).where(F.col("part_date").between(first_day, last_day))
+
+
+def trace_partition_audit(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    return L.trace_partition_audit(footfall(spark, data_dir, config).inputs("signal_trace"))
+
+
+def export_trace_text(spark: SparkSession, data_dir: str, day: str = "20230305", output: str | None = None,
+                      config: Config = DEFAULT) -> DataFrame:
+    """One day of connections as gzip-compressed ``|``-separated text files without a header."""
+    ff = footfall(spark, data_dir, config)
+    lines = L.trace_text_lines(ff.inputs("signal_trace"), day)
+    path = output or ff.store.path(f"exports/s1mm_trace_{day}")
+    lines.select(F.col("line").alias("value")).write.mode("overwrite").option("compression", "gzip").text(path)
+    return lines
+
+
+def customer_text_staging(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    return L.customer_text_staging(footfall(spark, data_dir, config).inputs("customer_lines"))
+
+
+def load_customer_snapshot(spark: SparkSession, data_dir: str, output: str | None = None,
+                           quarantine: str | None = None, config: Config = DEFAULT) -> DataFrame:
+    """Typed customer rows by snapshot date; rejected lines go to a quarantine table with their text."""
+    ff = footfall(spark, data_dir, config)
+    good, bad = L.load_customer_snapshot(ff.inputs("customer_lines"))
+    path = _out(ff, output, "ti_ib_indiv_base_d")
+    sinks.write_partitions(good, path, ["part_date"])
+    sinks.write_partitions(bad, quarantine or _out(ff, None, "ti_ib_indiv_base_d_rejected"), ["file_date"])
+    return spark.read.schema(good.schema).parquet(path).select(*good.columns)
+
+
+def load_home_locations(spark: SparkSession, data_dir: str, output: str | None = None,
+                        config: Config = DEFAULT) -> DataFrame:
+    """Typed home locations into ``basic_loc``; the count of rejected lines is available from :func:`home_rejects`."""
+    ff = footfall(spark, data_dir, config)
+    rows = L.load_home_locations(ff.inputs("home_lines"))
+    path = _out(ff, output, "basic_loc")
+    sinks.write_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def home_rejects(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Number of home-location lines that did not parse."""
+    parsed = L.parse_home_lines(footfall(spark, data_dir, config).inputs("home_lines"))
+    return parsed.agg(F.count_if(~(F.col("ok") & F.col("days").isNotNull())).alias("rejected"))
+
+
+def load_anchor_cells(spark: SparkSession, data_dir: str, mall: str | None = None, output: str | None = None,
+                      config: Config = DEFAULT) -> DataFrame:
+    """Append the anchor mall's hand-made cell list to ``mall_cell_info``; a rerun appends nothing."""
+    ff = footfall(spark, data_dir, config)
+    mall = mall or ff.cfg.anchor_mall
+    path = _out(ff, output, "mall_cell_info")
+    new = L.clean_anchor_list(ff.inputs("anchor_cells"), mall)
+    existing = spark.read.schema(new.schema).parquet(path) if path_exists(spark, path) else None
+    fresh = L.merge_anchor_list(existing, new)
+    if existing is not None:
+        # The new rows are computed from the table itself; pin them before appending to it.
+        fresh = fresh.checkpoint(eager=True)
+    sinks.append_table(fresh, path)
+    return spark.read.schema(new.schema).parquet(path).where(F.col("mall") == mall)
+
+
+def _load_month(spark, data_dir, table, stored, month, output, config):
+    ff = footfall(spark, data_dir, config)
+    rows = L.load_month(ff.inputs(table), month)
+    path = _out(ff, output, stored)
+    sinks.write_partitions(rows, path, ["part_month"])
+    return spark.read.schema(rows.schema).parquet(path).where(F.col("part_month") == month).select(*rows.columns)
+
+
+def load_subscribers(spark: SparkSession, data_dir: str, month: str = "202303", output: str | None = None,
+                     config: Config = DEFAULT) -> DataFrame:
+    return _load_month(spark, data_dir, "subscribers", "ti_ue_basic_info_m", month, output, config)
+
+
+def load_call_pairs(spark: SparkSession, data_dir: str, month: str = "202303", output: str | None = None,
+                    config: Config = DEFAULT) -> DataFrame:
+    return _load_month(spark, data_dir, "call_pairs", "ti_ur_gsm_circle_m", month, output, config)
+
+
+def load_call_cells(spark: SparkSession, data_dir: str, month: str = "202303", output: str | None = None,
+                    config: Config = DEFAULT) -> DataFrame:
+    return _load_month(spark, data_dir, "call_cells", "ti_ub_gsm_bs_m", month, output, config)
+
+
+# ---- bank texts ---------------------------------------------------------------------
+
+
+def extract_payments(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    return TX.extract_payments(footfall(spark, data_dir, config).inputs("bank_messages"))
+
+
+def message_character_counts(spark: SparkSession, data_dir: str, output: str | None = None,
+                             config: Config = DEFAULT) -> DataFrame:
+    """Character counts over all bank texts, appended to a table; returns this run's counts."""
+    ff = footfall(spark, data_dir, config)
+    counts = TX.character_counts(ff.inputs("bank_messages"), "msg")
+    stored = ff.store.put(f"char_counts_{ff.store.root.rsplit('-', 1)[-1]}", counts)
+    sinks.append_table(stored, _out(ff, output, "char_counts"))
+    return stored

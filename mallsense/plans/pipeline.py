@@ -17,9 +17,12 @@ from pyspark.sql import types as T
 
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.periods import periods_until, staff_threshold, with_period
-from mallsense.functions.periods import day_range
+from mallsense.functions.periods import day_range, month_last_day
 from mallsense.operators import anchor as A
 from mallsense.operators import apps as AP
+from mallsense.operators import demographics as D
+from mallsense.operators import lookalike as LK
+from mallsense.operators import models as M
 from mallsense.operators import places as P
 from mallsense.operators import social as S
 from mallsense.operators import visits as V
@@ -292,6 +295,121 @@ class Footfall:
             self.closeness(month), self.cohort(month)).withColumn("part_month", F.lit(month)),
             partition_by=["part_type", "part_month"])
 
+    # ---- demographics ---------------------------------------------------------------
+    def customers(self) -> DataFrame:
+        """``ti_ib_indiv_base_d``: every customer snapshot, by ``part_date``."""
+        def build():
+            good, _ = L.load_customer_snapshot(self.inputs("customer_lines"))
+            return good
+        return self.store.get("ti_ib_indiv_base_d", build, partition_by=["part_date"])
+
+    def demographics(self, month: str, snapshot: str | None = None) -> DataFrame:
+        """``basic_info_m`` of a month, from the customer snapshot of the month's last day by default."""
+        snap = snapshot or month_last_day(month)
+        return self.store.get(f"basic_info_m_{month}_{snap}", lambda: D.demographics(
+            D.latest_subscription(self.inputs("subscribers"), month, self.cfg),
+            self.customers().where(F.col("part_date") == snap).drop("part_date"), month),
+            partition_by=["part_month"])
+
+    def cohort_info(self, month: str) -> DataFrame:
+        """``basic_info_target_m`` of a month."""
+        return self.store.get(f"basic_info_target_m_{month}", lambda: D.cohort_demographics(
+            self.demographics(month), self.cohort(month)))
+
+    def homes(self) -> DataFrame:
+        """``basic_loc``: parsed home locations."""
+        return self.store.get("basic_loc", lambda: L.load_home_locations(self.inputs("home_lines")))
+
+    def cohort_homes(self, month: str) -> DataFrame:
+        """``basic_loc_target`` of a month."""
+        return self.store.get(f"basic_loc_target_{month}", lambda: D.cohort_home_locations(
+            self.homes(), self.cohort(month)))
+
+    # ---- look-alike -----------------------------------------------------------------
+    def _period_rows(self, df: DataFrame, start: str, end: str) -> DataFrame:
+        return df.where((F.col("start_date") == start) & (F.col("end_date") == end))
+
+    def seeds(self, start: str, end: str, month: str) -> DataFrame:
+        """``reco_vip_cluster``: seed customers of the period, with segment."""
+        c = self.cfg
+
+        def build():
+            members = LK.segment_members(
+                self.cohort(month), self.cohort_info(month).where(F.col("part_type") == "vip"),
+                self._period_rows(self.vip_portrait_all(), start, end),
+                self.social_users(month).where(F.col("part_type") == "vip"), c)
+            return LK.select_seeds(members, c.seed_share)
+        return self.store.get(f"reco_vip_cluster_{start}_{end}_{month}", build)
+
+    def intention_rows(self, start: str, end: str, kind: str) -> DataFrame:
+        return self._period_rows(self.intention_all(), start, end).where(F.col("part_type") == kind)
+
+    def age_sim(self, start: str, end: str, month: str) -> DataFrame:
+        return self.store.get(f"reco_cluster_age_sim_{start}_{month}", lambda: LK.age_similarity(
+            LK.age_histogram(self.seeds(start, end, month), self.cfg), self.cfg))
+
+    def hour_sim(self, start: str, end: str, month: str) -> DataFrame:
+        return self.store.get(f"reco_act_hour_sim_{start}_{month}", lambda: LK.hour_similarity(
+            self.seeds(start, end, month), self.intention_rows(start, end, "vip")))
+
+    def mall_hist(self, start: str, end: str, month: str) -> DataFrame:
+        return self.store.get(f"reco_mall_his_{start}_{month}", lambda: LK.segment_mall_histogram(
+            self.seeds(start, end, month), self._period_rows(self.period_summary(), start, end), self.cfg))
+
+    def seed_ties(self, start: str, end: str, month: str) -> DataFrame:
+        return self.store.get(f"reco_social_inti_{start}_{month}", lambda: LK.seed_ties(
+            self.seeds(start, end, month), self.social_mutual(month)))
+
+    def shop_des(self, start: str, end: str, month: str) -> DataFrame:
+        return self.store.get(f"reco_shop_des_{start}_{month}", lambda: LK.shop_descriptor(
+            self.seeds(start, end, month), self.intention_rows(start, end, "vip")))
+
+    def act_des(self, start: str, end: str, month: str) -> DataFrame:
+        return self.store.get(f"reco_act_des_{start}_{month}", lambda: LK.activity_descriptor(
+            self.seeds(start, end, month), self._period_rows(self.target_portrait_all(), start, end)))
+
+    def prospects(self, month: str) -> DataFrame:
+        """Prospects of the month with a usable age and gender, with their segment."""
+        c = self.cfg
+        info = self.cohort_info(month).where((F.col("part_type") == "target") & LK.eligible(F.col("age"), F.col("gender"), c))
+        return info.select("userid", LK.segment_id(F.col("age"), F.col("gender"), c).alias("cid"),
+                           F.when(F.col("gender") == "1", "m").otherwise("w").alias("gender"), "age")
+
+    def mall_sim(self, start: str, end: str, month: str) -> DataFrame:
+        def build():
+            users = (self.seeds(start, end, month).select("userid", F.lit("vip").alias("kind"), "cid")
+                     .unionByName(self.prospects(month).select("userid", F.lit("target").alias("kind"), "cid")))
+            return LK.mall_similarity(users, self._period_rows(self.period_summary(), start, end),
+                                      self.mall_hist(start, end, month), self.cfg)
+        return self.store.get(f"mall_sim_{start}_{month}", build)
+
+    def social_sim(self, start: str, end: str, month: str) -> DataFrame:
+        return self.store.get(f"social_sim_{start}_{month}", lambda: LK.social_similarity(self.seed_ties(start, end, month)))
+
+    def features(self, start: str, end: str, month: str) -> DataFrame:
+        """``reco_sim_input``: likeness features of seeds and prospects."""
+        def build():
+            return LK.feature_table(
+                self.seeds(start, end, month), self.prospects(month), self.intention_rows(start, end, "vip"),
+                self.intention_rows(start, end, "target"), self._period_rows(self.target_portrait_all(), start, end),
+                self.age_sim(start, end, month), self.hour_sim(start, end, month), self.shop_des(start, end, month),
+                self.act_des(start, end, month), self.mall_sim(start, end, month), self.social_sim(start, end, month))
+        return self.store.get(f"reco_sim_input_{start}_{month}", build)
+
+    def forest(self, start: str, end: str, month: str) -> tuple[str, DataFrame]:
+        """Trains and saves the look-alike forest; returns its path and the held-out predictions."""
+        key = f"forest_{start}_{month}"
+        path = self.store.path(f"models/{key}")
+        if not self.store.has(key):
+            c = self.cfg
+            data = M.oversampled_set(self.features(start, end, month), c.sample_salt, c.holdout_share)
+            data = self.store.put(f"{key}_set", data)
+            model = M.fit_forest(data.where(~F.col("holdout")), c.forest_trees, c.forest_depth)
+            M.save_model(model, path)
+            held = data.where(F.col("holdout")).dropDuplicates(["userid", "label"])
+            self.store.put(key, M.score(M.load_model(path), held))
+        return path, self.store.get(key, None)
+
 
 _PIPELINES: dict = {}
 
