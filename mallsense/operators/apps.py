@@ -78,16 +78,20 @@ def _incr(today: Column, yesterday: Column) -> Column:
     return F.when((today == 0) | yesterday.isNull() | (yesterday == 0), F.lit(0.0)).otherwise(today - yesterday)
 
 
-def consumption_history(cat: DataFrame, peak: DataFrame, first_day: str, last_day: str) -> DataFrame:
+def consumption_history(cat: DataFrame, peak: DataFrame, first_day: str, last_day: str,
+                        previous: DataFrame | None = None) -> DataFrame:
     """``flow_app_portrait`` of every day ``first_day..last_day``, equal to the day-by-day chain.
 
     ``cat`` has daily category scores, ``peak`` daily peak hours (``part_date`` column). A
     (user, cohort) enters on its first day with a score or peak hour and keeps a row every
-    later day; each ``*_incr`` compares with yesterday's row.
+    later day; each ``*_incr`` compares with yesterday's row. ``previous`` is the stored
+    portrait of the day before ``first_day``, when resuming a chain.
     """
     keys = ["userid", "part_type", "part_date"]
     active = (cat.select(*keys).unionByName(peak.select(*keys))
               .where(F.col("part_date").between(first_day, last_day)))
+    if previous is not None:
+        active = active.unionByName(previous.select("userid", "part_type", F.lit(first_day).alias("part_date")))
     first = active.groupBy("userid", "part_type").agg(F.min("part_date").alias("_first"))
     spine = first.select("userid", "part_type", F.explode(F.sequence(
         day_to_date("_first"), F.to_date(F.lit(last_day), "yyyyMMdd"))).alias("_d")).select(
@@ -95,11 +99,14 @@ def consumption_history(cat: DataFrame, peak: DataFrame, first_day: str, last_da
     rows = (spine.join(cat, keys, "left").join(peak.select(*keys, F.col("hour").alias("act_hour")), keys, "left")
             .select(*keys, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("shop_score", "pay_score", "fin_score")],
                     F.coalesce("act_hour", F.lit(-1)).cast("int").alias("act_hour")))
+    if previous is not None:
+        rows = rows.unionByName(previous.select(*keys, "shop_score", "pay_score", "fin_score", "act_hour"))
     w = Window.partitionBy("userid", "part_type").orderBy("part_date")
     out = rows
     for c in ("shop", "pay", "fin"):
         out = out.withColumn(f"{c}_incr", _incr(F.col(f"{c}_score"), F.lag(f"{c}_score").over(w)))
-    return out.select(*keys, "shop_score", "pay_score", "fin_score", "shop_incr", "pay_incr", "fin_incr", "act_hour")
+    return (out.where(F.col("part_date").between(first_day, last_day))
+            .select(*keys, "shop_score", "pay_score", "fin_score", "shop_incr", "pay_incr", "fin_incr", "act_hour"))
 
 
 def consumption_step(cat: DataFrame, peak: DataFrame, previous: DataFrame | None, day: str) -> DataFrame:

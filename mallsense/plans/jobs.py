@@ -66,11 +66,7 @@ def anchor_daily_dwell(spark: SparkSession, data_dir: str, start: str = "2023030
                        config: Config = DEFAULT) -> DataFrame:
     ff = footfall(spark, data_dir, config)
     c = ff.cfg
-    if c.history_start <= start and end <= c.history_end:
-        dwell = ff.anchor_dwell().where(F.col("part_date").between(start, end))
-    else:
-        dwell = A.daily_dwell(ff.anchor_traces(start, end), c)
-    return dwell.drop("part_mall")
+    return ff.anchor_dwell().where(F.col("part_date").between(start, end)).drop("part_mall")
 
 
 def vip_weekly_info(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
@@ -174,6 +170,7 @@ def anchor_cross_shopping(spark: SparkSession, data_dir: str, start: str = "2023
 
 
 def approx_daily_mall_reach(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Estimated distinct visitors per mall and delivery day over every day of tagged connections."""
     return V.approx_reach(footfall(spark, data_dir, config).tagged())
 
 
@@ -590,3 +587,10 @@ def message_character_counts(spark: SparkSession, data_dir: str, output: str | N
     stored = ff.store.put(f"char_counts_{ff.store.root.rsplit('-', 1)[-1]}", counts)
     sinks.append_table(stored, _out(ff, output, "char_counts"))
     return stored
+
+
+def daily_backfill(spark: SparkSession, data_dir: str, first_day: str = "20230301", last_day: str = "20230409",
+                   output: str | None = None, config: Config = DEFAULT) -> DataFrame:
+    """Run the daily jobs over a date range, resumable; returns the consumption portrait of every day."""
+    from mallsense.plans import backfill
+    return backfill.daily_backfill(spark, data_dir, first_day, last_day, output, config=config)

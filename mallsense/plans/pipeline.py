@@ -30,6 +30,9 @@ from mallsense.plans.store import StageStore
 from mallsense.sources import loaders as L
 from mallsense.sources.inputs import InputTables
 
+# Stage tables cover every delivery day present; jobs filter the days they report.
+ALL_DAYS = ("00000000", "99999999")
+
 _PERIODS = T.StructType.fromDDL("period_idx int, start_date string, end_date string")
 
 
@@ -81,11 +84,11 @@ class Footfall:
         return A.anchor_traces(self.inputs("signal_trace"), self.anchor_list(), start, end, self.cfg.anchor_mall)
 
     def anchor_dwell(self) -> DataFrame:
-        """``mall_user_trace_stat`` over the whole history."""
+        """``mall_user_trace_stat`` of every delivery day."""
         c = self.cfg
         return self.store.get(
             "mall_user_trace_stat",
-            lambda: A.daily_dwell(self.anchor_traces(c.history_start, c.history_end), c),
+            lambda: A.daily_dwell(self.anchor_traces(*ALL_DAYS), c),
             partition_by=["part_date", "part_mall"])
 
     def vip_weekly_range(self, start: str, end: str) -> DataFrame:
@@ -135,7 +138,7 @@ class Footfall:
         """``mall_target_trace_info`` over the whole history."""
         c = self.cfg
         return self.store.get("mall_target_trace_info", lambda: V.tag_mall_traces(
-            self.inputs("signal_trace"), self.mall_cell_match(), c.history_start, c.history_end, c),
+            self.inputs("signal_trace"), self.mall_cell_match(), *ALL_DAYS, c),
             partition_by=["part_date"])
 
     def visits(self) -> DataFrame:
@@ -208,8 +211,7 @@ class Footfall:
         c = self.cfg
 
         def build():
-            traffic = self.inputs("app_traffic").where(F.col("part_date").between(c.history_start, c.history_end))
-            return AP.app_traffic_hourly(traffic, self.cohorts())
+            return AP.app_traffic_hourly(self.inputs("app_traffic"), self.cohorts())
         return self.store.get("flow_app_stat_h", build, partition_by=["part_type", "part_date"])
 
     def app_daily(self) -> DataFrame:
