@@ -13,7 +13,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.periods import periods_until, staff_threshold, with_period
@@ -33,7 +32,7 @@ from mallsense.sources.inputs import InputTables
 # Stage tables cover every delivery day present; jobs filter the days they report.
 ALL_DAYS = ("00000000", "99999999")
 
-_PERIODS = T.StructType.fromDDL("period_idx int, start_date string, end_date string")
+_PERIODS = "period_idx int, start_date string, end_date string"
 
 
 class Footfall:

@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "float": T.FloatType(),
+          "double": T.DoubleType(), "boolean": T.BooleanType()}
+
+
 def _schema(text: str) -> T.StructType:
-    return T.StructType.fromDDL(text)
+    """``"name type, ..."`` to a StructType (plain column types only; no session needed at import)."""
+    fields = []
+    for part in text.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _TYPES[typ], True))
+    return T.StructType(fields)
 
 
 SIGNAL_TRACE = _schema(

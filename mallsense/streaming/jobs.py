@@ -48,7 +48,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], pa
 
 
 def anchor_dwell_stream(spark: SparkSession, source_dir: str, anchor_ids: DataFrame, table: str, checkpoint: str,
-                        config: Config = DEFAULT, lateness: str = "1 day") -> StreamingQuery:
+                        config: Config = DEFAULT, lateness: str = "1 day", files_per_batch: int = 1) -> StreamingQuery:
     """Keep ``table`` (the anchor's daily dwell per user and delivery day) current; returns the started query.
 
     The state of a (user, day) is dropped once the watermark on the delivery day passes it
@@ -56,7 +56,7 @@ def anchor_dwell_stream(spark: SparkSession, source_dir: str, anchor_ids: DataFr
     """
     tz = config.tz_offset_hours
     ids = F.broadcast(anchor_ids.select("baseid").distinct())
-    rows = (connection_stream(spark, source_dir).join(ids, "baseid", "left_semi")
+    rows = (connection_stream(spark, source_dir, files_per_batch).join(ids, "baseid", "left_semi")
             .withColumn("_day_ts", F.to_timestamp("part_date", "yyyyMMdd"))
             .withWatermark("_day_ts", lateness))
     t = (F.col("endt") - F.col("startt")).cast("double")
@@ -78,14 +78,14 @@ def anchor_dwell_stream(spark: SparkSession, source_dir: str, anchor_ids: DataFr
 
 
 def hourly_visitors_stream(spark: SparkSession, source_dir: str, match: DataFrame, table: str, checkpoint: str,
-                           config: Config = DEFAULT, lateness: str = "1 day") -> StreamingQuery:
+                           config: Config = DEFAULT, lateness: str = "1 day", files_per_batch: int = 1) -> StreamingQuery:
     """Keep ``table`` (distinct visitors and rows per mall, local day and hour of the connection) current.
 
     Rows are tagged as in the batch job; the hour is the connection's own local hour, so a
     row delivered late still counts in its true hour.
     """
     tz = config.tz_offset_hours
-    tagged = tag_mall_traces(connection_stream(spark, source_dir), match, "00000000", "99999999", config)
+    tagged = tag_mall_traces(connection_stream(spark, source_dir, files_per_batch), match, "00000000", "99999999", config)
     hour_ms = F.floor(local_ms("startt", tz) / 3_600_000) * 3_600_000
     rows = (tagged.withColumn("_hour_ts", F.timestamp_millis(hour_ms.cast("long") - tz * 3_600_000))
             .withWatermark("_hour_ts", lateness))
