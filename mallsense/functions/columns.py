@@ -61,9 +61,13 @@ def int_mean(total, count) -> Column:
 
 
 def zscore(x, mean, std) -> Column:
-    """Standard score; 0 where the spread is 0 or unknown."""
+    """Standard score; 0 where the spread is 0 or unknown.
+
+    A spread below rounding noise (as for a constant column) counts as 0.
+    """
     x, mean, std = _c(x), _c(mean), _c(std)
-    return F.when(std.isNull() | (std == 0), F.when(x.isNotNull(), F.lit(0.0))).otherwise((x - mean) / std)
+    flat = std.isNull() | (std <= F.lit(1e-12) * F.greatest(F.lit(1.0), F.abs(mean)))
+    return F.when(flat, F.when(x.isNotNull(), F.lit(0.0))).otherwise((x - mean) / std)
 
 
 def minmax(x, lo, hi) -> Column:

@@ -50,11 +50,15 @@ def flag_call_outliers(stats: DataFrame) -> DataFrame:
         *[F.avg(k).alias(f"{k}_mu") for k in _TESTS], *[F.stddev_pop(k).alias(f"{k}_sd") for k in _TESTS])
     j = x.join(F.broadcast(moments), "part_month")
 
+    # A tiny tolerance keeps rounding noise in the moments of a constant column from flagging it.
+    def tol(k):
+        return F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(F.col(f"{k}_mu")))
+
     def above(k, n):
-        return F.coalesce(F.col(k) > F.col(f"{k}_mu") + n * F.col(f"{k}_sd"), F.lit(False))
+        return F.coalesce(F.col(k) > F.col(f"{k}_mu") + n * F.col(f"{k}_sd") + tol(k), F.lit(False))
 
     def below(k, n):
-        return F.coalesce(F.col(k) < F.col(f"{k}_mu") - n * F.col(f"{k}_sd"), F.lit(False))
+        return F.coalesce(F.col(k) < F.col(f"{k}_mu") - n * F.col(f"{k}_sd") - tol(k), F.lit(False))
 
     invalid = ((above("calling_avg_ln", 3) & above("calling_cnt_ln", 1))
                | (above("called_avg_ln", 3) & above("called_cnt_ln", 1))
