@@ -67,3 +67,40 @@ def grouped_row_number(df: DataFrame, group_cols: list[str], order: list, name:
     out = ordered.join(parts, ["_pid", *group_cols])
     return (out.withColumn(name, (F.col("_off") + F.col("_local") - F.col("_lo") + 1).cast("int"))
             .drop("_mid", "_pid", "_local", "_lo", "_off"))
+
+
+def grouped_prefix(df: DataFrame, group_cols: list[str], order: list, weight: str, name: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Sum of ``weight`` over the rows before each row in its group (in ``order``), skew-safe.
+
+    Rows are range-partitioned on (group, order) and pinned with a checkpoint, so a group
+    that holds most rows spans many partitions. The running sum is taken per (partition,
+    group), which is at most one partition's rows, and shifted by the group's totals in
+    earlier partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in group_cols]
+    ordered = (df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
+               .checkpoint(eager=True))
+    inside = Window.partitionBy("_pid", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ordered.withColumn("_loc", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    totals = ordered.groupBy("_pid", *group_cols).agg(F.sum(weight).alias("_tot"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))).drop("_tot")
+    out = local.join(offsets, ["_pid", *group_cols])
+    return out.withColumn(name, F.col("_off") + F.col("_loc")).drop("_pid", "_loc", "_off")
+
+
+def grouped_rank(df: DataFrame, group_col: str, value_cols: list[str], order: list, name: str) -> DataFrame:
+    """``rank()`` (ties share a rank, gaps follow) within ``group_col``, without one task per group.
+
+    Distinct (group, value) pairs are counted (a map-side reduced aggregate); a value's rank
+    is 1 plus the rows of strictly better values in its group, from :func:`grouped_prefix`.
+    ``order`` sorts the value columns best first, with NULLs where they should rank.
+    """
+    counts = df.groupBy(group_col, *value_cols).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = grouped_prefix(counts, [group_col], order, "_c", "_before")
+    ranked = ranked.select(group_col, *value_cols, (F.col("_before") + 1).cast("int").alias(name))
+    cond = [df[group_col] == ranked[group_col]] + [df[c].eqNullSafe(ranked[c]) for c in value_cols]
+    return df.join(ranked, cond, "left").select(df["*"], ranked[name])

@@ -16,11 +16,11 @@ from mallsense.functions.columns import int_mean, local_clock, trunc_int, zscore
 from mallsense.functions.ranking import global_row_number
 
 
-def anchor_traces(trace: DataFrame, anchor_ids: DataFrame, start: str, end: str, mall: str) -> DataFrame:
-    """Connections to the anchor's cells on delivery days ``start..end``, repeats kept, tagged with the mall."""
+def anchor_traces(trace: DataFrame, anchor_ids: DataFrame, start: str | None, end: str | None, mall: str) -> DataFrame:
+    """Connections to the anchor's cells on delivery days ``start..end`` (every day when None), repeats kept."""
     ids = anchor_ids.select("baseid").distinct()
-    return (trace.where(F.col("part_date").between(start, end))
-            .join(ids, "baseid", "left_semi")
+    rows = trace if start is None else trace.where(F.col("part_date").between(start, end))
+    return (rows.join(ids, "baseid", "left_semi")
             .select("userid", "baseid", "startt", "endt", "level", "part_date", F.lit(mall).alias("part_mall")))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.columns import safe_div, trunc_int, zscore
-from mallsense.functions.ranking import global_dense_rank, global_row_number
+from mallsense.functions.ranking import global_dense_rank, global_row_number, grouped_rank, grouped_row_number
 
 _COUNTERS = ("calling_dur", "called_dur", "calling_cnt", "called_cnt", "one_min_calling_cnt", "local_call_cnt",
              "toll_call_cnt", "roam_call_cnt")
@@ -158,7 +158,8 @@ def closeness(edges: DataFrame, busy_factor: float = 60.0) -> DataFrame:
 
     Caller ranks are within ``userid``, callee ranks within ``opp_userid`` (rank with gaps,
     highest first, NULL last). Each side's distance is the harmonic mean of its three
-    ranks and ``call_score = 2 / (d_caller + d_callee)``.
+    ranks and ``call_score = 2 / (d_caller + d_callee)``. Ranks are computed with
+    :func:`grouped_rank`, so a number that a large share of users call is not one task.
     """
     total_dur = F.col("calling_dur") + F.col("called_dur")
     total_cnt = F.col("calling_cnt") + F.col("called_cnt")
@@ -170,22 +171,23 @@ def closeness(edges: DataFrame, busy_factor: float = 60.0) -> DataFrame:
         (F.col("calling_cnt") * (1.0 - cnt_share)).alias("_cc"),
         safe_div(F.col("called_dur") * (1.0 - busy_share), F.col("called_cnt")).alias("_da"),
         (F.col("called_cnt") * (1.0 - cnt_share)).alias("_dc"))
-    by_caller = Window.partitionBy("userid")
-    by_callee = Window.partitionBy("opp_userid")
     days = [F.col("call_days").desc_nulls_last(), F.col("call_days_span").asc_nulls_last()]
-    r = x.select(
-        "userid", "opp_userid",
-        F.rank().over(by_caller.orderBy(F.col("_ca").desc_nulls_last())).alias("calling_avg_r"),
-        F.rank().over(by_caller.orderBy(F.col("_cc").desc_nulls_last())).alias("calling_cnt_r"),
-        F.rank().over(by_caller.orderBy(*days)).alias("calling_days_r"),
-        F.rank().over(by_callee.orderBy(F.col("_da").desc_nulls_last())).alias("called_avg_r"),
-        F.rank().over(by_callee.orderBy(F.col("_dc").desc_nulls_last())).alias("called_cnt_r"),
-        F.rank().over(by_callee.orderBy(*days)).alias("called_days_r"))
+    specs = [
+        ("userid", ["_ca"], [F.col("_ca").desc_nulls_last()], "calling_avg_r"),
+        ("userid", ["_cc"], [F.col("_cc").desc_nulls_last()], "calling_cnt_r"),
+        ("userid", ["call_days", "call_days_span"], days, "calling_days_r"),
+        ("opp_userid", ["_da"], [F.col("_da").desc_nulls_last()], "called_avg_r"),
+        ("opp_userid", ["_dc"], [F.col("_dc").desc_nulls_last()], "called_cnt_r"),
+        ("opp_userid", ["call_days", "call_days_span"], days, "called_days_r"),
+    ]
+    r = x
+    for group, values, order, name in specs:
+        r = grouped_rank(r, group, values, order, name)
     d1 = _harmonic(F.col("calling_avg_r"), F.col("calling_cnt_r"), F.col("calling_days_r"))
     d2 = _harmonic(F.col("called_avg_r"), F.col("called_cnt_r"), F.col("called_days_r"))
     scored = r.withColumn("call_score", 2.0 / (d1 + d2))
-    w = Window.partitionBy("userid").orderBy(F.col("call_score").desc(), F.col("opp_userid").asc())
-    return scored.withColumn("score_r", F.row_number().over(w)).select(
+    numbered = grouped_row_number(scored, ["userid"], [F.col("call_score").desc(), F.col("opp_userid").asc()], "score_r")
+    return numbered.select(
         "userid", "opp_userid", "score_r", "call_score", "calling_avg_r", "calling_cnt_r", "calling_days_r",
         "called_avg_r", "called_cnt_r", "called_days_r")
 

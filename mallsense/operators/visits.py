@@ -16,12 +16,13 @@ from mallsense.functions.periods import day_type, period_index
 from mallsense.operators.anchor import earliest_level
 
 
-def tag_mall_traces(trace: DataFrame, match: DataFrame, start: str, end: str, config: Config = DEFAULT) -> DataFrame:
-    """Daytime connections of plausible length, one row per mall their cell serves."""
+def tag_mall_traces(trace: DataFrame, match: DataFrame, start: str | None, end: str | None,
+                    config: Config = DEFAULT) -> DataFrame:
+    """Daytime connections of plausible length, one row per mall their cell serves (every day when None)."""
     tz = config.tz_offset_hours
     secs = (F.col("endt") - F.col("startt")) / 1000.0
-    rows = (trace.where(F.col("part_date").between(start, end))
-            .where(F.length("userid") == 11)
+    rows = trace if start is None else trace.where(F.col("part_date").between(start, end))
+    rows = (rows.where(F.length("userid") == 11)
             .where(local_hour("startt", tz).between(config.open_hour, config.close_hour)
                    & local_hour("endt", tz).between(config.open_hour, config.close_hour))
             .where(secs.between(config.min_conn_sec, config.max_conn_sec)))

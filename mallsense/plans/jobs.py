@@ -181,14 +181,18 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str, config: Config =
 # ---- apps ---------------------------------------------------------------------------
 
 
-def app_traffic_hourly(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
+def app_traffic_hourly(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
                        config: Config = DEFAULT) -> DataFrame:
-    return footfall(spark, data_dir, config).app_hourly().where(F.col("part_date").between(start, end))
+    """Hourly app traffic of audience members; every day unless a day range is given."""
+    h = footfall(spark, data_dir, config).app_hourly()
+    return h if start is None else h.where(F.col("part_date").between(start, end or start))
 
 
-def app_traffic_daily(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
+def app_traffic_daily(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
                       config: Config = DEFAULT) -> DataFrame:
-    return footfall(spark, data_dir, config).app_daily().where(F.col("part_date").between(start, end))
+    """Daily app traffic of audience members; every day unless a day range is given."""
+    d = footfall(spark, data_dir, config).app_daily()
+    return d if start is None else d.where(F.col("part_date").between(start, end or start))
 
 
 def app_peak_hour(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",

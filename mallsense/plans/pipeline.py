@@ -30,7 +30,7 @@ from mallsense.sources import loaders as L
 from mallsense.sources.inputs import InputTables
 
 # Stage tables cover every delivery day present; jobs filter the days they report.
-ALL_DAYS = ("00000000", "99999999")
+ALL_DAYS = (None, None)
 
 _PERIODS = "period_idx int, start_date string, end_date string"
 

@@ -85,7 +85,7 @@ def hourly_visitors_stream(spark: SparkSession, source_dir: str, match: DataFram
     row delivered late still counts in its true hour.
     """
     tz = config.tz_offset_hours
-    tagged = tag_mall_traces(connection_stream(spark, source_dir, files_per_batch), match, "00000000", "99999999", config)
+    tagged = tag_mall_traces(connection_stream(spark, source_dir, files_per_batch), match, None, None, config)
     hour_ms = F.floor(local_ms("startt", tz) / 3_600_000) * 3_600_000
     rows = (tagged.withColumn("_hour_ts", F.timestamp_millis(hour_ms.cast("long") - tz * 3_600_000))
             .withWatermark("_hour_ts", lateness))

@@ -66,3 +66,32 @@ def test_call_stats_flags_outliers(spark):
     assert [r["userid"] for r in flagged.where(~F.col("part_valid")).collect()] == ["13099999999"]
     counts = {r["k"]: r["above"] for r in S.threshold_counts(S.call_stats(df, "202303"), "calling_cnt").collect()}
     assert counts[4] >= 1 and sorted(counts) == [1, 2, 3, 4]
+
+
+def test_closeness_ranks_equal_plain_windows(spark):
+    from pyspark.sql import Window
+    rnd = random.Random(4)
+    rows = []
+    for i in range(200):
+        a, b = f"u{rnd.randint(0, 15)}", ("hot" if rnd.random() < 0.4 else f"v{rnd.randint(0, 30)}")
+        rows.append((a, b + str(i % 3), rnd.randint(0, 50), rnd.randint(0, 3), rnd.randint(0, 50), rnd.randint(0, 3),
+                     rnd.randint(0, 20), rnd.randint(0, 2), 0, 0, rnd.choice([1, 2, 3, None]), rnd.randint(1, 5), 0.1))
+    df = spark.createDataFrame(rows, EDGE).dropDuplicates(["userid", "opp_userid"])
+    got = {(r["userid"], r["opp_userid"]): tuple(r)[2:] for r in S.closeness(df).collect()}
+    x = df.select("*",
+                  (F.col("calling_dur") * (1.0 - F.try_divide(60.0 * F.col("busy_dur"), F.col("calling_dur") + F.col("called_dur")))
+                   / F.when(F.col("calling_cnt") != 0, F.col("calling_cnt"))).alias("ca"),
+                  (F.col("calling_cnt") * (1.0 - F.try_divide(F.col("busy_cnt").cast("double"), F.col("calling_cnt") + F.col("called_cnt")))).alias("cc"))
+    w = Window.partitionBy("userid")
+    want = x.select("userid", "opp_userid",
+                    F.rank().over(w.orderBy(F.col("ca").desc_nulls_last())).alias("a"),
+                    F.rank().over(w.orderBy(F.col("cc").desc_nulls_last())).alias("c"),
+                    F.rank().over(w.orderBy(F.col("call_days").desc_nulls_last(), F.col("call_days_span").asc())).alias("d"))
+    for r in want.collect():
+        g = got[(r["userid"], r["opp_userid"])]
+        assert (g[2], g[3], g[4]) == (r["a"], r["c"], r["d"])
+    numbers = {}
+    for (u, o), g in got.items():
+        numbers.setdefault(u, []).append((-g[1], o, g[0]))
+    for u, items in numbers.items():
+        assert [n for _, _, n in sorted(items)] == list(range(1, len(items) + 1))
