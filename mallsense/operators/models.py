@@ -71,7 +71,7 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     filled = df.withColumns({f"_f_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES})
     vec = VectorAssembler(inputCols=[f"_f_{c}" for c in FEATURES], outputCol="features").transform(filled)
     out = model.stages[-1].transform(vec)
-    out = out.withColumn("probability", vector_to_array("probability")[1])
+    out = out.withColumn("probability", F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)))
     out = out.withColumn("predict", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
     return out.select(*df.columns, "probability", "predict")
 
@@ -105,7 +105,13 @@ def weighted_metrics(pred: DataFrame, label: str = "label", predict: str = "pred
 
 
 def fit_logistic(train: DataFrame, reg: float = 0.5) -> tuple[DataFrame, object]:
-    """L2 logistic regression on standardized features; weights are reported on the original scale."""
+    """L2 logistic regression on standardized features; weights are reported on the original scale.
+
+    With no training rows there is nothing to fit: every weight is NULL and no model is returned.
+    """
+    if train.isEmpty():
+        rows = [(c, None) for c in FEATURES] + [("intercept", None)]
+        return train.sparkSession.createDataFrame(rows, "feature string, weight double"), None
     lr = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg, elasticNetParam=0.0,
                             standardization=True)
     model = lr.fit(assembled(train).withColumn("label", F.col("label").cast("double")))
@@ -117,7 +123,7 @@ def fit_logistic(train: DataFrame, reg: float = 0.5) -> tuple[DataFrame, object]
 
 def score_logistic(df: DataFrame, weights: DataFrame) -> DataFrame:
     """Margin, sigmoid and class 1 above 0.5, from a weight table (one row per feature plus intercept)."""
-    w = {r["feature"]: r["weight"] for r in weights.collect()}
+    w = {r["feature"]: r["weight"] or 0.0 for r in weights.collect()}
     margin = F.lit(w.get("intercept", 0.0))
     for c in FEATURES:
         margin = margin + F.coalesce(F.col(c).cast("double"), F.lit(0.0)) * F.lit(w.get(c, 0.0))

@@ -387,8 +387,12 @@ def score_prospects(spark: SparkSession, data_dir: str, start: str = _SEED_START
     ff = footfall(spark, data_dir, config)
     path, _ = ff.forest(start, end, month)
     prospects = ff.features(start, end, month).where(F.col("kind") == "target").drop("kind")
-    scored = M.score(M.load_model(path), prospects).select(
-        "userid", "probability", "predict", *LK.FEATURES)
+    if path is None:
+        # No model could be trained; prospects keep their features with no score.
+        scored = prospects.select("userid", F.lit(None).cast("double").alias("probability"),
+                                  F.lit(None).cast("double").alias("predict"), *LK.FEATURES)
+    else:
+        scored = M.score(M.load_model(path), prospects).select("userid", "probability", "predict", *LK.FEATURES)
     return ff.store.get(f"reco_items_{start}_{month}", lambda: scored.withColumn("start_date", F.lit(start))
                         .withColumn("end_date", F.lit(end)), partition_by=["start_date", "end_date"]
                         ).drop("start_date", "end_date")

@@ -43,6 +43,7 @@ class Footfall:
         self.cfg = config
         self.inputs = InputTables(spark, data_dir)
         self.store = store or StageStore(spark)
+        self._models: dict[str, str | None] = {}
 
     # ---- calendar -------------------------------------------------------------------
     def period_list(self, whole: bool = False) -> list[tuple[str, str]]:
@@ -405,11 +406,19 @@ class Footfall:
             c = self.cfg
             data = M.oversampled_set(self.features(start, end, month), c.sample_salt, c.holdout_share)
             data = self.store.put(f"{key}_set", data)
-            model = M.fit_forest(data.where(~F.col("holdout")), c.forest_trees, c.forest_depth)
-            M.save_model(model, path)
+            train = data.where(~F.col("holdout"))
             held = data.where(F.col("holdout")).dropDuplicates(["userid", "label"])
-            self.store.put(key, M.score(M.load_model(path), held))
-        return path, self.store.get(key, None)
+            if train.isEmpty():
+                # Nothing to learn from (no seeds in the period): no model, no held-out scores.
+                path = None
+                scored = held.withColumn("probability", F.lit(None).cast("double")).withColumn(
+                    "predict", F.lit(None).cast("double")).limit(0)
+            else:
+                M.save_model(M.fit_forest(train, c.forest_trees, c.forest_depth), path)
+                scored = M.score(M.load_model(path), held)
+            self.store.put(key, scored)
+            self._models[key] = path
+        return self._models[key], self.store.get(key, None)
 
 
 _PIPELINES: dict = {}
