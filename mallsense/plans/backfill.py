@@ -31,6 +31,10 @@ TABLES = {
 }
 
 
+PORTRAIT_SCHEMA = ("userid string, shop_score double, pay_score double, fin_score double, shop_incr double, "
+                   "pay_incr double, fin_incr double, act_hour int, part_type string, part_date string")
+
+
 def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
@@ -86,7 +90,8 @@ def run_backfill(spark: SparkSession, data_dir: str, root: str, first_day: str,
         yesterday = add_days(b0, -1)
         previous = None
         if path_exists(spark, f"{root}/_done/{yesterday}"):
-            previous = spark.read.parquet(paths["portrait"]).where(F.col("part_date") == yesterday).select(
+            previous = spark.read.schema(PORTRAIT_SCHEMA).parquet(paths["portrait"]).where(
+                F.col("part_date") == yesterday).select(
                 "userid", "part_type", "part_date", "shop_score", "pay_score", "fin_score", "act_hour")
             previous = previous.checkpoint(eager=True)
         portrait = AP.consumption_history(cat, peak, b0, b1, previous)
@@ -105,7 +110,4 @@ def daily_backfill(spark: SparkSession, data_dir: str, first_day: str = "2023030
     run_backfill(spark, data_dir, root, first_day, last_day, batch_days, config)
     cols = ["userid", "part_type", "part_date", "shop_score", "pay_score", "fin_score", "shop_incr", "pay_incr",
             "fin_incr", "act_hour"]
-    return (spark.read.schema("userid string, shop_score double, pay_score double, fin_score double, "
-                              "shop_incr double, pay_incr double, fin_incr double, act_hour int, "
-                              "part_type string, part_date string")
-            .parquet(f"{root}/{TABLES['portrait']}").where(F.col("part_date").between(first_day, last_day)).select(*cols))
+    return (spark.read.schema(PORTRAIT_SCHEMA).parquet(f"{root}/{TABLES['portrait']}").where(F.col("part_date").between(first_day, last_day)).select(*cols))
