@@ -72,3 +72,27 @@ INPUTS = {
 
 CUSTOMER_FIELDS = ["stat_date", "cust_id", "cust_name", "city_code", "county_code", "cust_addr", "unit_name",
                    "birth_month", "nation", "language", "nationality", "gender", "age"]
+
+
+# Raw delimited files, in file column order.
+SIGNAL_FILE = _schema(
+    "day string, iccid1 string, iccid2 string, userid string, baseid string, basein string, startt bigint, endt bigint, "
+    "level int")
+# Daily calls per number and cell; the file holds toll, one-minute and local counts in that order.
+CALL_CELL_DAILY_FILE = _schema(
+    "stat_date string, call_period string, serv_no string, lac string, ci string, bs_id string, total_call_dur bigint, "
+    "calling_dur bigint, called_dur bigint, call_cnt bigint, calling_cnt bigint, called_cnt bigint, toll_call_cnt bigint, "
+    "one_min_calling_cnt bigint, local_call_cnt bigint, roam_call_cnt bigint")
+CALL_CELL_DAILY_COLUMNS = ["stat_date", "call_period", "serv_no", "lac", "ci", "bs_id", "total_call_dur", "calling_dur",
+                           "called_dur", "call_cnt", "calling_cnt", "called_cnt", "one_min_calling_cnt",
+                           "local_call_cnt", "toll_call_cnt", "roam_call_cnt"]
+FAMILY_FILE = _schema(
+    "stat_date string, family_id string, city_code string, county_code string, user_id string, serv_no string, "
+    "role_type string, offnet_flag string, offnet_date string, comm_flag string, family_create_date string, "
+    "family_dismis_date string")
+SMS_FILE = _schema(
+    "statis_date string, user_type string, send_serv_no string, home_city_code string, reci_serv_no string, "
+    "opp_city_code string, sms_count bigint")
+SUBSCRIBER_FILE = T.StructType([f for f in SUBSCRIBERS.fields if f.name != "part_month"])
+CALL_CELLS_FILE = T.StructType([f for f in CALL_CELLS.fields if f.name != "part_month"])
+CALL_PAIRS_FILE = T.StructType([f for f in CALL_PAIRS.fields if f.name != "part_month"])

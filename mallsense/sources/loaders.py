@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mallsense.schemas import CUSTOMER_FIELDS, SIGNAL_TRACE
+from pyspark.sql import SparkSession
+
+from mallsense.schemas import (CALL_CELL_DAILY_COLUMNS, CALL_CELL_DAILY_FILE, CUSTOMER_FIELDS, FAMILY_FILE,
+                               SIGNAL_FILE, SIGNAL_TRACE)
 
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -32,8 +35,7 @@ def load_month(df: DataFrame, month: str) -> DataFrame:
 
 def trace_partition_audit(trace: DataFrame) -> DataFrame:
     """Rows and distinct users per delivery day, ids compared exactly as stored."""
-    return trace.groupBy("part_date").agg(F.count(F.lit(1)).alias("rows"),
-                                          F.count_distinct("userid").alias("users"))
+    return partition_profile(trace, ["part_date"])
 
 
 def load_cells(cells: DataFrame) -> DataFrame:
@@ -124,3 +126,72 @@ def trace_text_lines(trace: DataFrame, day: str) -> DataFrame:
     """One day of connections as ``|``-separated lines, NULL as an empty field."""
     cols = [F.coalesce(F.col(f.name).cast("string"), F.lit("")) for f in SIGNAL_TRACE.fields]
     return trace.where(F.col("part_date") == day).select(F.concat_ws("|", *cols).alias("line"))
+
+
+# ---- raw delimited files -------------------------------------------------------------
+
+
+def read_delimited(spark: SparkSession, path: str, schema, sep: str = "|", header: bool = False) -> DataFrame:
+    """Delimited text with a fixed schema in file order; no quoting, malformed numbers become NULL."""
+    return (spark.read.schema(schema).option("sep", sep).option("quote", "").option("header", header)
+            .option("mode", "PERMISSIVE").csv(path))
+
+
+def register_delimited(spark: SparkSession, path: str, schema, name: str, sep: str = "|") -> DataFrame:
+    """Expose delimited text as a temporary view ``name`` for inspection with SQL."""
+    df = read_delimited(spark, path, schema, sep)
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def load_signalling_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw connection files (a leading ``day`` field, then the nine columns) as ``s1mm_trace`` rows."""
+    raw = read_delimited(spark, path, SIGNAL_FILE)
+    return raw.withColumnRenamed("day", "part_date").select(*[f.name for f in SIGNAL_TRACE.fields])
+
+
+def consolidate_days(tables: list[DataFrame]) -> DataFrame:
+    """Per-day connection tables as one table, matched by column name."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out
+
+
+def load_call_cell_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Daily call counters per number and cell, reordered from file order to table order, by ``stat_date``."""
+    raw = read_delimited(spark, path, CALL_CELL_DAILY_FILE)
+    return raw.select(*CALL_CELL_DAILY_COLUMNS).withColumn("part_date", F.col("stat_date"))
+
+
+def load_family_members(spark: SparkSession, path: str) -> DataFrame:
+    """Family membership records with their three dates parsed (unparseable dates become NULL)."""
+    raw = read_delimited(spark, path, FAMILY_FILE)
+    dates = ("offnet_date", "family_create_date", "family_dismis_date")
+    out = raw.withColumns({c: F.coalesce(F.try_to_timestamp(F.col(c), F.lit("yyyy-MM-dd")),
+                                         F.try_to_timestamp(F.col(c), F.lit("yyyyMMdd"))).cast("date") for c in dates})
+    return out.withColumn("part_date", F.col("stat_date"))
+
+
+def load_monthly_file(spark: SparkSession, path: str, schema, month_col: str) -> DataFrame:
+    """A monthly file (subscribers, call counters, SMS counts) with ``part_month`` from ``month_col``."""
+    return read_delimited(spark, path, schema).withColumn("part_month", F.col(month_col))
+
+
+def parse_cell_csv(lines: DataFrame) -> DataFrame:
+    """Cell-site CSV lines: fields 14, 12, 13 and 7 (from 0) are ``baseid, lng, lat, city``; bad rows dropped."""
+    parts = F.split(F.col("value"), ",", -1)
+    cells = lines.select(F.get(parts, 14).alias("baseid"), F.get(parts, 12).try_cast("float").alias("lng"),
+                         F.get(parts, 13).try_cast("float").alias("lat"), F.get(parts, 7).alias("city"))
+    return load_cells(cells.where(F.col("baseid").isNotNull()))
+
+
+def load_malls(spark: SparkSession, path: str) -> DataFrame:
+    """The main-mall CSV (with a header row) with its fixed schema."""
+    from mallsense.schemas import MALL_LIST
+    return read_delimited(spark, path, MALL_LIST, sep=",", header=True)
+
+
+def partition_profile(df: DataFrame, keys: list[str], user_col: str = "userid") -> DataFrame:
+    """Rows and distinct users per partition value, as a load audit."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(user_col).alias("users"))

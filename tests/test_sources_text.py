@@ -105,3 +105,33 @@ def test_global_and_grouped_row_numbers(spark):
     for g in ("a", "b"):
         members = sorted((t for t in rows if t[1] == g), key=lambda t: (-t[2], t[0]))
         assert [got[u] for u, _, _ in members] == list(range(1, len(members) + 1))
+
+
+def test_raw_file_round_trips(spark, scratch):
+    from mallsense.schemas import CALL_CELL_DAILY_COLUMNS, SIGNAL_TRACE
+    trace = spark.createDataFrame(
+        [("20230301", "8986", None, "13000000001", "111", "X ", 1677636000000, 1677636060000, 2),
+         ("20230302", "8987", "", "1300000000", "222", None, 1677722400000, 1677722300000, None)],
+        "day string, iccid1 string, iccid2 string, userid string, baseid string, basein string, startt long, endt long, level int")
+    sinks.export_delimited(trace, f"{scratch}/trace", compression="gzip")
+    back = L.load_signalling_files(spark, f"{scratch}/trace")
+    assert back.columns == [f.name for f in SIGNAL_TRACE.fields]
+    rows = sorted(back.collect(), key=lambda r: r["part_date"])
+    assert rows[0]["startt"] == 1677636000000 and rows[0]["part_date"] == "20230301" and rows[0]["basein"] == "X "
+    assert rows[1]["level"] is None and rows[1]["endt"] == 1677722300000
+    audit = {r["part_date"]: (r["rows"], r["users"]) for r in L.partition_profile(back, ["part_date"]).collect()}
+    assert audit == {"20230301": (1, 1), "20230302": (1, 1)}
+    line = "20230301|DAY|13000000001|L|C|B|100|60|40|5|3|2|7|1|4|0"
+    with open(f"{scratch}/calls.txt", "w", encoding="utf-8") as fh:
+        fh.write(line + "\n")
+    daily = L.load_call_cell_daily(spark, f"{scratch}/calls.txt").first()
+    assert (daily["toll_call_cnt"], daily["one_min_calling_cnt"], daily["local_call_cnt"]) == (7, 1, 4)
+    assert daily["part_date"] == "20230301" and list(daily.asDict())[:16] == CALL_CELL_DAILY_COLUMNS
+    with open(f"{scratch}/family.txt", "w", encoding="utf-8") as fh:
+        fh.write("20230301|F1|2301|230101|U1|13000000001|1|0|2023-01-05|1|20200101|bad\n")
+    fam = L.load_family_members(spark, f"{scratch}/family.txt").first()
+    assert str(fam["offnet_date"]) == "2023-01-05" and str(fam["family_create_date"]) == "2020-01-01"
+    assert fam["family_dismis_date"] is None
+    cells = spark.createDataFrame([(",".join(["x"] * 7 + ["2301"] + ["x"] * 4 + ["126.5", "45.8", "C1"]),),
+                                   ("short,line",)], "value string")
+    assert [(r["baseid"], r["city"]) for r in L.parse_cell_csv(cells).collect()] == [("C1", "2301")]
