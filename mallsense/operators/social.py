@@ -129,8 +129,9 @@ def pagerank(edges: DataFrame, iterations: int = 10, reset: float = 0.15, checkp
         F.col("userid").alias("src"), F.col("opp_userid").alias("dst"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_od"))
     weighted = e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_od")).alias("w")).checkpoint(eager=True)
-    vertices = weighted.select(F.col("src").alias("v")).union(weighted.select(F.col("dst").alias("v"))).distinct()
-    ranks = vertices.select("v", F.lit(reset).alias("r")).checkpoint(eager=True)
+    vertices = (weighted.select(F.col("src").alias("v")).union(weighted.select(F.col("dst").alias("v")))
+                .distinct().checkpoint(eager=True))
+    ranks = vertices.select("v", F.lit(reset).alias("r"))
     for i in range(iterations):
         contrib = (weighted.join(ranks.withColumnRenamed("v", "src"), "src")
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("w")).alias("_s")))

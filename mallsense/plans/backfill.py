@@ -40,7 +40,7 @@ def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 def run_backfill(spark: SparkSession, data_dir: str, root: str, first_day: str, last_day: str,
-                 batch_days: int = 7, config: Config = DEFAULT, stop_after: int | None = None) -> list[str]:
+                 batch_days: int = 14, config: Config = DEFAULT, stop_after: int | None = None) -> list[str]:
     """Run every unfinished day of ``first_day..last_day`` into tables under ``root``; returns the days run.
 
     ``stop_after`` ends the run after that many batches (to exercise a restart).
@@ -103,7 +103,7 @@ def run_backfill(spark: SparkSession, data_dir: str, root: str, first_day: str,
 
 
 def daily_backfill(spark: SparkSession, data_dir: str, first_day: str = "20230301", last_day: str = "20230409",
-                   output: str | None = None, batch_days: int = 7, config: Config = DEFAULT) -> DataFrame:
+                   output: str | None = None, batch_days: int = 14, config: Config = DEFAULT) -> DataFrame:
     """Backfill the daily jobs and return the consumption portrait of every day of the range."""
     ff = footfall(spark, data_dir, config)
     root = output or ff.store.path("backfill")
