@@ -68,11 +68,7 @@ def run_backfill(spark: SparkSession, data_dir: str, root: str, first_day: str,
         history = _read(spark, paths["tagged"], tagged).where(F.col("part_date").between(min(month_start, b0), b1))
         activity = V.daily_activity(history, ff.target_totals().select("userid", "period_idx"),
                                     c.period_origin, c.period_days)
-        if b1[:6] != b0[:6]:
-            # A batch across a month boundary: the new month's window starts at its first day.
-            activity = activity.unionByName(V.daily_activity(
-                _read(spark, paths["tagged"], tagged).where(F.col("part_date").between(b1[:6] + "01", b1)),
-                ff.target_totals().select("userid", "period_idx"), c.period_origin, c.period_days)).distinct()
+        # Windows run per user and month, so a batch across a month boundary starts the new month afresh.
         activity = activity.where(F.col("part_date").between(b0, b1))
         sinks.write_partitions(activity, paths["activity"], ["part_date", "part_dtype"])
 

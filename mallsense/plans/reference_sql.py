@@ -322,6 +322,70 @@ SELECT concat_ws('|', coalesce(iccid1, ''), coalesce(iccid2, ''), coalesce(useri
 FROM signal_trace WHERE part_date = '20230305'
 """
 
+def _sec(clock: str) -> str:
+    return (f"(CAST(substr({clock}, 1, 2) AS INTEGER) * 3600 + CAST(substr({clock}, 4, 2) AS INTEGER) * 60"
+            f" + CAST(substr({clock}, 7, 2) AS INTEGER))")
+
+
+_PERIOD_IDX = "date_diff('day', DATE '2023-03-01', CAST(strptime(part_date, '%Y%m%d') AS DATE)) // 7"
+
+_DAILY = _MATCH + _VISITS + f"""
+, pv AS (SELECT *, {_PERIOD_IDX} AS pidx FROM visits),
+bl AS (SELECT userid, mall, pidx FROM pv GROUP BY userid, mall, pidx HAVING count(DISTINCT part_date) > 4),
+first_bl AS (SELECT userid, mall, min(pidx) AS first_p FROM bl GROUP BY userid, mall),
+kept_visits AS (SELECT pv.* FROM pv LEFT JOIN first_bl b ON pv.userid = b.userid AND pv.mall = b.mall
+         WHERE b.first_p IS NULL OR b.first_p > pv.pidx),
+daily AS (
+  SELECT userid, part_date, min(enter) AS start_time, max(leave) AS end_time,
+    ({_sec('max(leave)')} - {_sec('min(enter)')}) / 60.0 AS total_exact,
+    avg(timespan) AS span_exact, sum(dura_sum_min) AS dss, avg(dura_sum_min) AS dsa_exact, count(*) AS mc,
+    list_sort(list(mall)) AS mall_list,
+    count_if(area = 'center') AS ac, count_if(area = 'songbei') AS asb, count_if(area = 'shida') AS ash,
+    (array_agg(level ORDER BY enter, level NULLS LAST))[1] AS level
+  FROM kept_visits GROUP BY userid, part_date)
+"""
+
+DAILY_VISIT_SUMMARY_SQL = _DAILY + """
+SELECT userid, part_date, start_time, end_time, CAST(trunc(total_exact) AS INTEGER) AS timespan_total,
+  CAST(trunc(span_exact) AS INTEGER) AS timespan_avg, CAST(dss AS INTEGER) AS dura_sum_sum,
+  CAST(trunc(dsa_exact) AS INTEGER) AS dura_sum_avg, CAST(mc AS INTEGER) AS mall_cnt, mall_list,
+  CAST(ac AS INTEGER) AS area_center_cnt, CAST(asb AS INTEGER) AS area_songbei_cnt, CAST(ash AS INTEGER) AS area_shida_cnt,
+  level
+FROM daily WHERE part_date BETWEEN '20230301' AND '20230409'
+"""
+
+PERIOD_VISIT_SUMMARY_SQL = _DAILY + """
+, wk AS (SELECT * FROM daily WHERE part_date BETWEEN '20230301' AND '20230307'),
+hist AS (SELECT userid, MAP(list(mall ORDER BY mall), list(c ORDER BY mall)) AS mall_list FROM (
+           SELECT userid, m AS mall, CAST(count(*) AS INTEGER) AS c FROM (SELECT userid, unnest(mall_list) AS m FROM wk)
+           GROUP BY userid, m) GROUP BY userid)
+SELECT w.userid, '20230301' AS start_date, '20230307' AS end_date, CAST(count(*) AS INTEGER) AS visit_cnt,
+  min(start_time) AS start_min, max(end_time) AS end_max, CAST(trunc(avg(total_exact)) AS INTEGER) AS timespan_day_avg,
+  CAST(trunc(avg(span_exact)) AS INTEGER) AS timespan_mall_avg, CAST(trunc(avg(dss)) AS INTEGER) AS dura_day_avg,
+  CAST(trunc(sum(dss) / sum(mc)) AS INTEGER) AS dura_mall_avg, CAST(sum(mc) AS INTEGER) AS mall_cnt,
+  any_value(h.mall_list) AS mall_list, CAST(sum(ac) AS INTEGER) AS area_center_cnt,
+  CAST(sum(asb) AS INTEGER) AS area_songbei_cnt, CAST(sum(ash) AS INTEGER) AS area_shida_cnt
+FROM wk w JOIN hist h ON w.userid = h.userid GROUP BY w.userid
+"""
+
+MALL_DAILY_FOOTFALL_SQL = _MATCH + _VISITS + f"""
+, pv AS (SELECT *, {_PERIOD_IDX} AS pidx FROM visits),
+bl AS (SELECT userid, mall, pidx FROM pv GROUP BY userid, mall, pidx HAVING count(DISTINCT part_date) > 4),
+kept_visits AS (SELECT pv.* FROM pv ANTI JOIN bl ON pv.userid = bl.userid AND pv.mall = bl.mall AND pv.pidx = bl.pidx)
+SELECT mall, part_date, count(DISTINCT userid) AS visitors, CAST(sum(timespan) AS BIGINT) AS minutes,
+  sum(timespan) / count(DISTINCT userid) AS avg_minutes
+FROM kept_visits GROUP BY mall, part_date
+"""
+
+ANCHOR_CROSS_SHOPPING_SQL = _MATCH + _VISITS + f"""
+, customers AS (SELECT DISTINCT userid FROM ({_VIP_WEEK})),
+n AS (SELECT count(*) AS n FROM customers)
+SELECT mall, count(DISTINCT userid) AS shoppers, count(DISTINCT userid) / any_value(n.n) AS share
+FROM visits, n
+WHERE mall <> 'outlets' AND part_date BETWEEN '20230301' AND '20230307' AND userid IN (SELECT userid FROM customers)
+GROUP BY mall
+"""
+
 BY_JOB = {
     "trace_partition_audit": TRACE_PARTITION_AUDIT_SQL,
     "load_cells": LOAD_CELLS_SQL,
@@ -352,4 +416,8 @@ BY_JOB = {
     "load_signal_trace": LOAD_SIGNAL_TRACE_SQL,
     "redate_app_traffic": REDATE_APP_TRAFFIC_SQL,
     "export_trace_text": EXPORT_TRACE_TEXT_SQL,
+    "daily_visit_summary": DAILY_VISIT_SUMMARY_SQL,
+    "period_visit_summary": PERIOD_VISIT_SUMMARY_SQL,
+    "mall_daily_footfall": MALL_DAILY_FOOTFALL_SQL,
+    "anchor_cross_shopping": ANCHOR_CROSS_SHOPPING_SQL,
 }

@@ -11,7 +11,7 @@ from tests.oracle import duck_rows, normalized, same_rows
 TOLERANCE = {"mall_cell_match": 0.011}
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(BY_JOB))
 def test_job_matches_sql(spark, data_root, folder_name, name):
     folder = os.path.join(data_root, folder_name)

@@ -46,3 +46,13 @@ def test_staff_blacklist_threshold(spark):
     df = spark.createDataFrame(rows, "userid string, mall string, part_date string, start_date string, end_date string")
     got = [(r["userid"], r["visit_cnt"], r["min_date"]) for r in V.staff_blacklist(df, 4).collect()]
     assert got == [("u", 5, "20230301")]
+
+
+def test_without_staff_cumulative_and_per_period(spark):
+    visits = spark.createDataFrame([("u", "A", 0), ("u", "A", 1), ("u", "A", 2), ("u", "B", 1), ("v", "A", 1)],
+                                   "userid string, mall string, period_idx int")
+    black = spark.createDataFrame([("u", "A", 1)], "userid string, mall string, period_idx int")
+    cum = sorted(tuple(r) for r in V.without_staff(visits, black, cumulative=True).collect())
+    assert cum == [("u", "A", 0), ("u", "B", 1), ("v", "A", 1)]
+    per = sorted(tuple(r) for r in V.without_staff(visits, black, cumulative=False).collect())
+    assert per == [("u", "A", 0), ("u", "A", 2), ("u", "B", 1), ("v", "A", 1)]
