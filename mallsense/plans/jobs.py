@@ -21,6 +21,10 @@ from mallsense.operators import apps as AP
 from mallsense.operators import places as P
 from mallsense.operators import text as TX
 from mallsense.plans.store import path_exists
+from mallsense.schemas import _schema
+
+PORTRAIT = _schema("userid string, cnt_w int, cnt_m int, duration_w int, duration_m int, duration_avg_w int, "
+                   "duration_avg_m int, loyalty_cur double, loyalty double, start_date string, end_date string")
 from mallsense.operators import social as S
 from mallsense.operators import visits as V
 from mallsense.plans.pipeline import footfall
@@ -59,7 +63,11 @@ def mall_cell_match(spark: SparkSession, data_dir: str, config: Config = DEFAULT
 
 def anchor_mall_traces(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                        config: Config = DEFAULT) -> DataFrame:
-    return footfall(spark, data_dir, config).anchor_traces(start, end)
+    """``mall_user_trace_info``: the anchor's connections of the days, written by day and mall."""
+    ff = footfall(spark, data_dir, config)
+    return ff.store.put(f"mall_user_trace_info_{start}_{end}", ff.anchor_traces(start, end),
+                        partition_by=["part_date", "part_mall"], table="mall_user_trace_info",
+                        where={"part_mall": ff.cfg.anchor_mall}).where(F.col("part_date").between(start, end))
 
 
 def anchor_daily_dwell(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
@@ -71,7 +79,13 @@ def anchor_daily_dwell(spark: SparkSession, data_dir: str, start: str = "2023030
 
 def vip_weekly_info(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                     config: Config = DEFAULT) -> DataFrame:
-    return footfall(spark, data_dir, config).vip_weekly_range(start, end)
+    """``mall_vip_info_week`` of one date range, written by period and mall."""
+    ff = footfall(spark, data_dir, config)
+    mall = ff.cfg.anchor_mall
+    rows = ff.vip_weekly_range(start, end).withColumn("part_mall", F.lit(mall))
+    return ff.store.put(f"vip_info_week_{start}_{end}", rows, partition_by=["start_date", "end_date", "part_mall"],
+                        table="vip_info_week", where={"start_date": start, "end_date": end, "part_mall": mall}
+                        ).drop("part_mall")
 
 
 def vip_cleaning_funnel(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
@@ -87,9 +101,29 @@ def anchor_loyalty_ranking(spark: SparkSession, data_dir: str, start: str = "202
 
 
 def vip_portrait(spark: SparkSession, data_dir: str, start: str = "20230308", end: str = "20230314",
-                 config: Config = DEFAULT) -> DataFrame:
+                 output: str | None = None, config: Config = DEFAULT) -> DataFrame:
+    """``mall_vip_portrait`` of one period, run as the weekly chain.
+
+    Each period from the origin is computed from the previous period's stored portrait
+    (the carried loyalty) and written to its partition; periods already stored are kept.
+    """
     ff = footfall(spark, data_dir, config)
-    return ff.vip_portrait_all().where((F.col("start_date") == start) & (F.col("end_date") == end))
+    path = output or ff.store.path("tables/mall_vip_portrait")
+    periods = ff.period_list()
+    k = ff.period_index(start)
+    previous = None
+    for i, (s0, e0) in enumerate(periods[:k + 1]):
+        stored = spark.read.schema(PORTRAIT).parquet(path).where(
+            (F.col("start_date") == s0) & (F.col("end_date") == e0)) if path_exists(spark, f"{path}/start_date={s0}") else None
+        if stored is None:
+            weekly = ff.vip_weekly().where(F.col("period_idx") == i)
+            month = ff.vip_weekly().where((F.col("period_idx") <= i) & F.col("start_date").startswith(s0[:6]))
+            row = A.vip_portrait_step(A.loyalty_score(weekly), month, previous, s0, e0, ff.cfg.loyalty_floor)
+            sinks.write_partitions(row, path, ["start_date", "end_date"])
+            stored = spark.read.schema(PORTRAIT).parquet(path).where(
+                (F.col("start_date") == s0) & (F.col("end_date") == e0))
+        previous = stored
+    return previous.select(*PORTRAIT.fieldNames())
 
 
 def vip_loyalty_history(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -116,7 +150,13 @@ def mall_visit_stats(spark: SparkSession, data_dir: str, start: str = "20230301"
 
 def staff_blacklist(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                     config: Config = DEFAULT) -> DataFrame:
-    visits = (footfall(spark, data_dir, config).visits().where(F.col("part_date").between(start, end))
+    """``mall_target_blacklist`` of a period (stored by period for every standard period)."""
+    ff = footfall(spark, data_dir, config)
+    if (start, end) in ff.period_list():
+        b = ff.blacklist()
+        return b.where((F.col("start_date") == start) & (F.col("end_date") == end)).select(
+            "userid", "mall", "visit_cnt", "min_date", "start_date", "end_date")
+    visits = (ff.visits().where(F.col("part_date").between(start, end))
               .withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end)))
     return V.staff_blacklist(visits, staff_threshold(start, end))
 
@@ -208,9 +248,17 @@ def app_peak_hour(spark: SparkSession, data_dir: str, start: str = "20230301", e
 
 
 def consumption_portrait(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
-                         config: Config = DEFAULT) -> DataFrame:
-    c = footfall(spark, data_dir, config).consumption()
-    return c.where(F.col("part_date").between(start, end)).drop("period_idx")
+                         output: str | None = None, batch_days: int = 14, config: Config = DEFAULT) -> DataFrame:
+    """``flow_app_portrait`` of each day, chained in date order from the first history day.
+
+    Each batch of days starts from the previous day's stored portrait (the carried state)
+    and writes its partitions; days already stored are not recomputed.
+    """
+    from mallsense.plans import backfill
+    ff = footfall(spark, data_dir, config)
+    path = output or ff.store.path("tables/flow_app_portrait")
+    backfill.consumption_chain(spark, ff.category_scores(), ff.peak_daily(), path, ff.cfg.history_start, end, batch_days)
+    return backfill.read_portrait(spark, path, start, end)
 
 
 def intention_portrait(spark: SparkSession, data_dir: str, start: str = "20230308", end: str = "20230314",

@@ -316,7 +316,9 @@ class Footfall:
     def cohort_info(self, month: str) -> DataFrame:
         """``basic_info_target_m`` of a month."""
         return self.store.get(f"basic_info_target_m_{month}", lambda: D.cohort_demographics(
-            self.demographics(month), self.cohort(month)))
+            self.demographics(month), self.cohort(month)).withColumn("part_month", F.lit(month)),
+            partition_by=["part_type", "part_month"], table="basic_info_target_m", where={"part_month": month}
+        ).drop("part_month")
 
     def homes(self) -> DataFrame:
         """``basic_loc``: parsed home locations."""
@@ -325,9 +327,19 @@ class Footfall:
     def cohort_homes(self, month: str) -> DataFrame:
         """``basic_loc_target`` of a month."""
         return self.store.get(f"basic_loc_target_{month}", lambda: D.cohort_home_locations(
-            self.homes(), self.cohort(month)))
+            self.homes(), self.cohort(month)).withColumn("part_month", F.lit(month)),
+            partition_by=["part_type", "part_month"], table="basic_loc_target", where={"part_month": month}
+        ).drop("part_month")
 
     # ---- look-alike -----------------------------------------------------------------
+    def _reco(self, table: str, start: str, end: str, month: str, build, extra_keys: tuple = ()) -> DataFrame:
+        """A look-alike table of one period, stored in ``table`` partitioned by ``start_date, end_date``."""
+        def stamped():
+            return build().withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end))
+        return self.store.get(f"{table}_{start}_{end}_{month}", stamped,
+                              partition_by=[*extra_keys, "start_date", "end_date"], table=table,
+                              where={"start_date": start, "end_date": end}).drop("start_date", "end_date")
+
     def _period_rows(self, df: DataFrame, start: str, end: str) -> DataFrame:
         return df.where((F.col("start_date") == start) & (F.col("end_date") == end))
 
@@ -341,33 +353,33 @@ class Footfall:
                 self._period_rows(self.vip_portrait_all(), start, end),
                 self.social_users(month).where(F.col("part_type") == "vip"), c)
             return LK.select_seeds(members, c.seed_share)
-        return self.store.get(f"reco_vip_cluster_{start}_{end}_{month}", build)
+        return self._reco("reco_vip_cluster", start, end, month, build)
 
     def intention_rows(self, start: str, end: str, kind: str) -> DataFrame:
         return self._period_rows(self.intention_all(), start, end).where(F.col("part_type") == kind)
 
     def age_sim(self, start: str, end: str, month: str) -> DataFrame:
-        return self.store.get(f"reco_cluster_age_sim_{start}_{month}", lambda: LK.age_similarity(
+        return self._reco("reco_cluster_age_sim", start, end, month, lambda: LK.age_similarity(
             LK.age_histogram(self.seeds(start, end, month), self.cfg), self.cfg))
 
     def hour_sim(self, start: str, end: str, month: str) -> DataFrame:
-        return self.store.get(f"reco_act_hour_sim_{start}_{month}", lambda: LK.hour_similarity(
+        return self._reco("reco_act_hour_sim", start, end, month, lambda: LK.hour_similarity(
             self.seeds(start, end, month), self.intention_rows(start, end, "vip")))
 
     def mall_hist(self, start: str, end: str, month: str) -> DataFrame:
-        return self.store.get(f"reco_mall_his_{start}_{month}", lambda: LK.segment_mall_histogram(
+        return self._reco("reco_mall_his", start, end, month, lambda: LK.segment_mall_histogram(
             self.seeds(start, end, month), self._period_rows(self.period_summary(), start, end), self.cfg))
 
     def seed_ties(self, start: str, end: str, month: str) -> DataFrame:
-        return self.store.get(f"reco_social_inti_{start}_{month}", lambda: LK.seed_ties(
+        return self._reco("reco_social_inti", start, end, month, lambda: LK.seed_ties(
             self.seeds(start, end, month), self.social_mutual(month)))
 
     def shop_des(self, start: str, end: str, month: str) -> DataFrame:
-        return self.store.get(f"reco_shop_des_{start}_{month}", lambda: LK.shop_descriptor(
+        return self._reco("reco_shop_des", start, end, month, lambda: LK.shop_descriptor(
             self.seeds(start, end, month), self.intention_rows(start, end, "vip")))
 
     def act_des(self, start: str, end: str, month: str) -> DataFrame:
-        return self.store.get(f"reco_act_des_{start}_{month}", lambda: LK.activity_descriptor(
+        return self._reco("reco_act_des", start, end, month, lambda: LK.activity_descriptor(
             self.seeds(start, end, month), self._period_rows(self.target_portrait_all(), start, end)))
 
     def prospects(self, month: str) -> DataFrame:
@@ -396,7 +408,7 @@ class Footfall:
                 self.intention_rows(start, end, "target"), self._period_rows(self.target_portrait_all(), start, end),
                 self.age_sim(start, end, month), self.hour_sim(start, end, month), self.shop_des(start, end, month),
                 self.act_des(start, end, month), self.mall_sim(start, end, month), self.social_sim(start, end, month))
-        return self.store.get(f"reco_sim_input_{start}_{month}", build)
+        return self._reco("reco_sim_input", start, end, month, build, extra_keys=("kind",))
 
     def forest(self, start: str, end: str, month: str) -> tuple[str, DataFrame]:
         """Trains and saves the look-alike forest; returns its path and the held-out predictions."""

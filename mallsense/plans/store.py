@@ -73,19 +73,28 @@ class StageStore:
     def has(self, name: str) -> bool:
         return name in self._tables
 
-    def put(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as stage ``name`` and return the stored table."""
+    def put(self, name: str, df: DataFrame, partition_by: list[str] | None = None, table: str | None = None,
+            where: dict | None = None) -> DataFrame:
+        """Write ``df`` as stage ``name`` and return the stored rows.
+
+        With ``table`` the rows go into that shared table (replacing only their partitions)
+        and ``where`` (partition column to value) selects them when read back.
+        """
+        path = self.path(table or name)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(path)
         # The explicit schema keeps partition values as text ('20230301' is not a number).
-        stored = self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+        stored = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        for col, value in (where or {}).items():
+            stored = stored.where(stored[col] == value)
         self._tables[name] = stored
         return stored
 
-    def get(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
+    def get(self, name: str, build, partition_by: list[str] | None = None, table: str | None = None,
+            where: dict | None = None) -> DataFrame:
         """The stored stage ``name``, built and written on first use."""
         if name not in self._tables:
-            self.put(name, build(), partition_by)
+            self.put(name, build(), partition_by, table, where)
         return self._tables[name]

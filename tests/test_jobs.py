@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mallsense.plans import jobs
+from mallsense.plans.pipeline import footfall
 
 KEYS = {
     "anchor_loyalty_ranking": ["userid"], "anchor_daily_dwell": ["userid", "part_date"],
@@ -91,6 +92,11 @@ def test_vip_portrait_chain_equals_history(spark, data_root):
         want = {k: v for k, v in hist.items() if k[1] == start}
         assert got.keys() == want.keys()
         assert all(math.isclose(got[k], want[k]) for k in got)
+        chained = jobs.vip_portrait(spark, folder, start, end)
+        one_plan = footfall(spark, folder).vip_portrait_all().where(F.col("start_date") == start)
+        a = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in chained.collect())
+        b = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in one_plan.collect())
+        assert a == b
 
 
 def test_audience_sample_share(spark, small_dir):
@@ -100,3 +106,12 @@ def test_audience_sample_share(spark, small_dir):
     kept = out.where(F.col("part_type") == "target").count()
     assert abs(kept - 0.2 * n) <= 4 * math.sqrt(0.16 * n) + 1
     assert out.where(F.col("part_type") == "vip").count() == cand.where(F.col("part_type") == "vip").count()
+
+
+def test_consumption_chain_equals_one_plan(spark, data_root):
+    folder = _folder(data_root, "sf0.01")
+    chained = jobs.consumption_portrait(spark, folder)
+    one_plan = footfall(spark, folder).consumption().drop("period_idx").select(*chained.columns)
+    a = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in chained.collect())
+    b = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in one_plan.collect())
+    assert a == b
