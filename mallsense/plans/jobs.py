@@ -403,7 +403,9 @@ def train_forest_lookalike(spark: SparkSession, data_dir: str, start: str = _SEE
 def forest_metrics(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                    month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
     """Confusion matrix, precision, recall and F1 of class 1 of the forest on held-out users."""
-    return M.binary_metrics(train_forest_lookalike(spark, data_dir, start, end, month, config))
+    ff = footfall(spark, data_dir, config)
+    ff.forest(start, end, month)
+    return ff.store.get(f"forest_{start}_{month}_metrics", None)
 
 
 def train_logistic_lookalike(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
@@ -418,15 +420,18 @@ def _logistic(spark, data_dir, start, end, month, config):
     key = f"logistic_{start}_{month}"
     data = ff.store.get(f"{key}_set", lambda: M.undersampled_set(
         ff.features(start, end, month), c.sample_salt, c.holdout_share, c.undersample_share))
-    weights = ff.store.get(key, lambda: M.fit_logistic(data.where(~F.col("holdout")), c.logistic_reg)[0])
-    return weights, data
+    if not ff.store.has(key):
+        weights = ff.store.put(key, M.fit_logistic(data.where(~F.col("holdout")), c.logistic_reg)[0])
+        # The held-out report: overall and support-weighted precision, recall and F1.
+        ff.store.put(f"{key}_metrics", M.weighted_metrics(M.score_logistic(data.where(F.col("holdout")), weights)))
+    return ff.store.get(key, None), data
 
 
 def logistic_metrics(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                      month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
     """Overall and support-weighted precision, recall and F1 of the logistic model on held-out users."""
-    weights, data = _logistic(spark, data_dir, start, end, month, config)
-    return M.weighted_metrics(M.score_logistic(data.where(F.col("holdout")), weights))
+    _logistic(spark, data_dir, start, end, month, config)
+    return footfall(spark, data_dir, config).store.get(f"logistic_{start}_{month}_metrics", None)
 
 
 def score_prospects(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
@@ -580,6 +585,8 @@ def load_home_locations(spark: SparkSession, data_dir: str, output: str | None =
     rows = L.load_home_locations(ff.inputs("home_lines"))
     path = _out(ff, output, "basic_loc")
     sinks.write_table(rows, path)
+    # The load report: how many lines were rejected.
+    sinks.write_table(home_rejects(spark, data_dir, config), f"{path}_rejects")
     return spark.read.schema(rows.schema).parquet(path)
 
 

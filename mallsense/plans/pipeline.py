@@ -428,7 +428,9 @@ class Footfall:
             else:
                 M.save_model(M.fit_forest(train, c.forest_trees, c.forest_depth), path)
                 scored = M.score(M.load_model(path), held)
-            self.store.put(key, scored)
+            scored = self.store.put(key, scored)
+            # The held-out report: confusion matrix, precision, recall and F1 of class 1.
+            self.store.put(f"{key}_metrics", M.binary_metrics(scored))
             self._models[key] = path
         return self._models[key], self.store.get(key, None)
 
