@@ -1,4 +1,4 @@
-"""Dates, weekly periods and the calendar (X2).
+"""Dates, weekly periods and the calendar.
 
 Periods are 7-day blocks counted from an origin day, not Monday-based weeks. A period is
 an ordinary grouping column, so one plan can cover many periods at once.

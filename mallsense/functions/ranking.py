@@ -45,7 +45,7 @@ def global_dense_rank(df: DataFrame, col: str, name: str, ascending: bool = True
 
 
 def grouped_row_number(df: DataFrame, group_cols: list[str], order: list, name: str,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, skew_limit: int | None = None) -> DataFrame:
     """Row number within each group, without putting a whole group into one task.
 
     ``Window.partitionBy(group)`` sends each group to one task, which stalls when a few
@@ -53,6 +53,8 @@ def grouped_row_number(df: DataFrame, group_cols: list[str], order: list, name:
     group spans several partitions; each row's number is its position inside its
     partition plus the group's row counts in earlier partitions.
     """
+    if skew_limit is not None and (skew_limit == float("inf") or largest_group(df, group_cols) <= skew_limit):
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols]
@@ -92,13 +94,25 @@ def grouped_prefix(df: DataFrame, group_cols: list[str], order: list, weight: st
     return out.withColumn(name, F.col("_off") + F.col("_loc")).drop("_pid", "_loc", "_off")
 
 
-def grouped_rank(df: DataFrame, group_col: str, value_cols: list[str], order: list, name: str) -> DataFrame:
+def largest_group(df: DataFrame, group_cols: list[str]) -> int:
+    """Rows in the biggest group (one aggregate; 0 for an empty frame)."""
+    row = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_m")).first()
+    return int(row["_m"] or 0)
+
+
+def grouped_rank(df: DataFrame, group_col: str, value_cols: list[str], order: list, name: str,
+                 skew_limit: int | None = None) -> DataFrame:
     """``rank()`` (ties share a rank, gaps follow) within ``group_col``, without one task per group.
 
     Distinct (group, value) pairs are counted (a map-side reduced aggregate); a value's rank
     is 1 plus the rows of strictly better values in its group, from :func:`grouped_prefix`.
     ``order`` sorts the value columns best first, with NULLs where they should rank.
+
+    With ``skew_limit`` the biggest group is measured first; when no group exceeds it, a
+    plain window (one task per group, each bounded by the limit) gives the same ranks.
     """
+    if skew_limit is not None and (skew_limit == float("inf") or largest_group(df, [group_col]) <= skew_limit):
+        return df.withColumn(name, F.rank().over(Window.partitionBy(group_col).orderBy(*order)))
     counts = df.groupBy(group_col, *value_cols).agg(F.count(F.lit(1)).alias("_c"))
     ranked = grouped_prefix(counts, [group_col], order, "_c", "_before")
     ranked = ranked.select(group_col, *value_cols, (F.col("_before") + 1).cast("int").alias(name))

@@ -1,4 +1,4 @@
-"""Anchor-mall customers and their loyalty (V1 to V9).
+"""Anchor-mall customers and their loyalty.
 
 The chain is: connections at the anchor's cells, one dwell row per user and day, valid
 visit days, weekly statistics with staff removed, a loyalty score per period, and a

@@ -1,4 +1,4 @@
-"""App use and shopping intention (F1 to F9).
+"""App use and shopping intention.
 
 App traffic of audience members becomes hourly and daily totals, a busiest hour, a
 per-app usage score standardized within each app and day, daily category scores with
@@ -49,7 +49,7 @@ def peak_hour(hourly: DataFrame, keys: list[str], prefix: str = "C") -> DataFram
 def app_usage_score(daily: DataFrame, apps: list[str], swap_tails: bool = False) -> DataFrame:
     """Score 1..5 of each listed app's daily traffic: z of ln(flow) within the app and day, plus 3, clamped.
 
-    With ``swap_tails`` the reference's reversed tails are reproduced (heavy users get 1).
+    With ``swap_tails`` the tails are reversed (heaviest users get 1), as an older scoring did.
     """
     d = daily.where(F.col("appid").isin(*apps) & (F.col("flow") > 0)).withColumn("_x", F.log(F.col("flow")))
     keys = ["appid", "appname", "part_date"]

@@ -1,4 +1,4 @@
-"""Audience queries (Q1 to Q7): filter a portrait with typed conditions and export it.
+"""Audience queries: filter a portrait with typed conditions and export it.
 
 Each query reads one table, applies ``(option, operator, value)`` conditions joined by
 AND, orders by the table key and keeps the first ``limit`` rows where a limit applies.

@@ -1,4 +1,4 @@
-"""Demographics and home locations of the audience (B1 to B6)."""
+"""Demographics and home locations of the audience."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Look-alike seeds, segment descriptors and likeness features (R1 to R15).
+"""Look-alike seeds, segment descriptors and likeness features.
 
 Seeds are the most loyal anchor customers who also visit other malls, split into
 age-band and gender segments (``cid``). Each segment is described by its age profile,

@@ -1,4 +1,4 @@
-"""Training sets, look-alike models, metrics and scoring (M1 to M10)."""
+"""Training sets, look-alike models, metrics and scoring."""
 
 from __future__ import annotations
 

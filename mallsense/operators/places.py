@@ -1,4 +1,4 @@
-"""Places: points of interest, mall areas and the cell-to-mall match (G1 to G8)."""
+"""Places: points of interest, mall areas and the cell-to-mall match."""
 
 from __future__ import annotations
 

@@ -1,13 +1,14 @@
-"""The call graph: calling statistics, outlier flags, ties, influence and closeness (S1 to S11)."""
+"""The call graph: calling statistics, outlier flags, ties, influence and closeness."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.columns import safe_div, trunc_int, zscore
-from mallsense.functions.ranking import global_dense_rank, global_row_number, grouped_rank, grouped_row_number
+from mallsense.functions.ranking import (global_dense_rank, global_row_number, grouped_rank, grouped_row_number,
+                                         largest_group)
 
 _COUNTERS = ("calling_dur", "called_dur", "calling_cnt", "called_cnt", "one_min_calling_cnt", "local_call_cnt",
              "toll_call_cnt", "roam_call_cnt")
@@ -154,13 +155,14 @@ def _harmonic(a: Column, b: Column, c: Column) -> Column:
     return 3.0 / (1.0 / a + 1.0 / b + 1.0 / c)
 
 
-def closeness(edges: DataFrame, busy_factor: float = 60.0) -> DataFrame:
+def closeness(edges: DataFrame, busy_factor: float = 60.0, skew_limit: int | None = 1_000_000) -> DataFrame:
     """``social_distance_m``: how highly each side of a tie ranks the other among its contacts.
 
     Caller ranks are within ``userid``, callee ranks within ``opp_userid`` (rank with gaps,
     highest first, NULL last). Each side's distance is the harmonic mean of its three
     ranks and ``call_score = 2 / (d_caller + d_callee)``. Ranks are computed with
-    :func:`grouped_rank`, so a number that a large share of users call is not one task.
+    :func:`grouped_rank`: when a number has more than ``skew_limit`` ties (say, a number a
+    large share of users call) its ranks are spread over many tasks instead of one.
     """
     total_dur = F.col("calling_dur") + F.col("called_dur")
     total_cnt = F.col("calling_cnt") + F.col("called_cnt")
@@ -181,13 +183,19 @@ def closeness(edges: DataFrame, busy_factor: float = 60.0) -> DataFrame:
         ("opp_userid", ["_dc"], [F.col("_dc").desc_nulls_last()], "called_cnt_r"),
         ("opp_userid", ["call_days", "call_days_span"], days, "called_days_r"),
     ]
+    x = x.checkpoint(eager=True)
+    limits = {g: skew_limit for g in ("userid", "opp_userid")}
+    if skew_limit is not None:
+        # Measure each side once; a side whose biggest group fits the limit uses plain windows.
+        limits = {g: (None if largest_group(x, [g]) > skew_limit else float("inf")) for g in limits}
     r = x
     for group, values, order, name in specs:
-        r = grouped_rank(r, group, values, order, name)
+        r = grouped_rank(r, group, values, order, name, limits[group])
     d1 = _harmonic(F.col("calling_avg_r"), F.col("calling_cnt_r"), F.col("calling_days_r"))
     d2 = _harmonic(F.col("called_avg_r"), F.col("called_cnt_r"), F.col("called_days_r"))
     scored = r.withColumn("call_score", 2.0 / (d1 + d2))
-    numbered = grouped_row_number(scored, ["userid"], [F.col("call_score").desc(), F.col("opp_userid").asc()], "score_r")
+    numbered = grouped_row_number(scored, ["userid"], [F.col("call_score").desc(), F.col("opp_userid").asc()], "score_r",
+                                  skew_limit=limits["userid"])
     return numbered.select(
         "userid", "opp_userid", "score_r", "call_score", "calling_avg_r", "calling_cnt_r", "calling_days_r",
         "called_avg_r", "called_cnt_r", "called_days_r")

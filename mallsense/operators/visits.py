@@ -1,4 +1,4 @@
-"""Visits to every matched mall, prospects and their activity (T1 to T12).
+"""Visits to every matched mall, prospects and their activity.
 
 Tagged connections become one visit per user, mall and day; visits that overlap a later
 visit are dropped; staff (too many visit days at one mall) are blacklisted; daily and
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.columns import day_to_date, int_mean, local_clock, local_hour, trunc_int
-from mallsense.functions.periods import day_type, period_index
+from mallsense.functions.periods import day_type
 from mallsense.operators.anchor import earliest_level
 
 

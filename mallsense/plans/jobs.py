@@ -27,6 +27,7 @@ PORTRAIT = _schema("userid string, cnt_w int, cnt_m int, duration_w int, duratio
                    "duration_avg_m int, loyalty_cur double, loyalty double, start_date string, end_date string")
 from mallsense.operators import social as S
 from mallsense.operators import visits as V
+from mallsense.plans.chains import consumption_chain, read_portrait
 from mallsense.plans.pipeline import footfall
 from mallsense.sources import loaders as L
 from mallsense.sources import sinks
@@ -254,11 +255,11 @@ def consumption_portrait(spark: SparkSession, data_dir: str, start: str = "20230
     Each batch of days starts from the previous day's stored portrait (the carried state)
     and writes its partitions; days already stored are not recomputed.
     """
-    from mallsense.plans import backfill
     ff = footfall(spark, data_dir, config)
-    path = output or ff.store.path("tables/flow_app_portrait")
-    backfill.consumption_chain(spark, ff.category_scores(), ff.peak_daily(), path, ff.cfg.history_start, end, batch_days)
-    return backfill.read_portrait(spark, path, start, end)
+    if output is None:
+        return ff.consumption().where(F.col("part_date").between(start, end)).drop("period_idx")
+    consumption_chain(spark, ff.category_scores(), ff.peak_daily(), output, ff.cfg.history_start, end, batch_days)
+    return read_portrait(spark, output, start, end)
 
 
 def intention_portrait(spark: SparkSession, data_dir: str, start: str = "20230308", end: str = "20230314",

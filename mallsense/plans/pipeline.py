@@ -1,6 +1,6 @@
 """The footfall pipeline over one input folder.
 
-:class:`Footfall` exposes every intermediate table of the reference workflow as a method.
+:class:`Footfall` exposes every intermediate table of the footfall workflow as a method.
 A stage is computed on first use, written to the run's stage folder and read back, so
 each expensive step (reading the connection table, matching malls, building visits)
 runs once however many jobs consume it. Stages that cover the whole history use the
@@ -25,6 +25,7 @@ from mallsense.operators import models as M
 from mallsense.operators import places as P
 from mallsense.operators import social as S
 from mallsense.operators import visits as V
+from mallsense.plans.chains import consumption_chain, read_portrait
 from mallsense.plans.store import StageStore
 from mallsense.sources import loaders as L
 from mallsense.sources.inputs import InputTables
@@ -237,13 +238,18 @@ class Footfall:
         return AP.category_scores(AP.app_usage_score(self.app_daily(), apps, c.app_score_swap_tails), c)
 
     def consumption(self) -> DataFrame:
-        """``flow_app_portrait`` of every day, with ``period_idx``."""
-        c = self.cfg
+        """``flow_app_portrait`` of every day, with ``period_idx``.
 
-        def build():
-            h = AP.consumption_history(self.category_scores(), self.peak_daily(), c.history_start, c.history_end)
-            return self._with_period(h).drop("start_date", "end_date")
-        return self.store.get("flow_app_portrait", build, partition_by=["part_type", "part_date"])
+        Written as the daily chain: batches of days in date order, each starting from the
+        previous day's stored portrait, into ``tables/flow_app_portrait`` of the run.
+        """
+        c = self.cfg
+        if not self.store.has("flow_app_portrait"):
+            path = self.store.path("tables/flow_app_portrait")
+            consumption_chain(self.spark, self.category_scores(), self.peak_daily(), path, c.history_start, c.history_end)
+            table = read_portrait(self.spark, path, c.history_start, c.history_end)
+            self.store.remember("flow_app_portrait", self._with_period(table).drop("start_date", "end_date"))
+        return self.store.get("flow_app_portrait", None)
 
     def intention_all(self) -> DataFrame:
         """``mall_intention_portrait`` of every period."""

@@ -92,6 +92,11 @@ class StageStore:
         self._tables[name] = stored
         return stored
 
+    def remember(self, name: str, df: DataFrame) -> DataFrame:
+        """Register a table written elsewhere in this run under stage ``name``."""
+        self._tables[name] = df
+        return df
+
     def get(self, name: str, build, partition_by: list[str] | None = None, table: str | None = None,
             where: dict | None = None) -> DataFrame:
         """The stored stage ``name``, built and written on first use."""

@@ -1,4 +1,4 @@
-"""Loaders: raw and staged inputs to typed tables (I1 to I15).
+"""Loaders: raw and staged inputs to typed tables.
 
 Each loader is a pure function from the raw frame to the typed frame; the ``write_*``
 helpers in :mod:`mallsense.sources.sinks` store them, replacing only the partitions loaded.

@@ -1,4 +1,4 @@
-"""Writing result tables (I16 to I18).
+"""Writing result tables.
 
 Partitioned tables are replaced one partition at a time ("dynamic" overwrite): a rerun of
 one day or month rewrites exactly the partitions present in the new rows and leaves

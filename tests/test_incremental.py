@@ -16,7 +16,7 @@ def test_backfill_resumes_after_stop(spark, small_dir, scratch):
     assert first == ["20230325", "20230326", "20230327", "20230328"]
     rest = run_backfill(spark, small_dir, root, "20230325", "20230405", batch_days=4)
     assert rest[0] == "20230329" and rest[-1] == "20230405"
-    from mallsense.plans.backfill import PORTRAIT_SCHEMA
+    from mallsense.plans.chains import PORTRAIT_SCHEMA
     resumed = spark.read.schema(PORTRAIT_SCHEMA).parquet(f"{root}/flow_app_portrait")
     whole = jobs.daily_backfill(spark, small_dir, "20230325", "20230405", output=f"{scratch}/bf_whole")
     cols = whole.columns

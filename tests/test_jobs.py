@@ -110,8 +110,10 @@ def test_audience_sample_share(spark, small_dir):
 
 def test_consumption_chain_equals_one_plan(spark, data_root):
     folder = _folder(data_root, "sf0.01")
+    from mallsense.operators import apps as AP
     chained = jobs.consumption_portrait(spark, folder)
-    one_plan = footfall(spark, folder).consumption().drop("period_idx").select(*chained.columns)
+    ff = footfall(spark, folder)
+    one_plan = AP.consumption_history(ff.category_scores(), ff.peak_daily(), "20230301", "20230409").select(*chained.columns)
     a = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in chained.collect())
     b = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in one_plan.collect())
     assert a == b

@@ -77,7 +77,9 @@ def test_closeness_ranks_equal_plain_windows(spark):
         rows.append((a, b + str(i % 3), rnd.randint(0, 50), rnd.randint(0, 3), rnd.randint(0, 50), rnd.randint(0, 3),
                      rnd.randint(0, 20), rnd.randint(0, 2), 0, 0, rnd.choice([1, 2, 3, None]), rnd.randint(1, 5), 0.1))
     df = spark.createDataFrame(rows, EDGE).dropDuplicates(["userid", "opp_userid"])
-    got = {(r["userid"], r["opp_userid"]): tuple(r)[2:] for r in S.closeness(df).collect()}
+    got = {(r["userid"], r["opp_userid"]): tuple(r)[2:] for r in S.closeness(df, skew_limit=None).collect()}
+    plain = {(r["userid"], r["opp_userid"]): tuple(r)[2:] for r in S.closeness(df).collect()}
+    assert plain == got
     x = df.select("*",
                   (F.col("calling_dur") * (1.0 - F.try_divide(60.0 * F.col("busy_dur"), F.col("calling_dur") + F.col("called_dur")))
                    / F.when(F.col("calling_cnt") != 0, F.col("calling_cnt"))).alias("ca"),
