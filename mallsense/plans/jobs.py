@@ -36,26 +36,32 @@ from mallsense.sources import sinks
 
 
 def clean_pois(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Distinct shopping points of interest with a real address, with their second and third category labels."""
     return P.clean_pois(footfall(spark, data_dir, config).inputs("poi_places"))
 
 
 def poi_category_counts(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """POI counts and shares by top category, by second-level category and by category pair."""
     return P.poi_category_counts(footfall(spark, data_dir, config).inputs("poi_places"))
 
 
 def select_retail_pois(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Shopping POIs that pass the retail category rules (wholesalers excluded)."""
     return P.select_retail_pois(P.clean_pois(footfall(spark, data_dir, config).inputs("poi_places")))
 
 
 def assign_mall_area(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Malls tagged with the city area whose box contains them; malls outside every area are dropped."""
     return footfall(spark, data_dir, config).malls()
 
 
 def load_cells(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Usable cells: an id and both coordinates, exact repeats removed."""
     return footfall(spark, data_dir, config).cells()
 
 
 def mall_cell_match(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """``mall_cell_match``: cells of each mall by distance and adaptive radius, plus the anchor's own list."""
     return footfall(spark, data_dir, config).mall_cell_match()
 
 
@@ -73,6 +79,7 @@ def anchor_mall_traces(spark: SparkSession, data_dir: str, start: str = "2023030
 
 def anchor_daily_dwell(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                        config: Config = DEFAULT) -> DataFrame:
+    """``mall_user_trace_stat`` of the days: stay span, connected time and arrival/departure per user and day."""
     ff = footfall(spark, data_dir, config)
     c = ff.cfg
     return ff.anchor_dwell().where(F.col("part_date").between(start, end)).drop("part_mall")
@@ -91,12 +98,14 @@ def vip_weekly_info(spark: SparkSession, data_dir: str, start: str = "20230301",
 
 def vip_cleaning_funnel(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                         config: Config = DEFAULT) -> DataFrame:
+    """Anchor user-days before cleaning, after the record rules and after the staff rule."""
     ff = footfall(spark, data_dir, config)
     return A.cleaning_funnel(ff.anchor_dwell(), start, end, staff_threshold(start, end), ff.cfg)
 
 
 def anchor_loyalty_ranking(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                            config: Config = DEFAULT) -> DataFrame:
+    """The week's anchor customers ranked by current loyalty score."""
     ff = footfall(spark, data_dir, config)
     return A.loyalty_ranking(A.loyalty_score(ff.vip_weekly_range(start, end)))
 
@@ -128,6 +137,7 @@ def vip_portrait(spark: SparkSession, data_dir: str, start: str = "20230308", en
 
 
 def vip_loyalty_history(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Current and decayed loyalty of every anchor customer in every whole weekly period."""
     ff = footfall(spark, data_dir, config)
     whole = [i for i, (s, e) in enumerate(ff.period_list()) if e <= ff.cfg.history_end]
     return (ff.loyalty_history().where(F.col("period_idx").isin(whole))
@@ -140,11 +150,13 @@ def vip_loyalty_history(spark: SparkSession, data_dir: str, config: Config = DEF
 
 def tag_mall_traces(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
                     config: Config = DEFAULT) -> DataFrame:
+    """``mall_target_trace_info``: daytime connections of plausible length tagged with mall and area."""
     return footfall(spark, data_dir, config).tagged().where(F.col("part_date").between(start, end))
 
 
 def mall_visit_stats(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
                      config: Config = DEFAULT) -> DataFrame:
+    """``mall_target_trace_stat``: one visit per user, mall and day, overlapping visits removed."""
     return (footfall(spark, data_dir, config).visits().where(F.col("part_date").between(start, end))
             .drop("period_idx"))
 
@@ -164,6 +176,7 @@ def staff_blacklist(spark: SparkSession, data_dir: str, start: str = "20230301",
 
 def daily_visit_summary(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
                         config: Config = DEFAULT) -> DataFrame:
+    """``mall_target_visit_daily``: per prospect and day, times, durations, malls and visits per area."""
     d = footfall(spark, data_dir, config).daily_summary().where(F.col("part_date").between(start, end))
     return d.select("userid", "part_date", "start_time", "end_time", "timespan_total", "timespan_avg",
                     "dura_sum_sum", "dura_sum_avg", "mall_cnt", "mall_list", "area_center_cnt",
@@ -172,6 +185,7 @@ def daily_visit_summary(spark: SparkSession, data_dir: str, start: str = "202303
 
 def period_visit_summary(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                          config: Config = DEFAULT) -> DataFrame:
+    """``mall_target_visit_weekly``: per prospect and period, days, times, durations and a mall histogram."""
     ff = footfall(spark, data_dir, config)
     if (start, end) in ff.period_list():
         return ff.period_summary().where((F.col("start_date") == start) & (F.col("end_date") == end))
@@ -182,20 +196,24 @@ def period_visit_summary(spark: SparkSession, data_dir: str, start: str = "20230
 
 def target_daily_activity(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
                           config: Config = DEFAULT) -> DataFrame:
+    """``mall_target_act_d``: daily tagged-connection counts of recent prospects with 7-day and month means."""
     return footfall(spark, data_dir, config).target_activity().where(F.col("part_date").between(start, end))
 
 
 def target_portrait(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                     config: Config = DEFAULT) -> DataFrame:
+    """``mall_target_portrait``: weekly and month-to-date visits of prospects with their activity."""
     t = footfall(spark, data_dir, config).target_portrait_all()
     return t.where((F.col("start_date") == start) & (F.col("end_date") == end)).drop("period_idx")
 
 
 def monthly_cohort(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    """The month's audience: anchor customers (vip) and prospects (target)."""
     return footfall(spark, data_dir, config).cohort(month)
 
 
 def mall_daily_footfall(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Daily distinct non-staff visitors and visit minutes per mall."""
     ff = footfall(spark, data_dir, config)
     kept = V.without_staff(ff.visits(), ff.blacklist(), cumulative=False)
     return V.daily_footfall(kept)
@@ -203,6 +221,7 @@ def mall_daily_footfall(spark: SparkSession, data_dir: str, config: Config = DEF
 
 def anchor_cross_shopping(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                           config: Config = DEFAULT) -> DataFrame:
+    """Other malls that the anchor's weekly customers visit in the same period, with shares."""
     ff = footfall(spark, data_dir, config)
     k = ff.period_index(start)
     customers = ff.vip_weekly().where(F.col("period_idx") == k)
@@ -216,6 +235,7 @@ def approx_daily_mall_reach(spark: SparkSession, data_dir: str, config: Config =
 
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Visit count and approximate median and 90th percentile of visit minutes per mall."""
     return V.approx_dwell_quantiles(footfall(spark, data_dir, config).visits())
 
 
@@ -238,6 +258,7 @@ def app_traffic_daily(spark: SparkSession, data_dir: str, start: str | None = No
 
 def app_peak_hour(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                   config: Config = DEFAULT) -> DataFrame:
+    """``flow_app_act_w``: each audience member's busiest app hour over a period."""
     ff = footfall(spark, data_dir, config)
     if (start, end) in ff.period_list():
         k = ff.period_index(start)
@@ -264,12 +285,14 @@ def consumption_portrait(spark: SparkSession, data_dir: str, start: str = "20230
 
 def intention_portrait(spark: SparkSession, data_dir: str, start: str = "20230308", end: str = "20230314",
                        config: Config = DEFAULT) -> DataFrame:
+    """``mall_intention_portrait``: offline visits and growth with online shopping score and peak hour."""
     i = footfall(spark, data_dir, config).intention_all()
     return i.where((F.col("start_date") == start) & (F.col("end_date") == end)).drop("period_idx")
 
 
 def redate_app_traffic(spark: SparkSession, data_dir: str, source_month: str = "202303", target_month: str = "202401",
                        config: Config = DEFAULT) -> DataFrame:
+    """App traffic of one month moved onto another month's days, written by day."""
     ff = footfall(spark, data_dir, config)
     out = L.redate_app_traffic(ff.inputs("app_traffic"), source_month, target_month)
     return ff.store.put(f"ts_hit_app_{target_month}", out, partition_by=["part_date"])
@@ -279,31 +302,38 @@ def redate_app_traffic(spark: SparkSession, data_dir: str, source_month: str = "
 
 
 def call_stats_monthly(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    """``social_gsm_stat_m``: monthly calling statistics per local number, abnormal numbers flagged."""
     return footfall(spark, data_dir, config).call_stats(month)
 
 
 def call_threshold_counts(spark: SparkSession, data_dir: str, month: str = "202303", column: str = "calling_cnt",
                           config: Config = DEFAULT) -> DataFrame:
+    """Numbers above mean plus k standard deviations of a log calling statistic, per k."""
     return S.threshold_counts(footfall(spark, data_dir, config).call_stats_raw(month), column)
 
 
 def call_edges_monthly(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    """``social_gsm_circle_info_m``: directed call ties between valid local numbers."""
     return footfall(spark, data_dir, config).call_edges(month).drop("part_month")
 
 
 def influence_pagerank(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    """``social_pagerank_m``: PageRank influence of every number in the call graph, with degrees."""
     return footfall(spark, data_dir, config).influence(month).drop("part_month")
 
 
 def social_closeness(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    """``social_distance_m``: closeness of each call tie from both sides' rankings."""
     return footfall(spark, data_dir, config).closeness(month).drop("part_month")
 
 
 def social_user_portrait(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    """``social_user_portrait``: standardized talk time and call volume of the audience, with influence."""
     return footfall(spark, data_dir, config).social_users(month).drop("part_month")
 
 
 def social_mutual_portrait(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    """``social_mutual_portrait``: the audience's call ties with caller-side ranks and closeness."""
     return footfall(spark, data_dir, config).social_mutual(month).drop("part_month")
 
 
@@ -312,18 +342,22 @@ def social_mutual_portrait(spark: SparkSession, data_dir: str, month: str = "202
 
 def demographics_monthly(spark: SparkSession, data_dir: str, month: str = "202303", snapshot: str | None = None,
                          config: Config = DEFAULT) -> DataFrame:
+    """``basic_info_m``: latest subscription of each local number joined to its customer record."""
     return footfall(spark, data_dir, config).demographics(month, snapshot)
 
 
 def cohort_demographics(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    """``basic_info_target_m``: demographics of the month's audience, by cohort."""
     return footfall(spark, data_dir, config).cohort_info(month)
 
 
 def cohort_home_locations(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    """``basic_loc_target``: home coordinates of the month's audience, by cohort."""
     return footfall(spark, data_dir, config).cohort_homes(month)
 
 
 def home_coverage(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    """Home-location lines and users per observed-days value, with audience rows per cohort."""
     ff = footfall(spark, data_dir, config)
     return D.home_coverage(ff.homes(), ff.cohort_homes(month))
 
@@ -345,52 +379,62 @@ _SEED_START, _SEED_END, _SEED_MONTH = "20230301", "20230307", "202303"
 
 def seed_clusters(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                   month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """``reco_vip_cluster``: the most loyal dual-cohort customers, by age-band and gender segment."""
     s = footfall(spark, data_dir, config).seeds(start, end, month)
     return s.withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end))
 
 
 def seed_age_similarity(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                         month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """``reco_cluster_age_sim``: the seeds' age profile per segment, gaps filled, scaled to 0..1."""
     return footfall(spark, data_dir, config).age_sim(start, end, month)
 
 
 def seed_mall_histogram(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                         month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """``reco_mall_his``: the seeds' visits per segment and mall."""
     return footfall(spark, data_dir, config).mall_hist(start, end, month)
 
 
 def seed_hour_similarity(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                          month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """``reco_act_hour_sim``: the seeds' peak app hours per segment, scaled to 0..1."""
     return footfall(spark, data_dir, config).hour_sim(start, end, month)
 
 
 def seed_social_ties(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                      month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """``reco_social_inti``: each seed's call contacts with closeness and segment."""
     return footfall(spark, data_dir, config).seed_ties(start, end, month)
 
 
 def seed_shop_descriptor(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                          month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """``reco_shop_des``: mean and spread of the seeds' shopping score per segment."""
     return footfall(spark, data_dir, config).shop_des(start, end, month)
 
 
 def seed_activity_descriptor(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                              month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """``reco_act_des``: mean and spread of the seeds' log weekday and weekend activity per segment."""
     return footfall(spark, data_dir, config).act_des(start, end, month)
 
 
 def prospect_mall_similarity(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                              month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """Projection of each seed's and prospect's mall visits on its segment's seed histogram."""
     return footfall(spark, data_dir, config).mall_sim(start, end, month)
 
 
 def prospect_social_similarity(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                                month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """Each contact's strongest call tie to any seed."""
     return footfall(spark, data_dir, config).social_sim(start, end, month)
 
 
 def lookalike_features(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                        month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
+    """``reco_sim_input``: nine likeness features of every seed and eligible prospect."""
     return footfall(spark, data_dir, config).features(start, end, month)
 
 
@@ -473,6 +517,7 @@ def query_vip(spark: SparkSession, data_dir: str, start: str = "20230308", end:
 def query_target(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                  conditions=(("cnt", ">=", 2),), limit: int = 1000, output: str | None = None,
                  config: Config = DEFAULT) -> DataFrame:
+    """Prospects of one period filtered by visits, mean duration and activity, exported as CSV."""
     ff = footfall(spark, data_dir, config)
     rows = ff._period_rows(ff.target_portrait_all(), start, end).drop("period_idx")
     out = Q.audience(rows, conditions, Q.TARGET_OPTIONS, ["userid", "start_date"], limit)
@@ -482,6 +527,7 @@ def query_target(spark: SparkSession, data_dir: str, start: str = "20230301", en
 def query_consumption(spark: SparkSession, data_dir: str, date: str = "20230310", kind: str = "both",
                       conditions=(("shop", ">=", 3),), limit: int = 1000, output: str | None = None,
                       config: Config = DEFAULT) -> DataFrame:
+    """Audience members of one day filtered by app scores and peak hour, exported as CSV."""
     ff = footfall(spark, data_dir, config)
     rows = Q.cohort_filter(ff.consumption().where(F.col("part_date") == date).drop("period_idx"), kind)
     out = Q.audience(rows, conditions, Q.CONSUMPTION_OPTIONS, ["userid", "part_type"], limit)
@@ -491,6 +537,7 @@ def query_consumption(spark: SparkSession, data_dir: str, date: str = "20230310"
 def query_intention(spark: SparkSession, data_dir: str, start: str = "20230308", end: str = "20230314",
                     kind: str = "both", conditions=(("cnt", ">=", 2),), limit: int = 1000,
                     output: str | None = None, config: Config = DEFAULT) -> DataFrame:
+    """Audience members of one period filtered by visits, growth and shopping score, exported as CSV."""
     ff = footfall(spark, data_dir, config)
     rows = Q.cohort_filter(ff._period_rows(ff.intention_all(), start, end).drop("period_idx"), kind)
     out = Q.audience(rows, conditions, Q.INTENTION_OPTIONS, ["userid", "part_type"], limit)
@@ -500,6 +547,7 @@ def query_intention(spark: SparkSession, data_dir: str, start: str = "20230308",
 def query_social_user(spark: SparkSession, data_dir: str, month: str = "202303", kind: str = "both",
                       conditions=(("rank", "<=", 100),), limit: int = 1000, output: str | None = None,
                       config: Config = DEFAULT) -> DataFrame:
+    """Audience members of a month filtered by talk time, calls and influence, exported as CSV."""
     ff = footfall(spark, data_dir, config)
     rows = Q.cohort_filter(ff.social_users(month).drop("part_month"), kind)
     out = Q.audience(rows, conditions, Q.SOCIAL_USER_OPTIONS, ["userid", "part_type"], limit)
@@ -509,6 +557,7 @@ def query_social_user(spark: SparkSession, data_dir: str, month: str = "202303",
 def query_social_mutual(spark: SparkSession, data_dir: str, month: str = "202303", kind: str = "both",
                         conditions=(("sim", ">=", 0.5),), limit: int = 1000, output: str | None = None,
                         config: Config = DEFAULT) -> DataFrame:
+    """Audience members' call ties of a month filtered by closeness, exported as CSV."""
     ff = footfall(spark, data_dir, config)
     rows = Q.cohort_filter(ff.social_mutual(month).drop("part_month"), kind)
     out = Q.audience(rows, conditions, Q.SOCIAL_MUTUAL_OPTIONS, ["userid", "part_type", "opp_userid"], limit)
@@ -551,6 +600,7 @@ def load_signal_trace(spark: SparkSession, data_dir: str, first_day: str = "2023
 
 
 def trace_partition_audit(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Rows and distinct users per delivery day of the connection table."""
     return L.trace_partition_audit(footfall(spark, data_dir, config).inputs("signal_trace"))
 
 
@@ -565,6 +615,7 @@ def export_trace_text(spark: SparkSession, data_dir: str, day: str = "20230305",
 
 
 def customer_text_staging(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Raw customer lines as 13 text columns, without repair, for inspection."""
     return L.customer_text_staging(footfall(spark, data_dir, config).inputs("customer_lines"))
 
 
@@ -623,16 +674,19 @@ def _load_month(spark, data_dir, table, stored, month, output, config):
 
 def load_subscribers(spark: SparkSession, data_dir: str, month: str = "202303", output: str | None = None,
                      config: Config = DEFAULT) -> DataFrame:
+    """Load one month of the subscription snapshot, replacing only that month."""
     return _load_month(spark, data_dir, "subscribers", "ti_ue_basic_info_m", month, output, config)
 
 
 def load_call_pairs(spark: SparkSession, data_dir: str, month: str = "202303", output: str | None = None,
                     config: Config = DEFAULT) -> DataFrame:
+    """Load one month of call-pair counters, replacing only that month."""
     return _load_month(spark, data_dir, "call_pairs", "ti_ur_gsm_circle_m", month, output, config)
 
 
 def load_call_cells(spark: SparkSession, data_dir: str, month: str = "202303", output: str | None = None,
                     config: Config = DEFAULT) -> DataFrame:
+    """Load one month of call counters per number and cell, replacing only that month."""
     return _load_month(spark, data_dir, "call_cells", "ti_ub_gsm_bs_m", month, output, config)
 
 
@@ -640,6 +694,7 @@ def load_call_cells(spark: SparkSession, data_dir: str, month: str = "202303", o
 
 
 def extract_payments(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Payment flag, bank name and amount of every bank text message."""
     return TX.extract_payments(footfall(spark, data_dir, config).inputs("bank_messages"))
 
 
