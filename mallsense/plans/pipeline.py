@@ -80,9 +80,21 @@ class Footfall:
         return self.store.get("mall_cell_match", lambda: P.match_mall_cells(
             self.malls(), self.cells(), self.anchor_list(), self.cfg))
 
+    # ---- connections at malls -------------------------------------------------------
+    def mall_connections(self) -> DataFrame:
+        """Connection rows at any matched cell, every day, partitioned by ``part_date``.
+
+        The only full scan of the connection table in the pipeline: the anchor mall's cells
+        are among the matched cells, so both the anchor chain and the all-mall chain read
+        this much smaller table (the semi-join side is the small match table).
+        """
+        ids = self.mall_cell_match().select("baseid").distinct()
+        return self.store.get("mall_connections", lambda: self.inputs("signal_trace").join(ids, "baseid", "left_semi"),
+                              partition_by=["part_date"])
+
     # ---- anchor mall ----------------------------------------------------------------
-    def anchor_traces(self, start: str, end: str) -> DataFrame:
-        return A.anchor_traces(self.inputs("signal_trace"), self.anchor_list(), start, end, self.cfg.anchor_mall)
+    def anchor_traces(self, start: str | None, end: str | None) -> DataFrame:
+        return A.anchor_traces(self.mall_connections(), self.anchor_list(), start, end, self.cfg.anchor_mall)
 
     def anchor_dwell(self) -> DataFrame:
         """``mall_user_trace_stat`` of every delivery day."""
@@ -139,7 +151,7 @@ class Footfall:
         """``mall_target_trace_info`` over the whole history."""
         c = self.cfg
         return self.store.get("mall_target_trace_info", lambda: V.tag_mall_traces(
-            self.inputs("signal_trace"), self.mall_cell_match(), *ALL_DAYS, c),
+            self.mall_connections(), self.mall_cell_match(), *ALL_DAYS, c),
             partition_by=["part_date"])
 
     def visits(self) -> DataFrame:
