@@ -68,3 +68,31 @@ def test_loyalty_history_equals_weekly_chain(spark):
     assert hist == _chain(spark, scores, 7)
     u = [(p, lo) for name, p, _, lo in hist if name == "u"]
     assert u == [(0, 3.0), (1, 1.5), (2, 0.75), (3, 0.375), (5, 2.0), (6, 1.0)]
+
+
+def test_loyalty_history_random_equals_python_fold(spark):
+    import random
+    rnd = random.Random(9)
+    scores = []
+    for u in range(40):
+        for p in range(8):
+            if rnd.random() < 0.35:
+                scores.append((f"u{u}", p, rnd.choice([2.0, 3.0, 3.5]) + rnd.uniform(0, 4)))
+    df = spark.createDataFrame(scores, "userid string, period_idx int, loyalty_cur double")
+    got = {(r["userid"], r["period_idx"]): (r["loyalty_cur"], r["loyalty"]) for r in A.loyalty_history(df, 9).collect()}
+    want = {}
+    by_user = {}
+    for u, p, sc in scores:
+        by_user.setdefault(u, {})[p] = sc
+    for u, per in by_user.items():
+        prev = 0.0
+        for p in range(min(per), 10):
+            cur = per.get(p, 0.0)
+            loy = cur + prev / 2
+            if loy > 0.3:
+                want[(u, p)] = (cur, loy)
+                prev = loy
+            else:
+                prev = 0.0
+    assert got.keys() == want.keys()
+    assert all(abs(got[k][1] - want[k][1]) < 1e-12 and got[k][0] == want[k][0] for k in got)
