@@ -91,7 +91,7 @@ class Config:
     busy_dur_factor: float = 60.0
     pagerank_iterations: int = 10
     pagerank_reset: float = 0.15
-    pagerank_checkpoint_every: int = 3
+    pagerank_checkpoint_every: int = 5
     # Look-alike.
     age_bands: tuple = AGE_BANDS
     seed_share: float = 0.6
