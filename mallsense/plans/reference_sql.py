@@ -386,6 +386,49 @@ WHERE mall <> 'outlets' AND part_date BETWEEN '20230301' AND '20230307' AND user
 GROUP BY mall
 """
 
+_LOYALTY_CHAIN = f"""
+WITH RECURSIVE days AS (SELECT *, {_PERIOD_IDX} AS pidx FROM ({_VALID_DAYS})),
+weeks AS (SELECT userid, pidx, count(*) AS cnt, sum(dura) // count(*) AS timespan_avg FROM days
+          WHERE pidx BETWEEN 0 AND 4 GROUP BY userid, pidx HAVING count(*) <= 4),
+x AS (SELECT *, ln(timespan_avg + 1) AS lx FROM weeks),
+m AS (SELECT pidx, avg(lx) AS mu, stddev_pop(lx) AS sd FROM x GROUP BY pidx),
+scores AS (SELECT x.userid, x.pidx,
+             (CASE WHEN cnt = 1 THEN 2.0 WHEN cnt = 2 THEN 3.0 ELSE 3.5 END)
+             + least(greatest((CASE WHEN sd IS NULL OR sd <= 1e-12 * greatest(1, abs(mu)) THEN 0
+                                    ELSE (lx - mu) / sd END) + 2, 0), 4) AS cur
+           FROM x JOIN m ON x.pidx = m.pidx),
+firsts AS (SELECT userid, min(pidx) AS p0 FROM scores GROUP BY userid),
+chain(userid, pidx, cur, loy) AS (
+  SELECT f.userid, f.p0, CAST(s.cur AS DOUBLE), CAST(s.cur AS DOUBLE)
+  FROM firsts f JOIN scores s ON s.userid = f.userid AND s.pidx = f.p0
+  UNION ALL
+  SELECT c.userid, c.pidx + 1, CAST(coalesce(s.cur, 0) AS DOUBLE),
+         CAST(coalesce(s.cur, 0) + (CASE WHEN c.loy > 0.3 THEN c.loy ELSE 0 END) / 2 AS DOUBLE)
+  FROM chain c LEFT JOIN scores s ON s.userid = c.userid AND s.pidx = c.pidx + 1
+  WHERE c.pidx < 4)
+"""
+
+VIP_LOYALTY_HISTORY_SQL = _LOYALTY_CHAIN + """
+SELECT userid, strftime(DATE '2023-03-01' + INTERVAL (7 * pidx) DAY, '%Y%m%d') AS start_date,
+  strftime(DATE '2023-03-01' + INTERVAL (7 * pidx + 6) DAY, '%Y%m%d') AS end_date,
+  cur AS loyalty_cur, loy AS loyalty
+FROM chain WHERE loy > 0.3
+"""
+
+VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
+, loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
+wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
+mtd AS (SELECT userid, sum(cnt) AS cnt_m, sum(timespan_avg * cnt) AS duration_m FROM weeks WHERE pidx <= 1 GROUP BY userid),
+users AS (SELECT userid FROM loyal UNION SELECT userid FROM wk UNION SELECT userid FROM mtd)
+SELECT u.userid, CAST(coalesce(w.cnt, 0) AS INTEGER) AS cnt_w, CAST(coalesce(m.cnt_m, 0) AS INTEGER) AS cnt_m,
+  CAST(coalesce(w.timespan_avg * w.cnt, 0) AS INTEGER) AS duration_w, CAST(coalesce(m.duration_m, 0) AS INTEGER) AS duration_m,
+  CAST(coalesce(w.timespan_avg, 0) AS INTEGER) AS duration_avg_w,
+  CAST(coalesce(m.duration_m // nullif(m.cnt_m, 0), 0) AS INTEGER) AS duration_avg_m,
+  l.cur AS loyalty_cur, l.loy AS loyalty, '20230308' AS start_date, '20230314' AS end_date
+FROM users u LEFT JOIN loyal l ON u.userid = l.userid LEFT JOIN wk w ON u.userid = w.userid
+  LEFT JOIN mtd m ON u.userid = m.userid
+"""
+
 BY_JOB = {
     "trace_partition_audit": TRACE_PARTITION_AUDIT_SQL,
     "load_cells": LOAD_CELLS_SQL,
@@ -420,4 +463,6 @@ BY_JOB = {
     "period_visit_summary": PERIOD_VISIT_SUMMARY_SQL,
     "mall_daily_footfall": MALL_DAILY_FOOTFALL_SQL,
     "anchor_cross_shopping": ANCHOR_CROSS_SHOPPING_SQL,
+    "vip_loyalty_history": VIP_LOYALTY_HISTORY_SQL,
+    "vip_portrait": VIP_PORTRAIT_SQL,
 }
