@@ -267,6 +267,32 @@ SELECT serv_no AS userid, opp_serv_no AS opp_userid, sum(calling_dur) AS calling
 FROM p GROUP BY serv_no, opp_serv_no
 """
 
+_EDGES = CALL_EDGES_MONTHLY_SQL.replace("SELECT serv_no AS userid, opp_serv_no AS opp_userid", ", edges AS (SELECT serv_no AS userid, opp_serv_no AS opp_userid", 1) + ")"
+
+SOCIAL_CLOSENESS_SQL = _EDGES + """
+, tie AS (SELECT *,
+    calling_dur * (1 - (60.0 * busy_dur) / nullif(calling_dur + called_dur, 0)) / nullif(calling_cnt, 0) AS ca,
+    calling_cnt * (1 - busy_cnt / nullif(calling_cnt + called_cnt, 0)) AS cc,
+    called_dur * (1 - (60.0 * busy_dur) / nullif(calling_dur + called_dur, 0)) / nullif(called_cnt, 0) AS da,
+    called_cnt * (1 - busy_cnt / nullif(calling_cnt + called_cnt, 0)) AS dc
+  FROM edges),
+r AS (SELECT userid, opp_userid,
+    CAST(rank() OVER (PARTITION BY userid ORDER BY ca DESC NULLS LAST) AS INTEGER) AS calling_avg_r,
+    CAST(rank() OVER (PARTITION BY userid ORDER BY cc DESC NULLS LAST) AS INTEGER) AS calling_cnt_r,
+    CAST(rank() OVER (PARTITION BY userid ORDER BY call_days DESC NULLS LAST, call_days_span ASC NULLS LAST) AS INTEGER)
+      AS calling_days_r,
+    CAST(rank() OVER (PARTITION BY opp_userid ORDER BY da DESC NULLS LAST) AS INTEGER) AS called_avg_r,
+    CAST(rank() OVER (PARTITION BY opp_userid ORDER BY dc DESC NULLS LAST) AS INTEGER) AS called_cnt_r,
+    CAST(rank() OVER (PARTITION BY opp_userid ORDER BY call_days DESC NULLS LAST, call_days_span ASC NULLS LAST) AS INTEGER)
+      AS called_days_r
+  FROM tie),
+scored AS (SELECT *, 2.0 / (3.0 / (1.0 / calling_avg_r + 1.0 / calling_cnt_r + 1.0 / calling_days_r)
+                      + 3.0 / (1.0 / called_avg_r + 1.0 / called_cnt_r + 1.0 / called_days_r)) AS call_score FROM r)
+SELECT userid, opp_userid, CAST(row_number() OVER (PARTITION BY userid ORDER BY call_score DESC, opp_userid) AS INTEGER)
+  AS score_r, call_score, calling_avg_r, calling_cnt_r, calling_days_r, called_avg_r, called_cnt_r, called_days_r
+FROM scored
+"""
+
 LOAD_HOME_LOCATIONS_SQL = """
 WITH s AS (SELECT string_split(value, '|') AS p FROM home_lines),
 t AS (SELECT trim(p[1]) AS userid, trim(p[2]) AS lng, trim(p[3]) AS lat, trim(p[4]) AS days FROM s WHERE len(p) >= 4)
@@ -465,4 +491,5 @@ BY_JOB = {
     "anchor_cross_shopping": ANCHOR_CROSS_SHOPPING_SQL,
     "vip_loyalty_history": VIP_LOYALTY_HISTORY_SQL,
     "vip_portrait": VIP_PORTRAIT_SQL,
+    "social_closeness": SOCIAL_CLOSENESS_SQL,
 }
