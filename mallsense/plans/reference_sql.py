@@ -293,6 +293,28 @@ SELECT userid, opp_userid, CAST(row_number() OVER (PARTITION BY userid ORDER BY
 FROM scored
 """
 
+def _pagerank(iterations: int = 10) -> str:
+    """PageRank of the call graph unrolled into one CTE per step."""
+    steps = []
+    for i in range(1, iterations + 1):
+        steps.append(f"""r{i} AS (SELECT v.v, 0.15 + 0.85 * coalesce(c.s, 0) AS r FROM vertices v LEFT JOIN
+  (SELECT w.dst, sum(p.r * w.w) AS s FROM weighted w JOIN r{i - 1} p ON w.src = p.v GROUP BY w.dst) c ON v.v = c.dst)""")
+    return _EDGES + f"""
+, graph AS (SELECT userid AS src, opp_userid AS dst FROM edges WHERE calling_dur > 0 AND calling_cnt > 0),
+outdeg AS (SELECT src, count(*) AS od FROM graph GROUP BY src),
+weighted AS (SELECT e.src, e.dst, 1.0 / o.od AS w FROM graph e JOIN outdeg o ON e.src = o.src),
+vertices AS (SELECT src AS v FROM graph UNION SELECT dst FROM graph),
+r0 AS (SELECT v, 0.15 AS r FROM vertices),
+{','.join(steps)},
+indeg AS (SELECT dst, count(*) AS n FROM graph GROUP BY dst)
+SELECT r.v AS userid, r.r AS score, CAST(row_number() OVER (ORDER BY r.r DESC, r.v) AS INTEGER) AS rank,
+  CAST(coalesce(i.n, 0) AS INTEGER) AS in_d, CAST(coalesce(o.od, 0) AS INTEGER) AS out_d
+FROM r{iterations} r LEFT JOIN indeg i ON r.v = i.dst LEFT JOIN outdeg o ON r.v = o.src
+"""
+
+
+INFLUENCE_PAGERANK_SQL = _pagerank()
+
 LOAD_HOME_LOCATIONS_SQL = """
 WITH s AS (SELECT string_split(value, '|') AS p FROM home_lines),
 t AS (SELECT trim(p[1]) AS userid, trim(p[2]) AS lng, trim(p[3]) AS lat, trim(p[4]) AS days FROM s WHERE len(p) >= 4)
@@ -492,4 +514,5 @@ BY_JOB = {
     "vip_loyalty_history": VIP_LOYALTY_HISTORY_SQL,
     "vip_portrait": VIP_PORTRAIT_SQL,
     "social_closeness": SOCIAL_CLOSENESS_SQL,
+    "influence_pagerank": INFLUENCE_PAGERANK_SQL,
 }
