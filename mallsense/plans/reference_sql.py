@@ -463,6 +463,35 @@ SELECT userid, strftime(DATE '2023-03-01' + INTERVAL (7 * pidx) DAY, '%Y%m%d') A
 FROM chain WHERE loy > 0.3
 """
 
+_SUMMARIES = f"""
+, summ AS (SELECT userid, {_PERIOD_IDX} AS pidx, sum(mc) AS mall_cnt, trunc(avg(span_exact)) AS tma
+           FROM daily GROUP BY userid, {_PERIOD_IDX})
+"""
+
+TARGET_PORTRAIT_SQL = _DAILY + _SUMMARIES + """
+, wk AS (SELECT * FROM summ WHERE pidx = 0),
+act AS (SELECT userid, part_date, count(*) AS act_d FROM tagged
+        WHERE part_date BETWEEN '20230301' AND '20230307' AND userid IN (SELECT userid FROM wk)
+        GROUP BY userid, part_date),
+acts AS (SELECT userid,
+    avg(CASE WHEN dayofweek(CAST(strptime(part_date, '%Y%m%d') AS DATE)) NOT IN (0, 6) THEN act_d END) AS act_weekday,
+    avg(CASE WHEN dayofweek(CAST(strptime(part_date, '%Y%m%d') AS DATE)) IN (0, 6) THEN act_d END) AS act_weekend,
+    CAST(sum(act_d) AS DOUBLE) AS act_w
+  FROM act GROUP BY userid)
+SELECT w.userid, '20230301' AS start_date, '20230307' AS end_date, CAST(w.mall_cnt AS INTEGER) AS cnt_w,
+  CAST(w.mall_cnt AS INTEGER) AS cnt_m, CAST(w.tma * w.mall_cnt AS INTEGER) AS duration_w,
+  CAST(w.tma * w.mall_cnt AS INTEGER) AS duration_m, CAST(w.tma AS INTEGER) AS duration_avg_w,
+  CAST(w.tma AS INTEGER) AS duration_avg_m, a.act_weekday, a.act_weekend, a.act_w, a.act_w AS act_m
+FROM wk w LEFT JOIN acts a ON w.userid = a.userid
+"""
+
+MONTHLY_COHORT_SQL = (_DAILY.replace("\nWITH malls AS", "\nWITH RECURSIVE malls AS", 1) + _SUMMARIES + ", "
+                      + _LOYALTY_CHAIN.replace("WITH RECURSIVE ", "", 1) + """
+SELECT DISTINCT userid, 'vip' AS part_type FROM chain WHERE loy > 0.3
+UNION SELECT DISTINCT userid, 'vip' FROM weeks
+UNION SELECT DISTINCT userid, 'target' FROM summ WHERE pidx BETWEEN 0 AND 4
+""")
+
 VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
 , loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
 wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
@@ -515,4 +544,6 @@ BY_JOB = {
     "vip_portrait": VIP_PORTRAIT_SQL,
     "social_closeness": SOCIAL_CLOSENESS_SQL,
     "influence_pagerank": INFLUENCE_PAGERANK_SQL,
+    "target_portrait": TARGET_PORTRAIT_SQL,
+    "monthly_cohort": MONTHLY_COHORT_SQL,
 }
