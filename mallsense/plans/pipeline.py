@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
-from mallsense.functions.periods import periods_until, staff_threshold, with_period
-from mallsense.functions.periods import day_range, month_last_day
+from mallsense.functions.periods import day_range, month_last_day, periods_until, staff_threshold, with_period
 from mallsense.operators import anchor as A
 from mallsense.operators import apps as AP
 from mallsense.operators import demographics as D
