@@ -434,10 +434,10 @@ WHERE mall <> 'outlets' AND part_date BETWEEN '20230301' AND '20230307' AND user
 GROUP BY mall
 """
 
-_LOYALTY_CHAIN = f"""
+_LOYALTY_CHAIN_ALL = f"""
 WITH RECURSIVE days AS (SELECT *, {_PERIOD_IDX} AS pidx FROM ({_VALID_DAYS})),
 weeks AS (SELECT userid, pidx, count(*) AS cnt, sum(dura) // count(*) AS timespan_avg FROM days
-          WHERE pidx BETWEEN 0 AND 4 GROUP BY userid, pidx HAVING count(*) <= 4),
+          WHERE pidx BETWEEN 0 AND LAST_PERIOD GROUP BY userid, pidx HAVING count(*) <= 4),
 x AS (SELECT *, ln(timespan_avg + 1) AS lx FROM weeks),
 m AS (SELECT pidx, avg(lx) AS mu, stddev_pop(lx) AS sd FROM x GROUP BY pidx),
 scores AS (SELECT x.userid, x.pidx,
@@ -453,9 +453,12 @@ chain(userid, pidx, cur, loy) AS (
   SELECT c.userid, c.pidx + 1, CAST(coalesce(s.cur, 0) AS DOUBLE),
          CAST(coalesce(s.cur, 0) + (CASE WHEN c.loy > 0.3 THEN c.loy ELSE 0 END) / 2 AS DOUBLE)
   FROM chain c LEFT JOIN scores s ON s.userid = c.userid AND s.pidx = c.pidx + 1
-  WHERE c.pidx < 4)
+  WHERE c.pidx < LAST_PERIOD)
 """
 
+# Whole periods of the history: 20230301 to 20230404.
+_LOYALTY_CHAIN = _LOYALTY_CHAIN_ALL.replace("LAST_PERIOD", "4")
+
 VIP_LOYALTY_HISTORY_SQL = _LOYALTY_CHAIN + """
 SELECT userid, strftime(DATE '2023-03-01' + INTERVAL (7 * pidx) DAY, '%Y%m%d') AS start_date,
   strftime(DATE '2023-03-01' + INTERVAL (7 * pidx + 6) DAY, '%Y%m%d') AS end_date,
@@ -492,6 +495,36 @@ UNION SELECT DISTINCT userid, 'vip' FROM weeks
 UNION SELECT DISTINCT userid, 'target' FROM summ WHERE pidx BETWEEN 0 AND 4
 """)
 
+# Every period with data, including 20230405..20230411 (April's audience).
+_COHORTS = (_DAILY.replace("\nWITH malls AS", "\nWITH RECURSIVE malls AS", 1) + _SUMMARIES + ", "
+            + _LOYALTY_CHAIN_ALL.replace("LAST_PERIOD", "5").replace("WITH RECURSIVE ", "", 1) + """
+, cohorts AS (
+  SELECT DISTINCT userid, 'vip' AS part_type, '202303' AS month FROM chain WHERE loy > 0.3 AND pidx <= 4
+  UNION SELECT DISTINCT userid, 'vip', '202303' FROM weeks WHERE pidx <= 4
+  UNION SELECT DISTINCT userid, 'target', '202303' FROM summ WHERE pidx BETWEEN 0 AND 4
+  UNION SELECT DISTINCT userid, 'vip', '202304' FROM chain WHERE loy > 0.3 AND pidx = 5
+  UNION SELECT DISTINCT userid, 'vip', '202304' FROM weeks WHERE pidx = 5
+  UNION SELECT DISTINCT userid, 'target', '202304' FROM summ WHERE pidx = 5)
+""")
+
+APP_TRAFFIC_HOURLY_SQL = _COHORTS + """
+, t AS (SELECT *, TRY_CAST(hour AS INTEGER) AS h FROM app_traffic)
+SELECT t.userid, c.part_type, t.part_date, t.appid, t.appname, t.h AS hour, sum(t.flow) AS flow
+FROM t JOIN cohorts c ON t.userid = c.userid AND substr(t.part_date, 1, 6) = c.month
+WHERE t.h IS NOT NULL
+GROUP BY t.userid, c.part_type, t.part_date, t.appid, t.appname, t.h
+"""
+
+_head, _tail = APP_TRAFFIC_HOURLY_SQL.rsplit("\nSELECT t.userid", 1)
+APP_PEAK_HOUR_SQL = _head + "\n, hourly AS (SELECT t.userid" + _tail + """)
+, sums AS (SELECT userid, part_type, hour, sum(flow) AS flow FROM hourly
+           WHERE part_date BETWEEN '20230301' AND '20230307' AND starts_with(appid, 'C')
+           GROUP BY userid, part_type, hour HAVING sum(flow) IS NOT NULL)
+SELECT userid, part_type, '20230301' AS start_date, '20230307' AS end_date, CAST(arg_max(hour, (flow, -hour)) AS INTEGER) AS hour,
+  CAST(max(flow) AS BIGINT) AS flow
+FROM sums GROUP BY userid, part_type
+"""
+
 VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
 , loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
 wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
@@ -546,4 +579,6 @@ BY_JOB = {
     "influence_pagerank": INFLUENCE_PAGERANK_SQL,
     "target_portrait": TARGET_PORTRAIT_SQL,
     "monthly_cohort": MONTHLY_COHORT_SQL,
+    "app_traffic_hourly": APP_TRAFFIC_HOURLY_SQL,
+    "app_peak_hour": APP_PEAK_HOUR_SQL,
 }
