@@ -7,6 +7,8 @@ DuckDB: integer ``//``, ``list[1]`` indexing from 1, ``arg``-style ordered aggre
 
 from __future__ import annotations
 
+from mallsense.config import FINANCE_APPS, PAYMENT_APPS, SHOPPING_APPS
+
 
 def _clock(ms: str) -> str:
     """``HH:mm:ss`` on the UTC+8 clock of an epoch-millisecond expression."""
@@ -525,6 +527,53 @@ SELECT userid, part_type, '20230301' AS start_date, '20230307' AS end_date, CAST
 FROM sums GROUP BY userid, part_type
 """
 
+def _in_list(values) -> str:
+    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+_shop, _pay, _fin = _in_list(SHOPPING_APPS), _in_list(PAYMENT_APPS), _in_list(FINANCE_APPS)
+_listed = _in_list(SHOPPING_APPS + PAYMENT_APPS + FINANCE_APPS)
+
+CONSUMPTION_PORTRAIT_SQL = _head + "\n, hourly AS (SELECT t.userid" + _tail + f""")
+, daily_app AS (SELECT userid, part_type, part_date, appid, appname, sum(flow) AS flow FROM hourly
+                GROUP BY userid, part_type, part_date, appid, appname),
+listed AS (SELECT *, ln(flow) AS lx FROM daily_app
+           WHERE appid IN {_listed} AND flow > 0),
+mom AS (SELECT appid, appname, part_date, avg(lx) AS mu, stddev_pop(lx) AS sd FROM listed GROUP BY appid, appname, part_date),
+sc AS (SELECT l.userid, l.part_type, l.part_date, l.appid,
+         least(greatest(3 + CASE WHEN m.sd IS NULL OR m.sd <= 1e-12 * greatest(1, abs(m.mu)) THEN 0
+                                 ELSE (l.lx - m.mu) / m.sd END, 1), 5) AS score
+       FROM listed l JOIN mom m ON l.appid = m.appid AND l.appname IS NOT DISTINCT FROM m.appname
+         AND l.part_date = m.part_date),
+cat AS (SELECT userid, part_type, part_date,
+          coalesce(max(CASE WHEN appid IN {_shop} THEN score END), 0) AS shop_score,
+          coalesce(max(CASE WHEN appid IN {_pay} THEN score END), 0) AS pay_score,
+          coalesce(max(CASE WHEN appid IN {_fin} THEN score END), 0) AS fin_score
+        FROM sc GROUP BY userid, part_type, part_date),
+hsum AS (SELECT userid, part_type, part_date, hour, sum(flow) AS flow FROM hourly WHERE starts_with(appid, 'C')
+         GROUP BY userid, part_type, part_date, hour HAVING sum(flow) IS NOT NULL),
+peak AS (SELECT userid, part_type, part_date, arg_max(hour, (flow, -hour)) AS act_hour FROM hsum
+         GROUP BY userid, part_type, part_date),
+active AS (SELECT userid, part_type, part_date FROM cat UNION SELECT userid, part_type, part_date FROM peak),
+first_days AS (SELECT userid, part_type, min(part_date) AS d0 FROM active
+               WHERE part_date BETWEEN '20230301' AND '20230409' GROUP BY userid, part_type),
+spine AS (SELECT userid, part_type, strftime(d, '%Y%m%d') AS part_date FROM first_days,
+            generate_series(CAST(strptime(d0, '%Y%m%d') AS DATE), DATE '2023-04-09', INTERVAL 1 DAY) AS g(d)),
+rows_ AS (SELECT s.userid, s.part_type, s.part_date, coalesce(c.shop_score, 0) AS shop_score,
+            coalesce(c.pay_score, 0) AS pay_score, coalesce(c.fin_score, 0) AS fin_score,
+            CAST(coalesce(p.act_hour, -1) AS INTEGER) AS act_hour
+          FROM spine s LEFT JOIN cat c USING (userid, part_type, part_date) LEFT JOIN peak p USING (userid, part_type, part_date)),
+lagged AS (SELECT *, lag(shop_score) OVER w AS ps, lag(pay_score) OVER w AS pp, lag(fin_score) OVER w AS pf FROM rows_
+           WINDOW w AS (PARTITION BY userid, part_type ORDER BY part_date))
+SELECT userid, part_type, part_date, CAST(shop_score AS DOUBLE) AS shop_score, CAST(pay_score AS DOUBLE) AS pay_score,
+  CAST(fin_score AS DOUBLE) AS fin_score,
+  CAST(CASE WHEN shop_score = 0 OR ps IS NULL OR ps = 0 THEN 0 ELSE shop_score - ps END AS DOUBLE) AS shop_incr,
+  CAST(CASE WHEN pay_score = 0 OR pp IS NULL OR pp = 0 THEN 0 ELSE pay_score - pp END AS DOUBLE) AS pay_incr,
+  CAST(CASE WHEN fin_score = 0 OR pf IS NULL OR pf = 0 THEN 0 ELSE fin_score - pf END AS DOUBLE) AS fin_incr,
+  act_hour
+FROM lagged
+"""
+
 VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
 , loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
 wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
@@ -581,4 +630,5 @@ BY_JOB = {
     "monthly_cohort": MONTHLY_COHORT_SQL,
     "app_traffic_hourly": APP_TRAFFIC_HOURLY_SQL,
     "app_peak_hour": APP_PEAK_HOUR_SQL,
+    "consumption_portrait": CONSUMPTION_PORTRAIT_SQL,
 }
