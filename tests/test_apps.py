@@ -56,3 +56,30 @@ def test_consumption_history_equals_daily_chain(spark):
                  "20230304": (0.0, 0.0, 0.0)}
     v = {r["part_date"]: r["shop_incr"] for r in hist.where(F.col("userid") == "v").collect()}
     assert v == {"20230302": 0.0, "20230303": 1.0, "20230304": 0.0}
+
+
+def test_intention_growth_rules(spark):
+    cols = ("userid string, period_idx int, start_date string, end_date string, cnt_w int, duration_w int, "
+            "duration_avg_w int")
+    vip = spark.createDataFrame(
+        [("a", 0, "s0", "e0", 2, 100, 50, 4.0), ("a", 1, "s1", "e1", 1, 150, 150, 5.0),
+         ("b", 1, "s1", "e1", 0, 0, 0, 0.0), ("b", 0, "s0", "e0", 1, 0, 0, 2.0)],
+        cols + ", loyalty_cur double")
+    target = spark.createDataFrame([("a", 1, "s1", "e1", 1, 30, 30, None), ("a", 0, "s0", "e0", 1, 60, 60, 8.0)],
+                                   cols + ", act_w double")
+    off = {(r["userid"], r["part_type"], r["period_idx"]): (r["visit_incr"], r["act_incr"])
+           for r in AP.offline_intention(vip, target).collect()}
+    assert off[("a", "vip", 1)] == (0.5, 0.25)
+    assert off[("a", "vip", 0)] == (0.0, 0.0)
+    assert off[("b", "vip", 1)] == (0.0, -1.0)
+    assert off[("a", "target", 1)] == (-0.5, 0.0)
+    cons = spark.createDataFrame(
+        [("a", "vip", 0, 2.0), ("a", "vip", 0, 0.0), ("a", "vip", 1, 3.0), ("b", "vip", 1, 4.0), ("c", "vip", 0, 0.0),
+         ("c", "vip", 1, 2.0)], "userid string, part_type string, period_idx int, shop_score double")
+    peak = spark.createDataFrame([("a", "vip", 1, 13)], "userid string, part_type string, period_idx int, hour int")
+    on = {(r["userid"], r["period_idx"]): (r["shop_score"], r["shop_incr"], r["act_hour"])
+          for r in AP.online_intention(cons, peak).collect()}
+    assert on[("a", 1)] == (3.0, 2.0, 13)
+    assert on[("a", 0)] == (1.0, 0.0, -1)
+    assert on[("b", 1)] == (4.0, 0.0, -1)
+    assert on[("c", 1)] == (2.0, 0.0, -1)
