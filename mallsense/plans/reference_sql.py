@@ -574,6 +574,53 @@ SELECT userid, part_type, part_date, CAST(shop_score AS DOUBLE) AS shop_score, C
 FROM lagged
 """
 
+_chead, _ctail = CONSUMPTION_PORTRAIT_SQL.rsplit("\nSELECT userid, part_type, part_date, CAST(shop_score", 1)
+
+
+def _growth(cur: str, prev: str) -> str:
+    return f"CASE WHEN {prev} IS NULL OR {prev} = 0 THEN 0.0 ELSE coalesce({cur} / {prev} - 1, 0.0) END"
+
+
+INTENTION_PORTRAIT_SQL = _chead + "\n, consumption AS (SELECT userid, part_type, part_date, CAST(shop_score" + _ctail + f""")
+, vip_rows AS (
+    SELECT u.userid, u.pidx, coalesce(w.cnt, 0) AS cnt_w, coalesce(w.timespan_avg * w.cnt, 0) AS duration_w,
+      coalesce(w.timespan_avg, 0) AS duration_avg_w, c.cur AS act
+    FROM (SELECT userid, pidx FROM chain WHERE loy > 0.3 AND pidx IN (0, 1)
+          UNION SELECT userid, 0 FROM weeks WHERE pidx <= 0
+          UNION SELECT userid, 1 FROM weeks WHERE pidx <= 1) u
+    LEFT JOIN weeks w ON w.userid = u.userid AND w.pidx = u.pidx
+    LEFT JOIN chain c ON c.userid = u.userid AND c.pidx = u.pidx AND c.loy > 0.3),
+members AS (SELECT userid, 0 AS pidx FROM summ WHERE pidx <= 0 UNION SELECT userid, 1 FROM summ WHERE pidx <= 1),
+acts AS (SELECT a.userid, m.pidx, CAST(sum(a.act_d) AS DOUBLE) AS act_w
+         FROM (SELECT userid, part_date, count(*) AS act_d FROM tagged GROUP BY userid, part_date) a
+         JOIN members m ON a.userid = m.userid AND {_PERIOD_IDX.replace('part_date', 'a.part_date')} = m.pidx
+         GROUP BY a.userid, m.pidx),
+target_rows AS (
+    SELECT m.userid, m.pidx, coalesce(s.mall_cnt, 0) AS cnt_w, coalesce(s.tma * s.mall_cnt, 0) AS duration_w,
+      coalesce(s.tma, 0) AS duration_avg_w, a.act_w AS act
+    FROM members m LEFT JOIN summ s ON s.userid = m.userid AND s.pidx = m.pidx
+    LEFT JOIN acts a ON a.userid = m.userid AND a.pidx = m.pidx),
+offline AS (SELECT *, 'vip' AS part_type FROM vip_rows UNION ALL SELECT *, 'target' FROM target_rows),
+online AS (SELECT userid, part_type, {_PERIOD_IDX} AS pidx, avg(shop_score) AS shop_score FROM consumption
+           GROUP BY userid, part_type, {_PERIOD_IDX}),
+period_peak AS (SELECT userid, part_type, arg_max(hour, (flow, -hour)) AS hour FROM (
+    SELECT userid, part_type, hour, sum(flow) AS flow FROM hourly
+    WHERE part_date BETWEEN '20230308' AND '20230314' AND starts_with(appid, 'C')
+    GROUP BY userid, part_type, hour HAVING sum(flow) IS NOT NULL) GROUP BY userid, part_type)
+SELECT o.userid, o.part_type, '20230308' AS start_date, '20230314' AS end_date, CAST(o.cnt_w AS INTEGER) AS visit_cnt,
+  CAST(o.duration_avg_w AS INTEGER) AS visit_avg, {_growth('o.duration_w', 'p.duration_w')} AS visit_incr,
+  {_growth('o.act', 'p.act')} AS act_incr, n.shop_score,
+  CASE WHEN n.userid IS NULL THEN NULL WHEN q.shop_score IS NULL OR q.shop_score = 0 THEN 0.0
+       ELSE n.shop_score - q.shop_score END AS shop_incr,
+  CASE WHEN n.userid IS NULL THEN NULL ELSE CAST(coalesce(k.hour, -1) AS INTEGER) END AS act_hour
+FROM offline o
+LEFT JOIN offline p ON p.userid = o.userid AND p.part_type = o.part_type AND p.pidx = 0
+LEFT JOIN online n ON n.userid = o.userid AND n.part_type = o.part_type AND n.pidx = 1
+LEFT JOIN online q ON q.userid = o.userid AND q.part_type = o.part_type AND q.pidx = 0
+LEFT JOIN period_peak k ON k.userid = o.userid AND k.part_type = o.part_type
+WHERE o.pidx = 1
+"""
+
 VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
 , loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
 wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
@@ -631,4 +678,5 @@ BY_JOB = {
     "app_traffic_hourly": APP_TRAFFIC_HOURLY_SQL,
     "app_peak_hour": APP_PEAK_HOUR_SQL,
     "consumption_portrait": CONSUMPTION_PORTRAIT_SQL,
+    "intention_portrait": INTENTION_PORTRAIT_SQL,
 }
