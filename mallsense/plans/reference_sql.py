@@ -215,22 +215,22 @@ GROUP BY userid, mall HAVING count(DISTINCT part_date) > 4
 APPROX_DWELL_QUANTILES_VISITS_SQL = _MATCH + _VISITS + " SELECT mall, count(*) AS visits FROM visits GROUP BY mall"
 
 _CALL_STATS = """
-WITH g AS (
+WITH call_g AS (
   SELECT serv_no AS userid, part_month, count(*) AS loc_cnt, sum(calling_dur) AS calling_dur, sum(called_dur) AS called_dur,
     sum(calling_cnt) AS calling_cnt, sum(called_cnt) AS called_cnt, sum(one_min_calling_cnt) AS one_min_calling_cnt,
     sum(local_call_cnt) AS local_call_cnt, sum(toll_call_cnt) AS toll_call_cnt, sum(roam_call_cnt) AS roam_call_cnt
   FROM call_cells WHERE part_month = '202303' AND serv_no BETWEEN '1' AND '2' AND home_region_code = '451'
   GROUP BY serv_no, part_month),
-s AS (SELECT *, calling_dur / nullif(calling_cnt, 0) AS calling_avg, called_dur / nullif(called_cnt, 0) AS called_avg FROM g),
-x AS (SELECT *, calling_avg / nullif(calling_cnt, 0) AS calling_univ,
+call_s AS (SELECT *, calling_dur / nullif(calling_cnt, 0) AS calling_avg, called_dur / nullif(called_cnt, 0) AS called_avg FROM call_g),
+call_x AS (SELECT *, calling_avg / nullif(calling_cnt, 0) AS calling_univ,
         ln(calling_avg + 1) AS a1, ln(called_avg + 1) AS a2,
         CASE WHEN calling_avg / nullif(calling_cnt, 0) > 0 THEN ln(calling_avg / nullif(calling_cnt, 0)) END AS a3,
         ln(calling_cnt + 1) AS a4, ln(called_cnt + 1) AS a5, ln(one_min_calling_cnt + 1) AS a6, ln(loc_cnt + 1) AS a7
-      FROM s),
-m AS (SELECT avg(a1) m1, stddev_pop(a1) s1, avg(a2) m2, stddev_pop(a2) s2, avg(a3) m3, stddev_pop(a3) s3,
+      FROM call_s),
+call_m AS (SELECT avg(a1) m1, stddev_pop(a1) s1, avg(a2) m2, stddev_pop(a2) s2, avg(a3) m3, stddev_pop(a3) s3,
         avg(a4) m4, stddev_pop(a4) s4, avg(a5) m5, stddev_pop(a5) s5, avg(a6) m6, stddev_pop(a6) s6,
-        avg(a7) m7, stddev_pop(a7) s7 FROM x),
-f AS (SELECT x.*, NOT coalesce(
+        avg(a7) m7, stddev_pop(a7) s7 FROM call_x),
+call_f AS (SELECT call_x.*, NOT coalesce(
         (coalesce(a1 > m1 + 3 * s1 + 1e-9 * greatest(1, abs(m1)), false) AND coalesce(a4 > m4 + s4 + 1e-9 * greatest(1, abs(m4)), false))
         OR (coalesce(a2 > m2 + 3 * s2 + 1e-9 * greatest(1, abs(m2)), false) AND coalesce(a5 > m5 + s5 + 1e-9 * greatest(1, abs(m5)), false))
         OR coalesce(a3 < m3 - 3 * s3 - 1e-9 * greatest(1, abs(m3)), false)
@@ -238,23 +238,23 @@ f AS (SELECT x.*, NOT coalesce(
         OR coalesce(a5 > m5 + 3 * s5 + 1e-9 * greatest(1, abs(m5)), false)
         OR coalesce(a6 > m6 + 3 * s6 + 1e-9 * greatest(1, abs(m6)), false)
         OR coalesce(a7 > m7 + 3 * s7 + 1e-9 * greatest(1, abs(m7)), false), false) AS part_valid
-      FROM x, m)
+      FROM call_x, call_m)
 """
 
 CALL_STATS_MONTHLY_SQL = _CALL_STATS + """
 SELECT userid, part_month, CAST(loc_cnt AS INTEGER) AS loc_cnt, CAST(trunc(calling_avg) AS INTEGER) AS calling_avg,
   CAST(trunc(called_avg) AS INTEGER) AS called_avg, calling_cnt, called_cnt, calling_univ, one_min_calling_cnt,
   local_call_cnt, toll_call_cnt, roam_call_cnt, part_valid
-FROM f
+FROM call_f
 """
 
 CALL_THRESHOLD_COUNTS_SQL = _CALL_STATS + """
 , k AS (SELECT unnest([1, 2, 3, 4]) AS k)
-SELECT CAST(k AS INTEGER) AS k, (SELECT count(*) FROM x, m WHERE a4 > m4 + k.k * s4) AS above FROM k
+SELECT CAST(k AS INTEGER) AS k, (SELECT count(*) FROM call_x, call_m WHERE a4 > m4 + k.k * s4) AS above FROM k
 """
 
 CALL_EDGES_MONTHLY_SQL = _CALL_STATS + """
-, ok AS (SELECT userid FROM f WHERE part_valid),
+, ok AS (SELECT userid FROM call_f WHERE part_valid),
 p AS (SELECT * FROM call_pairs WHERE part_month = '202303' AND serv_no <> opp_serv_no
         AND length(serv_no) = 11 AND starts_with(serv_no, '1') AND length(opp_serv_no) = 11 AND starts_with(opp_serv_no, '1')
         AND (opp_region_code = '451' OR opp_region_code > 'I')
@@ -621,6 +621,26 @@ LEFT JOIN period_peak k ON k.userid = o.userid AND k.part_type = o.part_type
 WHERE o.pidx = 1
 """
 
+_rhead, _rtail = INFLUENCE_PAGERANK_SQL.rsplit("\nSELECT r.v AS userid", 1)
+
+SOCIAL_USER_PORTRAIT_SQL = _COHORTS + ", " + _rhead.replace("WITH ", "", 1) + "\n, ranking AS (SELECT r.v AS userid" + _rtail + """)
+, members AS (SELECT DISTINCT userid, part_type FROM cohorts WHERE month = '202303'),
+j AS (SELECT c.userid, c.part_type,
+        ln(coalesce(trunc(f.calling_avg), 0) * f.calling_cnt + coalesce(trunc(f.called_avg), 0) * f.called_cnt + 1) AS td,
+        ln(f.calling_cnt + f.called_cnt + 1) AS tc
+      FROM members c JOIN call_f f ON c.userid = f.userid),
+mo AS (SELECT avg(td) AS mu_d, stddev_pop(td) AS sd_d, avg(tc) AS mu_c, stddev_pop(tc) AS sd_c FROM j),
+z AS (SELECT j.userid, j.part_type,
+        CASE WHEN sd_d IS NULL OR sd_d <= 1e-12 * greatest(1, abs(mu_d)) THEN (CASE WHEN td IS NOT NULL THEN 0.0 END)
+             ELSE (td - mu_d) / sd_d END AS score_dur,
+        CASE WHEN sd_c IS NULL OR sd_c <= 1e-12 * greatest(1, abs(mu_c)) THEN (CASE WHEN tc IS NOT NULL THEN 0.0 END)
+             ELSE (tc - mu_c) / sd_c END AS score_cnt
+      FROM j CROSS JOIN mo)
+SELECT z.userid, z.part_type, z.score_dur, z.score_cnt, r.score AS score_pr,
+  CAST(dense_rank() OVER (ORDER BY r.rank) AS INTEGER) AS rank_l, r.rank AS rank_g
+FROM z JOIN ranking r ON z.userid = r.userid
+"""
+
 VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
 , loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
 wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
@@ -679,4 +699,5 @@ BY_JOB = {
     "app_peak_hour": APP_PEAK_HOUR_SQL,
     "consumption_portrait": CONSUMPTION_PORTRAIT_SQL,
     "intention_portrait": INTENTION_PORTRAIT_SQL,
+    "social_user_portrait": SOCIAL_USER_PORTRAIT_SQL,
 }
