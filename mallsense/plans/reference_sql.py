@@ -641,6 +641,40 @@ SELECT z.userid, z.part_type, z.score_dur, z.score_cnt, r.score AS score_pr,
 FROM z JOIN ranking r ON z.userid = r.userid
 """
 
+_khead, _ktail = SOCIAL_CLOSENESS_SQL.rsplit("\nSELECT userid, opp_userid, CAST(row_number()", 1)
+
+SOCIAL_MUTUAL_PORTRAIT_SQL = (_COHORTS + ", " + _khead.replace("WITH ", "", 1)
+                              + "\n, close AS (SELECT userid, opp_userid, CAST(row_number()" + _ktail + """)
+SELECT c.userid, c.part_type, k.opp_userid, k.calling_avg_r AS rank_avg, k.calling_cnt_r AS rank_cnt, k.score_r AS rank_dis,
+  k.call_score AS score_dis
+FROM (SELECT DISTINCT userid, part_type FROM cohorts WHERE month = '202303') c JOIN close k ON c.userid = k.userid
+""")
+
+_dhead, _dtail = DEMOGRAPHICS_MONTHLY_SQL.rsplit("\nSELECT s.serv_no AS userid", 1)
+_DEMO = _COHORTS + ", " + _dhead.replace("WITH ", "", 1) + "\n, demo AS (SELECT s.serv_no AS userid" + _dtail + ")"
+
+COHORT_DEMOGRAPHICS_SQL = _DEMO + """
+SELECT c.userid, c.part_type, d.gender, d.age, d.birth_date, d.nation, d.language
+FROM (SELECT DISTINCT userid, part_type FROM cohorts WHERE month = '202303') c JOIN demo d ON c.userid = d.userid
+"""
+
+_HOMES = "(" + LOAD_HOME_LOCATIONS_SQL + ")"
+
+COHORT_HOME_LOCATIONS_SQL = _COHORTS + f"""
+SELECT c.userid, c.part_type, h.lng, h.lat, h.days
+FROM (SELECT DISTINCT userid, part_type FROM cohorts WHERE month = '202303') c JOIN {_HOMES} h ON c.userid = h.userid
+"""
+
+HOME_COVERAGE_SQL = _COHORTS + f"""
+, homes AS (SELECT * FROM {_HOMES}),
+aud AS (SELECT c.part_type, h.days FROM (SELECT DISTINCT userid, part_type FROM cohorts WHERE month = '202303') c
+        JOIN homes h ON c.userid = h.userid)
+SELECT h.days, count(*) AS rows, count(DISTINCT h.userid) AS users,
+  coalesce((SELECT count(*) FROM aud WHERE aud.days = h.days AND part_type = 'vip'), 0) AS vip_rows,
+  coalesce((SELECT count(*) FROM aud WHERE aud.days = h.days AND part_type = 'target'), 0) AS target_rows
+FROM homes h GROUP BY h.days
+"""
+
 VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
 , loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
 wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
@@ -700,4 +734,8 @@ BY_JOB = {
     "consumption_portrait": CONSUMPTION_PORTRAIT_SQL,
     "intention_portrait": INTENTION_PORTRAIT_SQL,
     "social_user_portrait": SOCIAL_USER_PORTRAIT_SQL,
+    "social_mutual_portrait": SOCIAL_MUTUAL_PORTRAIT_SQL,
+    "cohort_demographics": COHORT_DEMOGRAPHICS_SQL,
+    "cohort_home_locations": COHORT_HOME_LOCATIONS_SQL,
+    "home_coverage": HOME_COVERAGE_SQL,
 }
