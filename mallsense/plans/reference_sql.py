@@ -675,6 +675,26 @@ SELECT h.days, count(*) AS rows, count(DISTINCT h.userid) AS users,
 FROM homes h GROUP BY h.days
 """
 
+_uhead, _utail = SOCIAL_USER_PORTRAIT_SQL.rsplit("\nSELECT z.userid, z.part_type", 1)
+
+SEED_CLUSTERS_SQL = (_uhead + "\n, sup AS (SELECT z.userid, z.part_type" + _utail + ")"
+                     + ", " + _dhead.replace("\nWITH ", "", 1) + "\n, demo AS (SELECT s.serv_no AS userid" + _dtail + ")" + """
+, dual AS (SELECT userid FROM cohorts WHERE month = '202303' GROUP BY userid HAVING count(DISTINCT part_type) = 2),
+cand AS (SELECT d.userid, m.gender AS g, m.age, c.loy AS loyalty,
+           CASE WHEN m.age BETWEEN 18 AND 25 THEN 0 WHEN m.age BETWEEN 26 AND 35 THEN 1 WHEN m.age BETWEEN 36 AND 45 THEN 2
+                WHEN m.age BETWEEN 46 AND 60 THEN 3 ELSE 4 END AS band
+         FROM dual d JOIN demo m ON d.userid = m.userid
+         JOIN chain c ON c.userid = d.userid AND c.pidx = 0 AND c.loy > 0.3
+         WHERE m.age BETWEEN 18 AND 75 AND m.gender <> '3' AND c.loy > 2
+           AND d.userid IN (SELECT userid FROM sup WHERE part_type = 'vip')),
+seg AS (SELECT *, CAST(2 * band + CASE WHEN g = '1' THEN 1 ELSE 2 END AS INTEGER) AS cid FROM cand),
+num AS (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY loyalty DESC, userid) AS rn,
+          count(*) OVER (PARTITION BY cid) AS n FROM seg)
+SELECT userid, cid, CASE WHEN g = '1' THEN 'm' ELSE 'w' END AS gender, age, loyalty,
+  '20230301' AS start_date, '20230307' AS end_date
+FROM num WHERE rn < floor(0.6 * n)
+""")
+
 VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
 , loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
 wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
@@ -738,4 +758,5 @@ BY_JOB = {
     "cohort_demographics": COHORT_DEMOGRAPHICS_SQL,
     "cohort_home_locations": COHORT_HOME_LOCATIONS_SQL,
     "home_coverage": HOME_COVERAGE_SQL,
+    "seed_clusters": SEED_CLUSTERS_SQL,
 }
