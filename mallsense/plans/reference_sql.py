@@ -695,6 +695,15 @@ SELECT userid, cid, CASE WHEN g = '1' THEN 'm' ELSE 'w' END AS gender, age, loya
 FROM num WHERE rn < floor(0.6 * n)
 """)
 
+_shead, _stail = SEED_CLUSTERS_SQL.rsplit("\nSELECT userid, cid, CASE WHEN g = '1'", 1)
+
+SEED_MALL_HISTOGRAM_SQL = _shead + "\n, seeds AS (SELECT userid, cid, CASE WHEN g = '1'" + _stail + """)
+SELECT s.cid, v.mall, CAST(count(*) AS INTEGER) AS mcnt
+FROM seeds s JOIN kept_visits v ON s.userid = v.userid
+WHERE v.pidx = 0 AND NOT (starts_with(v.mall, '松湾奥特莱斯') OR starts_with(v.mall, '松湾里'))
+GROUP BY s.cid, v.mall
+"""
+
 VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
 , loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
 wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
@@ -759,4 +768,5 @@ BY_JOB = {
     "cohort_home_locations": COHORT_HOME_LOCATIONS_SQL,
     "home_coverage": HOME_COVERAGE_SQL,
     "seed_clusters": SEED_CLUSTERS_SQL,
+    "seed_mall_histogram": SEED_MALL_HISTOGRAM_SQL,
 }
