@@ -704,6 +704,21 @@ WHERE v.pidx = 0 AND NOT (starts_with(v.mall, '松湾奥特莱斯') OR starts_wi
 GROUP BY s.cid, v.mall
 """
 
+SEED_ACTIVITY_DESCRIPTOR_SQL = _shead + "\n, seeds AS (SELECT userid, cid, CASE WHEN g = '1'" + _stail + """)
+, act0 AS (SELECT userid, part_date, count(*) AS act_d FROM tagged
+           WHERE part_date BETWEEN '20230301' AND '20230307' AND userid IN (SELECT userid FROM summ WHERE pidx = 0)
+           GROUP BY userid, part_date),
+acts0 AS (SELECT userid,
+    avg(CASE WHEN dayofweek(CAST(strptime(part_date, '%Y%m%d') AS DATE)) NOT IN (0, 6) THEN act_d END) AS wd,
+    avg(CASE WHEN dayofweek(CAST(strptime(part_date, '%Y%m%d') AS DATE)) IN (0, 6) THEN act_d END) AS we
+  FROM act0 GROUP BY userid),
+x0 AS (SELECT s.cid, ln(1 + coalesce(a.wd, 0)) AS xw, ln(1 + coalesce(a.we, 0)) AS xe
+       FROM seeds s LEFT JOIN acts0 a ON s.userid = a.userid)
+SELECT cid, avg(xw) AS act_weekday_avg, stddev_pop(xw) AS act_weekday_std, avg(xe) AS act_weekend_avg,
+  stddev_pop(xe) AS act_weekend_std
+FROM x0 GROUP BY cid
+"""
+
 VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
 , loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
 wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
@@ -769,4 +784,5 @@ BY_JOB = {
     "home_coverage": HOME_COVERAGE_SQL,
     "seed_clusters": SEED_CLUSTERS_SQL,
     "seed_mall_histogram": SEED_MALL_HISTOGRAM_SQL,
+    "seed_activity_descriptor": SEED_ACTIVITY_DESCRIPTOR_SQL,
 }
