@@ -719,6 +719,16 @@ SELECT cid, avg(xw) AS act_weekday_avg, stddev_pop(xw) AS act_weekday_std, avg(x
 FROM x0 GROUP BY cid
 """
 
+_TIES = (_shead + "\n, seeds AS (SELECT userid, cid, CASE WHEN g = '1'" + _stail + ")" + _khead[len(_EDGES):]
+          + "\n, close AS (SELECT userid, opp_userid, CAST(row_number()" + _ktail + ")"
+          + """
+, ties AS (SELECT s.userid, k.opp_userid, s.cid, k.call_score AS social_inti FROM seeds s JOIN close k ON s.userid = k.userid)
+""")
+
+SEED_SOCIAL_TIES_SQL = _TIES + "SELECT * FROM ties"
+
+PROSPECT_SOCIAL_SIMILARITY_SQL = _TIES + "SELECT opp_userid AS userid, max(social_inti) AS social_sim FROM ties GROUP BY opp_userid"
+
 VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
 , loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
 wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
@@ -785,4 +795,6 @@ BY_JOB = {
     "seed_clusters": SEED_CLUSTERS_SQL,
     "seed_mall_histogram": SEED_MALL_HISTOGRAM_SQL,
     "seed_activity_descriptor": SEED_ACTIVITY_DESCRIPTOR_SQL,
+    "seed_social_ties": SEED_SOCIAL_TIES_SQL,
+    "prospect_social_similarity": PROSPECT_SOCIAL_SIMILARITY_SQL,
 }
