@@ -590,15 +590,15 @@ INTENTION_PORTRAIT_SQL = _chead + "\n, consumption AS (SELECT userid, part_type,
           UNION SELECT userid, 1 FROM weeks WHERE pidx <= 1) u
     LEFT JOIN weeks w ON w.userid = u.userid AND w.pidx = u.pidx
     LEFT JOIN chain c ON c.userid = u.userid AND c.pidx = u.pidx AND c.loy > 0.3),
-members AS (SELECT userid, 0 AS pidx FROM summ WHERE pidx <= 0 UNION SELECT userid, 1 FROM summ WHERE pidx <= 1),
+target_members AS (SELECT userid, 0 AS pidx FROM summ WHERE pidx <= 0 UNION SELECT userid, 1 FROM summ WHERE pidx <= 1),
 acts AS (SELECT a.userid, m.pidx, CAST(sum(a.act_d) AS DOUBLE) AS act_w
          FROM (SELECT userid, part_date, count(*) AS act_d FROM tagged GROUP BY userid, part_date) a
-         JOIN members m ON a.userid = m.userid AND {_PERIOD_IDX.replace('part_date', 'a.part_date')} = m.pidx
+         JOIN target_members m ON a.userid = m.userid AND {_PERIOD_IDX.replace('part_date', 'a.part_date')} = m.pidx
          GROUP BY a.userid, m.pidx),
 target_rows AS (
     SELECT m.userid, m.pidx, coalesce(s.mall_cnt, 0) AS cnt_w, coalesce(s.tma * s.mall_cnt, 0) AS duration_w,
       coalesce(s.tma, 0) AS duration_avg_w, a.act_w AS act
-    FROM members m LEFT JOIN summ s ON s.userid = m.userid AND s.pidx = m.pidx
+    FROM target_members m LEFT JOIN summ s ON s.userid = m.userid AND s.pidx = m.pidx
     LEFT JOIN acts a ON a.userid = m.userid AND a.pidx = m.pidx),
 offline AS (SELECT *, 'vip' AS part_type FROM vip_rows UNION ALL SELECT *, 'target' FROM target_rows),
 online AS (SELECT userid, part_type, {_PERIOD_IDX} AS pidx, avg(shop_score) AS shop_score FROM consumption
@@ -729,6 +729,33 @@ SEED_SOCIAL_TIES_SQL = _TIES + "SELECT * FROM ties"
 
 PROSPECT_SOCIAL_SIMILARITY_SQL = _TIES + "SELECT opp_userid AS userid, max(social_inti) AS social_sim FROM ties GROUP BY opp_userid"
 
+_ihead, _itail = INTENTION_PORTRAIT_SQL.rsplit("\nSELECT o.userid, o.part_type, '20230308'", 1)
+_SEED_INTENT = (_shead + "\n, seeds AS (SELECT userid, cid, CASE WHEN g = '1'" + _stail + ")"
+                + _ihead[len(_COHORTS):]
+                + "\n, intent_p1 AS (SELECT o.userid, o.part_type, '20230308'" + _itail + ")")
+
+# The seed descriptors use the first period's intention rows (20230301..20230307).
+_SEED_INTENT_P0 = (_SEED_INTENT.replace("AND n.pidx = 1", "AND n.pidx = 0").replace("AND q.pidx = 0", "AND q.pidx = -1")
+                   .replace("WHERE o.pidx = 1", "WHERE o.pidx = 0")
+                   .replace("AND p.pidx = 0", "AND p.pidx = -1")
+                   .replace("WHERE part_date BETWEEN '20230308' AND '20230314' AND starts_with(appid, 'C')",
+                            "WHERE part_date BETWEEN '20230301' AND '20230307' AND starts_with(appid, 'C')"))
+
+SEED_SHOP_DESCRIPTOR_SQL = _SEED_INTENT_P0 + """
+, j0 AS (SELECT s.cid, i.shop_score FROM seeds s LEFT JOIN intent_p1 i ON s.userid = i.userid AND i.part_type = 'vip')
+SELECT cid, avg(shop_score) AS shop_avg, stddev_pop(shop_score) AS shop_std,
+  count_if(shop_score IS NULL OR shop_score = 0) / count(*) AS null_score
+FROM j0 GROUP BY cid
+"""
+
+SEED_HOUR_SIMILARITY_SQL = _SEED_INTENT_P0 + """
+, h0 AS (SELECT s.cid, i.act_hour, count(*) AS n FROM seeds s JOIN intent_p1 i ON s.userid = i.userid AND i.part_type = 'vip'
+         WHERE i.act_hour > 0 GROUP BY s.cid, i.act_hour)
+SELECT cid, act_hour, CASE WHEN max(n) OVER w <> min(n) OVER w
+                           THEN (n - min(n) OVER w) / (max(n) OVER w - min(n) OVER w) END AS act_sim
+FROM h0 WINDOW w AS (PARTITION BY cid)
+"""
+
 VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
 , loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
 wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
@@ -797,4 +824,6 @@ BY_JOB = {
     "seed_activity_descriptor": SEED_ACTIVITY_DESCRIPTOR_SQL,
     "seed_social_ties": SEED_SOCIAL_TIES_SQL,
     "prospect_social_similarity": PROSPECT_SOCIAL_SIMILARITY_SQL,
+    "seed_shop_descriptor": SEED_SHOP_DESCRIPTOR_SQL,
+    "seed_hour_similarity": SEED_HOUR_SIMILARITY_SQL,
 }
