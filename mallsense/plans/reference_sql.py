@@ -756,6 +756,24 @@ SELECT cid, act_hour, CASE WHEN max(n) OVER w <> min(n) OVER w
 FROM h0 WINDOW w AS (PARTITION BY cid)
 """
 
+SEED_AGE_SIMILARITY_SQL = _shead + "\n, seeds AS (SELECT userid, cid, CASE WHEN g = '1'" + _stail + """)
+, seen AS (SELECT gender, age, CAST(count(*) AS BIGINT) AS cnt FROM seeds GROUP BY gender, age),
+pts AS (SELECT gender, age, cnt FROM seen UNION ALL SELECT DISTINCT gender, 17, CAST(0 AS BIGINT) FROM seen),
+nx AS (SELECT *, lead(age) OVER (PARTITION BY gender ORDER BY age) AS na, lead(cnt) OVER (PARTITION BY gender ORDER BY age) AS nc
+       FROM pts),
+filled AS (SELECT gender, age, cnt FROM seen
+           UNION ALL SELECT gender, g2, nc + ((cnt - nc) >> (g2 - a0))
+           FROM (SELECT gender, age AS a0, cnt, nc, unnest(range(age + 1, na)) AS g2 FROM nx WHERE na > age + 1)),
+banded AS (SELECT *, CAST(2 * (CASE WHEN age BETWEEN 18 AND 25 THEN 0 WHEN age BETWEEN 26 AND 35 THEN 1
+                                    WHEN age BETWEEN 36 AND 45 THEN 2 WHEN age BETWEEN 46 AND 60 THEN 3 ELSE 4 END)
+                          + CASE WHEN gender = 'm' THEN 1 ELSE 2 END AS INTEGER) AS cid
+           FROM filled WHERE age >= 18)
+SELECT cid, CAST(age AS INTEGER) AS age, gender,
+  CASE WHEN max(cnt) OVER w <> min(cnt) OVER w THEN (cnt - min(cnt) OVER w) / (max(cnt) OVER w - min(cnt) OVER w) END
+    AS age_sim
+FROM banded WINDOW w AS (PARTITION BY cid)
+"""
+
 VIP_PORTRAIT_SQL = _LOYALTY_CHAIN + """
 , loyal AS (SELECT userid, cur, loy FROM chain WHERE pidx = 1 AND loy > 0.3),
 wk AS (SELECT userid, cnt, timespan_avg FROM weeks WHERE pidx = 1),
@@ -826,4 +844,5 @@ BY_JOB = {
     "prospect_social_similarity": PROSPECT_SOCIAL_SIMILARITY_SQL,
     "seed_shop_descriptor": SEED_SHOP_DESCRIPTOR_SQL,
     "seed_hour_similarity": SEED_HOUR_SIMILARITY_SQL,
+    "seed_age_similarity": SEED_AGE_SIMILARITY_SQL,
 }
