@@ -117,3 +117,20 @@ def test_consumption_chain_equals_one_plan(spark, data_root):
     a = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in chained.collect())
     b = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in one_plan.collect())
     assert a == b
+
+
+def test_audience_query_exports_ordered_limited_csv(spark, data_root, scratch):
+    import glob
+    folder = _folder(data_root, "sf0.01")
+    out = f"{scratch}/vip_csv"
+    rows = jobs.query_vip(spark, folder, conditions=[("loyalty", ">", 2)], limit=7, output=out).collect()
+    keys = [(r["userid"], r["start_date"], r["end_date"]) for r in rows]
+    assert len(rows) <= 7 and keys == sorted(keys)
+    assert all(r["loyalty"] is not None and r["loyalty"] > 2 for r in rows)
+    files = glob.glob(f"{out}/*.csv")
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0].split(",")[0] == "userid" and len(lines) == len(rows) + 1
+    with pytest.raises(ValueError):
+        jobs.query_vip(spark, folder, conditions=[("visits", ">", 2)])
