@@ -11,7 +11,10 @@ distance to pivots and compare them within small regions only.
    order, so they rarely found a region.
 2. The least set of each region becomes a pivot of the second level. All regions with the
    same pivot form one cell, which a document enters once, however many regions led to it.
-3. Within a cell each set in turn is the pivot of those that are left. The triangle
+3. Counting a set's shingles in 64 parts of the hash range maps it to a coarse space where
+   no two sets are further apart than before. Members of a cell that are too far from all
+   others even there leave it; the rest regroup under the least of those within reach.
+4. Within a cell each set in turn is the pivot of those that are left. The triangle
    inequality on distances to the cell's pivot, and the sizes, exclude most pairs; sets that
    are linked already, if by way of others, need no comparison. A very large cell is divided
    into blocks, and every two blocks meet in a task of their own.
@@ -44,6 +47,10 @@ WORDS = 5
 LEAST = 80
 #: Counters of the corpus-wide sketch of shingle frequencies; its size is fixed.
 COUNTERS = 1 << 18
+#: Parts of the hash range in which a set's shingles are counted.
+PARTS = 64
+#: Members of a cell up to which all distances in the coarse space are taken.
+COARSE = 2_000
 #: Members that one task compares; larger cells are divided.
 BLOCK = 20_000
 
@@ -65,6 +72,11 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mix(np.array([(shingles * (places | np.uint64(1))).sum()], np.uint64)).view(np.int64)[0])
 
 
+def coarse(shingles: np.ndarray) -> np.ndarray:
+    """A set's counts in each part of the hash range."""
+    return np.minimum(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PARTS), 65535).astype(np.uint16)
+
+
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(COUNTERS)).astype(np.int64)
 
@@ -74,10 +86,10 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _summaries(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, n_shingles, set) for documents, and each task's sketch as (slice, counts)."""
+    """Rows (doc_id, n_shingles, set, coarse) for documents, and each task's sketch as (slice, counts)."""
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set", "slice", "counts"]
+        names = ["doc_id", "n_shingles", "set", "coarse", "slice", "counts"]
         seen = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             sets = list(shingle_sets(batch["text"]))
@@ -88,13 +100,14 @@ def _summaries(docs: DataFrame) -> DataFrame:
             none = pa.nulls(len(sizes))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
+                 pa.array([coarse(s).tobytes() for s in sets], pa.binary()),
                  none.cast(pa.int32()), none.cast(pa.binary())], names)
         for i, counts in slices_of(seen):
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+                [*[pa.nulls(1, pa.int64())] * 3, pa.nulls(1, pa.binary()),
                  pa.array([i], pa.int32()), pa.array([counts], pa.binary())], names)
 
-    return docs.mapInArrow(summed, "doc_id long, n_shingles long, set long, slice int, counts binary")
+    return docs.mapInArrow(summed, "doc_id long, n_shingles long, set long, coarse binary, slice int, counts binary")
 
 
 def commonness(counts: np.ndarray) -> np.ndarray:
@@ -151,6 +164,51 @@ def _cells(windows: DataFrame) -> DataFrame:
     return pairs.union(pairs.select("cell", F.col("cell").alias("set")).distinct())
 
 
+def within_reach(maps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set the first one that it may be linked with, if by way of others, by their coarse maps."""
+    root = np.arange(len(maps))
+    for i in range(len(maps) - 1):
+        apart = np.abs(maps[i + 1:] - maps[i]).sum(1)
+        near = (100 + LEAST) * apart <= (100 - LEAST) * (sizes[i + 1:] + sizes[i])
+        for other in np.unique(root[i + 1:][near]).tolist():
+            a, b = sorted((other, int(root[i])))
+            if a != b:
+                root[root == b] = a
+    return root
+
+
+def _refined(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows (cell, set) of ``cells`` that have others within reach, under the least of those."""
+
+    def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, names, maps, sizes = None, [], [], []
+
+        def found() -> pa.RecordBatch:
+            named = np.array(names, np.int64)
+            if len(names) > COARSE:
+                root = np.zeros(len(names), np.int64)
+            else:
+                root = within_reach(np.frombuffer(b"".join(maps), np.uint16).reshape(-1, PARTS).astype(np.int32),
+                                    np.array(sizes))
+            stay = np.bincount(root, minlength=len(root))[root] > 1
+            return pa.RecordBatch.from_arrays([pa.array(named[root[stay]]), pa.array(named[stay])], ["cell", "set"])
+
+        for batch in batches:
+            for key, name, size, counts in zip(*(batch[c].to_pylist() for c in ("cell", "set", "n_shingles", "coarse"))):
+                if key != cell:
+                    if len(names) > 1:
+                        yield found()
+                    cell, names, maps, sizes = key, [], [], []
+                names.append(name)
+                maps.append(counts if len(names) <= COARSE else b"")
+                sizes.append(size)
+        if len(names) > 1:
+            yield found()
+
+    rows = cells.join(sets, "set").repartition("cell").sortWithinPartitions("cell", "set")
+    return rows.mapInArrow(regrouped, "cell long, set long").distinct()
+
+
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Rows (set, shingles) for the documents ``wanted`` (doc_id, set)."""
 
@@ -255,11 +313,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     summaries = stored(_summaries(docs), "summaries")
     classes = commonness(total(summaries.where("slice is not null").select("slice", "counts"), COUNTERS))
-    rows = summaries.where("slice is null").select("doc_id", "n_shingles", "set")
+    rows = summaries.where("slice is null")
+    members = rows.where("set is not null").groupBy("set").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("coarse").alias("coarse"))
 
-    cells = stored(_cells(_windows(docs, classes)), "cells")
-    wanted = stored(rows.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-                    .join(cells.select("set").distinct(), "set"), "members")
+    cells = stored(_refined(_cells(_windows(docs, classes)), members.drop("doc_id")), "cells")
+    wanted = stored(members.select("doc_id", "set").join(cells.select("set").distinct(), "set"), "members")
     blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     dealt = cells.join(blocks, "cell").withColumn("own", own).withColumn(
