@@ -11,7 +11,7 @@ distance to pivots and compare them within small regions only.
    order, so they rarely found a region.
 2. The least set of each region becomes a pivot of the second level. All regions with the
    same pivot form one cell, which a document enters once, however many regions led to it.
-3. Counting a set's shingles in 64 parts of the hash range maps it to a coarse space where
+3. Counting a set's shingles in equal parts of the hash range maps it to a coarse space where
    no two sets are further apart than before. Members of a cell that are too far from all
    others even there leave it; the rest regroup under the least of those within reach.
 4. Within a cell each set in turn is the pivot of those that are left. The triangle
@@ -36,6 +36,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mallsense.llm.components import components
 from mallsense.llm.scratch import stored
@@ -47,8 +48,8 @@ WORDS = 5
 LEAST = 80
 #: Counters of the corpus-wide sketch of shingle frequencies; its size is fixed.
 COUNTERS = 1 << 18
-#: Parts of the hash range in which a set's shingles are counted.
-PARTS = 64
+#: A set's shingles are counted in so many parts of the hash range that a part has 4 to 8.
+LEAST_PARTS = 64
 #: Members of a cell up to which all distances in the coarse space are taken.
 COARSE = 2_000
 #: Members that one task compares; larger cells are divided.
@@ -73,8 +74,10 @@ def set_hash(shingles: np.ndarray) -> int:
 
 
 def coarse(shingles: np.ndarray) -> np.ndarray:
-    """A set's counts in each part of the hash range."""
-    return np.minimum(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PARTS), 65535).astype(np.uint16)
+    """A set's counts in each part of the hash range, up to 255."""
+    bits = (max(LEAST_PARTS, len(shingles) // 4) - 1).bit_length()
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8)
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -164,16 +167,29 @@ def _cells(windows: DataFrame) -> DataFrame:
     return pairs.union(pairs.select("cell", F.col("cell").alias("set")).distinct())
 
 
-def within_reach(maps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each set the first one that it may be linked with, if by way of others, by their coarse maps."""
+def within_reach(maps: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """For each set the first one that it may be linked with, if by way of others, by their coarse maps.
+
+    Sets of similar size have maps of equal length, or one of twice the other's, whose
+    neighbouring parts are then added up.
+    """
     root = np.arange(len(maps))
-    for i in range(len(maps) - 1):
-        apart = np.abs(maps[i + 1:] - maps[i]).sum(1)
-        near = (100 + LEAST) * apart <= (100 - LEAST) * (sizes[i + 1:] + sizes[i])
-        for other in np.unique(root[i + 1:][near]).tolist():
-            a, b = sorted((other, int(root[i])))
-            if a != b:
-                root[root == b] = a
+    parts = np.array([len(m) for m in maps])
+    for level in np.unique(parts).tolist():
+        same, double = np.flatnonzero(parts == level), np.flatnonzero(parts == 2 * level)
+        rows = [maps[i].astype(np.int16) for i in same]
+        rows += [np.minimum(maps[i].reshape(-1, 2).sum(1, dtype=np.int16), 255) for i in double]
+        table, members = np.array(rows), np.concatenate([same, double])
+        for k, i in enumerate(same.tolist()):
+            others = k + 1 + np.flatnonzero(root[members[k + 1:]] != root[i])
+            total = sizes[members[others]] + sizes[i]
+            others = others[(100 + LEAST) * np.abs(sizes[members[others]] - sizes[i]) <= (100 - LEAST) * total]
+            if len(others):
+                apart = np.abs(table[others] - table[k]).sum(1, dtype=np.int64)
+                near = (100 + LEAST) * apart <= (100 - LEAST) * (sizes[members[others]] + sizes[i])
+                for other in np.unique(root[members[others[near]]]).tolist():
+                    a, b = sorted((other, int(root[i])))
+                    root[root == b] = a
     return root
 
 
@@ -188,8 +204,7 @@ def _refined(cells: DataFrame, sets: DataFrame) -> DataFrame:
             if len(names) > COARSE:
                 root = np.zeros(len(names), np.int64)
             else:
-                root = within_reach(np.frombuffer(b"".join(maps), np.uint16).reshape(-1, PARTS).astype(np.int32),
-                                    np.array(sizes))
+                root = within_reach([np.frombuffer(m, np.uint8) for m in maps], np.array(sizes))
             stay = np.bincount(root, minlength=len(root))[root] > 1
             return pa.RecordBatch.from_arrays([pa.array(named[root[stay]]), pa.array(named[stay])], ["cell", "set"])
 
@@ -308,8 +323,8 @@ def _links(members: DataFrame) -> DataFrame:
         linked, "a long, b long")
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): n_shingles and component_id, the least id reachable by links."""
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: doc_id, n_shingles, set and root, the least set reachable by links."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     summaries = stored(_summaries(docs), "summaries")
     classes = commonness(total(summaries.where("slice is not null").select("slice", "counts"), COUNTERS))
@@ -326,8 +341,33 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         "cell", "set", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     groups_of = components(_links(dealt.join(_sets(docs, wanted), "set")))
 
-    named = rows.join(groups_of, rows["set"] == groups_of["node"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "set").alias("root"))
+    return rows.join(groups_of, rows["set"] == groups_of["node"], "left").select(
+        "doc_id", "n_shingles", "set", F.coalesce("root", "set").alias("root"))
+
+
+def similar_groups(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): n_shingles and component_id, the least id reachable by links."""
+    named = _grouped(docs)
     least = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return named.join(least, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group, that of the least id; rows without words all stay."""
+    no_id = F.lit(-(1 << 63))  # stands for null, which never equals anything
+    chosen = _grouped(docs).where("root is not null").groupBy("root").agg(
+        F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), "doc_id", "set")).alias("first")).select(
+        F.coalesce("first.doc_id", no_id).alias("id"), F.col("first.set").alias("set"))
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [set_hash(s) if len(s) else None for s in shingle_sets(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], pa.array(sets, pa.int64())], ["row", "id", "set"])
+
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), no_id).alias("id"), "text")
+    schema = StructType([StructField("row", rows.schema["row"].dataType), StructField("id", LongType()),
+                         StructField("set", LongType())])
+    marked = rows.mapInArrow(named, schema)
+    first = marked.join(chosen, ["id", "set"], "left_semi").groupBy("id", "set").agg(F.first("row").alias("row"))
+    return first.select("row.*").union(marked.where("set is null").select("row.*"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallsense.llm import byte_pairs, jaccard_join, repetition, token_counts, token_files
-from mallsense.llm.scratch import new_path
+from mallsense.llm import (byte_pairs, jaccard_join, mixing, repetition, token_counts, token_files, toxicity,
+                           url_templates, vector_forest)
+from mallsense.llm.scratch import new_path, stored
 
 
 def tokenizer(name: str) -> str:
@@ -47,3 +48,36 @@ def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return jaccard_join.similar_groups(table(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule or template verdict on the address of every page."""
+    return url_templates.judge_urls(table(spark, folder, "pages"))
+
+
+def held_out(doc_id: str) -> Column:
+    """One document in five, by the checksum of its id, from which nothing is learned."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_classifier(spark: SparkSession, folder: str) -> toxicity.Classifier:
+    labels = table(spark, folder, "labels").where(~held_out("doc_id"))
+    return toxicity.train(table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, and whether its label was held out from training."""
+    scores = toxicity.score_texts(table(spark, folder, "documents"), toxicity_classifier(spark, folder))
+    return scores.select("doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources takes from every document."""
+    sizes = table(spark, folder, "documents").select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"))
+    return mixing.mix_sources(stored(sizes, "sizes")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups among all embeddings with a cosine of 0.95 or more."""
+    return vector_forest.linked_vectors(table(spark, folder, "embeddings"))

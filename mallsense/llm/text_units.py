@@ -12,8 +12,6 @@ import os
 import re
 from collections.abc import Callable, Iterable
 
-os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already keeps every core busy
-
 #: Letters and numbers below U+0250, for which the short way below holds.
 LETTERS = "a-zA-Z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ɏ"
 NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe"
@@ -26,6 +24,17 @@ _SPACED = re.compile(f" ?[{LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[{NUMBERS}]+| ?[^ \
 _SPACED_WORD = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+").findall
 
 
+def load_tokenizer(path: str):
+    """The tokenizer of a file, without truncation or padding and on one core: Spark keeps the others busy."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def plain_words(text: str) -> list[str]:
     """``text`` cut at blanks and line feeds; other white space stays inside a word."""
     return text.replace("\n", " ").split(" ")
@@ -56,9 +65,7 @@ class UnitValues:
 
     def __init__(self, tokenizer_file: str, piece_value: Callable[[UnitValues, str], object],
                  join: Callable[[list], object], units: int = 600_000, pieces: int = 400_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer = load_tokenizer(tokenizer_file)
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         self.vocab, self.word_end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
