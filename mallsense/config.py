@@ -54,9 +54,8 @@ class Config:
     # Weekly periods are 7-day blocks counted from this day (not Monday-based weeks).
     period_origin: str = "20230301"
     period_days: int = 7
-    # Delivery days covered by the history jobs (inclusive).
+    # First delivery day of the history jobs; they end with the last day in the data.
     history_start: str = "20230301"
-    history_end: str = "20230409"
     areas: tuple = DEFAULT_AREAS
     # Cell-to-mall matching: km per degree of longitude and latitude, and radius limits in metres.
     km_per_lng: float = 77.521

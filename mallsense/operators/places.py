@@ -134,7 +134,7 @@ def match_mall_cells(malls: DataFrame, cells: DataFrame, anchor: DataFrame, conf
     # Store ids number the matched malls by name; the list is as small as the mall list.
     stores = matched.select("store").distinct()
     stores = stores.withColumn("store_id", F.dense_rank().over(Window.orderBy("store")))
-    matched = matched.join(F.broadcast(stores), "store").select(
+    matched = matched.join(stores, "store").select(
         "baseid", "lng", "lat", "store", "store_id", "area", F.round("d", 2).alias("dis"))
     anchor_rows = (anchor.where(F.col("mall") == config.anchor_mall)
                    .select("baseid", "lng", "lat", F.lit(config.anchor_mall).alias("store"),

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.columns import safe_div, trunc_int, zscore
-from mallsense.functions.ranking import (global_dense_rank, global_row_number, grouped_rank, grouped_row_number,
-                                         largest_group)
+from mallsense.functions.ranking import (global_dense_rank, global_row_number, grouped_rank, grouped_row_number)
 
 _COUNTERS = ("calling_dur", "called_dur", "calling_cnt", "called_cnt", "one_min_calling_cnt", "local_call_cnt",
              "toll_call_cnt", "roam_call_cnt")
@@ -102,7 +101,8 @@ def call_edges(pairs: DataFrame, valid: DataFrame, month: str, config: Config =
         F.sum("busy_dur").alias("busy_dur"), F.sum("busy_call_cnt").alias("busy_cnt"),
         F.sum("idle_dur").alias("idle_dur"), F.sum("idle_call_cnt").alias("idle_cnt"),
         F.max("call_days").alias("_days"), F.min("first_call_date").alias("_first"), F.max("last_call_date").alias("_last"))
-    span = F.datediff(F.to_date("_last", "yyyyMMdd"), F.to_date("_first", "yyyyMMdd")) + 1
+    day = lambda c: F.try_to_timestamp(c, F.lit("yyyyMMdd")).cast("date")
+    span = F.datediff(day(F.col("_last")), day(F.col("_first"))) + 1
     return g.select(
         "userid", "opp_userid", "calling_dur", "calling_cnt", "called_dur", "called_cnt", "busy_dur", "busy_cnt",
         "idle_dur", "idle_cnt", F.col("_days").cast("int").alias("call_days"), span.cast("int").alias("call_days_span"),
@@ -144,8 +144,11 @@ def pagerank(edges: DataFrame, iterations: int = 10, reset: float = 0.15, checkp
 
 
 def influence_ranking(ranks: DataFrame, degree: DataFrame) -> DataFrame:
-    """``social_pagerank_m``: every vertex by score (highest first, then userid) with its degrees."""
-    ranked = global_row_number(ranks, [F.col("score").desc(), F.col("userid").asc()], "rank")
+    """``social_pagerank_m``: every vertex by score (highest first, then userid) with its degrees.
+
+    Scores are compared to ten decimals: the last bits depend on the order of summation.
+    """
+    ranked = global_row_number(ranks, [F.round("score", 10).desc(), F.col("userid").asc()], "rank")
     return ranked.join(degree, "userid", "left").select(
         "userid", "score", "rank", F.coalesce("in_d", F.lit(0)).cast("int").alias("in_d"),
         F.coalesce("out_d", F.lit(0)).cast("int").alias("out_d"))
@@ -155,14 +158,13 @@ def _harmonic(a: Column, b: Column, c: Column) -> Column:
     return 3.0 / (1.0 / a + 1.0 / b + 1.0 / c)
 
 
-def closeness(edges: DataFrame, busy_factor: float = 60.0, skew_limit: int | None = 1_000_000) -> DataFrame:
+def closeness(edges: DataFrame, busy_factor: float = 60.0) -> DataFrame:
     """``social_distance_m``: how highly each side of a tie ranks the other among its contacts.
 
     Caller ranks are within ``userid``, callee ranks within ``opp_userid`` (rank with gaps,
     highest first, NULL last). Each side's distance is the harmonic mean of its three
-    ranks and ``call_score = 2 / (d_caller + d_callee)``. Ranks are computed with
-    :func:`grouped_rank`: when a number has more than ``skew_limit`` ties (say, a number a
-    large share of users call) its ranks are spread over many tasks instead of one.
+    ranks and ``call_score = 2 / (d_caller + d_callee)``. Ranks come from :func:`grouped_rank`,
+    which spreads the ties of a number that a large share of users call over many tasks.
     """
     total_dur = F.col("calling_dur") + F.col("called_dur")
     total_cnt = F.col("calling_cnt") + F.col("called_cnt")
@@ -184,18 +186,13 @@ def closeness(edges: DataFrame, busy_factor: float = 60.0, skew_limit: int | Non
         ("opp_userid", ["call_days", "call_days_span"], days, "called_days_r"),
     ]
     x = x.checkpoint(eager=True)
-    limits = {g: skew_limit for g in ("userid", "opp_userid")}
-    if skew_limit is not None:
-        # Measure each side once; a side whose biggest group fits the limit uses plain windows.
-        limits = {g: (None if largest_group(x, [g]) > skew_limit else float("inf")) for g in limits}
     r = x
     for group, values, order, name in specs:
-        r = grouped_rank(r, group, values, order, name, limits[group])
+        r = grouped_rank(r, group, values, order, name)
     d1 = _harmonic(F.col("calling_avg_r"), F.col("calling_cnt_r"), F.col("calling_days_r"))
     d2 = _harmonic(F.col("called_avg_r"), F.col("called_cnt_r"), F.col("called_days_r"))
     scored = r.withColumn("call_score", 2.0 / (d1 + d2))
-    numbered = grouped_row_number(scored, ["userid"], [F.col("call_score").desc(), F.col("opp_userid").asc()], "score_r",
-                                  skew_limit=limits["userid"])
+    numbered = grouped_row_number(scored, ["userid"], [F.col("call_score").desc(), F.col("opp_userid").asc()], "score_r")
     return numbered.select(
         "userid", "opp_userid", "score_r", "call_score", "calling_avg_r", "calling_cnt_r", "calling_days_r",
         "called_avg_r", "called_cnt_r", "called_days_r")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
-from mallsense.functions.periods import day_range
+from mallsense.functions.periods import add_days, day_range
 from mallsense.operators import apps as AP
 from mallsense.operators import visits as V
 from mallsense.plans.chains import consumption_chain, read_portrait
@@ -49,6 +49,11 @@ def run_backfill(spark: SparkSession, data_dir: str, root: str, first_day: str,
     if todo:
         todo = days[days.index(todo[0]):]
     done: list[str] = []
+
+    def before(day: str) -> DataFrame | None:
+        """The carried portrait of a day of the history that this run doesn't cover."""
+        return ff.consumption().where(F.col("part_date") == day) if day >= c.history_start else None
+
     paths = {k: f"{root}/{v}" for k, v in TABLES.items()}
     for n, i in enumerate(range(0, len(todo), batch_days)):
         if stop_after is not None and n >= stop_after:
@@ -62,7 +67,12 @@ def run_backfill(spark: SparkSession, data_dir: str, root: str, first_day: str,
         tagged = V.tag_mall_traces(loaded, ff.mall_cell_match(), b0, b1, c)
         sinks.write_partitions(tagged, paths["tagged"], ["part_date"])
         month_start = b0[:6] + "01"
-        history = _read(spark, paths["tagged"], tagged).where(F.col("part_date").between(min(month_start, b0), b1))
+        history = _read(spark, paths["tagged"], tagged).where(F.col("part_date").between(max(month_start, first_day), b1))
+        if month_start < first_day:
+            # The month began before the range: its earlier days come from the source.
+            eve = add_days(first_day, -1)
+            earlier = L.load_signal_trace(ff.inputs("signal_trace"), month_start, eve)
+            history = history.unionByName(V.tag_mall_traces(earlier, ff.mall_cell_match(), month_start, eve, c))
         activity = V.daily_activity(history, ff.target_totals().select("userid", "period_idx"),
                                     c.period_origin, c.period_days)
         # Windows run per user and month, so a batch across a month boundary starts the new month afresh.
@@ -80,7 +90,7 @@ def run_backfill(spark: SparkSession, data_dir: str, root: str, first_day: str,
         apps = list(c.shopping_apps) + list(c.payment_apps) + list(c.finance_apps)
         cat = AP.category_scores(AP.app_usage_score(daily, apps, c.app_score_swap_tails), c)
         peak = AP.peak_hour(hourly, ["userid", "part_type", "part_date"], c.peak_app_prefix)
-        consumption_chain(spark, cat, peak, paths["portrait"], b0, b1, batch_days=len(batch))
+        consumption_chain(spark, cat, peak, paths["portrait"], b0, b1, len(batch), before)
         for d in batch:
             touch(spark, f"{root}/_done/{d}")
         done.extend(batch)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ PORTRAIT_SCHEMA = ("userid string, shop_score double, pay_score double, fin_scor
 
 
 def consumption_chain(spark: SparkSession, cat: DataFrame, peak: DataFrame, path: str, first_day: str,
-                      last_day: str, batch_days: int = 14) -> list[str]:
+                      last_day: str, batch_days: int = 14,
+                      before: Callable[[str], DataFrame] | None = None) -> list[str]:
     """Write ``flow_app_portrait`` day batches in date order, each starting from yesterday's stored portrait.
 
     Days already marked done under ``path`` are skipped, so a stopped chain resumes at its
-    first unfinished day. Returns the days written.
+    first unfinished day. ``before`` gives the portrait of the day before the first one if
+    it isn't stored here. Returns the days written.
     """
     days = day_range(first_day, last_day)
     todo = [d for d in days if not path_exists(spark, f"{path}/_done/{d}")]
@@ -32,7 +36,11 @@ def consumption_chain(spark: SparkSession, cat: DataFrame, peak: DataFrame, path
         yesterday = add_days(b0, -1)
         previous = None
         if path_exists(spark, f"{path}/_done/{yesterday}"):
-            previous = spark.read.schema(PORTRAIT_SCHEMA).parquet(path).where(F.col("part_date") == yesterday).select(
+            previous = spark.read.schema(PORTRAIT_SCHEMA).parquet(path).where(F.col("part_date") == yesterday)
+        elif before is not None:
+            previous = before(yesterday)
+        if previous is not None:
+            previous = previous.select(
                 "userid", "part_type", "part_date", "shop_score", "pay_score", "fin_score", "act_hour")
             previous = previous.checkpoint(eager=True)
         in_batch = F.col("part_date").between(b0, b1)

@@ -139,7 +139,7 @@ def vip_portrait(spark: SparkSession, data_dir: str, start: str = "20230308", en
 def vip_loyalty_history(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Current and decayed loyalty of every anchor customer in every whole weekly period."""
     ff = footfall(spark, data_dir, config)
-    whole = [i for i, (s, e) in enumerate(ff.period_list()) if e <= ff.cfg.history_end]
+    whole = [i for i, (s, e) in enumerate(ff.period_list()) if e <= ff.history_end()]
     return (ff.loyalty_history().where(F.col("period_idx").isin(whole))
             .join(F.broadcast(ff.periods()), "period_idx")
             .select("userid", "start_date", "end_date", "loyalty_cur", "loyalty"))

@@ -44,11 +44,23 @@ class Footfall:
         self.inputs = InputTables(spark, data_dir)
         self.store = store or StageStore(spark)
         self._models: dict[str, str | None] = {}
+        self._last_days: dict[str, str] = {}
 
     # ---- calendar -------------------------------------------------------------------
+    def last_day(self, table: str) -> str:
+        """Last delivery day in an input table; the first history day if it has none."""
+        if table not in self._last_days:
+            day = self.inputs(table).where(F.col("part_date").rlike("^[0-9]{8}$")).agg(F.max("part_date")).first()[0]
+            self._last_days[table] = max(day or "", self.cfg.history_start)
+        return self._last_days[table]
+
+    def history_end(self) -> str:
+        """Last day with connections or app traffic."""
+        return max(self.last_day("signal_trace"), self.last_day("app_traffic"))
+
     def period_list(self, whole: bool = False) -> list[tuple[str, str]]:
         c = self.cfg
-        return periods_until(c.period_origin, c.history_end, c.period_days, whole=whole)
+        return periods_until(c.period_origin, self.history_end(), c.period_days, whole=whole)
 
     def periods(self) -> DataFrame:
         """Every period from the origin up to the one containing the last history day."""
@@ -208,7 +220,7 @@ class Footfall:
     # ---- apps -----------------------------------------------------------------------
     def months(self) -> list[str]:
         c = self.cfg
-        return sorted({d[:6] for d in day_range(c.history_start, c.history_end)})
+        return sorted({d[:6] for d in day_range(c.history_start, self.history_end())})
 
     def cohorts(self) -> DataFrame:
         """Audience of every month of the history, with ``month``."""
@@ -257,8 +269,9 @@ class Footfall:
         c = self.cfg
         if not self.store.has("flow_app_portrait"):
             path = self.store.path("tables/flow_app_portrait")
-            consumption_chain(self.spark, self.category_scores(), self.peak_daily(), path, c.history_start, c.history_end)
-            table = read_portrait(self.spark, path, c.history_start, c.history_end)
+            last = self.last_day("app_traffic")
+            consumption_chain(self.spark, self.category_scores(), self.peak_daily(), path, c.history_start, last)
+            table = read_portrait(self.spark, path, c.history_start, last)
             self.store.remember("flow_app_portrait", self._with_period(table).drop("start_date", "end_date"))
         return self.store.get("flow_app_portrait", None)
 

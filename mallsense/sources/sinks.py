@@ -40,8 +40,11 @@ def append_table(df: DataFrame, path: str) -> None:
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Overwrite ``path`` with CSV and a header; one file when asked (for small audiences)."""
-    out = df.coalesce(1) if single_file else df
+    """Overwrite ``path`` with CSV and a header; one file when asked (for small audiences).
+
+    Rows are finished and stored in parallel first, so the single task only writes them, in order.
+    """
+    out = df.checkpoint(eager=True).coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", True).csv(path)
 
 

@@ -23,6 +23,13 @@ def test_backfill_resumes_after_stop(spark, small_dir, scratch):
     a = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in resumed.select(*cols).collect())
     b = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in whole.collect())
     assert a == b
+    # The range starts mid-history and mid-month, yet equals the same days of the whole history.
+    full = jobs.consumption_portrait(spark, small_dir).where(F.col("part_date").between("20230325", "20230405"))
+    c = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in full.select(*cols).collect())
+    assert a == c
+    activity = jobs.target_daily_activity(spark, small_dir).where(F.col("part_date").between("20230325", "20230405"))
+    stored = spark.read.schema(activity.schema).parquet(f"{root}/mall_target_act_d").select(*activity.columns)
+    assert stored.count() == activity.count() > 0 and stored.exceptAll(activity).count() == 0
     assert run_backfill(spark, small_dir, root, "20230325", "20230405", batch_days=4) == []
 
 

@@ -8,10 +8,22 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from mallsense.operators.text import extract_payments
 from mallsense.plans import jobs
 
 BANK = re.compile(r"【(\w+行)】|\[(\w+行)\]")
-AMOUNT = re.compile(r"((?:\d,?)+\.\d{2})(?!\d)")
+NUMBER = re.compile(r"[0-9]+(?:[.,][0-9]+)*")
+
+
+def amount_in(text):
+    """The first number that reads as an amount, judged part by part."""
+    for number in NUMBER.findall(text):
+        whole, dot, cents = number.rpartition(".")
+        head, *groups = whole.split(",")
+        if dot and len(cents) == 2 and cents.isdigit() and "." not in whole and all(len(g) == 3 for g in groups) and (
+                not groups or len(head) <= 3 and head[0] != "0"):
+            return decimal.Decimal(whole.replace(",", "") + "." + cents)
+    return None
 
 
 def parse(msg):
@@ -20,8 +32,7 @@ def parse(msg):
     bank = (m.group(1) or m.group(2)) if m else ("工商银行" if "工行" in msg else None)
     if bank and "农行" in bank:
         bank = "农业银行"
-    a = AMOUNT.search(msg)
-    amount = decimal.Decimal(a.group(1).replace(",", "")) if a else None
+    amount = amount_in(msg)
     ok = payment and bank is not None and amount is not None
     return payment, bank if ok else None, amount if ok else None, ok
 
@@ -39,3 +50,12 @@ def test_payments_and_characters_match_python(spark, data_root, folder_name):
         counts.update(r["msg"])
     chars = {r["ch"]: r["cnt"] for r in jobs.message_character_counts(spark, folder).collect()}
     assert chars == dict(counts)
+
+
+def test_amounts_among_other_numbers(spark):
+    # Invented messages.
+    texts = {"[甲行]支付12.345元": None, "[甲行]支付1,234.50元": "1234.50", "[甲行]2023.05.12支付88.00元": "88.00",
+             "[甲行]支付12,34.50元": None, "[甲行]支付7.10,余额9.20": "7.10", "[甲行]支付100元": None}
+    rows = spark.createDataFrame(list(enumerate(texts)), "msg_id long, msg string")
+    got = {r.msg_id: r.amount for r in extract_payments(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == [v and decimal.Decimal(v) for v in texts.values()]
