@@ -22,6 +22,7 @@ from mallsense.sources.sinks import write_partitions
 
 DWELL_SCHEMA = ("userid string, dura int, dura_sum int, dura_avg int, dura_avg_s int, enter string, leave string, "
                 "base_conn_cnt int, base_uniq_cnt int, level int, part_date string")
+USERS_SCHEMA = "mall string, hour int, userid string, rows bigint, day string"
 VISITORS_SCHEMA = "mall string, hour int, visitors bigint, rows bigint, day string"
 
 
@@ -37,8 +38,9 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], pa
         return
     batch = batch.checkpoint(eager=True)
     if path_exists(spark, path):
-        parts = batch.select(partition).distinct()
-        current = spark.read.schema(schema).parquet(path).join(parts, partition, "left_semi")
+        # The few days of a batch as literals, so that only their partitions are read.
+        parts = [r[0] for r in batch.select(partition).distinct().collect()]
+        current = spark.read.schema(schema).parquet(path).where(F.col(partition).isin(parts))
         merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*current.columns))
         # The merge reads the table it replaces: pin it first.
         merged = merged.checkpoint(eager=True)
@@ -48,19 +50,17 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], pa
 
 
 def anchor_dwell_stream(spark: SparkSession, source_dir: str, anchor_ids: DataFrame, table: str, checkpoint: str,
-                        config: Config = DEFAULT, lateness: str = "1 day", files_per_batch: int = 1) -> StreamingQuery:
+                        config: Config = DEFAULT, files_per_batch: int = 1) -> StreamingQuery:
     """Keep ``table`` (the anchor's daily dwell per user and delivery day) current; returns the started query.
 
-    The state of a (user, day) is dropped once the watermark on the delivery day passes it
-    by ``lateness``; rows up to that late still update their day.
+    There is no watermark: a row updates its day however late it arrives. The state holds
+    one small row per visitor of the anchor mall and day.
     """
     tz = config.tz_offset_hours
     ids = F.broadcast(anchor_ids.select("baseid").distinct())
-    rows = (connection_stream(spark, source_dir, files_per_batch).join(ids, "baseid", "left_semi")
-            .withColumn("_day_ts", F.to_timestamp("part_date", "yyyyMMdd"))
-            .withWatermark("_day_ts", lateness))
+    rows = connection_stream(spark, source_dir, files_per_batch).join(ids, "baseid", "left_semi")
     t = (F.col("endt") - F.col("startt")).cast("double")
-    agg = rows.groupBy("userid", "part_date", "_day_ts").agg(
+    agg = rows.groupBy("userid", "part_date").agg(
         F.min("startt").alias("_first"), F.max("endt").alias("_last"), F.sum(t).alias("_tsum"),
         F.count(F.lit(1)).alias("_n"), F.collect_set("baseid").alias("_cells"), earliest_level("startt").alias("level"))
     out = agg.select(
@@ -78,25 +78,34 @@ def anchor_dwell_stream(spark: SparkSession, source_dir: str, anchor_ids: DataFr
 
 
 def hourly_visitors_stream(spark: SparkSession, source_dir: str, match: DataFrame, table: str, checkpoint: str,
-                           config: Config = DEFAULT, lateness: str = "1 day", files_per_batch: int = 1) -> StreamingQuery:
+                           config: Config = DEFAULT, files_per_batch: int = 1) -> StreamingQuery:
     """Keep ``table`` (distinct visitors and rows per mall, local day and hour of the connection) current.
 
     Rows are tagged as in the batch job; the hour is the connection's own local hour, so a
-    row delivered late still counts in its true hour.
+    row delivered late still counts in its true hour. The state has a row per mall, hour and
+    visitor, so a popular mall is spread over many tasks; these rows are kept in the table
+    ``<table>_users``, from which the days that changed are counted again.
     """
     tz = config.tz_offset_hours
     tagged = tag_mall_traces(connection_stream(spark, source_dir, files_per_batch), match, None, None, config)
     hour_ms = F.floor(local_ms("startt", tz) / 3_600_000) * 3_600_000
-    rows = (tagged.withColumn("_hour_ts", F.timestamp_millis(hour_ms.cast("long") - tz * 3_600_000))
-            .withWatermark("_hour_ts", lateness))
-    agg = rows.groupBy("mall", "_hour_ts").agg(
-        F.count(F.lit(1)).alias("rows"), F.collect_set("userid").alias("_users"), F.min("startt").alias("_t"))
+    agg = tagged.groupBy("mall", F.timestamp_millis(hour_ms.cast("long") - tz * 3_600_000).alias("_hour_ts"),
+                         F.coalesce("userid", F.lit("")).alias("userid")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("startt").alias("_t"))
     out = agg.select("mall", ((F.pmod(F.floor(local_ms("_t", tz) / 1000), F.lit(86_400))) / 3600).cast("int").alias("hour"),
-                     F.size("_users").cast("long").alias("visitors"), F.col("rows").cast("long").alias("rows"),
-                     local_day("_t", tz).alias("day"))
+                     "userid", F.col("rows").cast("long").alias("rows"), local_day("_t", tz).alias("day"))
+
+    def count_again(batch: DataFrame, _: int) -> None:
+        upsert(spark, batch, f"{table}_users", ["mall", "day", "hour", "userid"], "day", USERS_SCHEMA)
+        days = [r[0] for r in batch.select("day").distinct().collect()]
+        if days:
+            users = spark.read.schema(USERS_SCHEMA).parquet(f"{table}_users").where(F.col("day").isin(days))
+            # A row without a user counts as a row and not as a visitor.
+            write_partitions(users.groupBy("mall", "hour", "day").agg(
+                F.count(F.nullif("userid", F.lit(""))).alias("visitors"), F.sum("rows").alias("rows")), table, ["day"])
+
     return (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda b, _: upsert(spark, b, table, ["mall", "day", "hour"], "day", VISITORS_SCHEMA))
-            .trigger(availableNow=True).start())
+            .foreachBatch(count_again).trigger(availableNow=True).start())
 
 
 def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:

@@ -37,6 +37,7 @@ def test_anchor_stream_restart_equals_batch(spark, small_dir, scratch):
     ff = footfall(spark, small_dir)
     trace = ff.inputs("signal_trace")
     days = sorted(r["part_date"] for r in trace.select("part_date").distinct().collect())
+    days = days[9:] + days[:9]  # the first days arrive last
     src = f"{scratch}/arrivals"
     half = len(days) // 2
     for d in days[:half]:
