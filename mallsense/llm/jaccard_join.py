@@ -41,7 +41,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from mallsense.llm.components import components
 from mallsense.llm.scratch import stored
 from mallsense.llm.summed import slices_of, total
-from mallsense.llm.word_hashes import groups, mix, ngrams
+from mallsense.llm.word_hashes import groups, mix, ngrams, small
 
 WORDS = 5
 #: Similarity in hundredths.
@@ -94,7 +94,7 @@ def _summaries(docs: DataFrame) -> DataFrame:
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_shingles", "set", "coarse", "slice", "counts"]
         seen = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
+        for batch in small(batches):
             sets = list(shingle_sets(batch["text"]))
             sizes = [len(s) for s in sets]
             hashes = [set_hash(s) if len(s) else None for s in sets]
@@ -125,7 +125,7 @@ def _windows(docs: DataFrame, classes: np.ndarray) -> DataFrame:
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
-        for batch in batches:
+        for batch in small(batches):
             pivots, members = [], []
             for shingles in shingle_sets(batch["text"]):
                 if not len(shingles) or (name := set_hash(shingles)) in done:
@@ -245,7 +245,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(marks[slots(batch)]))
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sets = list(shingle_sets(batch["text"]))
             same = np.array([len(s) > 0 and set_hash(s) == name for s, name in zip(sets, batch["set"].to_pylist())], bool)
             yield pa.RecordBatch.from_arrays(
@@ -361,7 +361,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
         F.coalesce("first.doc_id", no_id).alias("id"), F.col("first.set").alias("set"))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sets = [set_hash(s) if len(s) else None for s in shingle_sets(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], pa.array(sets, pa.int64())], ["row", "id", "set"])
 

@@ -57,7 +57,7 @@ class Classifier:
     def found(self, text: str) -> set[str]:
         """The classifier's features that ``text`` has."""
         out: set[str] = set()
-        if len(self.seen) > 600_000:
+        if len(self.seen) > 200_000:
             self.seen.clear()
         for piece in set(text.lower().replace("\n", " ").split(" ")):
             own = self.seen.get(piece)

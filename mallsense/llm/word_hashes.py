@@ -79,6 +79,13 @@ class Texts:
         return sums[self.at[1:]] - sums[self.at[:-1]]
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts of at most ``rows``, to bound what a task holds for them."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def groups(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int, Texts]]:
     """``texts`` (nulls: empty) in groups of about ``size`` bytes, a longer text alone, with the rows that each covers."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
