@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mallsense.llm.scratch import give_back
 from mallsense.llm.text_units import UnitValues, byte_symbols, spaced_words
 
 
@@ -27,7 +28,7 @@ class Codec:
     """Encoder and decoder of one byte-level tokenizer file."""
 
     def __init__(self, tokenizer_file: str):
-        self.units = UnitValues(tokenizer_file, lambda _, piece: self._piece(piece), b"".join)
+        self.units = UnitValues(tokenizer_file, lambda _, piece: self._piece(piece), b"".join, 200_000, 200_000)
         special = self.units.special
         self.inside = {token[i:i + 2] for token in self.units.vocab if token not in special
                        for i in range(len(token) - 1)}
@@ -84,6 +85,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_tokens, ids (32-bit little-endian) and the text decoded from them."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back()
         own = codec(tokenizer_file)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):

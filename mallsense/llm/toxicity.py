@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mallsense.llm.scratch import stored
+from mallsense.llm.scratch import give_back, stored
 
 MOST_LABELLED = 20_000
 MOST_FEATURES = 3_000
@@ -137,6 +137,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
             found = [sorted({f for w in set(_LETTERS.findall((t.as_py() or "").lower())) for f in features_of(w)})
                      for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.string()))], ["toxic", "features"])
+        give_back()
 
     # The labels are at most MOST_LABELLED small rows, so they can go to every task.
     rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(
@@ -175,5 +176,6 @@ def keep_civil(docs: DataFrame, classifier: Classifier) -> DataFrame:
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array([classifier.score(t.as_py() or "") < 0.5 for t in batch.column(place)], pa.bool_()))
+        give_back()
 
     return docs.mapInArrow(kept, docs.schema)
