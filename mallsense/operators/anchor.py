@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mallsense.config import DEFAULT, Config
-from mallsense.functions.columns import int_mean, local_clock, trunc_int, zscore
+from mallsense.functions.columns import date_to_day, day_to_date, int_mean, local_clock, trunc_int, zscore
 from mallsense.functions.ranking import global_row_number
 
 
@@ -238,3 +238,18 @@ def loyalty_ranking(scored: DataFrame) -> DataFrame:
     """Users of one period ranked by ``loyalty_cur`` (highest first, then userid)."""
     base = scored.select("userid", "cnt", "timespan_avg", "loyalty_cur")
     return global_row_number(base, [F.col("loyalty_cur").desc(), F.col("userid").asc()], "rank")
+
+
+def retention(weekly: DataFrame, last_day: str, length: int = 7) -> DataFrame:
+    """Per first period of customers and each whole period from it on: new customers, those who came, their share."""
+    seen = weekly.where(F.col("end_date") <= last_day).select("userid", "start_date")
+    first = seen.groupBy("userid").agg(F.min("start_date").alias("first_start"))
+    cohorts = first.groupBy("first_start").agg(F.count(F.lit(1)).alias("customers"))
+    last_start = F.date_sub(day_to_date(F.lit(last_day)), length - 1)
+    starts = F.sequence(day_to_date("first_start"), last_start, F.expr(f"interval {length} days"))
+    pairs = cohorts.select("first_start", "customers", F.explode(starts).alias("_d")).select(
+        "first_start", "customers", date_to_day("_d").alias("start_date"))
+    came = seen.join(first, "userid").groupBy("first_start", "start_date").agg(F.count(F.lit(1)).alias("_n"))
+    returned = F.coalesce("_n", F.lit(0))
+    return pairs.join(came, ["first_start", "start_date"], "left").select(
+        "first_start", "start_date", "customers", returned.alias("returned"), (returned / F.col("customers")).alias("share"))

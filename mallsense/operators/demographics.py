@@ -66,3 +66,9 @@ def audience_sample(cohort_info: DataFrame, homes: DataFrame, share: float, salt
     keep = (F.col("part_type") == "vip") | ((F.col("part_type") == "target") & (keyed_fraction("userid", salt) < share))
     return cand.where(keep).select("userid", "gender", "age", "birth_date", "nation", "language", "lng", "lat", "days",
                                    "part_type")
+
+
+def main_home(homes: DataFrame) -> DataFrame:
+    """Each user's home with the most observed days; ties go to the smaller longitude, then latitude."""
+    best = F.min(F.struct((-F.col("days")).alias("d"), "lng", "lat")).alias("h")
+    return homes.groupBy("userid").agg(best).select("userid", "h.lng", "h.lat")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
-from mallsense.functions.columns import starts_with_any
+from mallsense.functions.columns import local_hour, starts_with_any
 
 SHOPPING_TOP = "购物服务"
 
@@ -142,3 +142,19 @@ def match_mall_cells(malls: DataFrame, cells: DataFrame, anchor: DataFrame, conf
                            F.lit(0.0).alias("dis"))
                    .dropDuplicates(["baseid"]))
     return matched.unionByName(anchor_rows)
+
+
+def night_homes(trace: DataFrame, cells: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """Per phone, the coordinate where it connected on the most nights, and their number.
+
+    A night runs from 22:00 to 08:59 and counts once; ties go to the smaller longitude, then latitude.
+    """
+    tz = config.tz_offset_hours
+    spots = cells.select("baseid", F.col("lng").cast("double").alias("lng"), F.col("lat").cast("double").alias("lat")).distinct()
+    # Two hours later, all of a night falls on one day.
+    night = F.floor((F.col("startt") + (tz + 2) * 3_600_000) / 86_400_000)
+    rows = trace.where((F.length("userid") == 11) & ~local_hour("startt", tz).between(9, 21))
+    nights = rows.select("userid", "baseid", night.alias("night")).distinct().join(spots, "baseid").select(
+        "userid", "lng", "lat", "night").distinct().groupBy("userid", "lng", "lat").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.struct((-F.col("n")).alias("n"), "lng", "lat")).alias("h")
+    return nights.groupBy("userid").agg(best).select("userid", "h.lng", "h.lat", (-F.col("h.n")).cast("int").alias("days"))

@@ -251,3 +251,36 @@ def approx_dwell_quantiles(visits: DataFrame, accuracy: int = 10000) -> DataFram
     q = F.percentile_approx("timespan", [0.5, 0.9], accuracy)
     return visits.groupBy("mall").agg(F.count(F.lit(1)).alias("visits"), q.alias("_q")).select(
         "mall", "visits", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
+
+
+def loyalty_mix(visits: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per mall and period, visitors by number of visit days, with their share of the mall's visitors."""
+    days = visits.groupBy("mall", "period_idx", "userid").agg(F.count_distinct("part_date").cast("int").alias("visit_days"))
+    mix = days.groupBy("mall", "period_idx", "visit_days").agg(F.count(F.lit(1)).alias("visitors"))
+    # At most one row per day of the period.
+    total = F.sum("visitors").over(Window.partitionBy("mall", "period_idx"))
+    return mix.withColumn("share", F.col("visitors") / total).join(F.broadcast(periods), "period_idx").select(
+        "mall", "start_date", "end_date", "visit_days", "visitors", "share")
+
+
+def area_reach(summary: DataFrame) -> DataFrame:
+    """Per city area and period, prospects with a visit there and their visits, from the period summary."""
+    areas = F.array(*[F.struct(F.lit(b).alias("area"), F.col(f"area_{b}_cnt").alias("n")) for b in ("center", "songbei", "shida")])
+    return (summary.select("start_date", "end_date", F.inline(areas)).where(F.col("n") > 0)
+            .groupBy("area", "start_date", "end_date").agg(F.count(F.lit(1)).alias("prospects"), F.sum("n").alias("visits")))
+
+
+def catchment(visits: DataFrame, homes: DataFrame) -> DataFrame:
+    """Per mall and tile of a hundredth of a degree: visitors living there, residents and their ratio.
+
+    ``homes`` has one row (userid, lng, lat) per user. Decimals keep a coordinate on a tile's edge in its tile.
+    """
+    def tile(c: str) -> Column:
+        return F.floor(F.col(c).cast("decimal(20,12)") * 100).cast("int")
+
+    living = homes.select("userid", tile("lng").alias("tile_x"), tile("lat").alias("tile_y"))
+    residents = living.groupBy("tile_x", "tile_y").agg(F.count(F.lit(1)).alias("residents"))
+    visitors = (visits.select("mall", "userid").distinct().join(living, "userid")
+                .groupBy("mall", "tile_x", "tile_y").agg(F.count(F.lit(1)).alias("visitors")))
+    return visitors.join(residents, ["tile_x", "tile_y"]).select(
+        "mall", "tile_x", "tile_y", "visitors", "residents", (F.col("visitors") / F.col("residents")).alias("share"))

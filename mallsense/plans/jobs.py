@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.periods import staff_threshold
+from mallsense.functions.ranking import global_row_number
 from mallsense.operators import anchor as A
 from mallsense.operators import audiences as Q
 from mallsense.operators import demographics as D
@@ -72,35 +73,29 @@ def anchor_mall_traces(spark: SparkSession, data_dir: str, start: str = "2023030
                        config: Config = DEFAULT) -> DataFrame:
     """``mall_user_trace_info``: the anchor's connections of the days, written by day and mall."""
     ff = footfall(spark, data_dir, config)
-    return ff.store.put(f"mall_user_trace_info_{start}_{end}", ff.anchor_traces(start, end),
-                        partition_by=["part_date", "part_mall"], table="mall_user_trace_info",
-                        where={"part_mall": ff.cfg.anchor_mall}).where(F.col("part_date").between(start, end))
+    return ff.store.get(f"mall_user_trace_info_{start}_{end}", lambda: ff.anchor_traces(start, end),
+                        partition_by=["part_date", "part_mall"])
 
 
 def anchor_daily_dwell(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                        config: Config = DEFAULT) -> DataFrame:
     """``mall_user_trace_stat`` of the days: stay span, connected time and arrival/departure per user and day."""
-    ff = footfall(spark, data_dir, config)
-    c = ff.cfg
-    return ff.anchor_dwell().where(F.col("part_date").between(start, end)).drop("part_mall")
+    return footfall(spark, data_dir, config).anchor_dwell(start, end).drop("part_mall")
 
 
 def vip_weekly_info(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                     config: Config = DEFAULT) -> DataFrame:
     """``mall_vip_info_week`` of one date range, written by period and mall."""
     ff = footfall(spark, data_dir, config)
-    mall = ff.cfg.anchor_mall
-    rows = ff.vip_weekly_range(start, end).withColumn("part_mall", F.lit(mall))
-    return ff.store.put(f"vip_info_week_{start}_{end}", rows, partition_by=["start_date", "end_date", "part_mall"],
-                        table="vip_info_week", where={"start_date": start, "end_date": end, "part_mall": mall}
-                        ).drop("part_mall")
+    return ff.store.get(f"vip_info_week_{start}_{end}", lambda: ff.vip_weekly_range(start, end).withColumn(
+        "part_mall", F.lit(ff.cfg.anchor_mall)), partition_by=["start_date", "end_date", "part_mall"]).drop("part_mall")
 
 
 def vip_cleaning_funnel(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                         config: Config = DEFAULT) -> DataFrame:
     """Anchor user-days before cleaning, after the record rules and after the staff rule."""
     ff = footfall(spark, data_dir, config)
-    return A.cleaning_funnel(ff.anchor_dwell(), start, end, staff_threshold(start, end), ff.cfg)
+    return A.cleaning_funnel(ff.anchor_dwell(start, end), start, end, staff_threshold(start, end), ff.cfg)
 
 
 def anchor_loyalty_ranking(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
@@ -229,6 +224,35 @@ def anchor_cross_shopping(spark: SparkSession, data_dir: str, start: str = "2023
     return V.cross_shopping(customers, visits, ff.cfg.anchor_mall).drop("period_idx")
 
 
+def mall_weekly_loyalty_mix(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Per mall and weekly period, non-staff visitors by their number of visit days, with shares."""
+    ff = footfall(spark, data_dir, config)
+    return V.loyalty_mix(V.without_staff(ff.visits(), ff.blacklist(), cumulative=False), ff.periods())
+
+
+def prospect_reach_by_area(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Per city area and weekly period, prospects who visited it and their visits."""
+    return V.area_reach(footfall(spark, data_dir, config).period_summary())
+
+
+def anchor_customer_retention(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """How many of the anchor's new customers of each whole period are customers again in each later one."""
+    ff = footfall(spark, data_dir, config)
+    return A.retention(ff.vip_weekly(), ff.last_day("signal_trace"), ff.cfg.period_days)
+
+
+def infer_home_locations(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Where each phone spends most nights, from its night-time connections."""
+    ff = footfall(spark, data_dir, config)
+    return P.night_homes(ff.inputs("signal_trace"), ff.cells(), ff.cfg)
+
+
+def mall_catchment(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Per mall and neighbourhood tile, residents who visit the mall and their share of all residents."""
+    ff = footfall(spark, data_dir, config)
+    return V.catchment(V.without_staff(ff.visits(), ff.blacklist(), cumulative=False), D.main_home(ff.homes()))
+
+
 def approx_daily_mall_reach(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Estimated distinct visitors per mall and delivery day over every day of tagged connections."""
     return V.approx_reach(footfall(spark, data_dir, config).tagged())
@@ -294,8 +318,8 @@ def redate_app_traffic(spark: SparkSession, data_dir: str, source_month: str = "
                        config: Config = DEFAULT) -> DataFrame:
     """App traffic of one month moved onto another month's days, written by day."""
     ff = footfall(spark, data_dir, config)
-    out = L.redate_app_traffic(ff.inputs("app_traffic"), source_month, target_month)
-    return ff.store.put(f"ts_hit_app_{target_month}", out, partition_by=["part_date"])
+    return ff.store.get(f"ts_hit_app_{source_month}_{target_month}", lambda: L.redate_app_traffic(
+        ff.inputs("app_traffic"), source_month, target_month), partition_by=["part_date"])
 
 
 # ---- call graph ---------------------------------------------------------------------
@@ -496,6 +520,19 @@ def score_prospects(spark: SparkSession, data_dir: str, start: str = _SEED_START
                         ).drop("start_date", "end_date")
 
 
+def campaign_target_list(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                         month: str = _SEED_MONTH, output: str | None = None, config: Config = DEFAULT) -> DataFrame:
+    """Scored prospects who aren't anchor customers yet, most promising first, exported as one CSV file."""
+    ff = footfall(spark, data_dir, config)
+    vips = ff.cohort(month).where(F.col("part_type") == "vip")
+    new = score_prospects(spark, data_dir, start, end, month, config).join(vips, "userid", "left_anti")
+    ranked = global_row_number(new.select("userid", "probability", "cid"), [F.col("probability").desc(), F.col("userid").asc()],
+                               "rank")
+    out = ranked.join(D.main_home(ff.homes()), "userid", "left").select(
+        "rank", "userid", "probability", "cid", "lng", "lat").orderBy("rank")
+    return _export(ff, out, f"campaign_{month}", output)
+
+
 # ---- audience queries ---------------------------------------------------------------
 
 

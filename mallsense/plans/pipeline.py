@@ -95,9 +95,7 @@ class Footfall:
     def mall_connections(self) -> DataFrame:
         """Connection rows at any matched cell, every day, partitioned by ``part_date``.
 
-        The only full scan of the connection table in the pipeline: the anchor mall's cells
-        are among the matched cells, so both the anchor chain and the all-mall chain read
-        this much smaller table (the semi-join side is the small match table).
+        All-mall jobs read this much smaller table; the semi-join side is the small match table.
         """
         ids = self.mall_cell_match().select("baseid").distinct()
         return self.store.get("mall_connections", lambda: self.inputs("signal_trace").join(ids, "baseid", "left_semi"),
@@ -105,20 +103,19 @@ class Footfall:
 
     # ---- anchor mall ----------------------------------------------------------------
     def anchor_traces(self, start: str | None, end: str | None) -> DataFrame:
-        return A.anchor_traces(self.mall_connections(), self.anchor_list(), start, end, self.cfg.anchor_mall)
+        """Connections at the anchor's listed cells; the days are filtered in the scan."""
+        return A.anchor_traces(self.inputs("signal_trace"), self.anchor_list(), start, end, self.cfg.anchor_mall)
 
-    def anchor_dwell(self) -> DataFrame:
-        """``mall_user_trace_stat`` of every delivery day."""
-        c = self.cfg
+    def anchor_dwell(self, start: str | None = None, end: str | None = None) -> DataFrame:
+        """``mall_user_trace_stat`` of some delivery days, or of every day."""
         return self.store.get(
-            "mall_user_trace_stat",
-            lambda: A.daily_dwell(self.anchor_traces(*ALL_DAYS), c),
+            "mall_user_trace_stat" + (f"_{start}_{end}" if start else ""),
+            lambda: A.daily_dwell(self.anchor_traces(start, end), self.cfg),
             partition_by=["part_date", "part_mall"])
 
     def vip_weekly_range(self, start: str, end: str) -> DataFrame:
-        """``mall_vip_info_week`` of any date range, from the stored dwell table."""
-        days = (A.valid_visit_days(self.anchor_dwell(), self.cfg)
-                .where(F.col("part_date").between(start, end))
+        """``mall_vip_info_week`` of any date range, from the connections of its days alone."""
+        days = (A.valid_visit_days(self.anchor_dwell(start, end), self.cfg)
                 .withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end)))
         return A.vip_period_stats(days, staff_threshold(start, end))
 
@@ -363,11 +360,11 @@ class Footfall:
 
     # ---- look-alike -----------------------------------------------------------------
     def _reco(self, table: str, start: str, end: str, month: str, build, extra_keys: tuple = ()) -> DataFrame:
-        """A look-alike table of one period, stored in ``table`` partitioned by ``start_date, end_date``."""
+        """A look-alike table of one period, stored in ``table`` partitioned by ``part_month, start_date, end_date``."""
         def stamped():
             return build().withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end))
         return self.store.get(f"{table}_{start}_{end}_{month}", stamped,
-                              partition_by=[*extra_keys, "start_date", "end_date"], table=table,
+                              partition_by=[*extra_keys, "start_date", "end_date"], table=f"{table}/part_month={month}",
                               where={"start_date": start, "end_date": end}).drop("start_date", "end_date")
 
     def _period_rows(self, df: DataFrame, start: str, end: str) -> DataFrame:

@@ -788,7 +788,58 @@ FROM users u LEFT JOIN loyal l ON u.userid = l.userid LEFT JOIN wk w ON u.userid
   LEFT JOIN mtd m ON u.userid = m.userid
 """
 
+_PERIOD = "CAST(date_diff('day', DATE '2023-03-01', CAST(strptime(part_date, '%Y%m%d') AS DATE)) // 7 AS INTEGER)"
+
+
+def _day(days: str) -> str:
+    return f"strftime(DATE '2023-03-01' + CAST({days} AS INTEGER), '%Y%m%d')"
+
+
+MALL_WEEKLY_LOYALTY_MIX_SQL = _MATCH + _VISITS + f"""
+, d AS (SELECT mall, userid, {_PERIOD} AS k, count(DISTINCT part_date) AS n FROM visits GROUP BY ALL)
+SELECT mall, {_day('7 * k')} AS start_date, {_day('7 * k + 6')} AS end_date, CAST(n AS INTEGER) AS visit_days,
+  count(*) AS visitors, count(*) / sum(count(*)) OVER (PARTITION BY mall, k) AS share
+FROM d WHERE n <= 4 GROUP BY mall, k, n
+"""
+
+ANCHOR_CUSTOMER_RETENTION_SQL = f"""
+WITH p AS (SELECT k FROM (SELECT unnest(range(0, 1000)) AS k)
+           WHERE {_day('7 * k + 6')} <= (SELECT max(part_date) FROM signal_trace)),
+w AS (SELECT userid, k FROM (SELECT userid, {_PERIOD} AS k FROM ({_VALID_DAYS})) WHERE k IN (SELECT k FROM p)
+      GROUP BY userid, k HAVING count(*) <= 4),
+f AS (SELECT userid, min(k) AS f FROM w GROUP BY userid),
+c AS (SELECT f, count(*) AS customers FROM f GROUP BY f),
+r AS (SELECT f, k, count(*) AS returned FROM w JOIN f USING (userid) GROUP BY f, k)
+SELECT {_day('7 * c.f')} AS first_start, {_day('7 * p.k')} AS start_date, customers,
+  coalesce(returned, 0) AS returned, coalesce(returned, 0) / customers AS share
+FROM c JOIN p ON p.k >= c.f LEFT JOIN r ON r.f = c.f AND r.k = p.k
+"""
+
+INFER_HOME_LOCATIONS_SQL = f"""
+WITH c AS (SELECT DISTINCT baseid, CAST(lng AS DOUBLE) AS lng, CAST(lat AS DOUBLE) AS lat FROM cell_sites
+           WHERE baseid <> '' AND lng IS NOT NULL AND lat IS NOT NULL),
+n AS (SELECT t.userid, c.lng, c.lat, count(DISTINCT (t.startt + 36000000) // 86400000) AS days
+      FROM signal_trace t JOIN c ON t.baseid = c.baseid
+      WHERE length(t.userid) = 11 AND {_hour('t.startt')} NOT BETWEEN 9 AND 21 GROUP BY ALL)
+SELECT DISTINCT ON (userid) userid, lng, lat, CAST(days AS INTEGER) AS days FROM n ORDER BY userid, days DESC, lng, lat
+"""
+
+MALL_CATCHMENT_SQL = _MATCH + _VISITS + f"""
+, h AS (SELECT DISTINCT ON (userid) * FROM ({LOAD_HOME_LOCATIONS_SQL}) ORDER BY userid, days DESC, lng, lat),
+t AS (SELECT userid, CAST(floor(CAST(lng AS DECIMAL(18, 10)) * 100) AS INTEGER) AS tile_x,
+        CAST(floor(CAST(lat AS DECIMAL(18, 10)) * 100) AS INTEGER) AS tile_y FROM h),
+d AS (SELECT mall, userid, {_PERIOD} AS k FROM visits GROUP BY ALL HAVING count(DISTINCT part_date) <= 4),
+r AS (SELECT tile_x, tile_y, count(*) AS residents FROM t GROUP BY ALL),
+visiting AS (SELECT mall, tile_x, tile_y, count(DISTINCT userid) AS visitors FROM d JOIN t USING (userid) GROUP BY ALL)
+SELECT mall, tile_x, tile_y, visitors, residents, visitors / residents AS share
+FROM visiting JOIN r USING (tile_x, tile_y)
+"""
+
 BY_JOB = {
+    "mall_weekly_loyalty_mix": MALL_WEEKLY_LOYALTY_MIX_SQL,
+    "anchor_customer_retention": ANCHOR_CUSTOMER_RETENTION_SQL,
+    "infer_home_locations": INFER_HOME_LOCATIONS_SQL,
+    "mall_catchment": MALL_CATCHMENT_SQL,
     "trace_partition_audit": TRACE_PARTITION_AUDIT_SQL,
     "load_cells": LOAD_CELLS_SQL,
     "assign_mall_area": ASSIGN_MALL_AREA_SQL,

@@ -57,6 +57,33 @@ def test_flagship_has_rows(spark, small_dir):
     assert jobs.anchor_loyalty_ranking(spark, small_dir).count() > 0
 
 
+def test_one_week_at_the_anchor_needs_its_own_tables_only(spark, small_dir, scratch):
+    for name in ("signal_trace", "anchor_cells"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{scratch}/{name}.parquet")
+    for job in (jobs.anchor_mall_traces, jobs.anchor_daily_dwell, jobs.vip_weekly_info, jobs.vip_cleaning_funnel,
+                jobs.anchor_loyalty_ranking):
+        assert sorted(map(str, job(spark, scratch).collect())) == sorted(map(str, job(spark, small_dir).collect()))
+    first = jobs.anchor_mall_traces(spark, scratch, "20230301", "20230303")
+    jobs.anchor_mall_traces(spark, scratch, "20230302", "20230305").collect()
+    assert first.count() > 0  # an overlapping range leaves its files alone
+
+
+def test_area_reach_adds_up_the_period_summary(spark, small_dir):
+    got = {r["area"]: (r["prospects"], r["visits"]) for r in jobs.prospect_reach_by_area(spark, small_dir).where(
+        "start_date = '20230301'").collect()}
+    rows = jobs.period_visit_summary(spark, small_dir).collect()
+    counts = {a: [r[f"area_{a}_cnt"] for r in rows if r[f"area_{a}_cnt"]] for a in ("center", "songbei", "shida")}
+    assert got == {a: (len(c), sum(c)) for a, c in counts.items() if c}
+
+
+def test_campaign_lists_every_new_prospect_by_score(spark, small_dir):
+    got = jobs.campaign_target_list(spark, small_dir).collect()
+    vips = {r["userid"] for r in jobs.monthly_cohort(spark, small_dir).where("part_type = 'vip'").collect()}
+    scored = {r["userid"]: r["probability"] for r in jobs.score_prospects(spark, small_dir).collect()}
+    want = sorted((u for u in scored if u not in vips), key=lambda u: (-(scored[u] or 0), u))
+    assert [r["userid"] for r in got] == want and [r["rank"] for r in got] == list(range(1, len(want) + 1))
+
+
 def test_approximate_reach_within_bounds(spark, data_root):
     folder = _folder(data_root, "sf0.01")
     est = jobs.approx_daily_mall_reach(spark, folder)
