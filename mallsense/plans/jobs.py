@@ -7,6 +7,8 @@ and matches the raw connection data once.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from mallsense.operators import models as M
 from mallsense.operators import apps as AP
 from mallsense.operators import places as P
 from mallsense.operators import text as TX
-from mallsense.plans.store import path_exists
+from mallsense.plans.store import children, path_exists
 from mallsense.schemas import _schema
 
 PORTRAIT = _schema("userid string, cnt_w int, cnt_m int, duration_w int, duration_m int, duration_avg_w int, "
@@ -632,10 +634,33 @@ def load_signal_trace(spark: SparkSession, data_dir: str, first_day: str = "2023
     ff = footfall(spark, data_dir, config)
     path = _out(ff, output, "s1mm_trace")
     rows = L.load_signal_trace(ff.inputs("signal_trace"), first_day, last_day)
-    sinks.write_partitions(rows, path, ["part_date"])
+    sinks.reload_partitions(rows, path, "part_date", first_day, last_day)
     return spark.read.schema(rows.schema).parquet(path).where(F.col("part_date").between(first_day, last_day))
 
 
+def merge_daily_traces(spark: SparkSession, deliveries: str, output: str, first_day: str | None = None,
+                       last_day: str | None = None) -> DataFrame:
+    """Merge connection tables delivered per day into ``output``, partitioned by ``part_date``.
+
+    ``deliveries`` is a folder of Parquet tables whose names end in their day (``yyyyMMdd``).
+    The days ``first_day..last_day``, by default all that are there, are replaced; a day
+    without a table has no rows.
+    """
+    tables = {m[1]: f"{deliveries.rstrip('/')}/{m[0]}" for m in (
+        re.match(r".*?([0-9]{8})(?:\.parquet)?$", name) for name in children(spark, deliveries)) if m}
+    first, last = first_day or min(tables, default=""), last_day or max(tables, default="")
+    rows = L.merge_daily_traces(spark, [path for day, path in sorted(tables.items()) if first <= day <= last])
+    sinks.reload_partitions(rows, output, "part_date", first, last)
+    return spark.read.schema(rows.schema).parquet(output).where(F.col("part_date").between(first, last))
+
+
+def load_malls(spark: SparkSession, file: str, output: str) -> DataFrame:
+    """Load the mall list from its comma-separated file into the typed table ``output``."""
+    rows = L.load_malls(spark, file)
+    sinks.write_table(rows, output)
+    return spark.read.schema(rows.schema).parquet(output)
+
+
 def trace_partition_audit(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Rows and distinct users per delivery day of the connection table."""
     return L.trace_partition_audit(footfall(spark, data_dir, config).inputs("signal_trace"))
@@ -705,7 +730,7 @@ def _load_month(spark, data_dir, table, stored, month, output, config):
     ff = footfall(spark, data_dir, config)
     rows = L.load_month(ff.inputs(table), month)
     path = _out(ff, output, stored)
-    sinks.write_partitions(rows, path, ["part_month"])
+    sinks.reload_partitions(rows, path, "part_month", month, month)
     return spark.read.schema(rows.schema).parquet(path).where(F.col("part_month") == month).select(*rows.columns)
 
 

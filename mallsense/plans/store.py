@@ -46,6 +46,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if there is no such folder."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (through the Hadoop file system, so it works on any cluster store)."""
     fs, p = _fs(spark, path)

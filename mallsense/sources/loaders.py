@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pyspark.sql import SparkSession
 
 from mallsense.schemas import (CALL_CELL_DAILY_COLUMNS, CALL_CELL_DAILY_FILE, CUSTOMER_FIELDS, FAMILY_FILE,
-                               SIGNAL_FILE, SIGNAL_TRACE)
+                               MALL_LIST, SIGNAL_FILE, SIGNAL_TRACE)
 
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -150,12 +151,16 @@ def load_signalling_files(spark: SparkSession, path: str) -> DataFrame:
     return raw.withColumnRenamed("day", "part_date").select(*[f.name for f in SIGNAL_TRACE.fields])
 
 
-def consolidate_days(tables: list[DataFrame]) -> DataFrame:
-    """Per-day connection tables as one table, matched by column name."""
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
+def merge_daily_traces(spark: SparkSession, tables: list[str]) -> DataFrame:
+    """Connection tables delivered per day (with ``day`` for ``part_date``) as one, matched by column name.
+
+    All rows pass through as they are. Without tables the result is empty.
+    """
+    if not tables:
+        return spark.createDataFrame([], SIGNAL_TRACE)
+    fields = [T.StructField("day", f.dataType) if f.name == "part_date" else f for f in SIGNAL_TRACE.fields]
+    rows = spark.read.schema(T.StructType(fields)).parquet(*tables)
+    return rows.withColumnRenamed("day", "part_date").select(*SIGNAL_TRACE.fieldNames())
 
 
 def load_call_cell_daily(spark: SparkSession, path: str) -> DataFrame:
@@ -187,9 +192,10 @@ def parse_cell_csv(lines: DataFrame) -> DataFrame:
 
 
 def load_malls(spark: SparkSession, path: str) -> DataFrame:
-    """The main-mall CSV (with a header row) with its fixed schema."""
-    from mallsense.schemas import MALL_LIST
-    return read_delimited(spark, path, MALL_LIST, sep=",", header=True)
+    """Malls of a comma-separated file with a header; texts exactly as written, an empty one as ``''``."""
+    raw = spark.read.schema(MALL_LIST).option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    return raw.select(*(F.coalesce(F.col(f.name), F.lit("")).alias(f.name) if f.dataType == T.StringType() else f.name
+                        for f in MALL_LIST.fields))
 
 
 def partition_profile(df: DataFrame, keys: list[str], user_col: str = "userid") -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mallsense.plans.store import path_exists
+
 
 def conform(df: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Select the schema's columns by name, cast to the declared types."""
@@ -27,6 +29,18 @@ def write_partitions(df: DataFrame, path: str, keys: list[str], schema=None) ->
      .partitionBy(*keys).parquet(path))
 
 
+def reload_partitions(df: DataFrame, path: str, key: str, first: str, last: str) -> None:
+    """Replace the partitions ``first..last`` of a table by the rows of ``df``; those without new rows become empty."""
+    def values(rows: DataFrame) -> set[str]:
+        return {r[0] for r in rows.where(F.col(key).between(first, last)).select(key).distinct().collect()}
+
+    spark = df.sparkSession
+    stored = values(spark.read.schema(df.schema).parquet(path)) if path_exists(spark, path) else set()
+    write_partitions(df, path, [key])
+    for value in sorted(stored - values(df)) if stored else []:
+        df.drop(key).limit(0).write.mode("overwrite").parquet(f"{path}/{key}={value}")
+
+
 def write_table(df: DataFrame, path: str, schema=None) -> None:
     """Replace a whole unpartitioned Parquet table."""
     if schema is not None:

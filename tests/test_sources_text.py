@@ -5,6 +5,7 @@ from mallsense.functions.conditions import condition_column, parse_condition
 from mallsense.functions.periods import calendar, period_of, staff_threshold
 from mallsense.functions.ranking import global_row_number, grouped_row_number
 from mallsense.operators.text import character_counts, extract_payments
+from mallsense.plans import jobs
 from mallsense.sources import loaders as L
 from mallsense.sources import sinks
 
@@ -135,3 +136,37 @@ def test_raw_file_round_trips(spark, scratch):
     cells = spark.createDataFrame([(",".join(["x"] * 7 + ["2301"] + ["x"] * 4 + ["126.5", "45.8", "C1"]),),
                                    ("short,line",)], "value string")
     assert [(r["baseid"], r["city"]) for r in L.parse_cell_csv(cells).collect()] == [("C1", "2301")]
+
+
+def test_merged_days_replace_only_their_range(spark, scratch):
+    def deliver(day, *users):
+        rows = [(None, None, u, "b", None, 1, 2, None, day) for u in users]
+        schema = ("iccid1 string, iccid2 string, userid string, baseid string, basein string, startt bigint, "
+                  "endt bigint, level int, day string")
+        # Columns in another order, as deliveries may have them.
+        spark.createDataFrame(rows, schema).select("day", "userid", "baseid", "startt", "endt", "level", "iccid1", "iccid2",
+                                                   "basein").write.mode("overwrite").parquet(f"{scratch}/in/trace_{day}")
+
+    def stored():
+        return sorted((r.part_date, r.userid) for r in spark.read.schema("userid string, part_date string").parquet(
+            f"{scratch}/out").collect())
+
+    deliver("20230228", "a", "a")
+    deliver("20230302", "b")
+    for _ in range(2):
+        jobs.merge_daily_traces(spark, f"{scratch}/in", f"{scratch}/out")
+        assert stored() == [("20230228", "a"), ("20230228", "a"), ("20230302", "b")]
+    deliver("20230302")  # delivered again, now without rows
+    got = jobs.merge_daily_traces(spark, f"{scratch}/in", f"{scratch}/out", "20230301", "20230305")
+    assert got.count() == 0 and stored() == [("20230228", "a"), ("20230228", "a")]
+
+
+def test_mall_file_keeps_texts_exactly(spark, scratch):
+    # A made-up file with a comma, quotes, a line break, blanks and empty fields.
+    with open(f"{scratch}/malls.csv", "w", encoding="utf-8") as f:
+        f.write('store,labels,addr,lng,lat,lnum,label2,label3,area\n'
+                '"A, ""B""",x," two\nlines ",126.5,45.25,3,, c ,\n"A, ""B""",x,,126.5,45.25,,"",c,Center\n')
+    got = [tuple(r) for r in jobs.load_malls(spark, f"{scratch}/malls.csv", f"{scratch}/malls").collect()]
+    assert sorted(got, key=lambda r: r[2]) == [
+        ('A, "B"', "x", "", 126.5, 45.25, None, "", "c", "Center"),
+        ('A, "B"', "x", " two\nlines ", 126.5, 45.25, 3, "", " c ", "")]
