@@ -159,7 +159,14 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` (with doc_id, source, text) mixed: each row as often as the mix takes it, or not at all."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id"), F.col("source"), n_words(F.col("text")).alias("size"))
-    return mix_sources(rows).select("row", F.explode(F.sequence(F.lit(0), F.col("copies"))).alias("copy")).where(
-        "copy > 0").select("row.*")
+    """``docs`` (with doc_id, source, text) mixed: each row as often as the mix takes it, or not at all.
+
+    Only sizes are dealt and rounded; texts meet their number of copies in one join. Rows of
+    equal id, source and text count as one document of their joint size, so all are taken equally often.
+    """
+    same = F.struct("doc_id", "source", F.xxhash64("text").alias("text")).alias("same")  # nulls in a struct are equal
+    sizes = docs.select(same, "doc_id", "source", n_words(F.col("text")).alias("size")).groupBy(
+        "same", "doc_id", "source").agg(F.sum("size").alias("size"))
+    copies = mix_sources(stored(sizes, "sizes")).where("copies > 0").select("same", "copies")
+    return docs.select(same, F.struct("*").alias("row")).join(copies, "same").select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

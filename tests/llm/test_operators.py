@@ -179,6 +179,20 @@ def test_mixing_meets_targets_and_reruns_agree(spark, monkeypatch):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_repeated_documents_meet_targets(spark, docs):
+    # ``docs`` has null ids, sources and texts, and one row twice.
+    rows = docs.union(docs.where("doc_id = 15"))
+    got = mixing.repeat_documents(rows)
+    assert got.columns == docs.columns
+    counts = collections.Counter(map(tuple, got.collect()))
+    assert max(counts.values()) <= 6 and counts.keys() <= set(map(tuple, docs.collect()))
+    words = {s: sum(len(WORD.findall(r[1] or "")) for r in rows.collect() if r[2] == s) for s in ("s0", "s1", "s2", None)}
+    taken = {s: sum(n * len(WORD.findall(r[1] or "")) for r, n in counts.items() if r[2] == s) for s in words}
+    targets = {r.source: r.target for r in mixing.source_targets(
+        rows.select("source", mixing.n_words(F.col("text")).alias("size"))).collect()}
+    assert all(abs(taken[s] - targets[s]) <= 120 and taken[s] <= 3 * words[s] for s in words)
+
+
 def test_chats_read_back(spark):
     # Made-up turns, some with the template's control strings.
     turns = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", "<|im_start|>assistant <\\|x"), (1, 2, "assistant", "|> é🙂 <"),
