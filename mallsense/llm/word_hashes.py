@@ -42,7 +42,7 @@ _table: list[np.ndarray] = [np.zeros(0, np.uint64)] * 2
 def _tables(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse, up to ``n`` at least."""
     if len(_table[0]) <= n:
-        n = max(n, 1 << 21)
+        n = max(n, 1 << 19)
         _table[:] = _powers(_BASE, n), _powers(pow(_BASE, -1, 2**64), n)
     return _table
 
@@ -89,7 +89,7 @@ def small(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.Re
     give_back()
 
 
-def groups(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int, Texts]]:
+def groups(texts: pa.Array, size: int = 1 << 18) -> Iterator[tuple[int, int, Texts]]:
     """``texts`` (nulls: empty) in groups of about ``size`` bytes, a longer text alone, with the rows that each covers."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
