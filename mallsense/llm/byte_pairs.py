@@ -75,6 +75,10 @@ class Codec:
         tokens = map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())
         return b"".join(tokens).decode("utf-8", "replace")
 
+    def forget(self) -> None:
+        """Drop what was learnt from texts, which the worker's next tasks may have no use for."""
+        self.units.units, self.units.pieces, self.fragments = {}, {}, {}
+
 
 @lru_cache(maxsize=2)
 def codec(tokenizer_file: str) -> Codec:
@@ -94,6 +98,8 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
                      pa.array(list(map(own.decode, ids)), pa.string())], ["doc_id", "n_tokens", "ids", "decoded"])
+        own.forget()
+        give_back()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(coded, "doc_id long, n_tokens long, ids binary, decoded string")

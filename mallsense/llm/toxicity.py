@@ -176,6 +176,7 @@ def keep_civil(docs: DataFrame, classifier: Classifier) -> DataFrame:
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array([classifier.score(t.as_py() or "") < 0.5 for t in batch.column(place)], pa.bool_()))
+        classifier.seen.clear()
         give_back()
 
     return docs.mapInArrow(kept, docs.schema)
