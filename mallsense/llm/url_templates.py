@@ -2,13 +2,13 @@
 
 1. Each path is cut into segments. A segment with a digit, an extension or more than 20
    characters varies from page to page and becomes ``*``; so does any other that stands at a
-   place where its host has more than ``BRANCHES`` different ones. The segments up to a
-   place are a node of the host's tree.
-2. Pages that a rule has judged are the labels. A node's share of blocked pages is smoothed
-   towards that of its parent with the weight of ``PRIOR`` pages, so a branch that differs
-   little from its siblings, or has few labels, is merged with them.
-3. A page is blocked if the deepest node of its template has a smoothed share above
-   ``REJECT``; hosts without labels start from an even chance of ``BASE`` and are allowed.
+   place where its host has more than ``BRANCHES`` different ones. Segments that a rule names
+   stay, as its verdicts hold for their branch only. The segments up to a place are a node of
+   the host's tree.
+2. Pages that a rule has judged are the labels. A node's share of blocked pages is taken over
+   all pages below it, where each page without a label, and ``PRIOR`` more, count as blocked
+   with a chance of ``BASE``. So labels say nothing about other branches, however many they are.
+3. A page is blocked if the node of its template has a share above ``REJECT``.
 
 A url that is null or has no ``://`` has an empty host and path, which no rule fits and the
 tree allows. All pages of a table stay, repeated ones too.
@@ -45,32 +45,39 @@ def rule_of(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Co
     return F.greatest(*fitting) if len(fitting) > 1 else fitting[0]
 
 
+def named_segments(rules: list[tuple[str, str, str]]) -> Column:
+    """The segments in the paths of ``rules``, each as its place, a slash and the segment."""
+    named = {f"{i}/{s}" for _, _, path in rules for i, s in enumerate(filter(None, path.split("/")))}
+    return F.array(*map(F.lit, sorted(named))).cast("array<string>")
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
     """Per row of ``pages`` (page_id, url): host, path, rule, verdict and the template it was judged by."""
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     varies = lambda s: s.rlike("[0-9]|[.]") | (F.length(s) > 20)
-    shape = F.transform(F.filter(F.split("path", "/"), lambda s: s != ""), lambda s: F.when(varies(s), "*").otherwise(s))
+    named = lambda s, i: F.array_contains(named_segments(rules), F.concat(i.cast("string"), F.lit("/"), s))
+    shape = F.transform(F.filter(F.split("path", "/"), lambda s: s != ""),
+                        lambda s, i: F.when(varies(s) & ~named(s, i), "*").otherwise(s))
     judged = urls.withColumns({"fit": rule_of(F.col("host"), F.col("path"), rules), "shape": shape})
 
     # From here to the verdicts there is one row per host and shape, not per page.
     shapes = judged.groupBy("host", "shape").agg(
-        F.count("fit").alias("labels"), F.count_if(F.col("fit.verdict") == "block").alias("blocked"))
+        F.count("*").alias("pages"), F.count("fit").alias("labels"), F.count_if(F.col("fit.verdict") == "block").alias("blocked"))
     segments = shapes.select("host", "shape", F.posexplode("shape").alias("place", "segment"))
     crowded = segments.groupBy("host", "place").agg(F.count_distinct("segment").alias("branches")).where(
         F.col("branches") > BRANCHES).groupBy("host").agg(F.collect_set("place").alias("crowded"))
-    template = F.transform("shape", lambda s, i: F.when(F.array_contains("crowded", i), "*").otherwise(s))
+    template = F.transform("shape", lambda s, i: F.when(F.array_contains("crowded", i) & ~named(s, i), "*").otherwise(s))
     templates = shapes.join(crowded, "host", "left").withColumn(
         "template", F.when(F.col("crowded").isNull(), F.col("shape")).otherwise(template))
 
-    # Every node on the way from the host to the template, by depth.
-    nodes = templates.select("host", "template", "labels", "blocked", F.explode(
-        F.sequence(F.lit(0), F.size("template"))).alias("depth")).withColumn("node", F.slice("template", 1, F.col("depth")))
-    counted = nodes.groupBy("host", "node").agg(F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked"))
-    ways = nodes.select("host", "template", "depth", "node").distinct().join(counted, ["host", "node"]).groupBy(
-        "host", "template").agg(F.sort_array(F.collect_list(F.struct("depth", "labels", "blocked"))).alias("way"))
-    share = F.aggregate("way", F.lit(BASE), lambda above, x: (x["blocked"] + PRIOR * above) / (x["labels"] + PRIOR))
-    verdicts = templates.select("host", "shape", "template").join(
-        ways.select("host", "template", share.alias("share")), ["host", "template"])
+    # Every node on the way from the host to the template.
+    nodes = templates.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("template")))).withColumn(
+        "node", F.slice("template", 1, F.col("depth")))
+    counted = nodes.groupBy("host", "node").agg(*[F.sum(c).alias(c) for c in ("pages", "labels", "blocked")])
+    unknown = F.col("pages") - F.col("labels") + PRIOR
+    shares = counted.select("host", F.col("node").alias("template"),
+                            ((F.col("blocked") + BASE * unknown) / (F.col("labels") + unknown)).alias("share"))
+    verdicts = templates.select("host", "shape", "template").join(shares, ["host", "template"])
     return judged.join(verdicts, ["host", "shape"]).select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce("fit.verdict", F.when(F.col("share") > REJECT, "block").otherwise("allow")).alias("verdict"),

@@ -221,7 +221,23 @@ def test_url_rules_and_templates(spark):
         ("net", "/fr/", "net/fr/"), ("h.net", "/es/2/", "net/es/")]
     assert got[2].verdict == "block" and got[1].verdict == "allow"
     last = got[len(urls + blocked) - 1]
-    assert last.rule is None and last.verdict == "block"  # a branch of a host that is blocked throughout
+    assert last.rule is None and last.verdict == "allow"  # a branch that no rule has judged, whatever its siblings are
+
+
+@pytest.mark.parametrize("size", [1, 30])
+def test_url_labels_do_not_reach_other_branches(spark, size):
+    branches = [f"b{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]  # so many that they share a template
+    urls = [f"http://{host}.net/{branch}/{i}" for i in range(size) for host, own in (("few", ["en", "de"]), ("many", branches))
+            for branch in ["es", "fr", "es", "fr", *own]]
+    got = url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    assert {(r.rule is None, r.verdict) for r in got.collect()} == {(True, "allow"), (False, "block")}
+
+
+def test_url_branch_with_labels_is_judged_by_them(spark):
+    urls = [f"http://a.net/es/{i}" for i in range(60)] + [f"http://a.net/en/{i}" for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://a.net/es", "http://a.net/"])), "page_id long, url string")
+    got = {r.page_id: r for r in url_templates.judge_urls(pages).collect()}
+    assert [(got[i].rule, got[i].verdict) for i in (120, 121)] == [(None, "block"), (None, "allow")]
 
 
 def test_toxicity_learns_words_and_not_groups(spark):
