@@ -4,12 +4,20 @@ A tree splits the vectors again and again at the median of their projections on
 direction, until a leaf holds about ``LEAF`` of them. Vectors close to a split go both ways
 (spill). Those that meet in a leaf are compared exactly, in double precision; two that are
 alike are rarely apart in all trees. Medians come from a sample of ``SAMPLE`` vectors; where
-it has run out, splits are at zero. All vectors are indexed, and there are more trees the
-deeper they are, so that recall holds as the data grows.
+it has run out, splits are at zero. All vectors are indexed.
+
+Splits through a group of near copies tear it apart, as its members differ in all directions
+alike. Where vectors have more links than a leaf has room for, by the sample, they are
+therefore compared around a centre too: a vector whose cosine with the centre is high enough
+for a link meets everything within twice that angle, and so all that it is linked with.
+
+For the others, up to ``QUERIES`` sampled vectors, half of them those with the most links, are
+compared with all vectors, and trees are added until they find ``RECALL`` of these links, or
+of ``PAIRS`` of them.
 
 Equal vectors are one member with a count. A pair counts in the first leaf that it shares
 and nowhere else, so leaves return a count and a link per vector, never pairs. A leaf that
-is much too large, as around many near copies, is compared in blocks.
+is much too large, as around a centre, is compared in blocks.
 
 Vectors that are null, zero or have null or non-finite components are linked with nothing.
 Vectors of unequal length are never compared.
@@ -31,6 +39,9 @@ LEAF = 300
 SAMPLE = 20_000
 SPILL = 0.08
 BLOCK = 3_000
+QUERIES = 400
+PAIRS = 50_000
+RECALL = 0.97
 
 
 class Tree:
@@ -67,6 +78,56 @@ class Tree:
         return rows, nodes
 
 
+class Centres:
+    """Centres of the groups in which vectors have more links than a leaf has room for."""
+
+    def __init__(self, sample: np.ndarray, most: float, least: float):
+        """``most`` is the number of links within ``sample`` that trees can do with."""
+        self.links = np.concatenate([np.zeros(0, np.int64), *(
+            (sample[i:i + 512] @ sample.T >= least).sum(1) - 1 for i in range(0, len(sample), 512))])
+        self.reach = 2 * least * least - 1 - 1e-9 if least > 0 else -2.0
+        self.covered = np.zeros(len(sample), bool)
+        centres = []
+        for i in np.argsort(-self.links, kind="stable").tolist():
+            if self.links[i] <= most:
+                break
+            if not self.covered[i]:
+                centre = units(sample[sample @ sample[i] >= least].mean(0, keepdims=True))[0]
+                if centre @ sample[i] < least:
+                    centre = sample[i]
+                centres.append(centre)
+                self.covered |= sample @ centre >= least
+                self.covered[i] = True
+        self.centres = np.array(centres).reshape(-1, sample.shape[1])
+
+    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``vectors`` and the centres within reach."""
+        return np.nonzero(vectors @ self.centres.T >= self.reach)
+
+
+def enough_trees(depth: int, sample: np.ndarray, queries: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> list[Tree]:
+    """Trees that find ``RECALL`` of ``pairs``, the numbers of ``queries`` and the vectors linked with them.
+
+    Both the share of all pairs and the mean share of a query count.
+    """
+    query, linked = pairs
+    apart = np.ones(len(query), bool)
+    own = np.bincount(query, minlength=len(queries))
+    trees: list[Tree] = []
+    while True:
+        trees.append(Tree(len(trees) + 1, depth, sample))
+        if not depth:
+            return trees
+        rows, nodes = trees[-1].leaves(queries)
+        reached = np.unique((rows << 40) + nodes)
+        rows, nodes = trees[-1].leaves(linked)
+        apart[rows[np.isin((query[rows] << 40) + nodes, reached)]] = False
+        lost = np.bincount(query[apart], minlength=len(queries))
+        if len(trees) >= depth + 3 and max(lost.sum() / max(1, own.sum()), (lost / np.maximum(own, 1)).sum() / max(
+                1, (own > 0).sum())) <= 1 - RECALL:
+            return trees
+
+
 def units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -96,7 +157,8 @@ def compare_leaf(code: int, ids: np.ndarray, counts: np.ndarray, vectors: np.nda
             others = np.flatnonzero(row[i + 1:]) + i + 1
             if between is not None:
                 others = others[between[others] != between[i]]
-            others = others[~(met[others] & met[i]).any(1)]
+            if len(columns):
+                others = others[~(met[others] & met[i]).any(1)]
             if not len(others):
                 continue
             links[i] += counts[others].sum()
@@ -136,16 +198,33 @@ def _forest(members: DataFrame, width: int, least: float) -> DataFrame:
     """Rows (first, links, root) from the leaves of all trees over vectors of one length."""
     n = members.count()
     depth = max(0, int(np.ceil(np.log2(max(1, n / LEAF)))))
-    sample = members.orderBy(F.xxhash64("first")).limit(SAMPLE).select("embedding").toArrow()
-    flat = sample["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    trees = [Tree(t, depth, units(flat)) for t in range(depth + 3 if depth else 1)]
+    arrow = members.orderBy(F.xxhash64("first")).limit(SAMPLE).select("embedding").toArrow()
+    sample = units(arrow["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, width))
+    centres = Centres(sample, LEAF * len(sample) / n if depth else n, least)
+    others = np.flatnonzero(~centres.covered)
+    densest = others[np.argsort(-centres.links[others], kind="stable")[:QUERIES // 2]]
+    queries = sample[np.union1d(densest, others[:QUERIES // 2])]
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = units(batch["embedding"].flatten().to_numpy().reshape(-1, width))
+            cosines = queries @ own.T
+            query, row = np.nonzero((cosines >= least) & (cosines < 1 - 1e-12))
+            yield pa.RecordBatch.from_arrays([pa.array(query), pa.array([v.tobytes() for v in own[row]], pa.binary())],
+                                             ["query", "vector"])
+
+    found = members.select("embedding").mapInArrow(linked, "query long, vector binary").orderBy(
+        F.xxhash64("vector")).limit(PAIRS).toArrow() if depth else None
+    pairs = (found["query"].to_numpy(), np.frombuffer(b"".join(found["vector"].to_pylist())).reshape(-1, width)
+             ) if depth else (np.zeros(0, np.int64), sample[:0])
+    forest = [centres, *enough_trees(depth, sample, queries, pairs)]
 
     def grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 own = part["embedding"].flatten().to_numpy().reshape(-1, width)
-                found = [tree.leaves(units(own)) for tree in trees]
+                found = [tree.leaves(units(own)) for tree in forest]
                 rows = np.concatenate([r for r, _ in found])
                 codes = np.concatenate([(t << 48) + leaves for t, (_, leaves) in enumerate(found)])
                 order = np.lexsort([codes, rows])

@@ -163,6 +163,20 @@ def test_vector_forest_against_brute_force(spark, monkeypatch):
     assert all(got[i].component_id == 0 for i in range(30))
 
 
+def test_vector_forest_finds_links_within_a_large_group(spark):
+    chances = np.random.default_rng(6)
+    vectors = chances.normal(size=(12_000, 64))
+    vectors[:4000] = vectors[0] + chances.normal(size=(4000, 64)) * 0.2 * np.linalg.norm(vectors[0]) / 8
+    vectors[4000:8000] = np.repeat(vectors[4000:5000], 4, 0) + chances.normal(size=(4000, 64)) * 0.2
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_forest.linked_vectors(rows).collect()}
+    found = np.array([got[i] for i in range(len(vectors))])
+    unit = vector_forest.units(vectors)
+    links = np.concatenate([(unit[i:i + 1000] @ unit.T >= 0.95).sum(1) - 1 for i in range(0, len(unit), 1000)])
+    assert (found <= links).all() and links[:4000].mean() > 2000
+    assert found[:4000].sum() >= 0.99 * links[:4000].sum() and found[4000:].sum() >= 0.95 * links[4000:].sum()
+
+
 def test_mixing_meets_targets_and_reruns_agree(spark, monkeypatch):
     monkeypatch.setattr(mixing, "GROUP", 20)
     monkeypatch.setattr(mixing, "FAN", 2)
