@@ -20,7 +20,9 @@ and nowhere else, so leaves return a count and a link per vector, never pairs. A
 is much too large, as around a centre, is compared in blocks.
 
 Vectors that are null, zero or have null or non-finite components are linked with nothing.
-Vectors of unequal length are never compared.
+Vectors of unequal length are never compared. A vector without an id is linked like others, but
+never names a component, unless none of its vectors has an id; those are all kept. Members are
+told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -177,28 +179,30 @@ def linked_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(
         "embedding", lambda x: x != 0)
     members = stored(rows.where(sound).groupBy("embedding").agg(
-        F.min("vec_id").alias("first"), F.count("*").alias("copies")).where("first is not null"), "vectors")
+        F.min("vec_id").alias("least"), F.count("*").alias("copies")).withColumn("member", F.xxhash64("embedding")), "vectors")
     widths = [r[0] for r in members.groupBy(F.size("embedding")).count().orderBy(F.desc("count")).collect()]
-    counts = stored(members.select("first", F.lit(0).cast("long").alias("links"), F.col("first").alias("root")).limit(0), "none")
+    counts = stored(members.select("member", F.lit(0).cast("long").alias("links"), F.col("member").alias("root")).limit(0), "none")
     for width in widths:
         counts = counts.union(_forest(members.where(F.size("embedding") == width), width, least))
     counts = stored(counts, "leaf-links")
-    groups = components(counts.select(F.col("first").alias("a"), F.col("root").alias("b")))
-    found = members.join(counts.groupBy("first").agg(F.sum("links").alias("links")), "first", "left").join(
-        groups, F.col("first") == F.col("node"), "left").select(
+    groups = components(counts.select(F.col("member").alias("a"), F.col("root").alias("b")))
+    found = members.join(counts.groupBy("member").agg(F.sum("links").alias("links")), "member", "left").join(
+        groups, F.col("member") == F.col("node"), "left").select(
         F.col("embedding").alias("same"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("root", "first").alias("root"))
+        F.coalesce("root", "member").alias("root"), "least")
+    names = found.groupBy("root").agg(F.min("least").alias("name"))
+    found = found.drop("least").join(names, "root")
+    component = F.coalesce("name", "vec_id")
     return rows.join(found, F.col("embedding") == F.col("same"), "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("root", "vec_id").alias("component_id"),
-        (F.coalesce("root", "vec_id") == F.col("vec_id")).alias("kept"))
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"))
 
 
 def _forest(members: DataFrame, width: int, least: float) -> DataFrame:
-    """Rows (first, links, root) from the leaves of all trees over vectors of one length."""
+    """Rows (member, links, root) from the leaves of all trees over vectors of one length."""
     n = members.count()
     depth = max(0, int(np.ceil(np.log2(max(1, n / LEAF)))))
-    arrow = members.orderBy(F.xxhash64("first")).limit(SAMPLE).select("embedding").toArrow()
+    arrow = members.orderBy(F.xxhash64("member")).limit(SAMPLE).select("embedding").toArrow()
     sample = units(arrow["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, width))
     centres = Centres(sample, LEAF * len(sample) / n if depth else n, least)
     others = np.flatnonzero(~centres.covered)
@@ -234,8 +238,8 @@ def _forest(members: DataFrame, width: int, least: float) -> DataFrame:
                 raw = pa.array([v.tobytes() for v in own], pa.binary())
                 take = pa.array(rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes), part["first"].take(take), part["copies"].take(take), raw.take(take),
-                     all_codes.take(take)], ["leaf", "first", "copies", "vector", "leaves"])
+                    [pa.array(codes), part["member"].take(take), part["copies"].take(take), raw.take(take),
+                     all_codes.take(take)], ["leaf", "member", "copies", "vector", "leaves"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, []
@@ -248,23 +252,23 @@ def _forest(members: DataFrame, width: int, least: float) -> DataFrame:
                 [np.frombuffer(c, np.int64) for c in codes], least, np.array(own) if key[1] != key[2] else None)
             some = links > 0
             return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(root[some])],
-                                              ["first", "links", "root"])
+                                              ["member", "links", "root"])
 
         for batch in batches:
-            for *new, first, copies, vector, codes, own in zip(*(batch[c].to_pylist() for c in (
-                    "leaf", "i", "j", "first", "copies", "vector", "leaves", "own"))):
+            for *new, member, copies, vector, codes, own in zip(*(batch[c].to_pylist() for c in (
+                    "leaf", "i", "j", "member", "copies", "vector", "leaves", "own"))):
                 if new != key:
                     if len(held) > 1:
                         yield found()
                     key, held = new, []
-                held.append((first, copies, vector, codes, own))
+                held.append((member, copies, vector, codes, own))
         if len(held) > 1:
             yield found()
 
-    dealt = stored(members.mapInArrow(grown, "leaf long, first long, copies long, vector binary, leaves binary"), "leaves")
+    dealt = stored(members.mapInArrow(grown, "leaf long, member long, copies long, vector binary, leaves binary"), "leaves")
     sizes = dealt.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    blocks = dealt.join(sizes, "leaf").withColumn("own", F.pmod(F.xxhash64("first"), "blocks").cast("int")).withColumn(
+    blocks = dealt.join(sizes, "leaf").withColumn("own", F.pmod(F.xxhash64("member"), "blocks").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-    return blocks.repartition("leaf", "i", "j").sortWithinPartitions("leaf", "i", "j", "first").mapInArrow(
-        compared, "first long, links long, root long")
+    return blocks.repartition("leaf", "i", "j").sortWithinPartitions("leaf", "i", "j", "member").mapInArrow(
+        compared, "member long, links long, root long")

@@ -177,6 +177,14 @@ def test_vector_forest_finds_links_within_a_large_group(spark):
     assert found[:4000].sum() >= 0.99 * links[:4000].sum() and found[4000:].sum() >= 0.95 * links[4000:].sum()
 
 
+def test_vectors_without_ids_are_linked(spark):
+    rows = [(None, [1.0, 0.0]), (7, [1.0, 0.1]), (5, [1.0, 0.2]), (None, [0.0, 1.0]), (None, [-1.0, 0.0]), (None, [-1.0, 0.1])]
+    got = vector_forest.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (None, 2, 5, False), (7, 2, 5, False), (5, 2, 5, True), (None, 0, None, True), (None, 1, None, True),
+        (None, 1, None, True)]))
+
+
 def test_mixing_meets_targets_and_reruns_agree(spark, monkeypatch):
     monkeypatch.setattr(mixing, "GROUP", 20)
     monkeypatch.setattr(mixing, "FAN", 2)
