@@ -8,7 +8,9 @@
 2. Pages that a rule has judged are the labels. A node's share of blocked pages is taken over
    all pages below it, where each page without a label, and ``PRIOR`` more, count as blocked
    with a chance of ``BASE``. So labels say nothing about other branches, however many they are.
-3. A page is blocked if the node of its template has a share above ``REJECT``.
+3. Siblings with labels are put in order of their shares, and neighbours that don't differ
+   significantly are merged: their pages are added up, so sparse branches reach a verdict together.
+4. A page is blocked if the node of its template has a share above ``REJECT``.
 
 A url that is null or has no ``://`` has an empty host and path, which no rule fits and the
 tree allows. All pages of a table stay, repeated ones too.
@@ -26,6 +28,8 @@ BRANCHES = 50
 PRIOR = 5.0
 REJECT = 0.8
 BASE = 0.1
+#: Chi-squared with one degree of freedom above which two shares differ, at 5%.
+DIFFER = 3.84
 
 
 def host_of(url: Column) -> Column:
@@ -51,6 +55,27 @@ def named_segments(rules: list[tuple[str, str, str]]) -> Column:
     return F.array(*map(F.lit, sorted(named))).cast("array<string>")
 
 
+def alike(a: Column, b: Column) -> Column:
+    """Whether two nodes' shares of blocked pages pass for equal, by a chi-squared test with Yates's correction."""
+    pages, blocked = a["pages"] + b["pages"], a["blocked"] + b["blocked"]
+    apart = F.greatest(F.abs(a["blocked"] * b["pages"] - b["blocked"] * a["pages"]) - pages / 2, F.lit(0.0))
+    return pages * apart * apart <= DIFFER * blocked * (pages - blocked) * a["pages"] * b["pages"]
+
+
+def merged(siblings: Column) -> Column:
+    """Groups (pages, blocked, nodes) of ``siblings`` (share, node, pages, blocked), which are in order."""
+
+    def step(groups: Column, x: Column) -> Column:
+        last, before = F.get(groups, F.size(groups) - 1), F.slice(groups, F.lit(1), F.greatest(F.size(groups) - 1, F.lit(0)))
+        group = lambda pages, blocked, nodes: F.array(F.struct(pages.alias("pages"), blocked.alias("blocked"), nodes.alias("nodes")))
+        return F.when(alike(last, x), F.concat(before, group(
+            last["pages"] + x["pages"], last["blocked"] + x["blocked"], F.concat(last["nodes"], F.array(x["node"]))))).otherwise(
+            F.concat(groups, group(x["pages"], x["blocked"], F.array(x["node"]))))
+
+    none = F.array().cast("array<struct<pages:double,blocked:double,nodes:array<array<string>>>>")
+    return F.aggregate(siblings, none, step)
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
     """Per row of ``pages`` (page_id, url): host, path, rule, verdict and the template it was judged by."""
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
@@ -74,10 +99,17 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     nodes = templates.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("template")))).withColumn(
         "node", F.slice("template", 1, F.col("depth")))
     counted = nodes.groupBy("host", "node").agg(*[F.sum(c).alias(c) for c in ("pages", "labels", "blocked")])
-    unknown = F.col("pages") - F.col("labels") + PRIOR
-    shares = counted.select("host", F.col("node").alias("template"),
-                            ((F.col("blocked") + BASE * unknown) / (F.col("labels") + unknown)).alias("share"))
-    verdicts = templates.select("host", "shape", "template").join(shares, ["host", "template"])
+    # A parent has few children, as crowded places have one template.
+    pages, blocked = F.col("pages").cast("double"), F.col("blocked") + BASE * (F.col("pages") - F.col("labels"))
+    depth = F.size("node")
+    siblings = counted.where("labels > 0").groupBy(
+        "host", depth.alias("depth"), F.slice("node", F.lit(1), F.greatest(depth - 1, F.lit(0))).alias("parent")).agg(
+        F.sort_array(F.collect_list(F.struct((blocked / pages).alias("share"), "node", pages.alias("pages"),
+                                             blocked.alias("blocked")))).alias("siblings"))
+    groups = siblings.select("host", F.explode(merged(F.col("siblings"))).alias("group"))
+    shares = groups.select("host", F.explode("group.nodes").alias("template"), (
+        (F.col("group.blocked") + BASE * PRIOR) / (F.col("group.pages") + PRIOR)).alias("share"))
+    verdicts = templates.select("host", "shape", "template").join(shares, ["host", "template"], "left").fillna(BASE, "share")
     return judged.join(verdicts, ["host", "shape"]).select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce("fit.verdict", F.when(F.col("share") > REJECT, "block").otherwise("allow")).alias("verdict"),

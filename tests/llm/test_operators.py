@@ -262,6 +262,16 @@ def test_url_branch_with_labels_is_judged_by_them(spark):
     assert [(got[i].rule, got[i].verdict) for i in (120, 121)] == [(None, "block"), (None, "allow")]
 
 
+def test_url_branches_that_are_alike_are_judged_together(spark):
+    # /es and /fr have too few labels each; /ok differs from them.
+    rules = [("block", "net", "/es/"), ("block", "net", "/fr/"), ("allow", "net", "/ok/")]
+    urls = [f"http://a.net/{b}/{i}" for b in ("es", "fr", "ok") for i in range(15)]
+    urls += ["http://a.net/es", "http://a.net/fr", "http://a.net/ok", "http://a.net/de/1", "http://b.net/es", "http://b.net/es/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_templates.judge_urls(pages, rules).collect()}
+    assert [got[i] for i in range(45, 50)] == ["block", "block", "allow", "allow", "allow"]
+
+
 def test_toxicity_learns_words_and_not_groups(spark):
     # Invented sentences: insults make the toxic class, a group is named in both.
     chances = np.random.default_rng(2)
