@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallsense.llm import (byte_pairs, jaccard_join, mixing, repetition, token_counts, token_files, toxicity,
-                           url_templates, vector_forest)
+from mallsense.llm import (byte_pairs, jaccard_join, learned_partitions, merkle, mixing, repetition, token_counts,
+                           token_files, toxicity, url_templates, vector_codes, vector_forest)
 from mallsense.llm.scratch import new_path, stored
 
 
@@ -81,3 +83,34 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups among all embeddings with a cosine of 0.95 or more."""
     return vector_forest.linked_vectors(table(spark, folder, "embeddings"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, tried on a third of them with their letters lower-cased."""
+    docs = table(spark, folder, "documents")
+
+    def leaf(text: Column) -> Column:
+        return merkle.digest(*map(merkle.field, (docs.doc_id, docs.source, docs.lang, docs.n_chars, text)))
+
+    changed = F.crc32(docs.doc_id.cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate(docs.text, string.ascii_uppercase, string.ascii_lowercase)
+    proven = merkle.prove(docs.select(docs.lang.alias("group"), docs.doc_id.alias("id"), leaf(docs.text).alias("leaf"),
+                                      F.when(changed, leaf(lowered)).alias("changed"), docs.doc_id))
+    folded = merkle.fold("path", F.coalesce("changed", "leaf"))
+    return proven.select("doc_id", "leaf", "subroot", "root", merkle.proof("path").alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return learned_partitions.search(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every embedding, the error of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.encode(table(spark, folder, "embeddings"))
+    codes = stored(codes, "vector-codes")
+    errors = codes.groupBy(F.col("label").alias("name")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("name"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
