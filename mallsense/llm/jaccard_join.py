@@ -33,7 +33,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -89,10 +88,10 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _summaries(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, n_shingles, set, coarse) for documents, and each task's sketch as (slice, counts)."""
+    """Rows (doc_id, text_key, n_shingles, set, coarse) for documents, and each task's sketch as (slice, counts)."""
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set", "coarse", "slice", "counts"]
+        names = ["doc_id", "text_key", "n_shingles", "set", "coarse", "slice", "counts"]
         seen = np.zeros(COUNTERS, np.int64)
         for batch in small(batches):
             sets = list(shingle_sets(batch["text"]))
@@ -102,15 +101,15 @@ def _summaries(docs: DataFrame) -> DataFrame:
                 seen += np.bincount(_slot(np.concatenate(sets)), minlength=COUNTERS)
             none = pa.nulls(len(sizes))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
+                [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
                  pa.array([coarse(s).tobytes() for s in sets], pa.binary()),
                  none.cast(pa.int32()), none.cast(pa.binary())], names)
         for i, counts in slices_of(seen):
             yield pa.RecordBatch.from_arrays(
-                [*[pa.nulls(1, pa.int64())] * 3, pa.nulls(1, pa.binary()),
+                [*[pa.nulls(1, pa.int64())] * 4, pa.nulls(1, pa.binary()),
                  pa.array([i], pa.int32()), pa.array([counts], pa.binary())], names)
 
-    return docs.mapInArrow(summed, "doc_id long, n_shingles long, set long, coarse binary, slice int, counts binary")
+    return docs.mapInArrow(summed, "doc_id long, text_key long, n_shingles long, set long, coarse binary, slice int, counts binary")
 
 
 def commonness(counts: np.ndarray) -> np.ndarray:
@@ -194,17 +193,17 @@ def within_reach(maps: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
 
 
 def _refined(cells: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows (cell, set) of ``cells`` that have others within reach, under the least of those."""
+    """The rows (cell, set) of ``cells`` that have others within reach, under the least of those.
+
+    Cells above ``COARSE`` stay as they are; the comparison by blocks divides them later.
+    """
 
     def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, names, maps, sizes = None, [], [], []
 
         def found() -> pa.RecordBatch:
             named = np.array(names, np.int64)
-            if len(names) > COARSE:
-                root = np.zeros(len(names), np.int64)
-            else:
-                root = within_reach([np.frombuffer(m, np.uint8) for m in maps], np.array(sizes))
+            root = within_reach([np.frombuffer(m, np.uint8) for m in maps], np.array(sizes))
             stay = np.bincount(root, minlength=len(root))[root] > 1
             return pa.RecordBatch.from_arrays([pa.array(named[root[stay]]), pa.array(named[stay])], ["cell", "set"])
 
@@ -215,20 +214,22 @@ def _refined(cells: DataFrame, sets: DataFrame) -> DataFrame:
                         yield found()
                     cell, names, maps, sizes = key, [], [], []
                 names.append(name)
-                maps.append(counts if len(names) <= COARSE else b"")
+                maps.append(counts)
                 sizes.append(size)
         if len(names) > 1:
             yield found()
 
-    rows = cells.join(sets, "set").repartition("cell").sortWithinPartitions("cell", "set")
-    return rows.mapInArrow(regrouped, "cell long, set long").distinct()
+    large = stored(cells.groupBy("cell").count().where(F.col("count") > COARSE).select("cell"), "large-cells")
+    rows = cells.join(large, "cell", "left_anti").join(sets, "set").repartition("cell").sortWithinPartitions("cell", "set")
+    return rows.mapInArrow(regrouped, "cell long, set long").union(
+        cells.join(large, "cell", "left_semi").select("cell", "set")).distinct()
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows (set, shingles) for the documents ``wanted`` (doc_id, set)."""
+    """Rows (set, shingles) for the documents ``wanted`` (text_key, set)."""
 
     def slots(batch: pa.RecordBatch) -> np.ndarray:
-        return _slot(mix(pc.fill_null(batch["doc_id"], 0).to_numpy(zero_copy_only=False).view(np.uint64)))
+        return _slot(batch["text_key"].to_numpy().view(np.uint64))
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.zeros(COUNTERS, np.int64)
@@ -238,22 +239,27 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([part])], ["slice", "counts"])
 
     # A filter of fixed size keeps most of the other texts out of the join.
-    marks = total(wanted.select("doc_id").mapInArrow(marked, "slice int, counts binary"), COUNTERS) > 0
+    marks = total(wanted.select("text_key").mapInArrow(marked, "slice int, counts binary"), COUNTERS) > 0
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(marks[slots(batch)]))
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()  # rows with equal ids and texts share a key; one of them is enough
         for batch in small(batches):
-            sets = list(shingle_sets(batch["text"]))
-            same = np.array([len(s) > 0 and set_hash(s) == name for s, name in zip(sets, batch["set"].to_pylist())], bool)
+            sets, names = list(shingle_sets(batch["text"])), batch["set"].to_pylist()
+            same = np.zeros(len(sets), bool)
+            for i, (shingles, name) in enumerate(zip(sets, names)):
+                same[i] = len(shingles) > 0 and name not in done and set_hash(shingles) == name
+                if same[i]:
+                    done.add(name)
             yield pa.RecordBatch.from_arrays(
                 [batch["set"], pa.array([s.tobytes() for s in sets], pa.binary())], ["set", "shingles"]
             ).filter(pa.array(same))
 
-    texts = docs.mapInArrow(likely, "doc_id long, text string")
-    joined = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"])).select("set", "text")
+    texts = docs.select("text_key", "text").mapInArrow(likely, "text_key long, text string")
+    joined = texts.join(wanted, "text_key").select("set", "text")
     return joined.mapInArrow(made, "set long, shingles binary")
 
 
@@ -326,14 +332,16 @@ def _links(members: DataFrame) -> DataFrame:
 def _grouped(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, set and root, the least set reachable by links."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Ids may be null or repeated; with its text, a row is told apart from all that differ.
+    docs = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
     summaries = stored(_summaries(docs), "summaries")
     classes = commonness(total(summaries.where("slice is not null").select("slice", "counts"), COUNTERS))
     rows = summaries.where("slice is null")
     members = rows.where("set is not null").groupBy("set").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("coarse").alias("coarse"))
+        F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"), F.first("coarse").alias("coarse"))
 
-    cells = stored(_refined(_cells(_windows(docs, classes)), members.drop("doc_id")), "cells")
-    wanted = stored(members.select("doc_id", "set").join(cells.select("set").distinct(), "set"), "members")
+    cells = stored(_refined(stored(_cells(_windows(docs, classes)), "regions"), members.drop("text_key")), "cells")
+    wanted = stored(members.select("text_key", "set").join(cells.select("set").distinct(), "set"), "members")
     blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     dealt = cells.join(blocks, "cell").withColumn("own", own).withColumn(

@@ -4,7 +4,10 @@ Every source has a target number of words, so each of its documents is due a num
 copies that is rarely whole. Pivotal rounding settles the fractions two at a time: mass,
 weighed by the documents' sizes, moves from one to the other until one of them is whole,
 with chances that leave every expectation as it was. The words of the source thus stay as
-they are, up to the one fraction that remains.
+they are, up to the one fraction that remains, which goes to the nearer whole number.
+
+That may be a fraction of a huge document. Documents are therefore settled in steps, those with
+the largest part of their source's target first, and the others are due what those leave.
 
 The documents of a source are dealt to groups by a hash, a large source to many. Each group
 leaves one fraction at most; those are rounded again in groups of ``FAN``, and so on up to
@@ -29,6 +32,8 @@ from mallsense.llm.scratch import stored
 WEIGHTS = (1, 2, 3)
 #: A source gives at most this many times its own words.
 MOST = 3
+#: The steps: documents with more than an eighth of the target, then those above these parts, then all.
+LARGE = (8, 64, 512, None)
 GROUP = 10_000
 FAN = 64
 
@@ -85,7 +90,7 @@ def _rounded(rows: DataFrame, seed: int, last: bool) -> DataFrame:
 
         def close() -> pa.RecordBatch:
             if last:
-                return out(held, np.array([int(chances.random() < p)]), [None])
+                return out(held, np.array([int(p >= 0.5)]), [None])
             return out(held, np.zeros(1, np.int64), [p])
 
         for batch in batches:
@@ -132,18 +137,13 @@ def _rounded(rows: DataFrame, seed: int, last: bool) -> DataFrame:
         rounded, StructType([StructField(f.name, f.dataType) for f in rows.schema]))
 
 
-def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """``docs`` (doc_id, source, size and any others) with source_size, target and ``copies``, 0 to 3."""
-    targets = stored(source_targets(docs), "targets")
-    due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+def _settled(rows: DataFrame, due: Column, seed: int) -> DataFrame:
+    """``rows`` with ``copies``, of which each source's words are ``due`` times its own, up to a part of one document."""
     whole = F.floor(due + 1e-9)
-    fraction = F.greatest(due - whole, F.lit(0.0))
-    rows = docs.join(F.broadcast(targets) if targets.count() <= 10_000 else targets,
-                     docs["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     rows = rows.withColumns({
-        "copies": whole.cast("int"), "fraction": fraction,
+        "copies": whole.cast("int"), "fraction": F.greatest(due - whole, F.lit(0.0)),
         "part": F.pmod(F.xxhash64("doc_id", "size"), "n_groups")})
-    groups = targets.agg(F.max("n_groups")).first()[0] or 1
+    groups = rows.agg(F.max("n_groups")).first()[0] or 1
     rounds = []
     while True:
         rows = stored(_rounded(rows, seed + len(rounds), last=groups == 1), "rounded")
@@ -155,7 +155,34 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
     result = rounds[0]
     for more in rounds[1:]:
         result = result.union(more)
-    return result.drop("fraction", "part", "n_groups")
+    return result.drop("fraction", "part")
+
+
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their source."""
+    few = sources.count() <= 10_000
+    return rows.join(F.broadcast(sources) if few else sources, rows["source"].eqNullSafe(sources["source"]), "left").drop(
+        sources["source"])
+
+
+def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
+    """``docs`` (doc_id, source, size and any others) with source_size, target and ``copies``, 0 to 3."""
+    rows = _with_source(docs, stored(source_targets(docs), "targets"))
+    done = None
+    for step, share in enumerate(LARGE):
+        size = F.coalesce("size", F.lit(0))
+        now = rows.where(size * share > F.col("target")) if share else rows
+        given, left = F.lit(0), F.col("source_size")
+        if done is not None:
+            # What the larger documents of the source have given, or failed to give, changes what the others are due.
+            now = now.where(size * LARGE[step - 1] <= F.col("target"))
+            sums = done.groupBy("source").agg(F.sum("size").alias("before"), F.sum(F.col("size") * F.col("copies")).alias("given"))
+            now = _with_source(now, stored(sums, "given"))
+            given, left = F.coalesce("given", F.lit(0)), left - F.coalesce("before", F.lit(0))
+        due = F.when(left > 0, (F.col("target") - given) / left).otherwise(F.lit(0.0))
+        settled = _settled(now, F.least(F.greatest(due, F.lit(0.0)), F.lit(float(MOST))), seed + 100 * step).drop("given", "before")
+        done = settled if done is None else done.union(settled)
+    return done.drop("n_groups")
 
 
 def repeat_documents(docs: DataFrame) -> DataFrame:

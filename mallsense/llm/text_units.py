@@ -91,7 +91,8 @@ class UnitValues:
 
     def _learn(self, units: list[str]) -> None:
         text = "\0".join(units)
-        if _UNUSUAL(text.replace("\0", "\n")):
+        # Zero characters of the texts' own are unusual too.
+        if text.count("\0") >= len(units) or _UNUSUAL(text.replace("\0", "\n")):
             usual = []
             for unit in units:
                 if _UNUSUAL(unit):

@@ -25,7 +25,8 @@ BASE = " ".join(f"word{i}" for i in range(60))
 TEXTS = [None, "", "  ", "one", "One two", "a  b\n\n c ", "İstanbul ΣΑΣ ς", "x\x1c!y", "don't I'LL 'S", "日本語 テスト 🙂",
          "<|endoftext|>a<|ENDOFTEXT|> <|startoftext|>", "é É ½ ²³ 12 a1b", "tab\tx\r\n y", "\n", "#a $b\nline\nline\n \n",
          BASE, BASE, BASE.upper(), BASE + " more", BASE.replace("word30", "other"), "pre " + BASE, "z" * 3000,
-         "again and again and again and again and again", "the cat sat\n" * 40, BASE + " " + BASE]
+         "again and again and again and again and again", "the cat sat\n" * 40, BASE + " " + BASE,
+         "\0", "a\0b", "\0 a\0 \0\n\0b c\0"]
 
 
 @pytest.fixture(scope="module")
@@ -139,6 +140,14 @@ def test_jaccard_groups_of_random_near_copies(spark, monkeypatch):
     assert sorted(str(tuple(r)) for r in got) == brute_groups(rows)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_jaccard_groups_without_ids_of_their_own(spark, doc_id):
+    rows = [(doc_id, " ".join(f"w{k if k != i % 50 else 1000 + i}" for k in range(120))) for i in range(300)]
+    got = jaccard_join.similar_groups(spark.createDataFrame(rows + rows[:20], "doc_id long, text string")).collect()
+    assert len(got) == 320 and {r.component_id for r in got} == {doc_id}
+    assert jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).count() == 1
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(5, 5)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -201,6 +210,35 @@ def test_mixing_meets_targets_and_reruns_agree(spark, monkeypatch):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def filled_targets(sizes):
+    """Targets of sources in order: what none can give goes to the others, by weight, until all fits."""
+    targets, open_, left = {}, {s: (1, 2, 3)[i % 3] for i, s in enumerate(sizes)}, sum(sizes.values())
+    while open_:
+        level = left / sum(open_.values())
+        full = [s for s, weight in open_.items() if level * weight >= 3 * sizes[s]]
+        if not full:
+            return targets | {s: level * weight for s, weight in open_.items()}
+        for s in full:
+            targets[s] = 3 * sizes[s]
+            left -= targets[s]
+            del open_[s]
+    return targets
+
+
+def test_a_huge_document_does_not_spoil_its_sources_target(spark):
+    chances = np.random.default_rng(2)
+    rows = [(i, "abcdef"[i % 6], int(chances.lognormal(5, 1))) for i in range(1800)] + [(5000, "a", 40_000), (5001, "d", 9_000)]
+    sizes = {s: sum(r[2] for r in rows if r[1] == s) for s in "abcdef"}
+    targets = filled_targets(sizes)
+    docs = spark.createDataFrame([*rows, (6000, "a", None)], "doc_id long, source string, size long")
+    got = mixing.mix_sources(docs).collect()
+    assert len(got) == len(rows) + 1
+    for s in sizes:
+        own = [r for r in got if r.source == s]
+        assert own[0].target == pytest.approx(targets[s])
+        assert sum(r.copies * (r.size or 0) for r in own) == pytest.approx(targets[s], rel=0.01)
+
+
 def test_repeated_documents_meet_targets(spark, docs):
     # ``docs`` has null ids, sources and texts, and one row twice.
     rows = docs.union(docs.where("doc_id = 15"))
