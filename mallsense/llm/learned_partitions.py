@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallsense.llm.scratch import stored
+from mallsense.llm.scratch import give_back, stored
 from mallsense.llm.vectors import finite, lengths, pieces, rows_of
 
 SAMPLE, PART, MOST_PARTS, NEIGHBOURS = 8192, 128, 64, 10
@@ -45,8 +45,8 @@ def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest others of each vector."""
     found = []
-    for start in range(0, len(vectors), 512):
-        apart = squared(vectors[start:start + 512], vectors)
+    for start in range(0, len(vectors), 128):
+        apart = squared(vectors[start:start + 128], vectors)
         apart[np.arange(len(apart)), np.arange(start, start + len(apart))] = np.inf
         found.append(np.argpartition(apart, k - 1, 1)[:, :k])
     return np.concatenate(found)
@@ -198,6 +198,7 @@ def search(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     sound = finite("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
     rows = vectors.where(sound).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", queries.alias("asks"))
     router, sample = learn(rows)
+    give_back()
     kind = rows.schema["embedding"].dataType.simpleString()
 
     def rated(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
