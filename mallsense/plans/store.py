@@ -58,6 +58,27 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all; an error if it is there already."""
+    fs, p = _fs(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".draft-{uuid.uuid4().hex[:12]}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        raise FileExistsError(f"{path} was written by another run")
+
+
+def file_times(spark: SparkSession, path: str) -> tuple:
+    """Size and time of a file, or of the files and folders in a folder; nothing if it is missing."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return ()
+    own = fs.getFileStatus(p)
+    entries = fs.listStatus(p) if own.isDirectory() else [own]
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in entries))
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a path that this run created itself."""
     fs, p = _fs(spark, path)
