@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallsense.llm.scratch import give_back, stored
+from mallsense.llm.word_hashes import small
 
 MOST_LABELLED = 20_000
 MOST_FEATURES = 3_000
@@ -133,11 +134,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
         F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches, 200):
             found = [sorted({f for w in set(_LETTERS.findall((t.as_py() or "").lower())) for f in features_of(w)})
                      for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.string()))], ["toxic", "features"])
-        give_back()
 
     # The labels are at most MOST_LABELLED small rows, so they can go to every task.
     rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(
