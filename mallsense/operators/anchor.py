@@ -197,30 +197,6 @@ def vip_portrait(weekly: DataFrame, history: DataFrame, mtd: DataFrame, periods:
         "start_date", "end_date")
 
 
-def vip_portrait_step(scored: DataFrame, month_weeks: DataFrame, previous: DataFrame | None, start: str, end: str,
-                      floor: float = 0.3) -> DataFrame:
-    """One weekly ``mall_vip_portrait`` from this period's scores and last period's stored portrait.
-
-    ``scored`` is this period's statistics with ``loyalty_cur``; ``month_weeks`` the statistics of
-    the periods of the month up to this one (for the month-to-date sums).
-    """
-    loyalty = decay_step(scored.select("userid", "loyalty_cur"), previous, floor)
-    wk = scored.select("userid", F.col("cnt").alias("cnt_w"), (F.col("timespan_avg") * F.col("cnt")).alias("duration_w"),
-                       F.col("timespan_avg").alias("duration_avg_w"))
-    mtd = month_weeks.groupBy("userid").agg(F.sum("cnt").alias("cnt_m"),
-                                            F.sum(F.col("timespan_avg") * F.col("cnt")).alias("duration_m"))
-    j = loyalty.join(wk, "userid", "full").join(mtd, "userid", "full")
-    return j.select(
-        "userid",
-        F.coalesce("cnt_w", F.lit(0)).cast("int").alias("cnt_w"), F.coalesce("cnt_m", F.lit(0)).cast("int").alias("cnt_m"),
-        F.coalesce("duration_w", F.lit(0)).cast("int").alias("duration_w"),
-        F.coalesce("duration_m", F.lit(0)).cast("int").alias("duration_m"),
-        F.coalesce("duration_avg_w", F.lit(0)).cast("int").alias("duration_avg_w"),
-        F.coalesce(int_mean("duration_m", "cnt_m"), F.lit(0)).alias("duration_avg_m"),
-        F.col("loyalty_cur").cast("double"), F.col("loyalty").cast("double"),
-        F.lit(start).alias("start_date"), F.lit(end).alias("end_date"))
-
-
 def cleaning_funnel(dwell: DataFrame, start: str, end: str, threshold: int, config: Config = DEFAULT) -> DataFrame:
     """User-days before cleaning, after the record rules and after the staff rule, as one row."""
     per_user = (dwell.where(F.col("part_date").between(start, end))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallsense.functions.columns import keyed_fraction, safe_div
 from mallsense.functions.ranking import global_row_number
 from mallsense.operators.lookalike import FEATURES
+from mallsense.plans.store import create_text
 
 
 def top_prospects(features: DataFrame) -> tuple[DataFrame, int]:
@@ -131,9 +134,21 @@ def score_logistic(df: DataFrame, weights: DataFrame) -> DataFrame:
     return df.withColumn("probability", prob).withColumn("predict", F.when(prob > 0.5, 1.0).otherwise(0.0))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
+def save_model(model: PipelineModel, path: str, period: str) -> None:
+    """Save a model with the names of its features and the period that it was trained on."""
     model.write().overwrite().save(path)
+    spark = SparkSession.active()
+    create_text(spark, f"{path}/about.json", json.dumps({"features": list(FEATURES), "period": period}))
+
+
+def model_facts(spark: SparkSession, path: str) -> dict:
+    """``features`` and ``period`` of a saved model."""
+    return json.loads(spark.read.text(f"{path}/about.json", wholetext=True).first()[0])
 
 
-def load_model(path: str) -> PipelineModel:
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """A saved model; an error if it was trained on other features than those that prospects have now."""
+    own = model_facts(spark, path)["features"]
+    if own != list(FEATURES):
+        raise ValueError(f"the model at {path} needs the features {own}, not {list(FEATURES)}")
     return PipelineModel.load(path)

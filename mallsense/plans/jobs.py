@@ -8,6 +8,7 @@ and matches the raw connection data once.
 from __future__ import annotations
 
 import re
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +23,13 @@ from mallsense.operators import lookalike as LK
 from mallsense.operators import models as M
 from mallsense.operators import apps as AP
 from mallsense.operators import places as P
-from mallsense.operators import text as TX
-from mallsense.plans.store import children, path_exists
-from mallsense.schemas import _schema
-
-PORTRAIT = _schema("userid string, cnt_w int, cnt_m int, duration_w int, duration_m int, duration_avg_w int, "
-                   "duration_avg_m int, loyalty_cur double, loyalty double, start_date string, end_date string")
 from mallsense.operators import social as S
+from mallsense.operators import text as TX
 from mallsense.operators import visits as V
 from mallsense.plans.chains import consumption_chain, read_portrait
 from mallsense.plans.pipeline import footfall
+from mallsense.plans.store import children, path_exists
+from mallsense.plans.weekly import WeeklyTables
 from mallsense.sources import loaders as L
 from mallsense.sources import sinks
 
@@ -109,28 +107,15 @@ def anchor_loyalty_ranking(spark: SparkSession, data_dir: str, start: str = "202
 
 def vip_portrait(spark: SparkSession, data_dir: str, start: str = "20230308", end: str = "20230314",
                  output: str | None = None, config: Config = DEFAULT) -> DataFrame:
-    """``mall_vip_portrait`` of one period, run as the weekly chain.
+    """``mall_vip_portrait`` of one period, from the stored weekly tables below ``output``.
 
-    Each period from the origin is computed from the previous period's stored portrait
-    (the carried loyalty) and written to its partition; periods already stored are kept.
+    Periods without a stored portrait, or whose connections changed since, are renewed with
+    all later ones; each starts from the previous period's stored loyalty.
     """
     ff = footfall(spark, data_dir, config)
-    path = output or ff.store.path("tables/mall_vip_portrait")
-    periods = ff.period_list()
-    k = ff.period_index(start)
-    previous = None
-    for i, (s0, e0) in enumerate(periods[:k + 1]):
-        stored = spark.read.schema(PORTRAIT).parquet(path).where(
-            (F.col("start_date") == s0) & (F.col("end_date") == e0)) if path_exists(spark, f"{path}/start_date={s0}") else None
-        if stored is None:
-            weekly = ff.vip_weekly().where(F.col("period_idx") == i)
-            month = ff.vip_weekly().where((F.col("period_idx") <= i) & F.col("start_date").startswith(s0[:6]))
-            row = A.vip_portrait_step(A.loyalty_score(weekly), month, previous, s0, e0, ff.cfg.loyalty_floor)
-            sinks.write_partitions(row, path, ["start_date", "end_date"])
-            stored = spark.read.schema(PORTRAIT).parquet(path).where(
-                (F.col("start_date") == s0) & (F.col("end_date") == e0))
-        previous = stored
-    return previous.select(*PORTRAIT.fieldNames())
+    ff.period_index(start, end)
+    tables = WeeklyTables(ff, output or ff.store.path("weekly"), ff.history_end())
+    return tables.vip_portraits().where((F.col("start_date") == start) & (F.col("end_date") == end))
 
 
 def vip_loyalty_history(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -158,6 +143,12 @@ def mall_visit_stats(spark: SparkSession, data_dir: str, start: str = "20230301"
             .drop("period_idx"))
 
 
+def _free_range(ff, table: str, start: str, end: str, build) -> DataFrame:
+    """Rows of a date range that is no standard period, written as a partition of the table for such ranges."""
+    return ff.store.get(f"{table}_{start}_{end}", build, partition_by=["start_date", "end_date"],
+                        table=f"{table}_ranges", where={"start_date": start, "end_date": end})
+
+
 def staff_blacklist(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230307",
                     config: Config = DEFAULT) -> DataFrame:
     """``mall_target_blacklist`` of a period (stored by period for every standard period)."""
@@ -168,7 +159,7 @@ def staff_blacklist(spark: SparkSession, data_dir: str, start: str = "20230301",
             "userid", "mall", "visit_cnt", "min_date", "start_date", "end_date")
     visits = (ff.visits().where(F.col("part_date").between(start, end))
               .withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end)))
-    return V.staff_blacklist(visits, staff_threshold(start, end))
+    return _free_range(ff, "mall_target_blacklist", start, end, lambda: V.staff_blacklist(visits, staff_threshold(start, end)))
 
 
 def daily_visit_summary(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
@@ -188,7 +179,7 @@ def period_visit_summary(spark: SparkSession, data_dir: str, start: str = "20230
         return ff.period_summary().where((F.col("start_date") == start) & (F.col("end_date") == end))
     daily = (ff.daily_summary().where(F.col("part_date").between(start, end)).drop("start_date", "end_date")
              .withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end)))
-    return V.period_visit_summary(daily)
+    return _free_range(ff, "mall_target_visit_weekly", start, end, lambda: V.period_visit_summary(daily))
 
 
 def target_daily_activity(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
@@ -220,7 +211,7 @@ def anchor_cross_shopping(spark: SparkSession, data_dir: str, start: str = "2023
                           config: Config = DEFAULT) -> DataFrame:
     """Other malls that the anchor's weekly customers visit in the same period, with shares."""
     ff = footfall(spark, data_dir, config)
-    k = ff.period_index(start)
+    k = ff.period_index(start, end)
     customers = ff.vip_weekly().where(F.col("period_idx") == k)
     visits = ff.visits().where(F.col("period_idx") == k)
     return V.cross_shopping(customers, visits, ff.cfg.anchor_mall).drop("period_idx")
@@ -287,12 +278,13 @@ def app_peak_hour(spark: SparkSession, data_dir: str, start: str = "20230301", e
     """``flow_app_act_w``: each audience member's busiest app hour over a period."""
     ff = footfall(spark, data_dir, config)
     if (start, end) in ff.period_list():
-        k = ff.period_index(start)
+        k = ff.period_index(start, end)
         return ff.peak_periods().where(F.col("period_idx") == k).select(
             "userid", "part_type", "start_date", "end_date", "hour", "flow")
     h = (ff.app_hourly().where(F.col("part_date").between(start, end))
          .withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end)))
-    return AP.peak_hour(h, ["userid", "part_type", "start_date", "end_date"], ff.cfg.peak_app_prefix)
+    return _free_range(ff, "flow_app_act_w", start, end, lambda: AP.peak_hour(
+        h, ["userid", "part_type", "start_date", "end_date"], ff.cfg.peak_app_prefix))
 
 
 def consumption_portrait(spark: SparkSession, data_dir: str, start: str = "20230301", end: str = "20230409",
@@ -465,9 +457,14 @@ def lookalike_features(spark: SparkSession, data_dir: str, start: str = _SEED_ST
 
 
 def train_forest_lookalike(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
-                           month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
-    """Held-out users with the saved forest's class-1 probability; metrics via :func:`forest_metrics`."""
-    _, held = footfall(spark, data_dir, config).forest(start, end, month)
+                           month: str = _SEED_MONTH, output: str | None = None, config: Config = DEFAULT) -> DataFrame:
+    """Held-out users with the saved forest's class-1 probability; metrics via :func:`forest_metrics`.
+
+    With ``output`` the forest is also saved there, for :func:`score_prospects` in later sessions.
+    """
+    path, held = footfall(spark, data_dir, config).forest(start, end, month)
+    if output and path:
+        M.save_model(M.load_model(spark, path), output, f"{start}..{end}")
     return held.select("userid", F.col("label").cast("int"), "probability", F.col("predict").cast("int"))
 
 
@@ -506,18 +503,22 @@ def logistic_metrics(spark: SparkSession, data_dir: str, start: str = _SEED_STAR
 
 
 def score_prospects(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
-                    month: str = _SEED_MONTH, config: Config = DEFAULT) -> DataFrame:
-    """``reco_items``: every eligible prospect scored by the saved forest, written by period."""
+                    month: str = _SEED_MONTH, model: str | None = None, config: Config = DEFAULT) -> DataFrame:
+    """``reco_items``: every eligible prospect scored by the saved forest, written by period.
+
+    ``model`` is a forest that an earlier session saved; without one, the period's own is trained.
+    """
     ff = footfall(spark, data_dir, config)
-    path, _ = ff.forest(start, end, month)
+    path = model or ff.forest(start, end, month)[0]
     prospects = ff.features(start, end, month).where(F.col("kind") == "target").drop("kind")
     if path is None:
         # No model could be trained; prospects keep their features with no score.
         scored = prospects.select("userid", F.lit(None).cast("double").alias("probability"),
                                   F.lit(None).cast("double").alias("predict"), *LK.FEATURES)
     else:
-        scored = M.score(M.load_model(path), prospects).select("userid", "probability", "predict", *LK.FEATURES)
-    return ff.store.get(f"reco_items_{start}_{month}", lambda: scored.withColumn("start_date", F.lit(start))
+        scored = M.score(M.load_model(spark, path), prospects).select("userid", "probability", "predict", *LK.FEATURES)
+    name = f"reco_items_{start}_{month}" + (f"_{zlib.crc32(model.encode())}" if model else "")
+    return ff.store.get(name, lambda: scored.withColumn("start_date", F.lit(start))
                         .withColumn("end_date", F.lit(end)), partition_by=["start_date", "end_date"]
                         ).drop("start_date", "end_date")
 
@@ -527,7 +528,7 @@ def campaign_target_list(spark: SparkSession, data_dir: str, start: str = _SEED_
     """Scored prospects who aren't anchor customers yet, most promising first, exported as one CSV file."""
     ff = footfall(spark, data_dir, config)
     vips = ff.cohort(month).where(F.col("part_type") == "vip")
-    new = score_prospects(spark, data_dir, start, end, month, config).join(vips, "userid", "left_anti")
+    new = score_prospects(spark, data_dir, start, end, month, config=config).join(vips, "userid", "left_anti")
     ranked = global_row_number(new.select("userid", "probability", "cid"), [F.col("probability").desc(), F.col("userid").asc()],
                                "rank")
     out = ranked.join(D.main_home(ff.homes()), "userid", "left").select(

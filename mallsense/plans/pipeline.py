@@ -67,11 +67,11 @@ class Footfall:
         rows = [(i, s, e) for i, (s, e) in enumerate(self.period_list())]
         return self.spark.createDataFrame(rows, _PERIODS)
 
-    def period_index(self, start: str) -> int:
-        for i, (s, _) in enumerate(self.period_list()):
-            if s == start:
-                return i
-        raise ValueError(f"{start} does not start a {self.cfg.period_days}-day period from {self.cfg.period_origin}")
+    def period_index(self, start: str, end: str) -> int:
+        """The number of the period ``start..end``; an error for any other range."""
+        if (start, end) not in self.period_list():
+            raise ValueError(f"{start}..{end} is no {self.cfg.period_days}-day period from {self.cfg.period_origin}")
+        return self.period_list().index((start, end))
 
     @property
     def weekly_threshold(self) -> int:
@@ -288,13 +288,13 @@ class Footfall:
     def call_stats(self, month: str) -> DataFrame:
         """``social_gsm_stat_m`` of a month."""
         return self.store.get(f"social_gsm_stat_m_{month}", lambda: S.flag_call_outliers(self.call_stats_raw(month)),
-                              partition_by=["part_month", "part_valid"])
+                              partition_by=["part_month", "part_valid"], table="social_gsm_stat_m", where={"part_month": month})
 
     def call_edges(self, month: str) -> DataFrame:
         """``social_gsm_circle_info_m`` of a month."""
         return self.store.get(f"social_gsm_circle_info_m_{month}", lambda: S.call_edges(
             self.inputs("call_pairs"), self.call_stats(month), month, self.cfg).withColumn("part_month", F.lit(month)),
-            partition_by=["part_month"])
+            partition_by=["part_month"], table="social_gsm_circle_info_m", where={"part_month": month})
 
     def influence(self, month: str) -> DataFrame:
         """``social_pagerank_m`` of a month."""
@@ -304,25 +304,26 @@ class Footfall:
             edges = self.call_edges(month)
             ranks = S.pagerank(edges, c.pagerank_iterations, c.pagerank_reset, c.pagerank_checkpoint_every)
             return S.influence_ranking(ranks, S.degrees(edges)).withColumn("part_month", F.lit(month))
-        return self.store.get(f"social_pagerank_m_{month}", build, partition_by=["part_month"])
+        return self.store.get(f"social_pagerank_m_{month}", build, partition_by=["part_month"], table="social_pagerank_m",
+                              where={"part_month": month})
 
     def closeness(self, month: str) -> DataFrame:
         """``social_distance_m`` of a month."""
         return self.store.get(f"social_distance_m_{month}", lambda: S.closeness(
             self.call_edges(month), self.cfg.busy_dur_factor).withColumn("part_month", F.lit(month)),
-            partition_by=["part_month"])
+            partition_by=["part_month"], table="social_distance_m", where={"part_month": month})
 
     def social_users(self, month: str) -> DataFrame:
         """``social_user_portrait`` of a month."""
         return self.store.get(f"social_user_portrait_{month}", lambda: S.social_user_portrait(
             self.call_stats(month), self.influence(month), self.cohort(month)).withColumn("part_month", F.lit(month)),
-            partition_by=["part_type", "part_month"])
+            partition_by=["part_type", "part_month"], table="social_user_portrait", where={"part_month": month})
 
     def social_mutual(self, month: str) -> DataFrame:
         """``social_mutual_portrait`` of a month."""
         return self.store.get(f"social_mutual_portrait_{month}", lambda: S.social_mutual_portrait(
             self.closeness(month), self.cohort(month)).withColumn("part_month", F.lit(month)),
-            partition_by=["part_type", "part_month"])
+            partition_by=["part_type", "part_month"], table="social_mutual_portrait", where={"part_month": month})
 
     # ---- demographics ---------------------------------------------------------------
     def customers(self) -> DataFrame:
@@ -338,7 +339,7 @@ class Footfall:
         return self.store.get(f"basic_info_m_{month}_{snap}", lambda: D.demographics(
             D.latest_subscription(self.inputs("subscribers"), month, self.cfg),
             self.customers().where(F.col("part_date") == snap).drop("part_date"), month),
-            partition_by=["part_month"])
+            partition_by=["part_month"], table=f"basic_info_m/snapshot={snap}", where={"part_month": month})
 
     def cohort_info(self, month: str) -> DataFrame:
         """``basic_info_target_m`` of a month."""
@@ -453,8 +454,8 @@ class Footfall:
                 scored = held.withColumn("probability", F.lit(None).cast("double")).withColumn(
                     "predict", F.lit(None).cast("double")).limit(0)
             else:
-                M.save_model(M.fit_forest(train, c.forest_trees, c.forest_depth), path)
-                scored = M.score(M.load_model(path), held)
+                M.save_model(M.fit_forest(train, c.forest_trees, c.forest_depth), path, f"{start}..{end}")
+                scored = M.score(M.load_model(self.spark, path), held)
             scored = self.store.put(key, scored)
             # The held-out report: confusion matrix, precision, recall and F1 of class 1.
             self.store.put(f"{key}_metrics", M.binary_metrics(scored))

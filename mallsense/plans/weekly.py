@@ -29,9 +29,6 @@ from mallsense.plans.pipeline import Footfall, footfall
 from mallsense.plans.store import children, create_text
 from mallsense.plans.versions import VersionedTable
 
-TABLES = ("mall_vip_info_week", "mall_vip_portrait", "mall_target_blacklist", "mall_target_visit_weekly",
-          "mall_target_act_days", "mall_target_portrait", "flow_app_act_w", "mall_intention_portrait")
-
 
 def trace_days(ff: Footfall, folder: str) -> dict[str, str]:
     """For each delivery day of the connections a text that changes with its rows.

@@ -5,8 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from mallsense.operators import models
 from mallsense.plans import jobs, weekly
 from mallsense.plans.pipeline import footfall
+from mallsense.plans.store import path_exists
 from mallsense.plans.versions import VersionedTable
 from mallsense.sources import sinks
 
@@ -108,3 +110,25 @@ def test_new_weeks_and_stopped_runs_end_like_one_run(spark, small_dir, scratch,
                         ("flow_app_act_w", ff.peak_periods())):
         table = VersionedTable(spark.newSession(), f"{out}/{name}").read()
         assert rows(table) == rows(whole.select(*table.columns)), name
+
+
+def test_other_date_ranges_are_written_or_refused(spark, small_dir):
+    got = jobs.period_visit_summary(spark, small_dir, "20230302", "20230312")
+    path = footfall(spark, small_dir).store.path("mall_target_visit_weekly_ranges")
+    assert got.count() and path_exists(spark, f"{path}/start_date=20230302/end_date=20230312")
+    for job in (jobs.vip_portrait, jobs.anchor_cross_shopping):
+        with pytest.raises(ValueError, match="no 7-day period"):
+            job(spark, small_dir, "20230301", "20230309")
+
+
+def test_a_later_session_scores_with_a_saved_model(spark, data_root, scratch, monkeypatch):
+    folder, model = os.path.join(data_root, "sf0.01"), f"{scratch}/forest"
+    jobs.train_forest_lookalike(spark, folder, output=model)
+    want = rows(jobs.score_prospects(spark, folder))
+    ff = footfall(spark, folder)
+    monkeypatch.setattr(ff, "forest", lambda *_: pytest.fail("trained again"))
+    assert rows(jobs.score_prospects(spark, folder, model=model)) == want
+    assert models.model_facts(spark, model)["period"] == "20230301..20230307"
+    monkeypatch.setattr(models, "FEATURES", ["age_sim"])
+    with pytest.raises(ValueError, match="needs the features"):
+        models.load_model(spark, model)
