@@ -70,6 +70,12 @@ def month_last_day(month: str) -> str:
     return f"{month}{_calendar.monthrange(y, m)[1]:02d}"
 
 
+def month_range(first: str, last: str) -> list[str]:
+    """Every calendar month ``yyyyMM`` from ``first`` to ``last``, across years too."""
+    number = lambda month: int(month[:4]) * 12 + int(month[4:]) - 1
+    return [f"{n // 12:04}{n % 12 + 1:02}" for n in range(number(first), number(last) + 1)]
+
+
 def month_first_day(day: str) -> str:
     return day[:6] + "01"
 

@@ -72,3 +72,27 @@ def main_home(homes: DataFrame) -> DataFrame:
     """Each user's home with the most observed days; ties go to the smaller longitude, then latitude."""
     best = F.min(F.struct((-F.col("days")).alias("d"), "lng", "lat")).alias("h")
     return homes.groupBy("userid").agg(best).select("userid", "h.lng", "h.lat")
+
+
+def member_profiles(cohort: DataFrame, vip: DataFrame, target: DataFrame, consumption: DataFrame, influence: DataFrame,
+                    info: DataFrame, homes: DataFrame) -> DataFrame:
+    """One row per user of ``cohort``, with the traits that the other tables have of them; NULL where they have none.
+
+    ``vip`` and ``target`` are portraits of one period, ``homes`` has one row per user. Of
+    several demographic records the lowest age counts, then the lowest gender.
+    """
+    kind = F.col("part_type")
+    users = cohort.groupBy("userid").agg(F.max(kind == "vip").alias("vip"), F.max(kind == "target").alias("target"))
+    scores = ("shop_score", "pay_score", "fin_score")
+    person = F.min(F.struct(F.col("age").isNull().alias("_a"), "age", F.col("gender").isNull().alias("_g"), "gender"))
+    traits = [
+        vip.groupBy("userid").agg(F.max("loyalty").alias("loyalty"), F.max("cnt_m").alias("anchor_visits")),
+        target.groupBy("userid").agg(F.max("cnt_m").alias("mall_visits")),
+        consumption.groupBy("userid").agg(*(F.max(c).alias(c) for c in scores)),
+        influence.select("userid", F.col("score").alias("influence")),
+        info.groupBy("userid").agg(person.alias("_p")).select("userid", "_p.gender", "_p.age"),
+        homes.select("userid", "lng", "lat")]
+    for own in traits:
+        users = users.join(own, "userid", "left")
+    return users.select("userid", "vip", "target", "gender", F.col("age").cast("int"), "lng", "lat", "loyalty",
+                        F.col("anchor_visits").cast("int"), F.col("mall_visits").cast("int"), *scores, "influence")

@@ -203,3 +203,21 @@ def feature_table(seeds: DataFrame, prospects: DataFrame, intention_vip: DataFra
                       "act_online_sim", "shop_dis", "act_weekday_dis", "act_weekend_dis",
                       F.coalesce("mall_sim", F.lit(0.0)).alias("mall_sim"),
                       F.coalesce("social_sim", F.lit(0.0)).alias("social_sim"))
+
+
+def tenths(ranked: DataFrame, total: int) -> DataFrame:
+    """The ``total`` rows numbered by ``rank`` from 1 in ten groups (``decile``) of nearly equal size, larger ones first."""
+    size, larger = divmod(total, 10)
+    place, head = F.col("rank") - 1, larger * (size + 1)
+    group = F.when(place < head, F.floor(place / (size + 1))).otherwise(larger + F.floor((place - head) / max(size, 1)))
+    return ranked.withColumn("decile", (group + 1).cast("int"))
+
+
+def lift_by_group(outcomes: DataFrame, group: str) -> DataFrame:
+    """Per group: ``prospects``, how many ``converted``, their share, and how it compares with the share of all."""
+    counts = outcomes.groupBy(group).agg(F.count(F.lit(1)).alias("prospects"), F.count_if("converted").alias("converted"))
+    # A handful of rows: one window over all of them is cheap.
+    every = Window.partitionBy(F.lit(0))
+    share = F.col("converted") / F.col("prospects")
+    return counts.select(group, "prospects", "converted", share.alias("share"), safe_div(
+        share, F.sum("converted").over(every) / F.sum("prospects").over(every)).alias("lift"))

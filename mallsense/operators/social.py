@@ -154,6 +154,31 @@ def influence_ranking(ranks: DataFrame, degree: DataFrame) -> DataFrame:
         F.coalesce("out_d", F.lit(0)).cast("int").alias("out_d"))
 
 
+def word_of_mouth(ties: DataFrame, customers: DataFrame, starts: list[str]) -> DataFrame:
+    """Per period and number of contacts who were customers before: people who weren't yet, and how many came.
+
+    ``ties`` are call ties, whose two numbers are each other's contacts; ``customers`` has
+    ``userid, period_idx``; ``starts`` lists the first day of each period, in order. The first
+    period has no row, as nobody was a customer before it.
+    """
+    one = ties.select("userid", F.col("opp_userid").alias("contact"))
+    contacts = one.union(one.select("contact", "userid")).distinct()
+    first = customers.where(F.col("period_idx") < len(starts)).groupBy("userid").agg(F.min("period_idx").alias("_first"))
+    joined = contacts.join(first.select(F.col("userid").alias("contact"), F.col("_first").alias("_came")), "contact", "left")
+    # A person's contacts by their first period: at most one entry per period.
+    came = joined.groupBy("userid", "_came").agg(F.count(F.lit(1)).alias("_n")).groupBy("userid").agg(
+        F.collect_list(F.struct("_came", "_n")).alias("_contacts"))
+    # The periods up to a person's own first one; they are counted before anything is shuffled.
+    last = F.least(F.coalesce("_first", F.lit(len(starts) - 1)), F.lit(len(starts) - 1))
+    weeks = came.join(first, "userid", "left").where(last > 0).withColumn("_week", F.explode(F.sequence(F.lit(1), last)))
+    before = F.aggregate(F.filter("_contacts", lambda c: c["_came"] < F.col("_week")), F.lit(0).cast("long"),
+                         lambda total, c: total + c["_n"])
+    out = weeks.groupBy("_week", before.cast("int").alias("contacts")).agg(
+        F.count(F.lit(1)).alias("people"), F.count_if(F.col("_first") == F.col("_week")).alias("converted"))
+    return out.select(F.element_at(F.array(*map(F.lit, starts or [""])), F.col("_week") + 1).alias("start_date"), "contacts",
+                      "people", "converted", (F.col("converted") / F.col("people")).alias("share"))
+
+
 def _harmonic(a: Column, b: Column, c: Column) -> Column:
     return 3.0 / (1.0 / a + 1.0 / b + 1.0 / c)
 

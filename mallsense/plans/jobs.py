@@ -27,7 +27,7 @@ from mallsense.operators import social as S
 from mallsense.operators import text as TX
 from mallsense.operators import visits as V
 from mallsense.plans.chains import consumption_chain, read_portrait
-from mallsense.plans.pipeline import footfall
+from mallsense.plans.pipeline import Footfall, footfall
 from mallsense.plans.store import children, path_exists
 from mallsense.plans.weekly import WeeklyTables
 from mallsense.sources import loaders as L
@@ -355,6 +355,16 @@ def social_mutual_portrait(spark: SparkSession, data_dir: str, month: str = "202
     return footfall(spark, data_dir, config).social_mutual(month).drop("part_month")
 
 
+def customer_word_of_mouth(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
+    """Per week, how many people become anchor customers, by how many of their call contacts already are.
+
+    The call ties are those of ``month``; weeks are the whole periods of the history.
+    """
+    ff = footfall(spark, data_dir, config)
+    last = ff.last_day("signal_trace")
+    return S.word_of_mouth(ff.call_edges(month), ff.vip_weekly(), [start for start, end in ff.period_list() if end <= last])
+
+
 # ---- demographics -------------------------------------------------------------------
 
 
@@ -374,6 +384,25 @@ def cohort_home_locations(spark: SparkSession, data_dir: str, month: str = "2023
     return footfall(spark, data_dir, config).cohort_homes(month)
 
 
+def member_profiles(spark: SparkSession, data_dir: str, month: str = "202303", output: str | None = None,
+                    config: Config = DEFAULT) -> DataFrame:
+    """One wide row per audience member of the month with traits from all portraits, to choose audiences by.
+
+    Weekly traits are those of the month's last period that has begun. The table is partitioned by ``part_month``.
+    """
+    ff = footfall(spark, data_dir, config)
+    last = ff.last_day("signal_trace")
+    begun = [p for p in ff.period_list() if p[0][:6] == month and p[0] <= last]
+    period = F.col("start_date") == (begun[-1][0] if begun else "")
+    rows = D.member_profiles(
+        ff.cohort(month), ff.vip_portrait_all().where(period), ff.target_portrait_all().where(period),
+        ff.consumption().where(F.col("part_date").startswith(month)), ff.influence(month), ff.demographics(month),
+        D.main_home(ff.homes())).withColumn("part_month", F.lit(month))
+    path = _out(ff, output, "member_profiles")
+    sinks.write_partitions(rows, path, ["part_month"])
+    return spark.read.schema(rows.schema).parquet(path).where(F.col("part_month") == month).drop("part_month")
+
+
 def home_coverage(spark: SparkSession, data_dir: str, month: str = "202303", config: Config = DEFAULT) -> DataFrame:
     """Home-location lines and users per observed-days value, with audience rows per cohort."""
     ff = footfall(spark, data_dir, config)
@@ -508,8 +537,11 @@ def score_prospects(spark: SparkSession, data_dir: str, start: str = _SEED_START
 
     ``model`` is a forest that an earlier session saved; without one, the period's own is trained.
     """
-    ff = footfall(spark, data_dir, config)
-    path = model or ff.forest(start, end, month)[0]
+    return _scored(footfall(spark, data_dir, config), start, end, month, model)
+
+
+def _scored(ff: Footfall, start: str, end: str, month: str, model: str | None = None) -> DataFrame:
+    spark, path = ff.spark, model or ff.forest(start, end, month)[0]
     prospects = ff.features(start, end, month).where(F.col("kind") == "target").drop("kind")
     if path is None:
         # No model could be trained; prospects keep their features with no score.
@@ -523,6 +555,31 @@ def score_prospects(spark: SparkSession, data_dir: str, start: str = _SEED_START
                         ).drop("start_date", "end_date")
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
+                            month: str = _SEED_MONTH, output: str | None = None, config: Config = DEFAULT) -> DataFrame:
+    """Did the prospects scored highest come? Tenths of the period's new prospects, and who became a customer later.
+
+    Everything that scores them is computed from the days up to ``end`` alone. Later customers
+    are those of whole periods after it. ``output`` gets the model (``model``) and every prospect
+    with probability, tenth and outcome (``prospects``).
+    """
+    ff, then = footfall(spark, data_dir, config), Footfall(spark, data_dir, config, until=end)
+    output = output or then.store.path("backtest")
+    path = then.forest(start, end, month)[0]
+    if path:
+        M.save_model(M.load_model(spark, path), f"{output}/model", f"{start}..{end}")
+    weekly = ff.vip_weekly().where(F.col("end_date") <= ff.last_day("signal_trace"))
+    known = ff.vip_weekly_range(start, end).select("userid")
+    came = weekly.where(F.col("start_date") > end).select("userid", F.lit(True).alias("came")).distinct()
+    new = _scored(then, start, end, month).groupBy("userid").agg(F.max("probability").alias("probability")).join(
+        known, "userid", "left_anti")
+    ranked = global_row_number(new, [F.col("probability").desc_nulls_last(), F.col("userid").asc()], "rank")
+    rows = LK.tenths(ranked, ranked.count()).join(came, "userid", "left").select(
+        "userid", "probability", "decile", F.coalesce("came", F.lit(False)).alias("converted"))
+    sinks.write_table(rows, f"{output}/prospects")
+    return LK.lift_by_group(spark.read.schema(rows.schema).parquet(f"{output}/prospects"), "decile")
+
+
 def campaign_target_list(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
                          month: str = _SEED_MONTH, output: str | None = None, config: Config = DEFAULT) -> DataFrame:
     """Scored prospects who aren't anchor customers yet, most promising first, exported as one CSV file."""

@@ -36,12 +36,16 @@ _PERIODS = "period_idx int, start_date string, end_date string"
 
 
 class Footfall:
-    """Stage tables of the footfall and audience workflow for one input folder."""
+    """Stage tables of the footfall and audience workflow for one input folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str, config: Config = DEFAULT, store: StageStore | None = None):
+    With ``until``, everything is computed as on the evening of that day.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, config: Config = DEFAULT, store: StageStore | None = None,
+                 until: str | None = None):
         self.spark = spark
         self.cfg = config
-        self.inputs = InputTables(spark, data_dir)
+        self.inputs = InputTables(spark, data_dir, until)
         self.store = store or StageStore(spark)
         self._models: dict[str, str | None] = {}
         self._last_days: dict[str, str] = {}
@@ -214,6 +218,11 @@ class Footfall:
         return self.store.get(f"cohort_{month}", lambda: V.cohort(
             self.vip_portrait_all(), self.target_portrait_all(), month))
 
+    def new_prospects(self, month: str) -> DataFrame:
+        """Prospects of the month who aren't anchor customers (``userid``)."""
+        kind, members = F.col("part_type"), self.cohort(month)
+        return members.where(kind == "target").select("userid").join(members.where(kind == "vip"), "userid", "left_anti")
+
     # ---- apps -----------------------------------------------------------------------
     def months(self) -> list[str]:
         c = self.cfg

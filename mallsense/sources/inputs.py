@@ -14,11 +14,14 @@ class InputTables:
 
     Known tables are read with their declared schema, bound by column name, so a column
     that changes type fails loudly instead of shifting values.
+
+    With ``until``, tables by delivery day end with that day, as they did on its evening.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, until: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.until = until
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -27,7 +30,8 @@ class InputTables:
         reader = self.spark.read
         if name in INPUTS:
             reader = reader.schema(INPUTS[name])
-        return reader.parquet(self.path(name))
+        rows = reader.parquet(self.path(name))
+        return rows.where(F.col("part_date") <= self.until) if self.until and "part_date" in rows.columns else rows
 
     __call__ = read
 
@@ -35,6 +39,11 @@ class InputTables:
         """Sizes and times of the input files, to tell one data version from another."""
         return tuple((name, file_times(self.spark, self.path(name))) for name in sorted(INPUTS))
 
+    def files(self, name: str) -> str:
+        """A text that changes when the table's files do, those in its partitions too; no column is read."""
+        rows = self.read(name).select("_metadata.file_size", "_metadata.file_modification_time")
+        return str(tuple(rows.agg(F.count("*"), F.sum("file_size"), F.max("file_modification_time").cast("double")).first()))
+
     def day_files(self, name: str) -> dict[str, str]:
         """For each delivery day of a table a text that changes when the day's files do.
 

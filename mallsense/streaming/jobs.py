@@ -1,6 +1,6 @@
-"""Streaming footfall: the anchor mall's daily dwell and live visitors per mall and hour.
+"""Streaming footfall: the anchor mall's daily dwell, its arriving prospects, and live visitors per mall and hour.
 
-Both jobs read connection files as they land in a folder, keep per-key aggregates in the
+All jobs read connection files as they land in a folder, keep per-key aggregates in the
 streaming state store (checkpointed, so a restart resumes exactly where it stopped), and
 upsert the changed keys into a Parquet table with ``foreachBatch``. Replaying a batch
 after a failure rewrites the same values, so no row is counted twice or lost.
@@ -23,6 +23,7 @@ from mallsense.sources.sinks import write_partitions
 DWELL_SCHEMA = ("userid string, dura int, dura_sum int, dura_avg int, dura_avg_s int, enter string, leave string, "
                 "base_conn_cnt int, base_uniq_cnt int, level int, part_date string")
 USERS_SCHEMA = "mall string, hour int, userid string, rows bigint, day string"
+OFFERS_SCHEMA = "userid string, arrival string, day string"
 VISITORS_SCHEMA = "mall string, hour int, visitors bigint, rows bigint, day string"
 
 
@@ -108,5 +109,24 @@ def hourly_visitors_stream(spark: SparkSession, source_dir: str, match: DataFram
             .foreachBatch(count_again).trigger(availableNow=True).start())
 
 
+def arrival_offers_stream(spark: SparkSession, source_dir: str, match: DataFrame, audience: DataFrame, table: str,
+                          checkpoint: str, first_day: str, config: Config = DEFAULT, files_per_batch: int = 1) -> StreamingQuery:
+    """Keep ``table`` (when each prospect of ``audience`` arrived at the anchor mall, by local day) current.
+
+    A new row is the sign to send an offer. A row delivered late counts on its true day: it may
+    make the arrival earlier, but never adds a second one. The state holds a time per arrival.
+    """
+    tz = config.tz_offset_hours
+    anchor = match.where(F.col("store") == config.anchor_mall)
+    day = local_day("startt", tz)
+    rows = tag_mall_traces(connection_stream(spark, source_dir, files_per_batch), anchor, None, None, config)
+    arrived = rows.where(day >= first_day).join(audience.select("userid").distinct(), "userid", "left_semi")
+    out = arrived.groupBy("userid", day.alias("day")).agg(F.min("startt").alias("_first")).select(
+        "userid", local_clock("_first", tz).alias("arrival"), "day")
+    return (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda b, _: upsert(spark, b, table, ["userid", "day"], "day", OFFERS_SCHEMA))
+            .trigger(availableNow=True).start())
+
+
 def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table)
