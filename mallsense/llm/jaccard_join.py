@@ -40,7 +40,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from mallsense.llm.components import components
 from mallsense.llm.scratch import stored
 from mallsense.llm.summed import slices_of, total
-from mallsense.llm.word_hashes import groups, mix, ngrams, small
+from mallsense.llm.word_hashes import SPACES, groups, mix, ngrams, small
 
 WORDS = 5
 #: Similarity in hundredths.
@@ -58,12 +58,17 @@ BLOCK = 20_000
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for _, _, group in groups(texts):
-        starts, ends = group.spans(group.space)
+        starts, ends = group.spans(SPACES)
         words = group.hashes(starts, ends, lower=True)
         bounds = np.searchsorted(starts, group.at)
+        del starts, ends  # a long text has many words
         grams = ngrams(words, WORDS)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            yield np.unique(grams[a:b - WORDS + 1] if b - a >= WORDS else ngrams(words[a:b], max(1, b - a)))
+            found = grams[a:b - WORDS + 1] if b - a >= WORDS else ngrams(words[a:b], max(1, b - a))
+            found.sort()
+            new = np.ones(len(found), bool)
+            new[1:] = found[1:] != found[:-1]
+            yield found[new]
 
 
 def set_hash(shingles: np.ndarray) -> int:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mallsense.llm.word_hashes import Texts, groups, mix, ngrams
+from mallsense.llm.word_hashes import BREAKS, CHARACTERS, SLICE, SPACES, Texts, groups, mix, ngrams
 
 #: Largest share of characters in repeated n-grams, by their number of words.
 NGRAM_BOUNDS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -35,8 +35,9 @@ def _again(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered = np.sort(keys)
     twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     if len(twice):
-        at = np.searchsorted(twice, keys)
-        several = twice[np.minimum(at, len(twice) - 1)] == keys
+        for start in range(0, len(keys), SLICE):
+            own = keys[start:start + SLICE]
+            several[start:start + SLICE] = twice[np.minimum(np.searchsorted(twice, own), len(twice) - 1)] == own
         found = np.flatnonzero(several)
         _, first = np.unique(keys[found], return_index=True)
         later[found] = True
@@ -55,24 +56,27 @@ def _covered(windows: np.ndarray, width: int, n: int) -> np.ndarray:
 def measure_texts(texts: Texts) -> dict[str, np.ndarray]:
     """Counts and verdict for each of ``texts``."""
     n_texts = len(texts.at) - 1
-    starts, ends = texts.spans(texts.space)
+    starts, ends = texts.spans(SPACES)
     bounds = np.searchsorted(starts, texts.at)
-    owner = np.repeat(np.arange(n_texts), np.diff(bounds))
+    owner = np.repeat(np.arange(n_texts, dtype=np.int32), np.diff(bounds))
     # A hash of the text's number makes equal words of different texts unequal.
     own = mix(np.arange(1, n_texts + 1, dtype=np.uint64) << np.uint64(20))
-    whole = (texts.data & 0xC0) != 0x80
-    chars = np.concatenate([[0], np.cumsum(whole)])
     words = texts.hashes(starts, ends)
-    word_chars = chars[ends] - chars[starts]
-    out = {"n_words": np.diff(bounds), "n_symbols": texts.per_text(_SYMBOL[texts.data]),
+    word_chars = texts.count(CHARACTERS, ends) - texts.count(CHARACTERS, starts)
+    out = {"n_words": np.diff(bounds), "n_symbols": np.diff(texts.count(_SYMBOL, texts.at)),
            "word_chars": np.bincount(owner, word_chars, n_texts).astype(np.int64)}
     total = np.maximum(out["word_chars"], 1)
 
     def windows(n: int) -> np.ndarray:
         return np.flatnonzero(owner[n - 1:] == owner[:len(owner) - n + 1]) if len(owner) >= n else np.zeros(0, np.int64)
 
+    def grams(n: int, at: np.ndarray) -> np.ndarray:
+        keys = ngrams(words, n)[at]
+        keys ^= own[owner[at]]
+        return keys
+
     at = windows(3)
-    several, _ = _again(ngrams(words, 3)[at] ^ own[owner[at]])
+    several, _ = _again(grams(3, at))
     out["n_repeat_words"] = np.bincount(owner[_covered(at[several], 3, len(words))], minlength=n_texts)
 
     good = np.ones(n_texts, bool)
@@ -80,14 +84,14 @@ def measure_texts(texts: Texts) -> dict[str, np.ndarray]:
     for n, bound in NGRAM_BOUNDS.items():
         at = at[at + n <= len(owner)]
         at = at[owner[at] == owner[at + n - 1]]
-        several, later = _again(ngrams(words, n)[at] ^ own[owner[at]] if len(at) else np.zeros(0, np.uint64))
+        several, later = _again(grams(n, at))
         inside = _covered(at[later], n, len(words))
         share = np.bincount(owner[inside], word_chars[inside], n_texts) / total
         out[f"dup_{n}gram_share"] = share
         good &= share <= bound
         at = at[several]
 
-    line_starts, line_ends = texts.spans(texts.data == 10)
+    line_starts, line_ends = texts.spans(BREAKS)
     filled = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[filled], line_ends[filled]
     of = np.searchsorted(texts.at, line_starts, "right") - 1

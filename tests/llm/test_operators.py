@@ -7,12 +7,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mallsense.llm import (byte_pairs, chat_masks, jaccard_join, mixing, repetition, token_counts, token_files,
-                           toxicity, url_templates, vector_forest)
+                           toxicity, url_templates, vector_forest, word_hashes)
 from mallsense.llm.components import components
 from mallsense.llm.scratch import new_path
 
@@ -343,3 +344,21 @@ def test_corpus_pipeline_keeps_columns_until_the_last_stage(spark, small_dir):
         assert docs.columns == columns
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert tokens.where("n_tokens > 0").count() == docs.count() > 100
+
+
+def test_texts_longer_than_a_slice_keep_their_words_and_lines(monkeypatch):
+    """Short slices cut words, characters, lines and texts anywhere, without any effect."""
+    line = "naïve words ABC déjà vu #1\n"
+    texts = pa.array([line * 30, None, "", "one", " \n ", "a b c d e f g " * 9, "日本 語\n\n日本 語\n" * 20])
+
+    def measured():
+        found = [repetition.measure_texts(group) for _, _, group in word_hashes.groups(texts)]
+        return [{k: v.tolist() for k, v in f.items()} for f in found], [s.tolist() for s in jaccard_join.shingle_sets(texts)]
+
+    whole = measured()
+    assert whole[0][0]["n_words"][0] == 180 and whole[0][0]["n_dup_lines"][0] == 29
+    for size in (1, 2, 7, 64):
+        monkeypatch.setattr(word_hashes, "SLICE", size)
+        monkeypatch.setattr(word_hashes, "_table", [])
+        monkeypatch.setattr(repetition, "SLICE", size)
+        assert measured() == whole
