@@ -362,3 +362,18 @@ def test_texts_longer_than_a_slice_keep_their_words_and_lines(monkeypatch):
         monkeypatch.setattr(word_hashes, "_table", [])
         monkeypatch.setattr(repetition, "SLICE", size)
         assert measured() == whole
+
+
+def test_the_penalty_keeps_a_group_named_in_toxic_texts_from_raising_the_score(monkeypatch):
+    # Invented features: the group is named in toxic rows only, and not all of them hold an insult.
+    rows = [({f"word{i % 7}", *(["muslims"] if i % 4 == 0 else []), *(["insult"] if i % 8 == 0 else [])}, int(i % 4 == 0))
+            for i in range(400)]
+    names = sorted({f for words, _ in rows for f in words} | {t for kind in toxicity.IDENTITY_TERMS for t in kind})
+
+    def gap():
+        weights = toxicity.fit(rows, names).weights
+        return abs(weights.get("muslims", 0.0) - weights.get("christians", 0.0))
+
+    with_penalty = gap()
+    monkeypatch.setattr(toxicity, "COUNTERFACTUAL", 0.0)
+    assert with_penalty < 0.2 * gap()
