@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mallsense.functions.joins import per_user
+
 _LOW_BITS = (1 << 33) - 1
 
+#: A group with more rows than this is ranked over many tasks instead of one.
+LARGE_GROUP = 100_000
+
 
 def global_row_number(df: DataFrame, order: list, name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (which must be a total order).
@@ -41,7 +46,7 @@ def global_dense_rank(df: DataFrame, col: str, name: str, ascending: bool = True
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
     order = [F.col(col).asc()] if ascending else [F.col(col).desc()]
     ranked = global_row_number(values, order, name)
-    return df.join(ranked, col, "left")
+    return df.join(per_user(ranked), col, "left")
 
 
 def grouped_row_number(df: DataFrame, group_cols: list[str], order: list, name: str,
@@ -104,3 +109,42 @@ def grouped_rank(df: DataFrame, group_col: str, value_cols: list[str], order: li
     ranked = ranked.select(group_col, *value_cols, (F.col("_before") + 1).cast("int").alias(name))
     cond = [df[group_col] == ranked[group_col]] + [df[c].eqNullSafe(ranked[c]) for c in value_cols]
     return df.join(ranked, cond, "left").select(df["*"], ranked[name])
+
+
+def large_groups(df: DataFrame, group_col: str, limit: int = LARGE_GROUP) -> list:
+    """The groups with more than ``limit`` rows: at most one for every ``limit`` rows of the table."""
+    sizes = df.where(F.col(group_col).isNotNull()).groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in sizes.where(F.col("_n") > limit).select(group_col).collect()]
+
+
+def _by_size(df: DataFrame, group_col: str, large: list, ordinary, spread) -> DataFrame:
+    """``ordinary`` of the rows outside the groups ``large``, with ``spread`` of the rows in them."""
+    if not large:
+        return ordinary(df)
+    inside = F.coalesce(F.col(group_col).isin(large), F.lit(False))
+    return ordinary(df.where(~inside)).unionByName(spread(df.where(inside).checkpoint(eager=True)))
+
+
+def grouped_ranks(df: DataFrame, group_col: str, specs: list, large: list) -> DataFrame:
+    """Several ``rank()`` columns within ``group_col``, each spec being (value columns, order, name).
+
+    All ranks share one shuffle of the rows by group. The groups ``large`` (see
+    :func:`large_groups`) are ranked by :func:`grouped_rank` over many tasks.
+    """
+    def ordinary(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(group_col)
+        return rows.select("*", *(F.rank().over(group.orderBy(*order)).alias(name) for _, order, name in specs))
+
+    def spread(rows: DataFrame) -> DataFrame:
+        for values, order, name in specs:
+            rows = grouped_rank(rows, group_col, values, order, name).checkpoint(eager=True)
+        return rows
+
+    return _by_size(df, group_col, large, ordinary, spread)
+
+
+def grouped_numbers(df: DataFrame, group_col: str, order: list, name: str, large: list) -> DataFrame:
+    """Row number within ``group_col``; the groups ``large`` are numbered by :func:`grouped_row_number`."""
+    return _by_size(df, group_col, large,
+                    lambda rows: rows.withColumn(name, F.row_number().over(Window.partitionBy(group_col).orderBy(*order))),
+                    lambda rows: grouped_row_number(rows, [group_col], order, name))

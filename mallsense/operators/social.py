@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.columns import safe_div, trunc_int, zscore
-from mallsense.functions.ranking import (global_dense_rank, global_row_number, grouped_rank, grouped_row_number)
+from mallsense.functions.joins import per_user
+from mallsense.functions.ranking import (LARGE_GROUP, global_dense_rank, global_row_number, grouped_numbers, grouped_ranks,
+                                         large_groups)
 
 _COUNTERS = ("calling_dur", "called_dur", "calling_cnt", "called_cnt", "one_min_calling_cnt", "local_call_cnt",
              "toll_call_cnt", "roam_call_cnt")
@@ -92,7 +94,7 @@ def call_edges(pairs: DataFrame, valid: DataFrame, month: str, config: Config =
         & (F.length("serv_no") == 11) & F.col("serv_no").startswith("1")
         & (F.length("opp_serv_no") == 11) & F.col("opp_serv_no").startswith("1")
         & ((F.col("opp_region_code") == config.home_region) | (F.col("opp_region_code") > "I")))
-    ok = valid.where(F.col("part_valid")).select("userid").distinct()
+    ok = per_user(valid).where(F.col("part_valid")).select("userid").distinct()
     p = (p.join(ok.withColumnRenamed("userid", "serv_no"), "serv_no", "left_semi")
          .join(ok.withColumnRenamed("userid", "opp_serv_no"), "opp_serv_no", "left_semi"))
     g = p.groupBy(F.col("serv_no").alias("userid"), F.col("opp_serv_no").alias("opp_userid")).agg(
@@ -114,7 +116,7 @@ def degrees(edges: DataFrame) -> DataFrame:
     e = edges.where((F.col("calling_dur") > 0) & (F.col("calling_cnt") > 0)).select("userid", "opp_userid")
     out_d = e.groupBy("userid").agg(F.count(F.lit(1)).alias("out_d"))
     in_d = e.groupBy(F.col("opp_userid").alias("userid")).agg(F.count(F.lit(1)).alias("in_d"))
-    return (out_d.join(in_d, "userid", "full")
+    return (out_d.join(per_user(in_d), "userid", "full")
             .select("userid", F.coalesce("in_d", F.lit(0)).cast("int").alias("in_d"),
                     F.coalesce("out_d", F.lit(0)).cast("int").alias("out_d")))
 
@@ -129,14 +131,14 @@ def pagerank(edges: DataFrame, iterations: int = 10, reset: float = 0.15, checkp
     e = edges.where((F.col("calling_dur") > 0) & (F.col("calling_cnt") > 0)).select(
         F.col("userid").alias("src"), F.col("opp_userid").alias("dst"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_od"))
-    weighted = e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_od")).alias("w")).checkpoint(eager=True)
+    weighted = e.join(per_user(outdeg), "src").select("src", "dst", (1.0 / F.col("_od")).alias("w")).checkpoint(eager=True)
     vertices = (weighted.select(F.col("src").alias("v")).union(weighted.select(F.col("dst").alias("v")))
                 .distinct().checkpoint(eager=True))
     ranks = vertices.select("v", F.lit(reset).alias("r"))
     for i in range(iterations):
-        contrib = (weighted.join(ranks.withColumnRenamed("v", "src"), "src")
+        contrib = (weighted.join(per_user(ranks).withColumnRenamed("v", "src"), "src")
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("w")).alias("_s")))
-        ranks = (vertices.join(contrib, "v", "left")
+        ranks = (vertices.join(per_user(contrib), "v", "left")
                  .select("v", (F.lit(reset) + (1.0 - reset) * F.coalesce("_s", F.lit(0.0))).alias("r")))
         if (i + 1) % checkpoint_every == 0 or i == iterations - 1:
             ranks = ranks.checkpoint(eager=True)
@@ -149,7 +151,7 @@ def influence_ranking(ranks: DataFrame, degree: DataFrame) -> DataFrame:
     Scores are compared to ten decimals: the last bits depend on the order of summation.
     """
     ranked = global_row_number(ranks, [F.round("score", 10).desc(), F.col("userid").asc()], "rank")
-    return ranked.join(degree, "userid", "left").select(
+    return ranked.join(per_user(degree), "userid", "left").select(
         "userid", "score", "rank", F.coalesce("in_d", F.lit(0)).cast("int").alias("in_d"),
         F.coalesce("out_d", F.lit(0)).cast("int").alias("out_d"))
 
@@ -183,13 +185,13 @@ def _harmonic(a: Column, b: Column, c: Column) -> Column:
     return 3.0 / (1.0 / a + 1.0 / b + 1.0 / c)
 
 
-def closeness(edges: DataFrame, busy_factor: float = 60.0) -> DataFrame:
+def closeness(edges: DataFrame, busy_factor: float = 60.0, large: int = LARGE_GROUP) -> DataFrame:
     """``social_distance_m``: how highly each side of a tie ranks the other among its contacts.
 
     Caller ranks are within ``userid``, callee ranks within ``opp_userid`` (rank with gaps,
     highest first, NULL last). Each side's distance is the harmonic mean of its three
-    ranks and ``call_score = 2 / (d_caller + d_callee)``. Ranks come from :func:`grouped_rank`,
-    which spreads the ties of a number that a large share of users call over many tasks.
+    ranks and ``call_score = 2 / (d_caller + d_callee)``. The ties are shuffled once by caller
+    and once by callee; numbers with more than ``large`` ties are ranked over many tasks.
     """
     total_dur = F.col("calling_dur") + F.col("called_dur")
     total_cnt = F.col("calling_cnt") + F.col("called_cnt")
@@ -202,22 +204,18 @@ def closeness(edges: DataFrame, busy_factor: float = 60.0) -> DataFrame:
         safe_div(F.col("called_dur") * (1.0 - busy_share), F.col("called_cnt")).alias("_da"),
         (F.col("called_cnt") * (1.0 - cnt_share)).alias("_dc"))
     days = [F.col("call_days").desc_nulls_last(), F.col("call_days_span").asc_nulls_last()]
-    specs = [
-        ("userid", ["_ca"], [F.col("_ca").desc_nulls_last()], "calling_avg_r"),
-        ("userid", ["_cc"], [F.col("_cc").desc_nulls_last()], "calling_cnt_r"),
-        ("userid", ["call_days", "call_days_span"], days, "calling_days_r"),
-        ("opp_userid", ["_da"], [F.col("_da").desc_nulls_last()], "called_avg_r"),
-        ("opp_userid", ["_dc"], [F.col("_dc").desc_nulls_last()], "called_cnt_r"),
-        ("opp_userid", ["call_days", "call_days_span"], days, "called_days_r"),
-    ]
-    x = x.checkpoint(eager=True)
-    r = x
-    for group, values, order, name in specs:
-        r = grouped_rank(r, group, values, order, name)
+    calling = [(["_ca"], [F.col("_ca").desc_nulls_last()], "calling_avg_r"),
+               (["_cc"], [F.col("_cc").desc_nulls_last()], "calling_cnt_r"),
+               (["call_days", "call_days_span"], days, "calling_days_r")]
+    called = [(["_da"], [F.col("_da").desc_nulls_last()], "called_avg_r"),
+              (["_dc"], [F.col("_dc").desc_nulls_last()], "called_cnt_r"),
+              (["call_days", "call_days_span"], days, "called_days_r")]
+    callers, callees = large_groups(x, "userid", large), large_groups(x, "opp_userid", large)
+    r = grouped_ranks(grouped_ranks(x, "opp_userid", called, callees), "userid", calling, callers)
     d1 = _harmonic(F.col("calling_avg_r"), F.col("calling_cnt_r"), F.col("calling_days_r"))
     d2 = _harmonic(F.col("called_avg_r"), F.col("called_cnt_r"), F.col("called_days_r"))
     scored = r.withColumn("call_score", 2.0 / (d1 + d2))
-    numbered = grouped_row_number(scored, ["userid"], [F.col("call_score").desc(), F.col("opp_userid").asc()], "score_r")
+    numbered = grouped_numbers(scored, "userid", [F.col("call_score").desc(), F.col("opp_userid").asc()], "score_r", callers)
     return numbered.select(
         "userid", "opp_userid", "score_r", "call_score", "calling_avg_r", "calling_cnt_r", "calling_days_r",
         "called_avg_r", "called_cnt_r", "called_days_r")
@@ -230,7 +228,7 @@ def social_user_portrait(stats: DataFrame, ranking: DataFrame, cohort: DataFrame
     ``rank_l`` is the dense rank of the global influence rank across both cohorts.
     """
     s = stats.select("userid", "part_month", "calling_avg", "called_avg", "calling_cnt", "called_cnt")
-    rows = cohort.select("userid", "part_type").join(s, "userid")
+    rows = cohort.select("userid", "part_type").join(per_user(s), "userid")
     talk = (F.coalesce(F.col("calling_avg"), F.lit(0)) * F.col("calling_cnt")
             + F.coalesce(F.col("called_avg"), F.lit(0)) * F.col("called_cnt"))
     rows = rows.withColumn("_td", F.log(talk + 1.0)).withColumn("_tc", F.log(F.col("calling_cnt") + F.col("called_cnt") + 1.0))
@@ -239,14 +237,14 @@ def social_user_portrait(stats: DataFrame, ranking: DataFrame, cohort: DataFrame
     z = rows.join(F.broadcast(moments), "part_month").select(
         "userid", "part_type", zscore("_td", "_mu_d", "_sd_d").alias("score_dur"),
         zscore("_tc", "_mu_c", "_sd_c").alias("score_cnt"))
-    joined = z.join(ranking.select("userid", F.col("score").alias("score_pr"), F.col("rank").alias("rank_g")), "userid")
+    joined = z.join(per_user(ranking).select("userid", F.col("score").alias("score_pr"), F.col("rank").alias("rank_g")), "userid")
     return global_dense_rank(joined, "rank_g", "rank_l").select(
         "userid", "part_type", "score_dur", "score_cnt", "score_pr", "rank_l", "rank_g")
 
 
 def social_mutual_portrait(close: DataFrame, cohort: DataFrame) -> DataFrame:
     """``social_mutual_portrait``: each audience member's ties with caller-side ranks and closeness."""
-    return cohort.select("userid", "part_type").join(close, "userid").select(
+    return per_user(cohort).select("userid", "part_type").join(close, "userid").select(
         "userid", "part_type", "opp_userid", F.col("calling_avg_r").alias("rank_avg"),
         F.col("calling_cnt_r").alias("rank_cnt"), F.col("score_r").alias("rank_dis"),
         F.col("call_score").alias("score_dis"))

@@ -97,3 +97,19 @@ def test_closeness_ranks_equal_plain_windows(spark):
         numbers.setdefault(u, []).append((-g[1], o, g[0]))
     for u, items in numbers.items():
         assert [n for _, _, n in sorted(items)] == list(range(1, len(items) + 1))
+
+
+def test_closeness_is_the_same_for_numbers_with_many_ties(spark):
+    rnd = random.Random(5)
+    rows = {(f"u{rnd.randint(0, 15)}", "hot" if rnd.random() < 0.4 else f"v{rnd.randint(0, 30)}") for _ in range(300)}
+    rows |= {(f"w{i}", "hot") for i in range(60)}
+    few = lambda: rnd.randint(0, 3)
+    df = spark.createDataFrame([(a, b, few() * 30, few(), few() * 20, few(), few(), few(), 0, 0, few() or None, 2 + few(), 0.1)
+                                for a, b in sorted(rows)], EDGE)
+    in_one_task = S.closeness(df)
+    assert sorted(map(tuple, S.closeness(df, large=20).collect())) == sorted(map(tuple, in_one_task.collect()))
+
+
+def test_closeness_moves_the_ties_once_per_side(spark):
+    plan = S.closeness(_edges(spark, [("a", "b"), ("c", "b")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
