@@ -41,7 +41,7 @@ def day_to_date(day) -> Column:
 
 def date_to_day(date) -> Column:
     """A date to ``yyyyMMdd`` text."""
-    return F.date_format(_c(date), "yyyyMMdd")
+    return F.replace(_c(date).cast("string"), F.lit("-"), F.lit(""))
 
 
 def trunc_int(col) -> Column:

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
-from mallsense.functions.columns import day_to_date, date_to_day, safe_div, zscore
+from mallsense.functions.columns import safe_div, zscore
+from mallsense.functions.joins import per_user
+from mallsense.functions.periods import add_days, day_range
 
 
 def app_traffic_hourly(traffic: DataFrame, cohorts: DataFrame) -> DataFrame:
@@ -23,9 +25,10 @@ def app_traffic_hourly(traffic: DataFrame, cohorts: DataFrame) -> DataFrame:
     """
     t = (traffic.withColumn("hour", F.col("hour").try_cast("int")).where(F.col("hour").isNotNull())
          .withColumn("month", F.substring("part_date", 1, 6)))
-    joined = t.join(cohorts.select("userid", "part_type", "month"), ["userid", "month"])
-    return joined.groupBy("userid", "part_type", "part_date", "appid", "appname", "hour").agg(
-        F.sum("flow").alias("flow"))
+    joined = t.join(per_user(cohorts).select("userid", "part_type", "month"), ["userid", "month"])
+    # The month follows from the day; with it among the keys, the rows stay where the join put them.
+    return joined.groupBy("userid", "month", "part_type", "part_date", "appid", "appname", "hour").agg(
+        F.sum("flow").alias("flow")).drop("month")
 
 
 def app_traffic_daily(hourly: DataFrame) -> DataFrame:
@@ -62,7 +65,8 @@ def app_usage_score(daily: DataFrame, apps: list[str], swap_tails: bool = False)
         score = F.when(z > 2, 1.0).when(z < -2, 5.0).otherwise(score)
     else:
         score = F.least(F.greatest(score, F.lit(1.0)), F.lit(5.0))
-    return d.join(m, cond).select("userid", "part_type", "part_date", "appid", score.alias("score"))
+    # One row per listed app and day.
+    return d.join(F.broadcast(m), cond).select("userid", "part_type", "part_date", "appid", score.alias("score"))
 
 
 def category_scores(scores: DataFrame, config: Config = DEFAULT) -> DataFrame:
@@ -78,6 +82,9 @@ def _incr(today: Column, yesterday: Column) -> Column:
     return F.when((today == 0) | yesterday.isNull() | (yesterday == 0), F.lit(0.0)).otherwise(today - yesterday)
 
 
+_SCORES = "struct<shop_score: double, pay_score: double, fin_score: double>"
+
+
 def consumption_history(cat: DataFrame, peak: DataFrame, first_day: str, last_day: str,
                         previous: DataFrame | None = None) -> DataFrame:
     """``flow_app_portrait`` of every day ``first_day..last_day``, equal to the day-by-day chain.
@@ -87,26 +94,30 @@ def consumption_history(cat: DataFrame, peak: DataFrame, first_day: str, last_da
     later day; each ``*_incr`` compares with yesterday's row. ``previous`` is the stored
     portrait of the day before ``first_day``, when resuming a chain.
     """
-    keys = ["userid", "part_type", "part_date"]
-    active = (cat.select(*keys).unionByName(peak.select(*keys))
-              .where(F.col("part_date").between(first_day, last_day)))
-    if previous is not None:
-        active = active.unionByName(previous.select("userid", "part_type", F.lit(first_day).alias("part_date")))
-    first = active.groupBy("userid", "part_type").agg(F.min("part_date").alias("_first"))
-    spine = first.select("userid", "part_type", F.explode(F.sequence(
-        day_to_date("_first"), F.to_date(F.lit(last_day), "yyyyMMdd"))).alias("_d")).select(
-        "userid", "part_type", date_to_day("_d").alias("part_date"))
-    rows = (spine.join(cat, keys, "left").join(peak.select(*keys, F.col("hour").alias("act_hour")), keys, "left")
-            .select(*keys, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("shop_score", "pay_score", "fin_score")],
-                    F.coalesce("act_hour", F.lit(-1)).cast("int").alias("act_hour")))
+    keys, names = ["userid", "part_type", "part_date"], ("shop_score", "pay_score", "fin_score")
+    in_range = F.col("part_date").between(first_day, last_day)
+    scores = F.struct(*(F.coalesce(c, F.lit(0.0)).alias(c) for c in names))
+    known = cat.where(in_range).select(*keys, scores.alias("_s"), F.lit(None).cast("int").alias("_h")).unionByName(
+        peak.where(in_range).select(*keys, F.lit(None).cast(_SCORES).alias("_s"), F.col("hour").cast("int").alias("_h")))
     if previous is not None:
-        rows = rows.unionByName(previous.select(*keys, "shop_score", "pay_score", "fin_score", "act_hour"))
-    w = Window.partitionBy("userid", "part_type").orderBy("part_date")
-    out = rows
-    for c in ("shop", "pay", "fin"):
-        out = out.withColumn(f"{c}_incr", _incr(F.col(f"{c}_score"), F.lag(f"{c}_score").over(w)))
-    return (out.where(F.col("part_date").between(first_day, last_day))
-            .select(*keys, "shop_score", "pay_score", "fin_score", "shop_incr", "pay_incr", "fin_incr", "act_hour"))
+        known = known.unionByName(previous.select(*keys, scores.alias("_s"), F.col("act_hour").alias("_h")))
+
+    def by_day(value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col(value).isNotNull(), F.struct("part_date", value))))
+
+    # A (user, cohort) has at most one entry per day, so its days fit into one row.
+    users = known.groupBy("userid", "part_type").agg(
+        F.min("part_date").alias("_first"), by_day("_s").alias("_scores"), by_day("_h").alias("_hours"))
+    days = F.array(*(F.struct(F.lit(d).alias("part_date"), F.lit(add_days(d, -1)).alias("_y")) for d in day_range(first_day, last_day)))
+    rows = users.select("*", F.inline(days)).where(F.col("part_date") >= F.col("_first"))
+    rows = rows.withColumn("_now", F.try_element_at("_scores", "part_date")).withColumn("_old", F.try_element_at("_scores", "_y"))
+    # A user's rows go without gaps from the first day on, so yesterday has a row unless this is the first.
+    out = rows.select(
+        *keys, *(F.coalesce(F.col("_now")[c], F.lit(0.0)).alias(c) for c in names),
+        *(F.when(F.col("_y") >= F.col("_first"), F.coalesce(F.col("_old")[c], F.lit(0.0))).alias(f"_old_{c}") for c in names),
+        F.coalesce(F.try_element_at("_hours", "part_date"), F.lit(-1)).alias("act_hour"))
+    return out.select(*keys, *names, *(_incr(F.col(c), F.col(f"_old_{c}")).alias(c.replace("score", "incr")) for c in names),
+                      "act_hour")
 
 
 def consumption_step(cat: DataFrame, peak: DataFrame, previous: DataFrame | None, day: str) -> DataFrame:
@@ -137,7 +148,7 @@ def online_intention(consumption: DataFrame, peak: DataFrame) -> DataFrame:
     keys = ["userid", "part_type", "period_idx"]
     m = consumption.groupBy(*keys).agg(F.avg("shop_score").alias("shop_score"))
     prev = m.select("userid", "part_type", (F.col("period_idx") + 1).alias("period_idx"), F.col("shop_score").alias("_prev"))
-    return (m.join(prev, keys, "left").join(peak.select(*keys, F.col("hour").alias("_h")), keys, "left")
+    return (m.join(per_user(prev), keys, "left").join(per_user(peak).select(*keys, F.col("hour").alias("_h")), keys, "left")
             .select(*keys, "shop_score",
                     F.when(F.col("_prev").isNull() | (F.col("_prev") == 0), F.lit(0.0))
                     .otherwise(F.col("shop_score") - F.col("_prev")).alias("shop_incr"),
@@ -159,7 +170,7 @@ def offline_intention(vip: DataFrame, target: DataFrame) -> DataFrame:
             .unionByName(target.select(*cols, F.col("act_w").alias("_act"), F.lit("target").alias("part_type"))))
     prev = rows.select("userid", "part_type", (F.col("period_idx") + 1).alias("period_idx"),
                        F.col("duration_w").alias("_pd"), F.col("_act").alias("_pa"))
-    j = rows.join(prev, ["userid", "part_type", "period_idx"], "left")
+    j = rows.join(per_user(prev), ["userid", "part_type", "period_idx"], "left")
     return j.select(
         "userid", "part_type", "period_idx", "start_date", "end_date",
         F.col("cnt_w").cast("int").alias("visit_cnt"), F.col("duration_avg_w").cast("int").alias("visit_avg"),
@@ -170,6 +181,6 @@ def offline_intention(vip: DataFrame, target: DataFrame) -> DataFrame:
 def intention_portrait(offline: DataFrame, online: DataFrame) -> DataFrame:
     """``mall_intention_portrait``: offline rows with online columns left-joined (NULL without app use)."""
     keys = ["userid", "part_type", "period_idx"]
-    return offline.join(online, keys, "left").select(
+    return offline.join(per_user(online), keys, "left").select(
         "userid", "part_type", "start_date", "end_date", "visit_cnt", "visit_avg", "visit_incr", "act_incr",
         "shop_score", "shop_incr", "act_hour", "period_idx")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
-from mallsense.functions.periods import day_range, month_last_day, periods_until, staff_threshold, with_period
+from mallsense.functions.periods import (day_range, month_last_day, period_end, period_index, period_start, periods_until,
+                                         staff_threshold, with_period)
 from mallsense.operators import anchor as A
 from mallsense.operators import apps as AP
 from mallsense.operators import demographics as D
@@ -257,8 +258,10 @@ class Footfall:
         c = self.cfg
 
         def build():
-            h = self._with_period(self.app_hourly())
-            return AP.peak_hour(h, ["userid", "part_type", "period_idx", "start_date", "end_date"], c.peak_app_prefix)
+            h = self.app_hourly().withColumn("period_idx", period_index("part_date", c.period_origin, c.period_days))
+            peaks = AP.peak_hour(h, ["userid", "part_type", "period_idx"], c.peak_app_prefix)
+            return (peaks.withColumn("start_date", period_start("period_idx", c.period_origin, c.period_days))
+                    .withColumn("end_date", period_end("period_idx", c.period_origin, c.period_days)))
         return self.store.get("flow_app_act_w", build, partition_by=["part_type", "start_date", "end_date"])
 
     def category_scores(self) -> DataFrame:

@@ -83,3 +83,18 @@ def test_intention_growth_rules(spark):
     assert on[("a", 0)] == (1.0, 0.0, -1)
     assert on[("b", 1)] == (4.0, 0.0, -1)
     assert on[("c", 1)] == (2.0, 0.0, -1)
+
+
+def test_resumed_consumption_compares_with_the_stored_day(spark):
+    keys = "userid string, part_type string, part_date string"
+    cat = spark.createDataFrame([("a", "vip", "20230303", 4.0, 1.0, 0.0), ("b", "vip", "20230304", 2.0, 0.0, 0.0)],
+                                f"{keys}, shop_score double, pay_score double, fin_score double")
+    peak = spark.createDataFrame([("a", "vip", "20230304", 9, 5)], f"{keys}, hour int, flow long")
+    before = spark.createDataFrame([("a", "vip", "20230302", 3.0, 2.0, 0.0, 7)],
+                                   f"{keys}, shop_score double, pay_score double, fin_score double, act_hour int")
+    out = AP.consumption_history(cat, peak, "20230303", "20230304", before)
+    got = {(r["userid"], r["part_date"]): (r["shop_score"], r["shop_incr"], r["pay_incr"], r["act_hour"]) for r in out.collect()}
+    assert got == {("a", "20230303"): (4.0, 1.0, -1.0, -1), ("a", "20230304"): (0.0, 0.0, 0.0, 9),
+                   ("b", "20230304"): (2.0, 0.0, 0.0, -1)}
+    plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
