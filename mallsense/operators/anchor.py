@@ -36,7 +36,8 @@ def daily_dwell(traces: DataFrame, config: Config = DEFAULT) -> DataFrame:
     Minutes and seconds are truncated toward zero, as stored in integer columns.
     """
     t = (F.col("endt") - F.col("startt")).cast("double")
-    g = traces.groupBy("userid", "part_date", "part_mall").agg(
+    # A user's day moves once, as its distinct cells need all of its rows.
+    g = traces.repartition("userid", "part_date").groupBy("userid", "part_date", "part_mall").agg(
         F.min("startt").alias("_first"), F.max("endt").alias("_last"),
         F.sum(t).alias("_tsum"), F.count(F.lit(1)).alias("_n"),
         F.count_distinct("baseid").alias("base_uniq_cnt"),

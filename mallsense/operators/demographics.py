@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.columns import keyed_fraction
+from mallsense.functions.joins import per_user
 
 _SUB_COLS = ["serv_no", "user_id", "cust_id", "cust_gender", "cust_age", "cust_birth_date"]
 
@@ -27,7 +28,7 @@ def demographics(latest: DataFrame, customers: DataFrame, month: str) -> DataFra
     cust = customers.distinct().select(
         "cust_id", F.col("gender").alias("_g"), F.col("age").alias("_a"), F.col("birth_month").alias("_b"),
         "nation", "language")
-    j = latest.withColumn("cust_id", F.col("cust_id").cast("string")).join(cust, "cust_id")
+    j = latest.withColumn("cust_id", F.col("cust_id").cast("string")).join(per_user(cust), "cust_id")
     return j.select(
         F.col("serv_no").alias("userid"), F.col("user_id").cast("string").alias("user_id"), "cust_id",
         F.coalesce("cust_gender", "_g").alias("gender"), F.coalesce("cust_age", "_a").cast("int").alias("age"),
@@ -37,13 +38,13 @@ def demographics(latest: DataFrame, customers: DataFrame, month: str) -> DataFra
 
 def cohort_demographics(info: DataFrame, cohort: DataFrame) -> DataFrame:
     """``basic_info_target_m``: demographics of each audience member, per cohort."""
-    return cohort.select("userid", "part_type").join(info, "userid").select(
+    return cohort.select("userid", "part_type").join(per_user(info), "userid").select(
         "userid", "part_type", "gender", "age", "birth_date", "nation", "language")
 
 
 def cohort_home_locations(homes: DataFrame, cohort: DataFrame) -> DataFrame:
     """``basic_loc_target``: home coordinates of audience members (a user with two homes gets two rows)."""
-    return cohort.select("userid", "part_type").join(homes, "userid").select(
+    return cohort.select("userid", "part_type").join(per_user(homes), "userid").select(
         "userid", "part_type", "lng", "lat", "days")
 
 
@@ -93,6 +94,6 @@ def member_profiles(cohort: DataFrame, vip: DataFrame, target: DataFrame, consum
         info.groupBy("userid").agg(person.alias("_p")).select("userid", "_p.gender", "_p.age"),
         homes.select("userid", "lng", "lat")]
     for own in traits:
-        users = users.join(own, "userid", "left")
+        users = users.join(per_user(own), "userid", "left")
     return users.select("userid", "vip", "target", "gender", F.col("age").cast("int"), "lng", "lat", "loyalty",
                         F.col("anchor_visits").cast("int"), F.col("mall_visits").cast("int"), *scores, "influence")

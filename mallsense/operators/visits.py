@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.columns import day_to_date, int_mean, local_clock, local_hour, trunc_int
+from mallsense.functions.joins import per_user
 from mallsense.functions.periods import day_type
 from mallsense.operators.anchor import earliest_level
 
@@ -38,7 +39,9 @@ def mall_visits(tagged: DataFrame, config: Config = DEFAULT) -> DataFrame:
     Keeps internal ``_first``/``_last`` epoch bounds for the overlap rule.
     """
     tz = config.tz_offset_hours
-    g = tagged.distinct().groupBy("userid", "mall", "area", "part_date").agg(
+    # A user's day moves once; repeats, visits and the overlap rule are then found where it is.
+    days = tagged.repartition("userid", "part_date")
+    g = days.distinct().groupBy("userid", "mall", "area", "part_date").agg(
         F.min("startt").alias("_first"), F.max("endt").alias("_last"),
         F.sum("dura_sec").alias("_dsum"), F.count(F.lit(1)).alias("_n"),
         earliest_level("startt").alias("level"))
@@ -134,7 +137,7 @@ def period_visit_summary(daily: DataFrame) -> DataFrame:
     hist = (daily.select(*keys, F.explode("mall_list").alias("mall"))
             .groupBy(*keys, "mall").agg(F.count(F.lit(1)).cast("int").alias("_c"))
             .groupBy(*keys).agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("mall", "_c")))).alias("mall_list")))
-    return g.join(hist, keys, "left").select(
+    return g.join(per_user(hist), keys, "left").select(
         "userid", "start_date", "end_date",
         F.col("_days").cast("int").alias("visit_cnt"), "start_min", "end_max",
         trunc_int("_tda").alias("timespan_day_avg"), trunc_int("_tma").alias("timespan_mall_avg"),
@@ -160,7 +163,7 @@ def daily_activity(tagged: DataFrame, members: DataFrame, origin: str, length: i
            .withColumn("_p0", F.when(F.col("_dn") >= 6, F.floor((F.col("_dn") - 6) / length).cast("int"))))
     m = members.select(F.col("userid").alias("_u"), F.col("period_idx").alias("_pi")).distinct()
     cond = (act["userid"] == m["_u"]) & ((m["_pi"] == act["_p1"]) | (m["_pi"] == act["_p0"]))
-    return act.join(m, cond, "left_semi").select(
+    return act.join(per_user(m), cond, "left_semi").select(
         "userid", "part_date", F.col("act_d").cast("int").alias("act_d"), "act_w", "act_m",
         day_type(F.col("part_date")).alias("part_dtype"))
 
@@ -171,7 +174,7 @@ def target_totals(summary: DataFrame, periods: DataFrame, month_to_date) -> Data
         "userid", "period_idx", F.col("mall_cnt").alias("cnt"),
         (F.col("timespan_mall_avg") * F.col("mall_cnt")).alias("duration"), "timespan_mall_avg")
     mtd = month_to_date(wk.select("userid", "period_idx", "cnt", "duration"), periods)
-    return (mtd.join(wk, ["userid", "period_idx"], "full")
+    return (mtd.join(per_user(wk), ["userid", "period_idx"], "full")
             .join(F.broadcast(periods), "period_idx")
             .select("userid", "period_idx", "start_date", "end_date",
                     F.coalesce("cnt", F.lit(0)).cast("int").alias("cnt_w"),
@@ -201,12 +204,12 @@ def activity_by_period(activity: DataFrame, origin: str, length: int = 7) -> Dat
     start_of = F.date_add(F.to_date(F.lit(origin), "yyyyMMdd"), F.col("period_idx") * length)
     spread = spread.where(F.trunc(start_of, "month") <= day_to_date("part_date"))
     month = spread.groupBy("userid", "period_idx").agg(F.sum("act_d").cast("double").alias("act_m"))
-    return month.join(own, ["userid", "period_idx"], "left")
+    return month.join(per_user(own), ["userid", "period_idx"], "left")
 
 
 def target_portrait(totals: DataFrame, activity: DataFrame) -> DataFrame:
     """``mall_target_portrait``: visit totals with activity left-joined."""
-    return totals.join(activity, ["userid", "period_idx"], "left").select(
+    return totals.join(per_user(activity), ["userid", "period_idx"], "left").select(
         "userid", "start_date", "end_date", "cnt_w", "cnt_m", "duration_w", "duration_m", "duration_avg_w",
         "duration_avg_m", "act_weekday", "act_weekend", "act_w", "act_m", "period_idx")
 

@@ -56,3 +56,11 @@ def test_without_staff_cumulative_and_per_period(spark):
     assert cum == [("u", "A", 0), ("u", "B", 1), ("v", "A", 1)]
     per = sorted(tuple(r) for r in V.without_staff(visits, black, cumulative=False).collect())
     assert per == [("u", "A", 0), ("u", "A", 2), ("u", "B", 1), ("v", "A", 1)]
+
+
+def test_visits_and_overlaps_move_the_connections_once(spark):
+    tagged = spark.createDataFrame([("u", 900, "a", "center", 0, 1_800_000, 1, "20230301")],
+                                   "userid string, dura_sec int, mall string, area string, startt long, endt long, level int, "
+                                   "part_date string")
+    plan = V.resolve_overlaps(V.mall_visits(tagged))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
