@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
 from mallsense.functions.columns import minmax, safe_div, starts_with_any
+from mallsense.functions.joins import per_user
 from mallsense.functions.ranking import grouped_row_number
 
 
@@ -42,7 +43,7 @@ def segment_members(cohort: DataFrame, vip_info: DataFrame, vip_portrait: DataFr
     info = vip_info.where(eligible(F.col("age"), F.col("gender"), config)).select("userid", "gender", "age")
     loyal = vip_portrait.where(F.col("loyalty") > config.seed_min_loyalty).select("userid", "loyalty")
     social = social_vip.select("userid").distinct()
-    m = dual.join(info, "userid").join(loyal, "userid").join(social, "userid", "left_semi")
+    m = dual.join(per_user(info), "userid").join(per_user(loyal), "userid").join(per_user(social), "userid", "left_semi")
     return m.select("userid", segment_id(F.col("age"), F.col("gender"), config).alias("cid"),
                     F.when(F.col("gender") == "1", "m").otherwise("w").alias("gender"), "age", "loyalty")
 
@@ -92,14 +93,14 @@ def without_anchor_malls(malls: Column, config: Config = DEFAULT) -> Column:
 
 def segment_mall_histogram(seeds: DataFrame, summary: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """``reco_mall_his``: per segment and mall, the seeds' visit counts in the period."""
-    s = seeds.select("userid", "cid").join(summary.select("userid", "mall_list"), "userid")
+    s = seeds.select("userid", "cid").join(per_user(summary).select("userid", "mall_list"), "userid")
     e = s.select("cid", F.explode(without_anchor_malls(F.col("mall_list"), config)).alias("mall", "c"))
     return e.groupBy("cid", "mall").agg(F.sum("c").cast("int").alias("mcnt"))
 
 
 def hour_similarity(seeds: DataFrame, intention_vip: DataFrame) -> DataFrame:
     """``reco_act_hour_sim``: seeds per segment and peak hour (hours after midnight), min-max scaled."""
-    j = seeds.select("userid", "cid").join(intention_vip.select("userid", "act_hour"), "userid")
+    j = seeds.select("userid", "cid").join(per_user(intention_vip).select("userid", "act_hour"), "userid")
     c = j.where(F.col("act_hour") > 0).groupBy("cid", "act_hour").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("cid")
     return c.select("cid", "act_hour", minmax(F.col("_n"), F.min("_n").over(w), F.max("_n").over(w)).alias("act_sim"))
@@ -107,14 +108,14 @@ def hour_similarity(seeds: DataFrame, intention_vip: DataFrame) -> DataFrame:
 
 def seed_ties(seeds: DataFrame, mutual: DataFrame) -> DataFrame:
     """``reco_social_inti``: each seed's distinct call contacts with closeness and segment."""
-    j = seeds.select("userid", "cid").join(mutual.select("userid", "opp_userid", "score_dis"), "userid")
+    j = seeds.select("userid", "cid").join(per_user(mutual).select("userid", "opp_userid", "score_dis"), "userid")
     return j.select("userid", "opp_userid", "cid", F.col("score_dis").alias("social_inti")).dropDuplicates(
         ["userid", "opp_userid"])
 
 
 def shop_descriptor(seeds: DataFrame, intention_vip: DataFrame) -> DataFrame:
     """``reco_shop_des``: mean and spread of the seeds' shop score, and the share with none."""
-    j = seeds.select("userid", "cid").join(intention_vip.select("userid", "shop_score"), "userid", "left")
+    j = seeds.select("userid", "cid").join(per_user(intention_vip).select("userid", "shop_score"), "userid", "left")
     return j.groupBy("cid").agg(
         F.avg("shop_score").alias("shop_avg"), F.stddev_pop("shop_score").alias("shop_std"),
         (F.count_if(F.col("shop_score").isNull() | (F.col("shop_score") == 0)) / F.count(F.lit(1))).alias("null_score"))
@@ -122,7 +123,7 @@ def shop_descriptor(seeds: DataFrame, intention_vip: DataFrame) -> DataFrame:
 
 def activity_descriptor(seeds: DataFrame, target: DataFrame) -> DataFrame:
     """``reco_act_des``: mean and spread of the seeds' log weekday and weekend activity (NULL as 0)."""
-    j = seeds.select("userid", "cid").join(target.select("userid", "act_weekday", "act_weekend"), "userid", "left")
+    j = seeds.select("userid", "cid").join(per_user(target).select("userid", "act_weekday", "act_weekend"), "userid", "left")
     x = F.log1p(F.coalesce("act_weekday", F.lit(0.0)))
     y = F.log1p(F.coalesce("act_weekend", F.lit(0.0)))
     j = j.withColumn("_x", x).withColumn("_y", y)
@@ -135,7 +136,7 @@ def mall_similarity(users: DataFrame, summary: DataFrame, hist: DataFrame, confi
 
     ``users`` has ``userid, kind, cid``. Malls missing from the histogram count only in the divisor.
     """
-    u = users.join(summary.select("userid", "mall_list"), "userid")
+    u = users.join(per_user(summary).select("userid", "mall_list"), "userid")
     e = u.select("userid", "kind", "cid", F.explode(without_anchor_malls(F.col("mall_list"), config)).alias("mall", "u"))
     j = e.join(hist, ["cid", "mall"], "left")
     g = j.groupBy("userid", "kind", "cid").agg(
@@ -168,12 +169,12 @@ def feature_table(seeds: DataFrame, prospects: DataFrame, intention_vip: DataFra
         how = "inner" if inner else "left"
         i = intention.groupBy("userid").agg(F.max("act_hour").alias("_hour"), F.max("shop_score").alias("_shop"),
                                             F.count(F.lit(1)).alias("_rows"))
-        a = base.join(i, "userid", how)
+        a = base.join(per_user(i), "userid", how)
         if inner:
             a = a.where(F.col("_rows") == 1)
         t = target.groupBy("userid").agg(F.max(F.log1p(F.coalesce("act_weekday", F.lit(0.0)))).alias("_x"),
                                         F.max(F.log1p(F.coalesce("act_weekend", F.lit(0.0)))).alias("_y"))
-        return (a.join(t, "userid", "left")
+        return (a.join(per_user(t), "userid", "left")
                 .select("userid", "cid", "gender", "age",
                         F.coalesce("_hour", F.lit(-1)).alias("act_hour"), F.coalesce("_shop", F.lit(0.0)).alias("shop"),
                         F.coalesce("_x", F.lit(0.0)).alias("x"), F.coalesce("_y", F.lit(0.0)).alias("y")))
@@ -198,7 +199,7 @@ def feature_table(seeds: DataFrame, prospects: DataFrame, intention_vip: DataFra
     p = devs(attrs(prospects, intention_target, inner=True), prospect=True).withColumn("kind", F.lit("target"))
     both = s.unionByName(p)
     ms = mall_sim.select("userid", "kind", F.log1p("mall_sim").alias("mall_sim"))
-    out = both.join(ms, ["userid", "kind"], "left").join(social_sim, "userid", "left")
+    out = both.join(per_user(ms), ["userid", "kind"], "left").join(per_user(social_sim), "userid", "left")
     return out.select("userid", "kind", F.col("cid").cast("int"), F.col("gender").cast("int"), "age_sim",
                       "act_online_sim", "shop_dis", "act_weekday_dis", "act_weekend_dis",
                       F.coalesce("mall_sim", F.lit(0.0)).alias("mall_sim"),

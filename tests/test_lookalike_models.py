@@ -57,9 +57,9 @@ def test_forest_learns_and_reloads_identically(spark, scratch):
     data = _separable(spark)
     model = M.fit_forest(data, trees=5, depth=3)
     path = f"{scratch}/forest"
-    M.save_model(model, path)
+    M.save_model(model, path, "20230301..20230307")
     a = {r["userid"]: (r["probability"], r["predict"]) for r in M.score(model, data).collect()}
-    b = {r["userid"]: (r["probability"], r["predict"]) for r in M.score(M.load_model(path), data).collect()}
+    b = {r["userid"]: (r["probability"], r["predict"]) for r in M.score(M.load_model(spark, path), data).collect()}
     assert a == b
     assert all(p == (1.0 if u_label else 0.0) for (_, p), u_label in
                zip([a[f"u{i}"] for i in range(60)], [i % 2 == 0 for i in range(60)]))
