@@ -541,18 +541,19 @@ def score_prospects(spark: SparkSession, data_dir: str, start: str = _SEED_START
 
 
 def _scored(ff: Footfall, start: str, end: str, month: str, model: str | None = None) -> DataFrame:
-    spark, path = ff.spark, model or ff.forest(start, end, month)[0]
-    prospects = ff.features(start, end, month).where(F.col("kind") == "target").drop("kind")
-    if path is None:
-        # No model could be trained; prospects keep their features with no score.
-        scored = prospects.select("userid", F.lit(None).cast("double").alias("probability"),
-                                  F.lit(None).cast("double").alias("predict"), *LK.FEATURES)
-    else:
-        scored = M.score(M.load_model(spark, path), prospects).select("userid", "probability", "predict", *LK.FEATURES)
+    def build() -> DataFrame:
+        path = model or ff.forest(start, end, month)[0]
+        prospects = ff.features(start, end, month).where(F.col("kind") == "target").drop("kind")
+        if path is None:
+            # No model could be trained; prospects keep their features with no score.
+            scored = prospects.select("userid", F.lit(None).cast("double").alias("probability"),
+                                      F.lit(None).cast("double").alias("predict"), *LK.FEATURES)
+        else:
+            scored = M.score(M.load_model(ff.spark, path), prospects).select("userid", "probability", "predict", *LK.FEATURES)
+        return scored.withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end))
+
     name = f"reco_items_{start}_{month}" + (f"_{zlib.crc32(model.encode())}" if model else "")
-    return ff.store.get(name, lambda: scored.withColumn("start_date", F.lit(start))
-                        .withColumn("end_date", F.lit(end)), partition_by=["start_date", "end_date"]
-                        ).drop("start_date", "end_date")
+    return ff.store.get(name, build, partition_by=["start_date", "end_date"]).drop("start_date", "end_date")
 
 
 def recommendation_backtest(spark: SparkSession, data_dir: str, start: str = _SEED_START, end: str = _SEED_END,
