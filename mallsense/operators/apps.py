@@ -140,15 +140,22 @@ def consumption_step(cat: DataFrame, peak: DataFrame, previous: DataFrame | None
                       "act_hour")
 
 
+def _last_period(value: str) -> Column:
+    """``value`` of the same user and cohort one period before; NULL without a row there."""
+    periods = Window.partitionBy("userid", "part_type").orderBy("period_idx")
+    return F.when(F.lag("period_idx").over(periods) == F.col("period_idx") - 1, F.lag(value).over(periods))
+
+
 def online_intention(consumption: DataFrame, peak: DataFrame) -> DataFrame:
     """Per user, cohort and period: mean daily shop score, its change since last period, period peak hour.
 
     ``consumption`` rows carry ``period_idx``; ``peak`` has ``userid, part_type, period_idx, hour``.
     """
     keys = ["userid", "part_type", "period_idx"]
-    m = consumption.groupBy(*keys).agg(F.avg("shop_score").alias("shop_score"))
-    prev = m.select("userid", "part_type", (F.col("period_idx") + 1).alias("period_idx"), F.col("shop_score").alias("_prev"))
-    return (m.join(per_user(prev), keys, "left").join(per_user(peak).select(*keys, F.col("hour").alias("_h")), keys, "left")
+    # A user's days move once, for the means and for their change.
+    m = consumption.select(*keys, "shop_score").repartition("userid", "part_type").groupBy(*keys).agg(
+        F.avg("shop_score").alias("shop_score")).withColumn("_prev", _last_period("shop_score"))
+    return (m.join(per_user(peak).select(*keys, F.col("hour").alias("_h")), keys, "left")
             .select(*keys, "shop_score",
                     F.when(F.col("_prev").isNull() | (F.col("_prev") == 0), F.lit(0.0))
                     .otherwise(F.col("shop_score") - F.col("_prev")).alias("shop_incr"),
@@ -168,9 +175,7 @@ def offline_intention(vip: DataFrame, target: DataFrame) -> DataFrame:
     cols = ["userid", "period_idx", "start_date", "end_date", "cnt_w", "duration_w", "duration_avg_w"]
     rows = (vip.select(*cols, F.col("loyalty_cur").alias("_act"), F.lit("vip").alias("part_type"))
             .unionByName(target.select(*cols, F.col("act_w").alias("_act"), F.lit("target").alias("part_type"))))
-    prev = rows.select("userid", "part_type", (F.col("period_idx") + 1).alias("period_idx"),
-                       F.col("duration_w").alias("_pd"), F.col("_act").alias("_pa"))
-    j = rows.join(per_user(prev), ["userid", "part_type", "period_idx"], "left")
+    j = rows.withColumns({"_pd": _last_period("duration_w"), "_pa": _last_period("_act")})
     return j.select(
         "userid", "part_type", "period_idx", "start_date", "end_date",
         F.col("cnt_w").cast("int").alias("visit_cnt"), F.col("duration_avg_w").cast("int").alias("visit_avg"),

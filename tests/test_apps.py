@@ -98,3 +98,13 @@ def test_resumed_consumption_compares_with_the_stored_day(spark):
                    ("b", "20230304"): (2.0, 0.0, 0.0, -1)}
     plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_growth_skips_periods_without_a_row_and_reads_portraits_once(spark):
+    cols = ("userid string, period_idx int, start_date string, end_date string, cnt_w int, duration_w int, "
+            "duration_avg_w int")
+    vip = spark.createDataFrame([("a", i, f"s{i}", f"e{i}", 1, d, d, 2.0) for i, d in ((0, 10), (2, 40), (3, 60))],
+                                cols + ", loyalty_cur double")
+    off = AP.offline_intention(vip, spark.createDataFrame([], cols + ", act_w double"))
+    assert "Join" not in off._jdf.queryExecution().executedPlan().toString()
+    assert {r["period_idx"]: r["visit_incr"] for r in off.collect()} == {0: 0.0, 2: 0.0, 3: 0.5}
