@@ -105,8 +105,9 @@ def consumption_history(cat: DataFrame, peak: DataFrame, first_day: str, last_da
     def by_day(value: str) -> Column:
         return F.map_from_entries(F.collect_list(F.when(F.col(value).isNotNull(), F.struct("part_date", value))))
 
-    # A (user, cohort) has at most one entry per day, so its days fit into one row.
-    users = known.groupBy("userid", "part_type").agg(
+    # A (user, cohort) has at most one entry per day, so its days fit into one row. The shuffle
+    # keeps the number of tasks, and so of files per day, in line with the rows.
+    users = known.repartition("userid", "part_type").groupBy("userid", "part_type").agg(
         F.min("part_date").alias("_first"), by_day("_s").alias("_scores"), by_day("_h").alias("_hours"))
     days = F.array(*(F.struct(F.lit(d).alias("part_date"), F.lit(add_days(d, -1)).alias("_y")) for d in day_range(first_day, last_day)))
     rows = users.select("*", F.inline(days)).where(F.col("part_date") >= F.col("_first"))

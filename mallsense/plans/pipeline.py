@@ -267,7 +267,9 @@ class Footfall:
     def category_scores(self) -> DataFrame:
         c = self.cfg
         apps = list(c.shopping_apps) + list(c.payment_apps) + list(c.finance_apps)
-        return AP.category_scores(AP.app_usage_score(self.app_daily(), apps, c.app_score_swap_tails), c)
+        # Only the scored apps are summed by day, and a user's rows move once for all that follows.
+        scored = self.app_hourly().where(F.col("appid").isin(apps)).repartition("userid")
+        return AP.category_scores(AP.app_usage_score(AP.app_traffic_daily(scored), apps, c.app_score_swap_tails), c)
 
     def consumption(self) -> DataFrame:
         """``flow_app_portrait`` of every day, with ``period_idx``.

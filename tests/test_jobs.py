@@ -161,3 +161,8 @@ def test_audience_query_exports_ordered_limited_csv(spark, data_root, scratch):
     assert lines[0].split(",")[0] == "userid" and len(lines) == len(rows) + 1
     with pytest.raises(ValueError):
         jobs.query_vip(spark, folder, conditions=[("visits", ">", 2)])
+
+
+def test_scoring_app_use_reads_hourly_traffic_alone(spark, small_dir):
+    files = footfall(spark, small_dir).category_scores().inputFiles()
+    assert files and all("flow_app_stat_h" in f for f in files)
