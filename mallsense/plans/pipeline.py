@@ -100,11 +100,13 @@ class Footfall:
     def mall_connections(self) -> DataFrame:
         """Connection rows at any matched cell, every day, partitioned by ``part_date``.
 
-        All-mall jobs read this much smaller table; the semi-join side is the small match table.
+        All-mall jobs read this much smaller table, with the columns that visits are made from;
+        the semi-join side is the small match table.
         """
         ids = self.mall_cell_match().select("baseid").distinct()
-        return self.store.get("mall_connections", lambda: self.inputs("signal_trace").join(ids, "baseid", "left_semi"),
-                              partition_by=["part_date"])
+        return self.store.get("mall_connections", lambda: self.inputs("signal_trace").select(
+            "userid", "baseid", "startt", "endt", "level", "part_date").join(ids, "baseid", "left_semi"),
+            partition_by=["part_date"])
 
     # ---- anchor mall ----------------------------------------------------------------
     def anchor_traces(self, start: str | None, end: str | None) -> DataFrame:

@@ -166,3 +166,8 @@ def test_audience_query_exports_ordered_limited_csv(spark, data_root, scratch):
 def test_scoring_app_use_reads_hourly_traffic_alone(spark, small_dir):
     files = footfall(spark, small_dir).category_scores().inputFiles()
     assert files and all("flow_app_stat_h" in f for f in files)
+
+
+def test_mall_connections_keep_only_what_visits_need(spark, small_dir):
+    assert sorted(footfall(spark, small_dir).mall_connections().columns) == [
+        "baseid", "endt", "level", "part_date", "startt", "userid"]
