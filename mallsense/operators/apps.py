@@ -39,9 +39,10 @@ def app_traffic_daily(hourly: DataFrame) -> DataFrame:
 def peak_hour(hourly: DataFrame, keys: list[str], prefix: str = "C") -> DataFrame:
     """Busiest hour per ``keys`` (e.g. user, cohort and period) over apps whose id starts with ``prefix``.
 
-    Ties go to the earlier hour; keys whose hourly sums are all NULL get no row.
+    Ties go to the earlier hour; keys whose hourly sums are all NULL get no row. The
+    hours of each key move once, for the sums and for the busiest of them.
     """
-    sums = (hourly.where(F.col("appid").startswith(prefix))
+    sums = (hourly.where(F.col("appid").startswith(prefix)).select(*keys, "hour", "flow").repartition(*keys)
             .groupBy(*keys, "hour").agg(F.sum("flow").alias("flow"))
             .where(F.col("flow").isNotNull()))
     best = F.max(F.struct(F.col("flow"), (-F.col("hour")).alias("_nh")))

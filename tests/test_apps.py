@@ -108,3 +108,14 @@ def test_growth_skips_periods_without_a_row_and_reads_portraits_once(spark):
     off = AP.offline_intention(vip, spark.createDataFrame([], cols + ", act_w double"))
     assert "Join" not in off._jdf.queryExecution().executedPlan().toString()
     assert {r["period_idx"]: r["visit_incr"] for r in off.collect()} == {0: 0.0, 2: 0.0, 3: 0.5}
+
+
+def _exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange")
+
+
+def test_peak_hours_move_once(spark):
+    rows = [("u", "vip", "d", "C1", "a", 10, 5), ("u", "vip", "d", "C2", "b", 10, 1), ("u", "vip", "d", "C1", "a", 9, 5)]
+    peak = AP.peak_hour(spark.createDataFrame(rows, HOURLY), ["userid", "part_type", "part_date"])
+    assert _exchanges(peak) == 1
+    assert [(r["hour"], r["flow"]) for r in peak.collect()] == [(10, 6)]
