@@ -17,10 +17,22 @@ def local_ms(ms, tz_offset_hours: int) -> Column:
     return _c(ms) + F.lit(tz_offset_hours * 3_600_000)
 
 
+# '00' to '59', to write a clock without a text formatter.
+_TWO_DIGITS = [f"{n:02}" for n in range(60)]
+
+
 def local_clock(ms, tz_offset_hours: int) -> Column:
     """``HH:mm:ss`` of an epoch-millisecond column on the local clock, independent of the session zone."""
-    sec = F.pmod(F.floor(local_ms(ms, tz_offset_hours) / 1000), F.lit(86_400))
-    return F.format_string("%02d:%02d:%02d", (sec / 3600).cast("int"), ((sec % 3600) / 60).cast("int"), (sec % 60).cast("int"))
+    sec = F.pmod(F.floor(local_ms(ms, tz_offset_hours) / 1000), F.lit(86_400)).cast("int")
+    digits = F.array(*map(F.lit, _TWO_DIGITS))
+    return F.concat(F.get(digits, (sec / 3600).cast("int")), F.lit(":"), F.get(digits, (sec % 3600 / 60).cast("int")),
+                    F.lit(":"), F.get(digits, sec % 60))
+
+
+def clock_seconds(clock) -> Column:
+    """Seconds since midnight of an ``HH:mm:ss`` clock."""
+    hours, minutes, seconds = (F.substring(_c(clock), at, 2).cast("int") for at in (1, 4, 7))
+    return hours * 3600 + minutes * 60 + seconds
 
 
 def local_hour(ms, tz_offset_hours: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mallsense.config import DEFAULT, Config
-from mallsense.functions.columns import day_to_date, int_mean, local_clock, local_hour, trunc_int
+from mallsense.functions.columns import clock_seconds, day_to_date, int_mean, local_clock, local_hour, trunc_int
 from mallsense.functions.joins import per_user
 from mallsense.functions.periods import day_type
 from mallsense.operators.anchor import earliest_level
@@ -92,11 +92,6 @@ def without_staff(visits: DataFrame, blacklist: DataFrame, cumulative: bool) ->
     return visits.join(blacklist.select("userid", "mall", "period_idx"), ["userid", "mall", "period_idx"], "left_anti")
 
 
-def _clock_seconds(clock: Column) -> Column:
-    parts = F.split(clock, ":")
-    return F.get(parts, 0).cast("int") * 3600 + F.get(parts, 1).cast("int") * 60 + F.get(parts, 2).cast("int")
-
-
 def area_counts(area: Column, config: Config = DEFAULT) -> list[Column]:
     return [F.count_if(area == box).alias(f"area_{box}_cnt") for box in ("center", "songbei", "shida")]
 
@@ -115,7 +110,7 @@ def daily_visit_summary(visits: DataFrame, config: Config = DEFAULT) -> DataFram
         F.sort_array(F.collect_list("mall")).alias("mall_list"),
         *area_counts(F.col("area"), config),
         earliest_level("enter").alias("level"))
-    total = (_clock_seconds(F.col("end_time")) - _clock_seconds(F.col("start_time"))) / 60.0
+    total = (clock_seconds("end_time") - clock_seconds("start_time")) / 60.0
     return g.select(
         "userid", "part_date", "start_time", "end_time",
         trunc_int(total).alias("timespan_total"), trunc_int("_timespan_avg").alias("timespan_avg"),

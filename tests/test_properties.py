@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mallsense.functions.columns import local_clock, local_day, local_hour
+from mallsense.functions.columns import clock_seconds, local_clock, local_day, local_hour
 from mallsense.functions.conditions import OPERATORS, condition_column
 from mallsense.functions.periods import add_days, calendar, day_range, period_of
 
@@ -48,3 +48,11 @@ def test_conditions_match_python(spark, values, op, bound):
           ">": lambda a, b: a > b, "<>": lambda a, b: a != b}[op]
     assert got == [i for i, v in enumerate(values) if v is not None and py(v, bound)]
     assert df.where(condition_column([], {})).count() == len(values)
+
+
+def test_clocks_need_no_text_formatter(spark):
+    df = spark.createDataFrame([(v,) for v in (0, 57_599_999, 57_600_000, 1_677_600_006_867)], "ms long")
+    out = df.select(local_clock("ms", 8).alias("c")).select("c", clock_seconds("c").alias("s"))
+    assert [tuple(r) for r in out.collect()] == [("08:00:00", 28_800), ("23:59:59", 86_399), ("00:00:00", 0), ("00:00:06", 6)]
+    # Every visit has two clocks, and a formatter takes several times as long.
+    assert "format_string" not in out._jdf.queryExecution().optimizedPlan().toString()
