@@ -47,8 +47,14 @@ def local_day(ms, tz_offset_hours: int) -> Column:
 
 
 def day_to_date(day) -> Column:
-    """``yyyyMMdd`` text to a date."""
-    return F.to_date(_c(day), "yyyyMMdd")
+    """``yyyyMMdd`` text to a date.
+
+    Eight characters are read as one number, which is much faster than parsing by a pattern.
+    """
+    day = _c(day)
+    n = day.cast("int")
+    return F.when(F.length(day) == 8, F.make_date((n / 10_000).cast("int"), (n / 100).cast("int") % 100, n % 100)).otherwise(
+        F.to_date(day, "yyyyMMdd"))
 
 
 def date_to_day(date) -> Column:

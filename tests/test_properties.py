@@ -5,7 +5,9 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mallsense.functions.columns import clock_seconds, local_clock, local_day, local_hour
+from pyspark.sql import functions as F
+
+from mallsense.functions.columns import clock_seconds, day_to_date, local_clock, local_day, local_hour
 from mallsense.functions.conditions import OPERATORS, condition_column
 from mallsense.functions.periods import add_days, calendar, day_range, period_of
 
@@ -56,3 +58,12 @@ def test_clocks_need_no_text_formatter(spark):
     assert [tuple(r) for r in out.collect()] == [("08:00:00", 28_800), ("23:59:59", 86_399), ("00:00:00", 0), ("00:00:06", 6)]
     # Every visit has two clocks, and a formatter takes several times as long.
     assert "format_string" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(DAYS, min_size=1, max_size=20))
+def test_days_are_read_as_numbers(spark, days):
+    df = spark.createDataFrame([(d.strftime("%Y%m%d"), d) for d in days] + [(None, None)], "day string, d date")
+    out = df.select("d", day_to_date("day").alias("got"), F.to_date("day", "yyyyMMdd").alias("parsed"))
+    assert all(r["got"] == r["d"] == r["parsed"] for r in out.collect())
+    assert "make_date" in out._jdf.queryExecution().optimizedPlan().toString()
